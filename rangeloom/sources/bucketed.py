@@ -1,0 +1,46 @@
+"""Tables stored split and sorted by key, which join to each other without a shuffle."""
+
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rangeloom.sources.filesystem import Location
+
+_LAYOUT_FILE = "_layout.json"
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. Dropping this entry leaves the files alone."""
+    name = f"rangeloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Store rows as one sorted Parquet file per bucket, with a note of that layout."""
+    spark = rows.sparkSession
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    with _passing_table_name(spark) as name:
+        writer.saveAsTable(name, format="parquet", path=str(path))
+    layout = {"columns": rows.schema.toNullable().toDDL(), "keys": list(keys), "buckets": buckets}
+    (Location(spark, path) / _LAYOUT_FILE).write_text(json.dumps(layout))
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `write_bucketed` stored, in any session, so that Spark knows its layout."""
+    layout = json.loads((Location(spark, path) / _LAYOUT_FILE).read_bytes())
+    keys = ", ".join(f"`{key}`" for key in layout["keys"])
+    location = str(path).replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({layout['columns']}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {int(layout['buckets'])} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return spark.table(name)
