@@ -21,7 +21,7 @@ from rangeloom.operators.user_code import (
     reduce_groups,
 )
 from rangeloom.operators.windows import sort_evenly
-from rangeloom.sources.datasets import Source, read_records, write_records
+from rangeloom.sources.datasets import Source, read_records, write_records, write_table
 from rangeloom.workspace import materialize
 
 _INPUT = "read"
@@ -148,3 +148,17 @@ def run_configured(
             ordered = sort_evenly(materialize(records) if has_code else records, RECORD, files)
         report.count("output", "records", write_records(ordered, folder, file_format=output_format))
     return report
+
+
+def run_query(
+    spark: SparkSession,
+    output: str,
+    *,
+    query: Callable[[SparkSession, str], DataFrame],
+    data_dir: str,
+    overwrite: bool = False,
+) -> JobReport:
+    """Store the result of a query over a folder of tables as Parquet."""
+    with job_run(spark, output, overwrite) as (folder, report):
+        report.count("output", "rows", write_table(query(spark, data_dir), folder))
+    return report

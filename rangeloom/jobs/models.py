@@ -35,11 +35,9 @@ def learn_network_kinds(
     with job_run(spark, output, overwrite) as (folder, report):
         profiles = _profiles(spark, inputs, ranges)
         labelled = network_kinds.with_labels(profiles, spark.read.parquet(side_data), seed)
-        model = network_kinds.train(labelled)
+        model = network_kinds.train(labelled, f"{folder}/model")
         if model is None:
             report.warn("no known network has enough traffic to learn from")
-        else:
-            model.save(f"{folder}/model")
         predictions = network_kinds.predict(model, labelled).select(
             "network", "n_requests", "known_kind", "held_out", "predicted_kind"
         )

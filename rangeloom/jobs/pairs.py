@@ -21,10 +21,10 @@ from rangeloom.operators.windows import sort_evenly
 from rangeloom.sources.datasets import Source, read_records, write_records, write_table
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.text_files import (
-    export_files,
     read_lines_with_offsets,
     starts_partition,
     write_lines,
+    write_split_files,
 )
 
 CUT_KEYS_FILE = "_cut_keys.txt"
@@ -169,7 +169,7 @@ def write_load_table(
     """Write each block (``file_name``, ``start``, ``count``) as a file of generated pairs."""
     with job_run(blocks.sparkSession, output, overwrite) as (folder, report):
         pairs = generate_pairs(blocks, seed)
-        export_files(pairs.withColumn("line", tab_separated(*RECORD)), folder)
+        write_split_files(pairs.withColumn("line", tab_separated(*RECORD)), folder)
     return report
 
 

@@ -61,10 +61,11 @@ def with_labels(profiles: DataFrame, known: DataFrame, seed: int = 0) -> DataFra
     return profiles.join(labels, "network", "left").fillna({"held_out": False})
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a model to the labelled networks that are not held out; ``None`` if there are none.
+def train(labelled: DataFrame, path: str) -> PipelineModel | None:
+    """Fit and store a model of the labelled networks not held out; ``None`` if there are none.
 
-    The penalty keeps the few wrong hand-set labels from bending it.
+    The penalty keeps the few wrong hand-set labels from bending it. What is returned is the stored
+    model: a fresh one carries its training summary, which cannot always be sent to executors.
     """
     examples = laid_out_for_training(labelled.where("known_kind is not null and not held_out"))
     if examples is None:
@@ -75,7 +76,8 @@ def train(labelled: DataFrame) -> PipelineModel | None:
         family="multinomial", regParam=0.003, standardization=False, maxIter=30, tol=1e-4
     )
     naming = IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds.labels)
-    return PipelineModel([regression.fit(kinds.transform(examples)), naming])
+    PipelineModel([regression.fit(kinds.transform(examples)), naming]).save(path)
+    return PipelineModel.load(path)
 
 
 def predict(model: PipelineModel | None, profiles: DataFrame) -> DataFrame:

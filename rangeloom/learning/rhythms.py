@@ -1,6 +1,7 @@
 """Grouping networks by the hours of the day at which their clients are active."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +11,22 @@ from rangeloom.operators.access_log import timed_requests
 
 _HOURS = 24
 _MOST_STARTS = 10
-_NEGLIGIBLE_COST = 1e-20
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Run k-means, from another start if a cluster stays empty although profiles differ."""
-    k_means = KMeans(k=clusters, maxIter=100, featuresCol="shares", predictionCol="cluster_no")
+    """Run k-means, from another start if a cluster stays empty.
+
+    With no more distinct profiles than clusters, each is simply a cluster of its own.
+    """
+    distinct = [row.shares for row in profiles.select("shares").distinct().take(clusters + 1)]
+    if len(distinct) <= clusters:
+        place = F.array_position(F.lit(sorted(distinct)), F.col("shares"))
+        return profiles.withColumn("cluster_no", (place - 1).cast("int"))
+    profiles = profiles.withColumn("features", array_to_vector("shares"))
+    k_means = KMeans(k=clusters, initSteps=clusters + 1, maxIter=100, predictionCol="cluster_no")
     for start in range(_MOST_STARTS):
-        model = k_means.setSeed(seed + start).setInitSteps(2 + start).fit(profiles)
-        if min(model.summary.clusterSizes) > 0 or model.summary.trainingCost < _NEGLIGIBLE_COST:
+        model = k_means.setSeed(seed + start).fit(profiles)
+        if min(model.summary.clusterSizes) > 0:
             break
     return model.transform(profiles)
 

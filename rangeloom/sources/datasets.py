@@ -76,8 +76,8 @@ def _scan_sequence_files(
     files = with_origin(listing, F.col("_metadata.file_path"))
     wanted = files if only is None else files.where(F.col("file_name").rlike(only))
     records = read_sequence_files(spark, wanted.select("path").toArrow()["path"].to_pylist(), types)
-    located = records.withColumn("_part", F.input_file_name())
-    return with_origin(located, F.col("_part"))
+    uri = F.replace(F.input_file_name(), F.lit("%"), F.lit("%25"))
+    return with_origin(records.withColumn("_part", uri), F.col("_part"))
 
 
 def _scan_parquet(spark: SparkSession, path: str) -> DataFrame:

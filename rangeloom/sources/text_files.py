@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rangeloom import settings
 from rangeloom.functions.columns import ColumnOrName, quotient
 from rangeloom.functions.text import after, or_empty
+from rangeloom.operators.skew import with_group_max
 from rangeloom.operators.windows import OrderedGroups, number_pieces, running_sum, sort_evenly
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -30,7 +32,7 @@ def _path_part(uri: ColumnOrName, from_end: int) -> Column:
 def _plain_name(part: Column, column: str) -> Column:
     """The name behind one part of a URI, which may be a folder ``<column>=<encoded name>``."""
     is_encoded, stored = part.startswith(f"{column}="), after(part, "=")
-    # The URI, Spark's partition folders and export_files each add one layer of % escapes.
+    # The URI, Spark's partition folders and encoded_name each add one layer of % escapes.
     unescaped = F.when(is_encoded, F.url_decode(F.url_decode(F.url_decode(stored)))).otherwise(
         F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
     )
@@ -127,6 +129,16 @@ def read_output_in_order(spark: SparkSession, folder: str, *, per_file: bool = F
     return number_pieces(lines, ["out_file", "_split_start"]).drop("_split_start")
 
 
+def _with_opening(is_first: Column, header: str | None = None) -> Column:
+    """The ``line``, preceded by what belongs at the start of a file if it is the first of one."""
+    if header is None:
+        # Readers drop a mark at the start of a file, so one that is data needs another before it.
+        opening = F.when(F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    else:
+        opening = F.lit(f"{header}\n")
+    return F.when(is_first, F.concat_ws("", opening, "line")).otherwise(F.col("line"))
+
+
 def write_lines(
     rows: DataFrame, path: str, line: ColumnOrName = "line", header: str | None = None
 ) -> int:
@@ -135,25 +147,25 @@ def write_lines(
     The count is taken in the writing stage, where Spark counts a retried task only once.
     """
     lines = rows.select(or_empty(line).alias("line"), starts_partition().alias("is_first"))
-    if header is None:
-        # Readers drop a mark at the start of a file, so one that is data needs another before it.
-        opening = F.when(F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    else:
-        opening = F.lit(f"{header}\n")
-    text = F.when(F.col("is_first"), F.concat_ws("", opening, "line")).otherwise(F.col("line"))
-    written = Observation()
-    lines.select(text).observe(written, F.count("*").alias("rows")).write.text(str(path))
+    text, written = lines.select(_with_opening(F.col("is_first"), header)), Observation()
+    text.observe(written, F.count("*").alias("rows")).write.text(str(path))
     return written.get["rows"]
 
 
-def export_files(
-    lines: DataFrame, path: str, by: Sequence[str] = ("file_name",), *, in_order: bool = False
-) -> None:
-    """Write a table of lines back to the split files that its ``by`` columns name.
+def write_split_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)) -> None:
+    """Write each ``line``, without a shuffle, to the split file that its ``by`` columns name."""
+    named = lines.select(*[encoded_name(name).alias(name) for name in by], "line")
+    in_order = named.withColumn("_row", F.monotonically_increasing_id())
+    in_order.sortWithinPartitions(*by, "_row").drop("_row").write.partitionBy(*by).text(str(path))
 
-    ``in_order`` keeps each file's lines in ``line_id`` order, at the price of a sort.
-    """
-    encoded = {name: encoded_name(name) for name in by}
-    named = lines.withColumns({"line": or_empty("line"), **encoded})
-    placed = sort_evenly(named, [*by, "line_id"]) if in_order else named
-    placed.select(*by, "line").write.partitionBy(*by).text(str(path))
+
+def export_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)) -> None:
+    """Restore the files that a table of lines came from, each in ``line_id`` order."""
+    has_marks = not lines.where(F.col("line").startswith(_BYTE_ORDER_MARK)).isEmpty()
+    lines = lines.select(*by, "line_id", or_empty("line").alias("line"))
+    earliness, starts_file = F.bitwise_not("line_id"), F.lit(False)
+    if has_marks:
+        lines = with_group_max(lines, by, earliness, "_earliest")
+        starts_file = starts_partition() | (earliness == F.col("_earliest"))
+    placed = sort_evenly(lines, [*by, "line_id"], settings.task_count(lines.sparkSession))
+    write_split_files(placed.withColumn("line", _with_opening(starts_file)), path, by)
