@@ -12,6 +12,7 @@ LAST_ADDRESS = ADDRESS_COUNT - 1
 
 _OCTET = "(?:[01][0-9][0-9]|2[0-4][0-9]|25[0-5]|[0-9][0-9]?)"
 _DOTTED = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+_FOUR_GROUPS = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z"
 _HEX = r"^[0-9a-fA-F]{7,8}\z"
 
 
@@ -21,11 +22,19 @@ def hex_value(digits: ColumnOrName) -> Column:
 
 
 def _dotted_value(text: ColumnOrName) -> Column:
-    first, second, third, fourth = (
-        F.substring_index(F.substring_index(text, ".", place), ".", -1).try_cast("long")
-        for place in (1, 2, 3, 4)
+    """The number for four groups of digits; null if one is above 255."""
+    groups = (
+        F.substring_index(text, ".", 1),
+        F.substring_index(F.substring_index(text, ".", 2), ".", -1),
+        F.substring_index(F.substring_index(text, ".", -2), ".", 1),
+        F.substring_index(text, ".", -1),
     )
-    return F.shiftleft(first, 24) + F.shiftleft(second, 16) + F.shiftleft(third, 8) + fourth
+    # Less 128, a group fits a signed byte exactly if it is at most 255. Checking it that way is
+    # much cheaper than in a pattern, and the sum starts with the four 128s added back.
+    address = F.lit(0x80808080)
+    for group, bits in zip(groups, (24, 16, 8, 0)):
+        address += F.shiftleft((group.try_cast("int") - 128).try_cast("byte").cast("long"), bits)
+    return address
 
 
 def address_notation(text: ColumnOrName) -> Column:
@@ -34,16 +43,9 @@ def address_notation(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DOTTED), "dotted").when(text.rlike(_HEX), "hex")
 
 
-def address_value(text: ColumnOrName, notation: ColumnOrName) -> Column:
-    """The number for text whose `address_notation` has been worked out already."""
-    notation = as_column(notation)
-    dotted_number = F.when(notation == "dotted", _dotted_value(text))
-    return dotted_number.when(notation == "hex", hex_value(text))
-
-
 def parse_dotted(text: ColumnOrName) -> Column:
     """The number for a dotted address, or null. Leading zeros in a group are decimal."""
-    return F.when(as_column(text).rlike(_DOTTED), _dotted_value(text))
+    return F.when(as_column(text).rlike(_FOUR_GROUPS), _dotted_value(text))
 
 
 def parse_address(text: ColumnOrName) -> Column:

@@ -29,5 +29,4 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     row stays inside whole-stage code generation.
     """
     kept = [name for name in rows.columns if name not in columns]
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*kept, F.inline(F.array(computed)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -1,15 +1,15 @@
 """Slices of composite keys, and the orders that they define."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rangeloom.functions.columns import ColumnOrName, as_column
-from rangeloom.functions.text import after, before
 
-_LEADING_DECIMAL = r"^-?([0-9]*(?:\.[0-9]*)?)"
+# The significant digits on either side of the point of a leading decimal number.
+_WHOLE_DIGITS = r"^-?0*([0-9]*)"
+_FRACTION_DIGITS = r"^-?[0-9]*\.([0-9]*[1-9])"
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,11 @@ class KeySlice:
         if self.end_char and self.end_field is None:
             raise ValueError("an end character needs an end field")
 
+    def with_default_flags(self, *, numeric: bool, reverse: bool) -> "KeySlice":
+        """This slice under the overall flags of a sort, unless it has a flag of its own."""
+        has_flags = self.numeric or self.reverse
+        return self if has_flags else replace(self, numeric=numeric, reverse=reverse)
+
     def cut(self, key: ColumnOrName, separator: str) -> Column:
         """The slice of a key.
 
@@ -73,48 +78,30 @@ def _field_offset(key: ColumnOrName, field: int, separator: str) -> Column:
     return _field_end(key, field - 1, separator) + len(separator)
 
 
-def decimal_order(text: ColumnOrName) -> Column:
-    """Text that sorts as the decimal number at the start of ``text`` does, at any precision.
+def leading_decimal(text: ColumnOrName) -> Column:
+    """The sign and significant digits of the decimal number that starts the text, as a struct.
 
-    ``12kg`` is 12, ``.5`` is 0.5, and text without a leading number is 0. The result is a sign
-    class, the count of whole digits and the digits. For negative numbers all digits are
-    complemented and closed by a mark above any digit, which reverses their order.
+    ``12kg`` is 12, ``.5`` is 0.5, and text without a leading number is 0.
     """
-    number = F.regexp_extract(text, _LEADING_DECIMAL, 1)
-    whole = F.ltrim(before(number, "."), F.lit("0"))
-    fraction = F.rtrim(after(number, "."), F.lit("0"))
+    return F.struct(
+        as_column(text).startswith("-").alias("is_negative"),
+        F.regexp_extract(text, _WHOLE_DIGITS, 1).alias("whole"),
+        F.regexp_extract(text, _FRACTION_DIGITS, 1).alias("fraction"),
+    )
+
+
+def decimal_order(decimal: ColumnOrName) -> Column:
+    """Text that sorts as a `leading_decimal` does, whatever its number of digits.
+
+    It is a sign class, the count of whole digits and the digits. For negative numbers all digits
+    are complemented and closed by a mark above any digit, which reverses their order.
+    """
+    number = as_column(decimal)
+    whole, fraction = number["whole"], number["fraction"]
     magnitude = F.concat(F.lpad(F.length(whole).cast("string"), 10, "0"), whole, fraction)
     complement = F.translate(magnitude, "0123456789", "9876543210")
-    text = as_column(text)
-    signed = (
+    return (
         F.when(F.concat(whole, fraction) == "", "1")
-        .when(text.startswith("-"), F.concat(F.lit("0"), complement, F.lit("~")))
+        .when(number["is_negative"], F.concat(F.lit("0"), complement, F.lit("~")))
         .otherwise(F.concat(F.lit("2"), magnitude))
     )
-    return F.when(text.isNotNull(), signed)
-
-
-@dataclass(frozen=True)
-class SortKey:
-    """A value to sort by and its direction. Null comes first ascending and last descending."""
-
-    value: Column
-    descending: bool
-
-
-def sort_keys(
-    key: ColumnOrName,
-    slices: Sequence[KeySlice],
-    separator: str,
-    *,
-    numeric: bool = False,
-    reverse: bool = False,
-) -> list[SortKey]:
-    """One sort key per slice. The overall flags apply only to slices with no flag of their own."""
-    keys = []
-    for piece in slices:
-        has_flags = piece.numeric or piece.reverse
-        as_number, descending = (piece.numeric, piece.reverse) if has_flags else (numeric, reverse)
-        text = piece.cut(key, separator)
-        keys.append(SortKey(decimal_order(text) if as_number else text, descending))
-    return keys

@@ -45,18 +45,24 @@ def time_field(line: ColumnOrName) -> Column:
 
 def epoch_seconds(stamp: ColumnOrName) -> Column:
     """The instant that a `time_field` names; null if it is empty or its month has no such day."""
+    # A stamp is ASCII, and cutting bytes saves counting characters for every part.
+    ascii_bytes = as_column(stamp).cast("binary")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(ascii_bytes, start, length).cast("string")
 
     def number(start: int, length: int = 2) -> Column:
-        return F.substring(stamp, start, length).try_cast("int")
+        return part(start, length).try_cast("int")
 
-    month = F.shiftright(F.instr(F.lit(_MONTHS), F.substring(stamp, 4, 3)), 2) + 1
+    month = F.shiftright(F.instr(F.lit(_MONTHS), part(4, 3)), 2) + 1
     first_of_month = F.make_date(number(8, 4), month, F.lit(1))
     day = number(1)
     days = (F.unix_date(first_of_month) + day - 1).cast("long")
-    sign = F.when(F.substring(stamp, 22, 1) == "-", -1).otherwise(1)
+    sign = F.when(part(22, 1) == "-", -1).otherwise(1)
     minutes = number(13) * 60 + number(16) - sign * (number(23) * 60 + number(25))
-    is_real = (as_column(stamp) != "") & (day <= F.dayofmonth(F.last_day(first_of_month)))
-    return F.when(is_real, days * SECONDS_PER_DAY + minutes * 60 + number(19))
+    is_real_day = (day <= 28) | (day <= F.dayofmonth(F.last_day(first_of_month)))
+    seconds = days * SECONDS_PER_DAY + minutes * 60 + number(19)
+    return F.when((as_column(stamp) != "") & is_real_day, seconds)
 
 
 def epoch_hour(seconds: ColumnOrName) -> Column:

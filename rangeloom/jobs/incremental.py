@@ -10,10 +10,9 @@ from rangeloom.jobs.report import JobReport
 from rangeloom.operators.access_log import clients
 from rangeloom.operators.range_join import BOUNDS, NetworkIndex
 from rangeloom.operators.range_lists import apply_editions, parse_ranges
-from rangeloom.operators.skew import lookup_join
+from rangeloom.operators.skew import LookupTable
 from rangeloom.sources.datasets import Source, read_lines
 from rangeloom.sources.stored_table import StoredTable, address_part
-from rangeloom.workspace import materialize_measured
 
 
 def _add_client_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -51,16 +50,14 @@ class ClientTable:
         """
         loaded = self.loaded_files()
         delivered = delivery.select("file_name").distinct()
-        new_files, found = materialize_measured(
-            delivered.join(loaded, "file_name", "left_anti"), files=F.count("*")
-        )
-        if found["files"]:
+        new_files = LookupTable(delivered.join(loaded, "file_name", "left_anti"))
+        if new_files.row_count:
             ledger = f"loaded_files/{uuid.uuid4().hex}"
-            loaded.union(new_files).hint("rebalance").write.parquet(f"{self._path}/{ledger}")
-            new_lines = lookup_join(delivery, new_files, ["file_name"], "left_semi")
+            loaded.union(new_files.rows).hint("rebalance").write.parquet(f"{self._path}/{ledger}")
+            new_lines = new_files.join(delivery, ["file_name"], "left_semi")
             counts = networks.join(clients(new_lines, last_received=(F.max, "received_at")))
             self._table.merge(counts, _add_client_counts, {"loaded_files": ledger})
-        return found["files"]
+        return new_files.row_count
 
 
 class RangeTable:

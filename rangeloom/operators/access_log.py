@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom.functions.addresses import address_notation, address_value, dotted, parse_address
+from rangeloom.functions.addresses import address_notation, dotted, parse_address
 from rangeloom.functions.columns import ColumnOrName, evaluate_once, total
 from rangeloom.functions.log_fields import client_field, epoch_seconds, rejection, time_field
 from rangeloom.functions.range_keys import LONGEST_PAIR_KEY, STANDARD_KEYS, KeyFormat
@@ -84,7 +84,7 @@ def client_spellings(log: DataFrame) -> DataFrame:
     words = log.groupBy(before("line", " ").alias("client_text")).agg(F.count("*").alias("n_lines"))
     return (
         words.withColumn("notation", F.coalesce(address_notation("client_text"), F.lit("invalid")))
-        .withColumn("address", address_value("client_text", "notation"))
+        .withColumn("address", parse_address("client_text"))
         .withColumn("dotted", dotted("address"))
     )
 
@@ -101,29 +101,28 @@ def route_lines(lines: DataFrame, keys: KeyFormat = STANDARD_KEYS) -> DataFrame:
     rejected  anything else                       ``reject_reason``
     ========  ==================================  ============================================
     """
-    # Most lines are log lines, whose "key" is far too long to be worth matching against anything.
-    key = F.when(F.length(before("line")) <= LONGEST_PAIR_KEY, before("line"))
-    has_key = F.col("_key").isNotNull()
+    # A tab further on would end a key longer than any pair or point, so it is not searched for.
+    key = before(F.substring("line", 1, LONGEST_PAIR_KEY + 1))
+    may_be_key = F.length("_key") <= LONGEST_PAIR_KEY
     read = evaluate_once(
         lines.withColumns({"_key": key, "_client": client_field("line")}),
-        _begin=F.when(has_key, keys.begin("_key")),
-        _end=F.when(has_key, keys.end("_key")),
-        _point=keys.point("_key"),
-        _notation=address_notation("_client"),
+        _begin=F.when(may_be_key, keys.begin("_key")),
+        _end=F.when(may_be_key, keys.end("_key")),
+        _point=F.when(may_be_key, keys.point("_key")),
+        _sender=parse_address("_client"),
     )
     is_range = F.col("_begin") <= F.col("_end")
     kind = (
         F.when(is_range, "range")
         .when(F.col("_point").isNotNull(), "point")
-        .when(F.col("_notation").isNotNull(), "log")
+        .when(F.col("_sender").isNotNull(), "log")
         .otherwise("rejected")
     )
     is_log, is_accepted = F.col("kind") == "log", F.col("kind") != "rejected"
-    address = F.when(is_log, address_value("_client", "_notation")).otherwise(F.col("_point"))
     return read.withColumn("kind", kind).select(
         *lines.columns,
         "kind",
-        address.alias("address"),
+        F.coalesce("_point", "_sender").alias("address"),
         F.when(is_range, F.col("_begin")).alias("range_begin"),
         F.when(is_range, F.col("_end")).alias("range_end"),
         F.when(is_log, after("line", " ")).when(is_accepted, after("line")).alias("payload"),
@@ -139,7 +138,7 @@ def routed_ranges(routed: DataFrame) -> DataFrame:
 
 def routed_lookups(routed: DataFrame) -> DataFrame:
     """The points and requests among routed lines: ``address`` and ``rest``."""
-    lookups = evaluate_once(routed.where("kind in ('point', 'log')"), address=F.col("address"))
+    lookups = routed.where("address is not null")
     return lookups.select("address", F.col("payload").alias("rest"))
 
 

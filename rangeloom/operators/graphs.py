@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom.operators.skew import lookup_join
-from rangeloom.workspace import materialize, materialize_measured
+from rangeloom.operators.skew import LookupTable, lookup_join
+from rangeloom.workspace import materialize_measured
 
 # A task looks at this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_A_TIME = 100
@@ -55,11 +55,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved"))
-    moved = lookup_join(rows, moves, [column], "left")
-    return moved.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
+def _follow(rows: DataFrame, column: str, leaders: LookupTable) -> DataFrame:
+    """Replace the nodes in one of two columns by their leaders, where they have one."""
+    (other,) = set(rows.columns) - {column}
+    moved = leaders.join(rows.select(column, other).toDF("node", "_other"), ["node"], "left")
+    return moved.select(F.coalesce("leader", "node").alias(column), F.col("_other").alias(other))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         if not left_over["edges"]:
             break
-        leaders = materialize(_choose_leaders(edges, seed))
+        leaders = LookupTable(_choose_leaders(edges, seed))
         passes.append(leaders)
         edges = _follow(_follow(edges, "left", leaders), "right", leaders)
     components = nodes.select("node", F.col("node").alias("component"))
@@ -85,7 +85,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Going backwards, each join is only as large as the graph was in that pass.
     final = passes.pop()
     for leaders in reversed(passes):
-        final = materialize(_follow(leaders, "leader", final))
+        final = LookupTable(_follow(leaders.rows, "leader", final))
     return _follow(components, "component", final)
 
 

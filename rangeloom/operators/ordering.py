@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rangeloom import settings
 from rangeloom.functions.addresses import parse_dotted
-from rangeloom.functions.columns import ColumnOrName, as_column
-from rangeloom.functions.key_fields import KeySlice, sort_keys
+from rangeloom.functions.columns import ColumnOrName, as_column, evaluate_once
+from rangeloom.functions.key_fields import KeySlice, decimal_order, leading_decimal
 from rangeloom.functions.text import TAB, or_empty
 from rangeloom.operators.records import RECORD
 from rangeloom.operators.windows import number_rows, sort_evenly
@@ -61,15 +61,17 @@ def by_key_slices(
 
     ``numeric`` and ``reverse`` apply to the slices that have no flag of their own.
     """
-    keys = sort_keys(
-        "rec_key", slices or [KeySlice(1)], separator, numeric=numeric, reverse=reverse
-    )
-    named = {f"_sort_key_{place}": key for place, key in enumerate(keys)}
-    return Ordering(
-        records.withColumns({name: key.value for name, key in named.items()}),
-        [F.desc(name) if key.descending else F.asc(name) for name, key in named.items()],
-        RECORD,
-    )
+    named = {
+        f"_sort_key_{place}": piece.with_default_flags(numeric=numeric, reverse=reverse)
+        for place, piece in enumerate(slices or [KeySlice(1)])
+    }
+    texts = {name: piece.cut("rec_key", separator) for name, piece in named.items()}
+    rows = records.withColumns(texts)
+    if numbers := [name for name, piece in named.items() if piece.numeric]:
+        rows = evaluate_once(rows, **{name: leading_decimal(name) for name in numbers})
+        rows = rows.withColumns({name: decimal_order(name) for name in numbers})
+    keys = [F.desc(name) if piece.reverse else F.asc(name) for name, piece in named.items()]
+    return Ordering(rows, keys, RECORD)
 
 
 def by_address(rows: DataFrame, column: str, tie_breaks: Sequence[ColumnOrName] = ()) -> Ordering:

@@ -16,7 +16,7 @@ from rangeloom.operators.access_log import is_request, routing_counters
 from rangeloom.operators.range_join import BOUNDS
 from rangeloom.operators.range_lists import decode_keys
 from rangeloom.operators.records import has_integer_key, is_integer_pair
-from rangeloom.operators.skew import lookup_join
+from rangeloom.operators.skew import LookupTable, lookup_join
 from rangeloom.operators.traffic import totals_inside
 from rangeloom.workspace import materialize
 
@@ -171,5 +171,5 @@ def separate_loadable_files(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Files are told apart by ``file_name``, and by ``folder`` if the records have one.
     """
     file = [name for name in ("folder", "file_name") if name in records.columns]
-    unloadable = materialize(records.where(~is_integer_pair()).select(*file).distinct())
-    return lookup_join(records, unloadable, file, "left_anti"), unloadable
+    unloadable = LookupTable(records.where(~is_integer_pair()).select(*file).distinct())
+    return unloadable.join(records, file, "left_anti"), unloadable.rows

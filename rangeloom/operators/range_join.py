@@ -7,21 +7,22 @@ each size that holds it. It finds each range at most once, so no duplicates need
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangeloom import settings
-from rangeloom.functions.columns import total
-from rangeloom.operators.skew import lookup_join, row_bytes, salted_join
-from rangeloom.workspace import materialize
+from rangeloom.operators.skew import LookupTable, lookup_join, row_bytes, salted_join
+from rangeloom.workspace import materialize, materialize_measured
 
 BLOCK = "_block"
 BOUNDS = ("range_begin", "range_end")
 
 # A block holds 2^bits addresses. Its id is its position among such blocks, times 32, plus bits.
 _BLOCK_BITS = (0, 4, 8, 12, 16, 20, 24, 28)
+# Narrow ranges share blocks of this size, which spares every address three lookups.
+_SMALLEST_COVERING_BITS = 12
 # With more ranges than this under one block, near misses could cost more than the matches.
 _CROWDED = 128
 
@@ -31,29 +32,31 @@ def _block_id(number: str) -> Column:
 
 
 def _for_block_sizes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    return rows.withColumn("_bits", F.explode(F.lit(list(sizes)).cast("array<int>")))
+    listed = ", ".join(map(str, sizes))
+    return rows.selectExpr("*", f"explode(cast(array({listed}) as array<int>)) as _bits")
 
 
 def covering_blocks(ranges: DataFrame) -> DataFrame:
-    """One row per range and `BLOCK` that it touches, at a size of at most four times its width.
+    """One row per range and `BLOCK` of about its own size that it touches.
 
-    That is about two rows per range. The outer blocks may reach beyond the range.
+    That is seldom more than two rows per range. The outer blocks may reach beyond the range.
     """
-    bits = "cast(least((length(bin(range_end - range_begin + 1)) + 1) div 4 * 4, 28) as int)"
+    fitting = "(length(bin(range_end - range_begin + 1)) + 1) & -4"
+    bits = f"least(greatest({fitting}, {_SMALLEST_COVERING_BITS}), {_BLOCK_BITS[-1]}) as _bits"
     numbers = "sequence(shiftright(range_begin, _bits), shiftright(range_end, _bits))"
-    blocks = ranges.withColumn("_bits", F.expr(bits)).withColumn("_no", F.explode(F.expr(numbers)))
+    blocks = ranges.selectExpr("*", bits).selectExpr("*", f"explode({numbers}) as _no")
     return blocks.select(*ranges.columns, _block_id("_no").alias(BLOCK))
 
 
-def tiling_blocks(ranges: DataFrame) -> DataFrame:
+def tiling_blocks(ranges: DataFrame, bounds: Sequence[str] = BOUNDS) -> DataFrame:
     """One row per range and `BLOCK` of the fewest blocks that make up the range exactly.
 
     That is about ten rows per range and never more than 224. A range contains an address if and
     only if they share a block, so ranges can be aggregated per block before any join.
     """
     # Blocks _first to _stop - 1 lie inside the range, and larger ones cover _from to _until - 1.
-    first = "shiftright(range_begin - 1, _bits) + 1"
-    stop = "shiftright(range_end + 1, _bits)"
+    first = f"shiftright({bounds[0]} - 1, _bits) + 1"
+    stop = f"shiftright({bounds[1]} + 1, _bits)"
     edges = _for_block_sizes(ranges, _BLOCK_BITS).selectExpr(
         "*",
         f"{first} as _first",
@@ -79,46 +82,67 @@ def enclosing_blocks(
     return _for_block_sizes(points, sizes).select(*points.columns, block.alias(BLOCK))
 
 
-@dataclass(frozen=True)
-class _FiledRanges:
-    """Ranges filed under blocks, with what one pass over them has measured."""
+def _made_exact(entries: DataFrame) -> DataFrame:
+    """Replace each covering block by the tiling of the part of its range that lies in it."""
+    start = f"shiftleft({BLOCK} div 32, int({BLOCK} % 32))"
+    stop = f"shiftleft({BLOCK} div 32 + 1, int({BLOCK} % 32))"
+    clipped = entries.selectExpr(
+        "*", f"greatest(range_begin, {start}) as _low", f"least(range_end, {stop} - 1) as _high"
+    )
+    return tiling_blocks(clipped.drop(BLOCK), ("_low", "_high")).drop("_low", "_high")
 
-    blocks: DataFrame
-    sizes: Sequence[int]
-    fullest_block: int
-    fits_broadcast: bool
 
-    @classmethod
-    def of(
-        cls, ranges: DataFrame, thin_out: Callable[[DataFrame], DataFrame] = lambda blocks: blocks
-    ) -> "_FiledRanges":
-        """File ranges under covering blocks or, where many pile up, under exact ones.
+def _has_size(sizes: Sequence[int]) -> Column:
+    return F.expr(" or ".join(f"{BLOCK} % 32 = {bits}" for bits in sizes) or "false")
 
-        Exact blocks go through ``thin_out``, which drops entries that cannot change the result.
-        """
-        filed = cls._measure(covering_blocks(ranges))
-        if filed.fullest_block <= _CROWDED:
-            return filed
-        return cls._measure(thin_out(tiling_blocks(ranges)))
-
-    @classmethod
-    def _measure(cls, blocks: DataFrame) -> "_FiledRanges":
-        per_block = blocks.groupBy(BLOCK).agg(
-            F.count("*").alias("entries"), F.sum(row_bytes(blocks)).alias("bytes")
-        )
-        sizes, fullest, size = per_block.agg(
-            F.collect_set(F.col(BLOCK) % 32), F.max("entries"), total("bytes")
-        ).first()
-        limit = settings.broadcast_bytes(blocks.sparkSession)
-        return cls(blocks, sorted(sizes), fullest or 0, size <= limit)
+
+class _FiledRanges:
+    """Ranges filed under covering blocks or, where many pile up, under exact ones.
+
+    The exact entries go through ``thin_out``, which drops those that cannot change the result.
+    The entries of as many block sizes as fit the limit together are broadcast. In a list too large
+    for that, these are still the few wide ranges, and only the narrow ones need a shuffle.
+    """
+
+    def __init__(
+        self, ranges: DataFrame, thin_out: Callable[[DataFrame], DataFrame] = lambda exact: exact
+    ) -> None:
+        self._save(covering_blocks(ranges))
+        crowded = self._entries.groupBy(BLOCK).count().where(F.col("count") > _CROWDED)
+        if not crowded.isEmpty():
+            piles = LookupTable(crowded.select(BLOCK))
+            exact = thin_out(_made_exact(piles.join(self._entries, [BLOCK], "left_semi")))
+            self._save(piles.join(self._entries, [BLOCK], "left_anti").unionByName(exact))
+
+    def _save(self, entries: DataFrame) -> None:
+        size = row_bytes(entries)
+        measures = {str(bits): F.sum(F.when(_has_size([bits]), size)) for bits in _BLOCK_BITS}
+        self._entries, measured = materialize_measured(entries, **measures)
+        self._broadcast_sizes, self._shuffled_sizes = [], []
+        room = settings.broadcast_bytes(entries.sparkSession)
+        for size, bits in sorted((size, int(bits)) for bits, size in measured.items() if size):
+            room -= size
+            (self._broadcast_sizes if room >= 0 else self._shuffled_sizes).append(bits)
+
+    @property
+    def needs_shuffle(self) -> bool:
+        """Whether `probe` has to save and shuffle its points."""
+        return bool(self._shuffled_sizes)
 
     def probe(self, points: DataFrame) -> DataFrame:
         """Join points to the entries that contain their address."""
-        asking = enclosing_blocks(points, sizes=self.sizes)
-        if self.fits_broadcast:
-            met = asking.join(F.broadcast(self.blocks), BLOCK)
-        else:
-            met = salted_join(asking, self.blocks, [BLOCK])
+
+        def sides(sizes: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+            return enclosing_blocks(points, sizes=sizes), self._entries.where(_has_size(sizes))
+
+        parts = []
+        if self.needs_shuffle:
+            points = materialize(points)
+            parts.append(salted_join(*sides(self._shuffled_sizes), [BLOCK]))
+        if self._broadcast_sizes or not parts:
+            asking, entries = sides(self._broadcast_sizes)
+            parts.append(asking.join(F.broadcast(entries), BLOCK))
+        met = reduce(DataFrame.union, parts)
         return met.where("address between range_begin and range_end").drop(BLOCK)
 
 
@@ -130,7 +154,7 @@ class RangeIndex:
     """
 
     def __init__(self, ranges: DataFrame) -> None:
-        self._filed = _FiledRanges.of(ranges)
+        self._filed = _FiledRanges(ranges)
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point and range that contains its ``address``, with the columns of both.
@@ -139,10 +163,10 @@ class RangeIndex:
         only the distinct addresses go through the blocks, and the points pick up their matches
         in one join that spreads busy addresses.
         """
-        if self._filed.fits_broadcast:
+        if not self._filed.needs_shuffle:
             return self._filed.probe(points)
-        addresses = materialize(points.select("address").distinct())
-        return lookup_join(points, materialize(self._filed.probe(addresses)), ["address"])
+        matches = self._filed.probe(points.select("address").distinct())
+        return lookup_join(points, matches, ["address"])
 
 
 class NetworkIndex:
@@ -157,12 +181,10 @@ class NetworkIndex:
                 F.min("range_begin").alias("range_begin"), F.max("range_end").alias("range_end")
             )
 
-        self._filed = _FiledRanges.of(ranges.select(*BOUNDS, *labels), one_entry_per_network)
+        self._filed = _FiledRanges(ranges.select(*BOUNDS, *labels), one_entry_per_network)
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point and network. The points must be distinct, as after a ``groupBy``."""
-        if not self._filed.fits_broadcast:
-            points = materialize(points)
         return self._filed.probe(points).drop(*BOUNDS).distinct()
 
 
@@ -184,11 +206,8 @@ def narrowest_ranges(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
         best = rows.groupBy(key).agg(F.min(F.struct(width, "range_id", *others)).alias("best"))
         return best.select(key, "best.*").drop("_width")
 
-    filed = _FiledRanges.of(ranges, lambda blocks: winners(blocks, BLOCK))
-    addresses = addresses.select("address")
-    if not filed.fits_broadcast:
-        addresses = materialize(addresses)
-    return winners(filed.probe(addresses), "address")
+    filed = _FiledRanges(ranges, lambda blocks: winners(blocks, BLOCK))
+    return winners(filed.probe(addresses.select("address")), "address")
 
 
 def with_narrowest_range(points: DataFrame, ranges: DataFrame, how: str = "left") -> DataFrame:
@@ -197,5 +216,5 @@ def with_narrowest_range(points: DataFrame, ranges: DataFrame, how: str = "left"
     Points outside all ranges get nulls, or are dropped if ``how`` is ``inner``.
     """
     points = materialize(points)
-    winners = materialize(narrowest_ranges(points.select("address").distinct(), ranges))
+    winners = narrowest_ranges(points.select("address").distinct(), ranges)
     return lookup_join(points, winners, ["address"], how)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from rangeloom import settings
 from rangeloom.functions.columns import total
+from rangeloom.workspace import materialize_measured
 
 SALT = "_salt"
 
@@ -30,23 +31,13 @@ _ROW_OVERHEAD_BYTES = 24
 
 def row_bytes(rows: DataFrame) -> Column:
     """Roughly the memory that one row takes in a broadcast table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
+    terms = [f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)).cast("long") * 4
-    return size
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the broadcast limit.
-
-    Spark's own estimate goes by compressed file sizes and ignores what ``explode`` adds, so it
-    can be too low by orders of magnitude.
-    """
-    limit = settings.broadcast_bytes(rows.sparkSession)
-    return limit >= 0 and rows.agg(total(row_bytes(rows))).first()[0] <= limit
+            terms.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0) * 4L")
+    return F.expr(" + ".join(terms))
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
@@ -181,13 +172,32 @@ def salted_join(
     return hot.share_out(left, 0).join(partners, [*keys, SALT], how).drop(SALT)
 
 
+class LookupTable:
+    """A table that has been saved and measured, so that other rows can be joined to it safely.
+
+    Spark's own size estimate goes by compressed files and ignores what ``explode`` adds, so it
+    can be too low by orders of magnitude.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.rows, size = materialize_measured(
+            table, rows=F.count("*"), bytes=total(row_bytes(table))
+        )
+        self.row_count = size["rows"]
+        self._fits_broadcast = size["bytes"] <= settings.broadcast_bytes(table.sparkSession)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it is small, else as a `salted_join`."""
+        if self._fits_broadcast:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, how)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``: by broadcast if it measures small, else as a `salted_join`."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    """Join ``rows`` to a `LookupTable` that is needed only once."""
+    return LookupTable(table).join(rows, keys, how)
 
 
 def attach_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from rangeloom.operators.access_log import clients, timed_requests
 from rangeloom.operators.range_join import BOUNDS, NetworkIndex
 from rangeloom.operators.range_lists import mark_current
 from rangeloom.operators.sampling import equal_share_cuts
-from rangeloom.operators.skew import lookup_join
+from rangeloom.operators.skew import LookupTable
 from rangeloom.operators.windows import OrderedGroups, running_sum
 from rangeloom.workspace import materialize
 
@@ -126,15 +126,12 @@ def totals_inside(ranges: DataFrame, weights: DataFrame) -> DataFrame:
     )
     running = {f"_{name}_so_far": running_sum(name) for name in names}
     swept = OrderedGroups.along_addresses(stops).with_values(**running).rows
-    so_far = materialize(swept.where("_marked").select("address", *running))
-    at_end = so_far.toDF("range_end", *names)
-    ahead = so_far.toDF("_ahead", *running)
-    totalled = lookup_join(ranges, at_end, ["range_end"])
-    totalled = lookup_join(
-        totalled.withColumn("_ahead", F.col("range_begin") - 1), ahead, ["_ahead"]
-    )
-    sums = [(F.col(name) - F.col(f"_{name}_so_far")).alias(name) for name in names]
-    return totalled.select(*ranges.columns, *sums)
+    so_far = LookupTable(swept.where("_marked").select(F.col("address").alias("_at"), *running))
+    at_end = so_far.join(ranges.withColumn("_at", F.col("range_end")), ["_at"])
+    at_end = at_end.withColumnsRenamed(dict(zip(running, names)))
+    around = so_far.join(at_end.withColumn("_at", F.col("range_begin") - 1), ["_at"])
+    sums = [(F.col(name) - F.col(ahead)).alias(name) for name, ahead in zip(names, running)]
+    return around.select(*ranges.columns, *sums)
 
 
 def usage(log: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -155,7 +152,7 @@ def membership_changes(log: DataFrame, ranges: DataFrame, updates: DataFrame) ->
     old = ranges.select(*columns, F.lit(None).cast("int").alias("edition"))
     both = mark_current(old.union(updates.select(*columns, "edition")))
     flagged = both.withColumn("is_old", F.col("edition").isNull()).where("is_old or is_current")
-    index = NetworkIndex(materialize(flagged), labels=("network", "is_old", "is_current"))
+    index = NetworkIndex(flagged, labels=("network", "is_old", "is_current"))
     return (
         index.join(clients(log))
         .groupBy("address", "network", "n_requests")

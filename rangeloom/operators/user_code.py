@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from rangeloom.operators.skew import HotKeys
 from rangeloom.operators.windows import PIECE, sort_evenly
 from rangeloom.workspace import materialize
 
@@ -112,27 +111,34 @@ def map_records(
     return _per_task(rows, work, schema)
 
 
-def _reduce_sorted(
-    rows: DataFrame, key: Sequence[str], reducer: Reducer, schema: StructType | str
+def reduce_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    reducer: Reducer,
+    schema: StructType | str,
+    *,
+    order: Sequence[str] = (),
+    stitch: Stitch | None = None,
 ) -> DataFrame:
+    """Call ``reducer(key, records)`` for each key, with an iterator over its records in ``order``.
+
+    A key of several columns is passed as a tuple. Spark sorts on disk, so a key may have more
+    records than fit in memory.
+
+    Arbitrary code must see a key in one task. Giving ``stitch`` lifts that limit: the sorted rows
+    are then cut into even pieces, right through a key if need be, and ``stitch(last, first)`` is
+    asked about that key's results on either side of the cut. It returns the one record that they
+    make together, or ``None`` if they stay apart.
+    """
+    if stitch:
+        return _reduce_in_pieces(rows, key, reducer, _as_struct(schema), order, stitch)
     key_of = _key_getter(rows, key)
 
     def work(records: Iterator[Record]) -> Iterator[Record]:
         for value, group in groupby(records, key_of):
             yield from reducer(value, group)
 
-    return _per_task(rows, work, schema)
-
-
-def _reduce_whole_keys(
-    rows: DataFrame,
-    key: Sequence[str],
-    reducer: Reducer,
-    schema: StructType | str,
-    order: Sequence[str],
-) -> DataFrame:
-    grouped = rows.repartition(*key).sortWithinPartitions(*key, *order)
-    return _reduce_sorted(grouped, key, reducer, schema)
+    return _per_task(rows.repartition(*key).sortWithinPartitions(*key, *order), work, schema)
 
 
 def _reduce_in_pieces(
@@ -143,21 +149,22 @@ def _reduce_in_pieces(
     order: Sequence[str],
     stitch: Stitch,
 ) -> DataFrame:
-    """Reduce consecutive pieces of each key apart; only their first and last results meet."""
-    names, key_names = schema.names, [f"_key_{name}" for name in key]
+    """Reduce the pieces of a sort apart; only the first and last result of each meet again."""
+    key_of, names = _key_getter(rows, key), schema.names
+    key_names = [f"_key_{name}" for name in key]
     key_fields = [StructField(new, rows.schema[old].dataType) for new, old in zip(key_names, key)]
-    marked_schema = StructType([*schema, *key_fields]).add("_seam", "integer")
 
-    def reduce_and_mark(value: Any, records: Iterator[Record]) -> Iterator[Record]:
-        key_values = value if len(key) > 1 else (value,)
+    def reduce_and_mark(records: Iterator[Record]) -> Iterator[Record]:
         held, seam = None, _FIRST
-        for result in reducer(value, records):
-            if held is not None:
-                yield *held, *key_values, seam
-                seam = None
-            held = result
+        for value, group in groupby(records, key_of):
+            key_values = value if len(key) > 1 else (value,)
+            for result in reducer(value, group):
+                if held is not None:
+                    yield *held, seam
+                    seam = None
+                held = (*result, *key_values)
         if held is not None:
-            yield *held, *key_values, _LAST if seam is None else seam
+            yield *held, _LAST if seam is None else seam
 
     def sew(_: Any, ends: Iterator[Record]) -> Iterator[Record]:
         result = namedtuple("Record", names, rename=True)
@@ -170,41 +177,14 @@ def _reduce_in_pieces(
             held = current if joined is None else result(*joined)
         yield held
 
-    marked = _reduce_sorted(sort_evenly(rows, [*key, *order]), key, reduce_and_mark, marked_schema)
+    marked_schema = StructType([*schema, *key_fields]).add("_seam", "integer")
+    marked = _per_task(sort_evenly(rows, [*key, *order]), reduce_and_mark, marked_schema)
     marked = materialize(marked.withColumn(PIECE, F.spark_partition_id()))
     ends = marked.where("_seam is not null")
-    sewn = _reduce_whole_keys(ends, key_names, sew, schema, [PIECE, "_seam"])
+    sewn = reduce_groups(ends, key_names, sew, schema, order=[PIECE, "_seam"])
     return marked.where("_seam is null").select(*names).union(sewn)
 
 
-def reduce_groups(
-    rows: DataFrame,
-    key: Sequence[str],
-    reducer: Reducer,
-    schema: StructType | str,
-    *,
-    order: Sequence[str] = (),
-    stitch: Stitch | None = None,
-) -> DataFrame:
-    """Call ``reducer(key, records)`` for each key, with an iterator over its records in ``order``.
-
-    A key of several columns is passed as a tuple. Spark sorts on disk, so a key may have more
-    records than fit in memory.
-
-    Arbitrary code must see a key in one task. Giving ``stitch`` lifts that limit: a hot key is
-    then cut into consecutive pieces that are reduced in parallel, and ``stitch(last, first)`` is
-    asked about the results on either side of each cut. It returns the one record that they make
-    together, or ``None`` if they stay apart.
-    """
-    hot = HotKeys.find([rows], key) if stitch else None
-    if not hot:
-        return _reduce_whole_keys(rows, key, reducer, schema, order)
-    ordinary, crowded = hot.split(rows)
-    return _reduce_whole_keys(ordinary, key, reducer, schema, order).union(
-        _reduce_in_pieces(crowded, key, reducer, _as_struct(schema), order, stitch)
-    )
-
-
 def combine_locally(rows: DataFrame, key: Sequence[str], combiner: Reducer) -> DataFrame:
     """Shrink each task's rows with ``combiner(key, records)`` before they are shuffled.
 

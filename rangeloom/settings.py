@@ -5,19 +5,35 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.rangeloom.broadcastBytes"
 HOT_GROUP_ROWS = "spark.rangeloom.hotGroupRows"
 
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_LARGEST_DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+_BROADCASTS_PER_HEAP = 32
 _DEFAULT_HOT_GROUP_ROWS = 250_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _smallest_heap_bytes(spark: SparkSession) -> int:
+    own_heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if is_local(spark):
+        return own_heap
+    return min(own_heap, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a join side is sent to every executor.
 
-    A session that has switched automatic broadcasts off gets none from this library either,
-    unless it sets the limit itself.
+    Unless set, it is 1/32 of the smallest heap and at most 256 MiB. A session that has switched
+    automatic broadcasts off gets none from this library either.
     """
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    default = -1 if switched_off else _DEFAULT_BROADCAST_BYTES
-    return int(spark.conf.get(BROADCAST_BYTES, str(default)))
+    if (limit := spark.conf.get(BROADCAST_BYTES, None)) is not None:
+        return int(limit)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    share_of_heap = _smallest_heap_bytes(spark) // _BROADCASTS_PER_HEAP
+    return min(share_of_heap, _LARGEST_DEFAULT_BROADCAST_BYTES)
 
 
 def hot_group_rows(spark: SparkSession) -> int:

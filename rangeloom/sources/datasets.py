@@ -34,12 +34,14 @@ class Dataset:
 
     ``text`` holds lines. ``sequence`` holds keys and values of the declared ``types``. ``parquet``
     has either a column ``line`` or ``rec_key`` and ``rec_value``; if it also has ``folder``,
-    ``file_name`` or ``line_id``, they say where its rows first came from.
+    ``file_name`` or ``line_id``, they say where its rows first came from. Declaring its
+    ``schema`` saves reading it from the files.
     """
 
     path: str
     format: str = "text"
     types: tuple[str, str] = ("string", "string")
+    schema: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -73,18 +75,18 @@ def _scan_sequence_files(
 ) -> DataFrame:
     # Opening a stray file would fail the scan, so the list of file names is narrowed first.
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    files = with_origin(listing, F.col("_metadata.file_path"))
+    files = with_origin(listing)
     wanted = files if only is None else files.where(F.col("file_name").rlike(only))
     records = read_sequence_files(spark, wanted.select("path").toArrow()["path"].to_pylist(), types)
     uri = F.replace(F.input_file_name(), F.lit("%"), F.lit("%25"))
-    return with_origin(records.withColumn("_part", uri), F.col("_part"))
+    return with_origin(records.withColumn("_part", uri), "_part")
 
 
-def _scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.parquet(path)
-    stated = {name: f"_stated_{name}" for name in _ORIGIN if name in table.columns}
-    located = with_origin(table.withColumnsRenamed(stated), F.col("_metadata.file_path"))
-    return located.withColumns({name: F.col(kept) for name, kept in stated.items()})
+def _scan_parquet(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    table = spark.read.load(path, "parquet", schema)
+    stated = {name: table[name] for name in _ORIGIN if name in table.columns}
+    kept = table.withColumns({f"_stated_{name}": column for name, column in stated.items()})
+    return with_origin(kept).withColumns({name: F.col(f"_stated_{name}") for name in stated})
 
 
 def _read(
@@ -99,15 +101,15 @@ def _read(
         raise ValueError("the input must be a list of at least one dataset")
     paths_by_kind = defaultdict(list)
     for dataset in map(Dataset.of, sources):
-        paths_by_kind[dataset.format, dataset.types].append(str(dataset.path))
+        paths_by_kind[dataset.format, dataset.types, dataset.schema].append(str(dataset.path))
     scans = []
-    for (file_format, types), paths in paths_by_kind.items():
+    for (file_format, types, schema), paths in paths_by_kind.items():
         if file_format == "text":
             scans.append(scan_text(spark, paths))
         elif file_format == "sequence":
             scans.append(_scan_sequence_files(spark, paths, types, only))
         else:
-            scans.extend(_scan_parquet(spark, path) for path in paths)
+            scans.extend(_scan_parquet(spark, path, schema) for path in paths)
 
     def shaped(scan: DataFrame) -> DataFrame:
         if only is not None:

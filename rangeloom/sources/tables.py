@@ -27,7 +27,7 @@ SCHEMAS = {
 
 def table_dataset(data_dir: str, name: str) -> Dataset:
     """A table as the input of a job."""
-    return Dataset(f"{data_dir}/{name}.parquet", "parquet")
+    return Dataset(f"{data_dir}/{name}.parquet", "parquet", schema=SCHEMAS[name])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ part files hold its lines in order. All readers take such a folder for one file
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from rangeloom.functions.text import after, or_empty
 from rangeloom.operators.skew import with_group_max
 from rangeloom.operators.windows import OrderedGroups, number_pieces, running_sum, sort_evenly
 
+_FILE_URI = "_metadata.file_path"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id() keeps a row's place in its partition in the low 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -43,16 +45,21 @@ def _is_split_file(uri: ColumnOrName) -> Column:
     return _path_part(uri, 2).startswith("file_name=")
 
 
-def with_origin(rows: DataFrame, uri: Column) -> DataFrame:
-    """Add the ``file_name`` and the name of the ``folder`` that each row's file URI stands for."""
+@cache
+def _origin_steps(uri: str) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The same large expressions serve every scan, so they are built once."""
     is_split = _is_split_file(uri)
     parts = {
         "folder": F.when(is_split, _path_part(uri, 3)).otherwise(_path_part(uri, 2)),
         "file_name": F.when(is_split, _path_part(uri, 2)).otherwise(_path_part(uri, 1)),
     }
-    return rows.withColumns(parts).withColumns(
-        {name: _plain_name(F.col(name), name) for name in parts}
-    )
+    return parts, {name: _plain_name(F.col(name), name) for name in parts}
+
+
+def with_origin(rows: DataFrame, uri: str = _FILE_URI) -> DataFrame:
+    """Add the ``file_name`` and the name of the ``folder`` that each row's file URI stands for."""
+    parts, names = _origin_steps(uri)
+    return rows.withColumns(parts).withColumns(names)
 
 
 def encoded_name(name: ColumnOrName) -> Column:
@@ -66,12 +73,11 @@ def scan_text(spark: SparkSession, paths: Sequence[str], line_end: str | None =
     ``_part`` and ``_split_start`` tell which part file, and which stretch of it, holds the line.
     """
     files = spark.read.text(list(map(str, paths)), lineSep=line_end, recursiveFileLookup=True)
-    uri = F.col("_metadata.file_path")
-    return with_origin(files, uri).select(
+    return with_origin(files).select(
         "folder",
         "file_name",
         F.col("value").alias("line"),
-        uri.alias("_part"),
+        F.col(_FILE_URI).alias("_part"),
         F.col("_metadata.file_block_start").alias("_split_start"),
     )
 
@@ -92,7 +98,7 @@ def read_lines_with_offsets(
     if lines_per_batch < 1:
         raise ValueError("a batch must hold at least one line")
     is_split = _is_split_file("_part")
-    parts_folder = F.replace("_part", _path_part("_part", 1))
+    parts_folder = F.left("_part", F.length("_part") - F.length(_path_part("_part", 1)))
     lines = scan_text(spark, paths, "\n").withColumns(
         {
             "_file": F.when(is_split, parts_folder).otherwise(F.col("_part")),

@@ -19,7 +19,7 @@ from rangeloom.operators.visits import LONGEST_PAUSE_SECONDS, merge_visits, visi
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.stored_table import StoredTable
 from rangeloom.streaming.base import StreamJob, TableStreamJob
-from rangeloom.workspace import materialize, materialize_measured
+from rangeloom.workspace import materialize_measured
 
 
 class LogAttribution(StreamJob):
@@ -40,7 +40,7 @@ class LogAttribution(StreamJob):
 
     @cached_property
     def _index(self) -> RangeIndex:
-        return RangeIndex(materialize(self._ranges))
+        return RangeIndex(self._ranges)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         line_id = F.col("line_id") if "line_id" in stream.columns else F.lit(None)
@@ -76,7 +76,7 @@ class HourlyHits(TableStreamJob):
 
     @cached_property
     def _networks(self) -> NetworkIndex:
-        return NetworkIndex(materialize(self._ranges))
+        return NetworkIndex(self._ranges)
 
     def part(self) -> Column:
         return F.floor(F.col("hour") / 24)

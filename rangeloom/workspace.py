@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rangeloom import settings
 from rangeloom.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not settings.is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rangeloom-"))
     return context.getCheckpointDir()

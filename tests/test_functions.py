@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rangeloom.functions import log_fields
 from rangeloom.functions.addresses import LAST_ADDRESS, AddressSlices, dotted, parse_address
-from rangeloom.functions.key_fields import KeySlice, decimal_order, sort_keys
+from rangeloom.functions.key_fields import KeySlice, decimal_order, leading_decimal
+from rangeloom.functions.log_fields import epoch_seconds, time_field
 from rangeloom.functions.range_keys import KeyFormat
 from rangeloom.functions.text import after, before, parse_integer, right_aligned, tab_separated
 from tests.odd_tables import NOT_INTEGERS, ODD_INTEGERS
@@ -87,7 +87,7 @@ def test_request_times_are_utc_in_any_session(any_session):
     stamps = ["29/Feb/2024:23:59:59 -1459", "01/Jan/1970:00:00:00 +0530"]
     stamps += [f"15/{datetime(2031, month, 1):%b}/2031:12:00:07 -0030" for month in range(1, 13)]
     lines = [f"x [{stamp}] y" for stamp in [*stamps, "29/Feb/2100:00:00:00 +0000"]]
-    seconds = apply(any_session, lambda x: log_fields.epoch_seconds(log_fields.time_field(x)), lines)
+    seconds = apply(any_session, lambda x: epoch_seconds(time_field(x)), lines)
     expected = [datetime.strptime(stamp, "%d/%b/%Y:%H:%M:%S %z").timestamp() for stamp in stamps]
     assert seconds == [*expected, None]
 
@@ -117,9 +117,10 @@ def test_a_long_field_separator_does_not_overlap_itself(spark):
     assert apply(spark, lambda x: KeySlice(2, 2).cut(x, ".."), ["a...b..c"]) == [".b"]
 
 
-def test_overall_sort_flags_apply_only_to_slices_without_their_own(spark):
-    slices = [KeySlice(1, 1), KeySlice(2, 2, numeric=True)]
-    assert [key.descending for key in sort_keys("x", slices, " ", reverse=True)] == [True, False]
+def test_overall_sort_flags_apply_only_to_slices_without_their_own():
+    plain, numeric = KeySlice(1), KeySlice(1, numeric=True)
+    assert plain.with_default_flags(numeric=False, reverse=True) == KeySlice(1, reverse=True)
+    assert numeric.with_default_flags(numeric=False, reverse=True) == numeric
 
 
 @few_examples
@@ -129,6 +130,7 @@ def test_decimal_order_is_numeric_order(spark, texts):
         sign, whole, fraction = re.match(r"(-?)([0-9]*)(?:\.([0-9]*))?", text).groups("")
         return Decimal(f"{sign}0{whole}.{fraction}0")
 
-    keyed = sorted(set(zip(apply(spark, decimal_order, texts), map(number, texts))))
+    keys = apply(spark, lambda x: decimal_order(leading_decimal(x)), texts)
+    keyed = sorted(set(zip(keys, map(number, texts))))
     assert [value for _, value in keyed] == sorted({value for _, value in keyed})
     assert len({key for key, _ in keyed}) == len(keyed)

@@ -3,6 +3,7 @@
 import csv
 import json
 from collections import Counter
+from functools import partial
 from ipaddress import IPv4Address
 from itertools import pairwise
 from random import Random
@@ -15,7 +16,7 @@ from rangeloom.functions.key_fields import KeySlice
 from rangeloom.jobs import attribution, custom, items, joins, pairs, range_lists, records
 from rangeloom.operators.user_code import map_records, reduce_groups
 from rangeloom.plans import custom_code
-from rangeloom.sources.datasets import Dataset, read_records
+from rangeloom.sources.datasets import Dataset
 from rangeloom.sources.sequence_files import read_sequence_files
 from rangeloom.sources.tables import table_dataset
 from tests.support import bag, physical_plan, values, write_text, written_files, written_lines
@@ -83,10 +84,8 @@ def test_attribution_output_can_be_merged(spark, text, tmp_path, out):
 
 def test_the_slice_count_changes_only_the_layout(strained, small_dir, tmp_path):
     log, ranges = (table_dataset(small_dir, name) for name in ("access_log", "range_lines"))
-    few, many = (
-        attribution.attribute_log_sliced(strained, [log], tmp_path / str(n), ranges=[ranges], slices=n)
-        for n in (1, 7)
-    )
+    run = partial(attribution.attribute_log_sliced, strained, [log], ranges=[ranges])
+    few, many = run(tmp_path / "1", slices=1), run(tmp_path / "7", slices=7)
     assert bag(few.rows.drop("slice_no")) == bag(many.rows.drop("slice_no"))
     assert len(list(tmp_path.glob("1/slice_no=0/part-*"))) > 1
     for folder in tmp_path.glob("*/slice_no=*"):
@@ -114,10 +113,10 @@ def test_only_requests_are_kept(spark, text, out):
 
 
 def test_file_i_holds_the_fragments_of_slice_i(spark, text, out):
-    lines = ["40000000:80000002\tnet", "FFFFFFFF;\tpoint", "00000000:00000001\tfirst", "junk"]
+    lines = ["40000000:80000002\tnet", "FFFFFFFF;\tpoint", "00000000:00000001\tlow", "junk"]
     report = range_lists.span_ranges(spark, [text(lines)], out, slices=4)
     assert written_files(out) == {
-        0: ["00000000:00000001:00000000:00000001\tfirst", "40000000:40000000:40000000:80000002\tnet"],
+        0: ["00000000:00000001:00000000:00000001\tlow", "40000000:40000000:40000000:80000002\tnet"],
         1: ["40000001:80000000:40000000:80000002\tnet"],
         2: ["80000001:80000002:40000000:80000002\tnet"],
         3: ["FFFFFFFF;\tpoint"],
@@ -161,7 +160,9 @@ def test_copying_a_copy_changes_nothing(spark, text, tmp_path, out, between):
     assert report.counters["records"]["written"] == 4
 
 
-@pytest.mark.parametrize("job", [records.sort_integer_keys, records.merge_values, records.check_keys])
+@pytest.mark.parametrize(
+    "job", [records.sort_integer_keys, records.merge_values, records.check_keys]
+)
 @pytest.mark.parametrize(("parsed", "exit_code"), [(90, 0), (89, 1)])
 def test_ninety_percent_of_the_keys_must_parse(spark, text, out, job, parsed, exit_code):
     lines = [f"{number}\tv" if number < parsed else "word\tv" for number in range(100)]
@@ -251,7 +252,7 @@ def test_join_files_are_sorted_under_a_header(any_session, text, out):
         assert header == "key\ta_value\tb_value\tplace in key"
         assert all(one.split("\t")[0] <= other.split("\t")[0] for one, other in pairwise(lines))
         rows += lines
-    assert sorted(rows) == sorted(map("\t".join, report.rows.select("rec_key", "out_value").collect()))
+    assert sorted(rows) == sorted(f"{r.rec_key}\t{r.out_value}" for r in report.rows.collect())
     assert {"lone\t\tr", "k0\tl0\t.\t\t\t[1 of 4]"} <= set(rows)
     assert report.counters["rows by datasets present"] == {"1": 27, "2": 36}
 
@@ -280,7 +281,7 @@ def test_stored_joins_rejoin_without_a_shuffle_in_another_session(spark, straine
 
 
 def test_item_summaries_of_one_group_share_a_sorted_file(spark, text, out):
-    lines = [f"bin {group} {n}\t{'Unit' if n else ''} {n or ''}" for group in range(9) for n in range(12)]
+    lines = [f"bin {group} {n}\tUnit {n or ''}" for group in range(9) for n in range(12)]
     report = items.summarize_items(spark, [text(lines)], out, files=3)
     files = [values(read_sequence_files(spark, [file])) for file in out.glob("part-*")]
     assert all(keys == sorted(keys) for keys in files)
@@ -306,7 +307,7 @@ def test_records_are_placed_by_one_slice_and_sorted_by_another(spark, text, out)
 
 
 @pytest.mark.parametrize("split_hot_groups", [False, True])
-def test_a_hot_group_stays_in_one_file_unless_it_may_be_split(strained, text, out, split_hot_groups):
+def test_a_hot_group_has_one_file_unless_it_may_be_split(strained, text, out, split_hot_groups):
     source = text(f"bin 7 {number}" for number in range(100))
     items.sort_within_groups(strained, [source], out, split_hot_groups=split_hot_groups)
     files = [pq.read_table(file)["pos"].to_pylist() for file in sorted(out.glob("part-*"))]

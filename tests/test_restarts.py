@@ -109,7 +109,8 @@ def test_stopped_and_repeated_deliveries_count_once(spark, odd_dir, tmp_path):
 
 
 def test_editions_apply_in_any_order_any_number_of_times(spark, odd_dir, tmp_path):
-    updates, reopened = read_ranges(spark, odd_dir, "range_updates"), partial(RangeTable, spark, tmp_path)
+    updates = read_ranges(spark, odd_dir, "range_updates")
+    reopened = partial(RangeTable, spark, tmp_path)
     reopened().apply(read_ranges(spark, odd_dir))
     first_state = bag(reopened().read())
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):

@@ -107,8 +107,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     edges = frame(session, links, "left long, right long")
     found = connected_components(session.range(3003).toDF("node"), edges)
     spans = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    loners = [(node, node, 1) for node in (3000, 3001, 3002)]
-    assert sorted(row[1:] for row in spans.collect()) == [(0, 1999, 2000), (2000, 2999, 1000), *loners]
+    expected = [(0, 1999, 2000), (2000, 2999, 1000), *((n, n, 1) for n in (3000, 3001, 3002))]
+    assert sorted(row[1:] for row in spans.collect()) == expected
 
 
 def test_roots_and_depths_of_a_forest(strained):

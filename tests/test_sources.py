@@ -79,7 +79,8 @@ def test_offsets_point_at_their_lines_however_files_are_split(tiny_splits, tmp_p
 
 
 def test_output_is_numbered_in_file_order_however_it_is_split(tiny_splits, tmp_path):
-    text_files.write_lines(tiny_splits.range(0, 3000, 1, 4).selectExpr("string(id) line"), tmp_path / "out")
+    lines = tiny_splits.range(0, 3000, 1, 4).selectExpr("string(id) as line")
+    text_files.write_lines(lines, tmp_path / "out")
     numbered = text_files.read_output_in_order(tiny_splits, tmp_path / "out")
     assert numbered.where("pos = bigint(line) + 1").count() == 3000
 

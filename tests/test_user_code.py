@@ -59,7 +59,8 @@ def test_a_key_of_many_batches_streams_by_in_order(spark):
         yield *key, sum(record.id == place for place, record in enumerate(records))
 
     rows = spark.range(50_000).selectExpr("id", "'k' as a", "int(null) as b").repartition(7, "id")
-    counted = reduce_groups(rows, ["a", "b"], count_in_order, "a string, b int, n long", order=["id"])
+    schema = "a string, b int, n long"
+    counted = reduce_groups(rows, ["a", "b"], count_in_order, schema, order=["id"])
     assert counted.collect() == [("k", None, 50_000)]
 
 
@@ -72,7 +73,8 @@ def test_a_hot_key_is_reduced_in_pieces_that_are_stitched_in_order(strained):
 
     rows = strained.range(300).selectExpr("id", "if(id < 298, 'hot', 'cold') as key")
     schema = "key string, ids string, pieces int"
-    cold, hot = sorted(reduce_groups(rows, ["key"], spell, schema, order=["id"], stitch=stitch).collect())
+    spelt = reduce_groups(rows, ["key"], spell, schema, order=["id"], stitch=stitch)
+    cold, hot = sorted(spelt.collect())
     assert cold == ("cold", "298,299", 1)
     assert hot.ids == ",".join(map(str, range(298)))
     assert hot.pieces > 1
