@@ -54,6 +54,7 @@ JOBS: Sequence[Job] = (
     joins.outer_join,
     joins.override_join,
     joins.join_suite,
+    joins.store_joinable,
     joins.store_for_rejoin,
     items.summarize_items,
     items.sort_by_key_slices,
@@ -116,7 +117,6 @@ _OPTIONS = {
     "field_separator": {"help": "what divides the fields of a key"},
     "numeric": {**_FLAG, "help": "compare slices without flags of their own as numbers"},
     "reverse": {**_FLAG, "help": "reverse the order of slices without flags of their own"},
-    "split_hot_groups": {**_FLAG, "help": "let a very large group run through several files"},
     "chain": {**_CODE, "help": "a Chain of stages"},
     "mapper": {**_CODE, "help": "code for each record"},
     "combiner": {**_CODE, "help": "code for a key's records before the shuffle"},

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from rangeloom.functions.text import TAB
 from rangeloom.jobs.report import JobReport, job_run
-from rangeloom.operators.ordering import place_by_number
 from rangeloom.operators.records import RECORD
 from rangeloom.operators.user_code import (
     Mapper,
@@ -22,6 +21,7 @@ from rangeloom.operators.user_code import (
 )
 from rangeloom.operators.windows import sort_evenly
 from rangeloom.sources.datasets import Source, read_records, write_records, write_table
+from rangeloom.sources.placed_files import write_numbered_files
 from rangeloom.workspace import materialize
 
 _INPUT = "read"
@@ -139,14 +139,18 @@ def run_configured(
         if reducer:
             records = reduce_groups(records, ["rec_key"], reducer, reduced, order=["rec_value"])
         _require_schema(records, reduced)
+        if mapper or combiner or reducer:
+            # Placing and sorting sample their input first, which must not run the code once more.
+            records = materialize(records)
         if place:
-            placed = place_by_number(records, place(F.col("rec_key"), files), files)
-            ordered = placed.sortWithinPartitions(*RECORD)
+            file_no = place(F.col("rec_key"), files)
+            written = write_numbered_files(
+                records, folder, file_no, files, order=RECORD, file_format=output_format
+            )
         else:
-            # Sorting samples its input first, which must not run the caller's code once more.
-            has_code = mapper or combiner or reducer
-            ordered = sort_evenly(materialize(records) if has_code else records, RECORD, files)
-        report.count("output", "records", write_records(ordered, folder, file_format=output_format))
+            ordered = sort_evenly(records, RECORD, files)
+            written = write_records(ordered, folder, file_format=output_format)
+        report.count("output", "records", written)
     return report
 
 

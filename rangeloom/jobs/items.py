@@ -1,7 +1,6 @@
 """Jobs that sort, place and summarise records by the fields of a composite key.
 
-Null keys and values count as empty. Where a job promises that a group shares one file, one task
-has to write that file; it sorts on disk, so the group's size is not limited by memory.
+Null keys and values count as empty.
 """
 
 from collections.abc import Sequence
@@ -16,19 +15,16 @@ from rangeloom.operators import ordering
 from rangeloom.operators.grouping import summarize_item_groups
 from rangeloom.operators.records import RECORD, group_field
 from rangeloom.operators.windows import number_rows
-from rangeloom.sources.datasets import Source, read_records, write_records, write_table
+from rangeloom.sources.datasets import Source, read_records, write_table
+from rangeloom.sources.placed_files import write_groups_together, write_numbered_files
 from rangeloom.sources.sequence_files import write_sequence_files
+from rangeloom.workspace import materialize
 
 
 def _read_items(spark: SparkSession, inputs: Sequence[Source]) -> DataFrame:
     return read_records(spark, inputs).select(*RECORD).fillna("")
 
 
-def _each_group_in_one_file(rows: DataFrame, files: int | None = None) -> DataFrame:
-    count = [] if files is None else [files]
-    return rows.repartition(*count, "group_field")
-
-
 def summarize_items(
     spark: SparkSession,
     inputs: Sequence[Source],
@@ -43,11 +39,14 @@ def summarize_items(
 
     Keys with the same second field share a file.
     """
+
+    def write(summaries: DataFrame, path: str) -> None:
+        write_sequence_files(summaries.select("first_key", "summary"), path, compression)
+
     with job_run(spark, output, overwrite) as (folder, report):
         records = _read_items(spark, inputs)
-        placed = _each_group_in_one_file(summarize_item_groups(records, width), files)
-        summaries = placed.select("first_key", "summary").sortWithinPartitions("first_key")
-        write_sequence_files(summaries, folder, compression)
+        summaries = materialize(summarize_item_groups(records, width))
+        write_groups_together(summaries, folder, "group_field", ["first_key"], write, files)
         values, numbered = records.agg(F.count("*"), F.count(item_number_text("rec_value"))).first()
         report.count("values", "with item number", numbered)
         report.count("values", "without item number", values - numbered)
@@ -64,24 +63,20 @@ def sort_by_key_slices(
     field_separator: str = " ",
     numeric: bool = False,
     reverse: bool = False,
-    files: int | None = None,
+    files: int = 1,
     overwrite: bool = False,
 ) -> JobReport:
-    """Sort records by slices of their key; records with equal slices share a file.
+    """Split records over files by slices of their key, and sort each file by slices too.
 
-    Without ``place_by``, the sorting slices also pick the file, and the files are in order end to
-    end. With it, records are hashed to files by those slices and each file is sorted by itself.
+    Records with equal ``place_by`` slices share a file; these default to the sorting slices.
     """
+    file_no = ordering.file_by_key_slices(place_by or sort_by, field_separator, files)
     with job_run(spark, output, overwrite) as (folder, report):
         order = ordering.by_key_slices(
             _read_items(spark, inputs), sort_by, field_separator, numeric=numeric, reverse=reverse
         )
-        if place_by:
-            placed = ordering.place_by_key_slices(order.rows, place_by, field_separator, files)
-            ordered = order.within(placed)
-        else:
-            ordered = order.sorted_keeping_keys_whole(files)
-        report.count("output", "records", write_records(ordered, folder))
+        written = write_numbered_files(order.rows, folder, file_no, files, order=order.keys)
+        report.count("output", "records", written)
     return report
 
 
@@ -96,32 +91,24 @@ def place_by_key_slices(
     overwrite: bool = False,
 ) -> JobReport:
     """Spread records over files so that equal key slices, or equal keys, always share one."""
+    file_no = ordering.file_by_key_slices(place_by, field_separator, files)
     with job_run(spark, output, overwrite) as (folder, report):
-        records = _read_items(spark, inputs)
-        placed = ordering.place_by_key_slices(records, place_by, field_separator, files)
-        report.count("output", "records", write_records(placed, folder))
+        written = write_numbered_files(_read_items(spark, inputs), folder, file_no, files)
+        report.count("output", "records", written)
     return report
 
 
 def sort_within_groups(
-    spark: SparkSession,
-    inputs: Sequence[Source],
-    output: str,
-    *,
-    split_hot_groups: bool = False,
-    overwrite: bool = False,
+    spark: SparkSession, inputs: Sequence[Source], output: str, *, overwrite: bool = False
 ) -> JobReport:
     """Bring together the records with the same second key field, numbered in key and value order.
 
-    Each group is written whole into one Parquet file. With ``split_hot_groups``, a group too large
-    for one writer runs through consecutive files instead.
+    Each group is written whole into one Parquet file.
     """
+    order = ["group_field", "pos"]
     with job_run(spark, output, overwrite) as (folder, report):
         records = _read_items(spark, inputs).withColumn("group_field", group_field())
-        numbered = number_rows(records, RECORD, ["group_field"])
-        placed = numbered if split_hot_groups else _each_group_in_one_file(numbered)
-        ordered = placed.select("group_field", "pos", *RECORD)
-        ordered = ordered.sortWithinPartitions("group_field", "pos")
-        report.count("output", "records", write_table(ordered, folder))
-    report.rows = spark.read.schema(ordered.schema).parquet(str(output))
+        numbered = number_rows(records, RECORD, ["group_field"]).select(*order, *RECORD)
+        write_groups_together(numbered, folder, "group_field", order, write_table)
+    report.rows = spark.read.schema(numbered.schema).parquet(str(output), recursiveFileLookup=True)
     return report

@@ -8,15 +8,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeloom import settings
 from rangeloom.functions.text import TAB, tab_separated
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators import key_joins
-from rangeloom.operators.key_joins import KEY
 from rangeloom.operators.records import RECORD
-from rangeloom.operators.skew import SALT, HotKeys
-from rangeloom.sources.bucketed import read_bucketed, write_bucketed
 from rangeloom.sources.datasets import Source, read_records, write_records
+from rangeloom.sources.joinable import write_joinable
 from rangeloom.sources.publishing import refuse_existing
 from rangeloom.sources.text_files import write_lines
 
@@ -114,6 +111,23 @@ def join_suite(
     return suite
 
 
+def store_joinable(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    files: int | None = None,
+    overwrite: bool = False,
+) -> JobReport:
+    """Store datasets split and sorted alike, to be joined again and again without a shuffle.
+
+    `rangeloom.sources.joinable.read_joined` gives their inner or outer join.
+    """
+    with job_run(spark, output, overwrite) as (folder, report):
+        write_joinable(_read_named(spark, inputs), folder, files)
+    return report
+
+
 def store_for_rejoin(
     spark: SparkSession,
     inputs: Sequence[Source],
@@ -125,25 +139,12 @@ def store_for_rejoin(
 ) -> JobReport:
     """Store an inner join's records and a further dataset so that they join without a shuffle.
 
-    Each join row becomes one record per input. Both tables are split and sorted alike, by key and
-    by a salt that shares hot keys among the files. `rejoin` reads them.
+    Each join row becomes one record per input. `rangeloom.sources.joinable.read_joined` gives the
+    second inner join, with the slots ``joined_value`` and ``partner_value``.
     """
     with job_run(spark, output, overwrite) as (folder, report):
         datasets = _read_named(spark, inputs)
         joined = key_joins.unpivot_slots(key_joins.join_datasets(datasets, "inner"), datasets)
-        further = read_records(spark, [partner]).where("rec_key is not null").fillna("")
-        tables = {"joined": joined.select(*RECORD), "partner": further.select(*RECORD)}
-        hot = HotKeys.find(list(tables.values()), KEY, exact=True)
-        buckets = files or settings.task_count(spark)
-        for source, (name, records) in enumerate(tables.items()):
-            write_bucketed(hot.salt(records, source), f"{folder}/{name}", [*KEY, SALT], buckets)
+        tables = {"joined": joined, "partner": read_records(spark, [partner])}
+        write_joinable(tables, folder, files, for_outer_joins=False)
     return report
-
-
-def rejoin(spark: SparkSession, folder: str) -> DataFrame:
-    """Join what `store_for_rejoin` stored: ``rec_key``, ``joined_value`` and ``partner_value``."""
-    joined, partner = (
-        read_bucketed(spark, f"{folder}/{name}").withColumnRenamed("rec_value", f"{name}_value")
-        for name in ("joined", "partner")
-    )
-    return joined.join(partner.hint("merge"), [*KEY, SALT]).drop(SALT)

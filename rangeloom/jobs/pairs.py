@@ -7,9 +7,10 @@ instead, and listed in the output's folder ``_left_out``.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangeloom import settings
 from rangeloom.functions.columns import total
 from rangeloom.functions.text import tab_separated
 from rangeloom.jobs.report import JobReport, job_run
@@ -20,12 +21,14 @@ from rangeloom.operators.sampling import split_points
 from rangeloom.operators.windows import sort_evenly
 from rangeloom.sources.datasets import Source, read_records, write_records, write_table
 from rangeloom.sources.filesystem import Location
+from rangeloom.sources.placed_files import write_numbered_files
 from rangeloom.sources.text_files import (
     read_lines_with_offsets,
-    starts_partition,
+    read_output,
     write_lines,
     write_split_files,
 )
+from rangeloom.workspace import materialize
 
 CUT_KEYS_FILE = "_cut_keys.txt"
 LEFT_OUT_FOLDER = "_left_out"
@@ -56,6 +59,34 @@ def _reading_pairs(
         report.warn(f"left out {n_files} files with bad lines, see {LEFT_OUT_FOLDER}: {names}")
 
 
+def _write_in_key_order(
+    rows: DataFrame,
+    folder: str,
+    files: int | None,
+    columns: Sequence[str] = RECORD,
+    boundaries: Sequence[int] | None = None,
+) -> int:
+    """Write files of similar size that are in order end to end, by ``rec_key`` and ``rec_value``.
+
+    Given their number, equal keys share a file. A small table is simply cut into that many tasks.
+    A large one is cut at split points, which lets any number of tasks write the files.
+    """
+    if files is None:
+        return write_records(sort_evenly(rows, RECORD), folder, columns)
+    if boundaries is None:
+        if rows.count() <= settings.whole_file_rows(rows.sparkSession):
+            ordered = rows.repartitionByRange(files, "rec_key").sortWithinPartitions(*RECORD)
+            return write_records(ordered, folder, columns)
+        boundaries = _boundaries(split_points(rows, [files]))
+    file_no = ordering.file_by_boundaries("rec_key", boundaries)
+    return write_numbered_files(rows, folder, file_no, files, order=RECORD, columns=columns)
+
+
+def _boundaries(points: DataFrame) -> list[int]:
+    """The keys of one set of split points, which has one row per file."""
+    return points.toArrow()["boundary"].to_pylist()
+
+
 def audit_pair_files(
     spark: SparkSession, inputs: Sequence[str], output: str, *, overwrite: bool = False
 ) -> JobReport:
@@ -73,6 +104,13 @@ def audit_pair_files(
     return report
 
 
+def _store_cut_keys(spark: SparkSession, folder: str) -> None:
+    written = grouping.parse_report(split_records(read_output(spark, f"{folder}/*part-*")))
+    openings = written.groupBy("out_file").agg(F.min("first_key").alias("boundary"))
+    cuts = sorted(_boundaries(openings))[1:]
+    (Location(spark, folder) / CUT_KEYS_FILE).write_text("".join(f"{key}\n" for key in cuts))
+
+
 def report_buckets(
     spark: SparkSession,
     inputs: Sequence[Source],
@@ -85,8 +123,8 @@ def report_buckets(
 ) -> JobReport:
     """Report mean, count, minimum, maximum and spread per bucket of keys, as fixed-width text.
 
-    The files are in key order end to end, and ``_cut_keys.txt`` lists the keys at which a new
-    one begins. Only finished buckets are sorted, so none is ever divided between two files. A
+    The files are in key order end to end. If their number is given, ``_cut_keys.txt`` lists the
+    keys at which a new one begins. Only finished buckets are sorted, so none is ever divided. A
     report is meant to be refreshed, and replaces the last one unless told to keep it.
     """
     with (
@@ -94,15 +132,19 @@ def report_buckets(
         _reading_pairs(spark, inputs, skip_unloadable, folder, report) as pairs,
     ):
         stats = grouping.with_mean_and_spread(grouping.bucket_totals(pairs, width))
-        ordered = sort_evenly(stats, ["first_key"], files).withColumn("is_cut", starts_partition())
-        openings = Observation()
-        first_keys = F.collect_set(F.when(F.col("is_cut"), F.col("first_key"))).alias("keys")
         sizes = {("input", "records"): total("n"), ("output", "buckets"): F.count("*")}
-        with report.counting(ordered.observe(openings, first_keys), sizes) as counted:
-            text = grouping.with_report_text(counted)
-            write_records(text, folder, ("report_key", "report_value"))
-        cuts = sorted(openings.get["keys"])[1:]
-        (Location(spark, folder) / CUT_KEYS_FILE).write_text("".join(f"{key}\n" for key in cuts))
+        with report.counting(stats, sizes) as counted:
+            buckets = materialize(
+                grouping.with_report_text(counted).selectExpr(
+                    "bucket_no as line_id",
+                    "first_key as rec_key",
+                    "report_key",
+                    "report_value as rec_value",
+                )
+            )
+        _write_in_key_order(buckets, folder, files, ("report_key", "rec_value"))
+        if files is not None:
+            _store_cut_keys(spark, folder)
     return report
 
 
@@ -129,7 +171,7 @@ def find_split_points(
 
 def _stored_boundaries(spark: SparkSession, path: str, files: int | None) -> list[int]:
     stored = spark.read.schema(_SPLIT_POINTS).parquet(str(path))
-    boundaries = [row.boundary for row in stored.where(F.col("n_pieces") == files).collect()]
+    boundaries = _boundaries(stored.where(F.col("n_pieces") == files))
     if len(boundaries) + 1 != files:
         raise ValueError(f"{path} has no split points for {files} files")
     return boundaries
@@ -145,21 +187,18 @@ def sort_pairs(
     skip_unloadable: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
-    """Sort pairs into files of similar size that are in order end to end; equal keys share one.
+    """Sort pairs into files of similar size that are in order end to end.
 
-    ``cut_at`` names stored split points, which give several datasets the same cuts.
+    If the number of files is given, equal keys share one. ``cut_at`` names stored split points,
+    which give several datasets the same cuts.
     """
     with (
         job_run(spark, output, overwrite) as (folder, report),
         _reading_pairs(spark, inputs, skip_unloadable, folder, report) as pairs,
     ):
-        order = ordering.by_key(pairs)
-        if cut_at is None:
-            ordered = order.sorted_keeping_keys_whole(files)
-        else:
-            boundaries = _stored_boundaries(spark, cut_at, files)
-            ordered = order.within(ordering.place_by_split_points(order.rows, boundaries))
-        report.count("output", "records", write_records(ordered, folder))
+        boundaries = None if cut_at is None else _stored_boundaries(spark, cut_at, files)
+        written = _write_in_key_order(pairs, folder, files, boundaries=boundaries)
+        report.count("output", "records", written)
     return report
 
 

@@ -9,10 +9,11 @@ from rangeloom.functions.addresses import AddressSlices
 from rangeloom.functions.range_keys import KeyFormat
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators.access_log import requests
-from rangeloom.operators.ordering import place_by_number
 from rangeloom.operators.range_lists import decode_keys, encode_keys, parse_ranges, span_lines
 from rangeloom.operators.records import look_up
 from rangeloom.sources.datasets import Source, read_lines, write_records
+from rangeloom.sources.placed_files import write_numbered_files
+from rangeloom.workspace import materialize
 
 
 def span_ranges(
@@ -29,10 +30,9 @@ def span_ranges(
     """
     with job_run(spark, output, overwrite) as (folder, report):
         lines = read_lines(spark, inputs).select("line")
-        spans = span_lines(lines, AddressSlices(slices)).drop("line")
-        placed = place_by_number(spans, "slice_no", slices)
+        spans = materialize(span_lines(lines, AddressSlices(slices)).drop("line"))
         columns = ("out_key", "rec_value")
-        write_records(placed.sortWithinPartitions(*columns), folder, columns)
+        write_numbered_files(spans, folder, "slice_no", slices, order=columns, columns=columns)
         usable = "kind = 'point' or range_begin <= range_end"
         invalid = decode_keys(lines).where(f"({usable}) is not true").selectExpr("'input'", "null")
         written = spans.selectExpr("if(is_point, 'points', 'fragments') as kind", "slice_no")

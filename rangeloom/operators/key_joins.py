@@ -9,11 +9,13 @@ null exactly where that dataset is absent.
 import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rangeloom import settings
 from rangeloom.functions.columns import total
 from rangeloom.functions.text import TAB, or_empty, with_place_label
 from rangeloom.operators.records import RECORD
@@ -23,6 +25,7 @@ from rangeloom.operators.windows import number_large_groups, number_small_groups
 Datasets = Mapping[str, DataFrame]
 
 KEY = ("rec_key",)
+SALTED_KEY = ("rec_key", SALT)
 
 
 def slot_names(names: Iterable[str]) -> list[str]:
@@ -61,60 +64,99 @@ def union_datasets(datasets: Datasets) -> DataFrame:
     return _stacked(datasets).select(_name_of("source", datasets).alias("feed"), *RECORD)
 
 
+def _slot_tables(datasets: Datasets) -> list[DataFrame]:
+    if not datasets:
+        raise ValueError("there must be at least one dataset")
+    return [
+        records.select("rec_key", or_empty("rec_value").alias(slot))
+        for slot, records in zip(slot_names(datasets), datasets.values())
+    ]
+
+
+def _is_outer(how: str) -> bool:
+    if how not in ("inner", "outer"):
+        raise ValueError(f"a side-by-side join is 'inner' or 'outer', not {how!r}")
+    return how == "outer"
+
+
+def _all_keys(sides: Sequence[DataFrame]) -> DataFrame:
+    """Every key once, with its ``_counts`` in the sides.
+
+    Left joins onto this table keep its partitioning, where a chain of full outer joins would
+    shuffle the growing result once per dataset.
+    """
+    seen = _union(
+        side.select("rec_key", F.lit(source).alias("source")) for source, side in enumerate(sides)
+    )
+    return seen.groupBy("rec_key").agg(_counts_by_source(len(sides)).alias("_counts"))
+
+
+def _merge(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
+    return reduce(lambda rows, table: rows.join(table.hint("merge"), list(on), how), tables)
+
+
+@dataclass(frozen=True)
+class SaltedSides:
+    """Datasets without null keys, salted so that they join evenly on `SALTED_KEY`.
+
+    Once all its tables are partitioned on those columns, in memory or on disk, any of the joins
+    needs no further shuffle.
+    """
+
+    keys: DataFrame
+    sides: Sequence[DataFrame]
+
+    @classmethod
+    def of(cls, sides: Sequence[DataFrame], hot: HotKeys) -> "SaltedSides":
+        """Salt tables of a key and a slot each, and list the salts that each key is to have."""
+        is_cut = _any(
+            (F.col("_counts")[source] > 0) & hot.is_cut(source) for source in range(len(sides))
+        )
+        keys = hot.salt(_all_keys(sides), len(sides)).where(is_cut | (F.col(SALT) == 0))
+        return cls(keys, [hot.salt(side, source) for source, side in enumerate(sides)])
+
+    def shuffled(self) -> "SaltedSides":
+        """The tables spread over all tasks, whatever adaptive execution makes of their size."""
+        tasks = settings.task_count(self.keys.sparkSession)
+        keys, *sides = (table.repartition(tasks, *SALTED_KEY) for table in (self.keys, *self.sides))
+        return SaltedSides(keys, sides)
+
+    def join(self, how: str) -> DataFrame:
+        """The ``inner`` or ``outer`` join."""
+        if not _is_outer(how):
+            return _merge(self.sides, SALTED_KEY, "inner").drop(SALT)
+        # A salt that drew none of the cut dataset's records must not pass for that being absent.
+        drew_none = _any(
+            (F.col("_counts")[source] > 0) & F.col(side.columns[1]).isNull()
+            for source, side in enumerate(self.sides)
+        )
+        joined = _merge([self.keys, *self.sides], SALTED_KEY, "left")
+        return joined.where(~drew_none).drop(SALT, "_counts")
+
+
+def salt_datasets(datasets: Datasets) -> tuple[SaltedSides, DataFrame]:
+    """The datasets made ready to be stored for joins, and the outer-join rows of null keys."""
+    sides = _slot_tables(datasets)
+    keyed = [side.where("rec_key is not null") for side in sides]
+    salted = SaltedSides.of(keyed, HotKeys.find(keyed, KEY, exact=True))
+    return salted, _union(sides).where("rec_key is null")
+
+
 class _Join:
     """The three parts of an inner or outer join: ordinary keys, hot keys and null keys."""
 
     def __init__(self, datasets: Datasets, how: str) -> None:
-        if how not in ("inner", "outer"):
-            raise ValueError(f"a side-by-side join is 'inner' or 'outer', not {how!r}")
-        if not datasets:
-            raise ValueError("there must be at least one dataset")
-        self._is_outer = how == "outer"
-        self._slots = slot_names(datasets)
-        sides = [
-            records.select("rec_key", or_empty("rec_value").alias(slot))
-            for slot, records in zip(self._slots, datasets.values())
-        ]
+        sides, is_outer = _slot_tables(datasets), _is_outer(how)
         keyed = [side.where("rec_key is not null") for side in sides]
-        self._hot = HotKeys.find(keyed, KEY, exact=True)
-        self.crowded = None
-        if self._hot:
-            keyed, crowded = zip(*map(self._hot.split, keyed))
-            self.crowded = self._join_hot_keys(crowded)
-        self.ordinary = self._join_ordinary_keys(keyed)
-        self.keyless = _union(sides).where("rec_key is null") if self._is_outer else None
-
-    def _all_keys(self, sides: Sequence[DataFrame]) -> DataFrame:
-        """Every key once, with its ``_counts`` in the sides.
-
-        Left joins onto this table keep its partitioning, where a chain of full outer joins would
-        shuffle the growing result once per dataset.
-        """
-        seen = _union(
-            side.select("rec_key", F.lit(source).alias("source"))
-            for source, side in enumerate(sides)
-        )
-        return seen.groupBy("rec_key").agg(_counts_by_source(len(sides)).alias("_counts"))
-
-    def _join_ordinary_keys(self, sides: Sequence[DataFrame]) -> DataFrame:
-        if self._is_outer:
-            keys = self._all_keys(sides).select("rec_key")
-            return reduce(lambda rows, side: rows.join(side, "rec_key", "left"), sides, keys)
-        return reduce(lambda rows, side: rows.join(side, "rec_key"), sides)
-
-    def _join_hot_keys(self, sides: Sequence[DataFrame]) -> DataFrame:
-        on = [*KEY, SALT]
-        shares = [self._hot.share_out(side, source) for source, side in enumerate(sides)]
-        if not self._is_outer:
-            return reduce(lambda rows, side: rows.join(side.hint("merge"), on), shares).drop(SALT)
-        has_key = [F.col("_counts")[source] > 0 for source in range(len(sides))]
-        is_cut = _any(has & self._hot.is_cut(source) for source, has in enumerate(has_key))
-        keys = self._hot.share_out(self._all_keys(sides), len(sides))
-        keys = keys.where(is_cut | (F.col(SALT) == 0))
-        joined = reduce(lambda rows, side: rows.join(side.hint("merge"), on, "left"), shares, keys)
-        # A salt that drew none of the cut dataset's records must not pass for that being absent.
-        drew_none = _any(has & F.col(slot).isNull() for has, slot in zip(has_key, self._slots))
-        return joined.where(~drew_none).drop(SALT, "_counts")
+        self.crowded = self.keyless = None
+        if hot := HotKeys.find(keyed, KEY, exact=True):
+            keyed, crowded = zip(*map(hot.split, keyed))
+            self.crowded = SaltedSides.of(crowded, hot).shuffled().join(how)
+        if is_outer:
+            self.ordinary = _merge([_all_keys(keyed).select(*KEY), *keyed], KEY, "left")
+            self.keyless = _union(sides).where("rec_key is null")
+        else:
+            self.ordinary = _merge(keyed, KEY, "inner")
 
 
 def join_datasets(datasets: Datasets, how: str) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom import settings
 from rangeloom.functions.addresses import parse_dotted
 from rangeloom.functions.columns import ColumnOrName, as_column, evaluate_once
 from rangeloom.functions.key_fields import KeySlice, decimal_order, leading_decimal
@@ -24,29 +23,19 @@ class Ordering:
 
     rows: DataFrame
     keys: Sequence[ColumnOrName]
-    tie_breaks: Sequence[ColumnOrName]
 
     def sorted(self, files: int | None = None) -> DataFrame:
         """The rows in partitions of similar size that are in order end to end."""
-        return sort_evenly(self.rows, [*self.keys, *self.tie_breaks], files)
-
-    def sorted_keeping_keys_whole(self, files: int | None = None) -> DataFrame:
-        """Like `sorted`, but rows with equal keys share a partition however many they are."""
-        count = [] if files is None else [files]
-        return self.within(self.rows.repartitionByRange(*count, *self.keys))
-
-    def within(self, placed: DataFrame) -> DataFrame:
-        """Sort each partition of the rows once they have been placed."""
-        return placed.sortWithinPartitions(*self.keys, *self.tie_breaks)
+        return sort_evenly(self.rows, self.keys, files)
 
     def numbered(self) -> DataFrame:
         """The rows with their place ``pos`` in the whole order, from 1."""
-        return number_rows(self.rows, [*self.keys, *self.tie_breaks])
+        return number_rows(self.rows, self.keys)
 
 
 def by_key(records: DataFrame) -> Ordering:
     """By key, then by value: text in UTF-8 byte order, and numbers as numbers."""
-    return Ordering(records.select(*RECORD), ["rec_key"], ["rec_value"])
+    return Ordering(records.select(*RECORD), RECORD)
 
 
 def by_key_slices(
@@ -71,12 +60,12 @@ def by_key_slices(
         rows = evaluate_once(rows, **{name: leading_decimal(name) for name in numbers})
         rows = rows.withColumns({name: decimal_order(name) for name in numbers})
     keys = [F.desc(name) if piece.reverse else F.asc(name) for name, piece in named.items()]
-    return Ordering(rows, keys, RECORD)
+    return Ordering(rows, [*keys, *RECORD])
 
 
 def by_address(rows: DataFrame, column: str, tie_breaks: Sequence[ColumnOrName] = ()) -> Ordering:
     """By the number of a dotted address, so 9.0.0.1 precedes 10.0.0.1. Other text comes first."""
-    return Ordering(rows.withColumn("_address", parse_dotted(column)), ["_address"], tie_breaks)
+    return Ordering(rows.withColumn("_address", parse_dotted(column)), ["_address", *tie_breaks])
 
 
 def by_match(lines: DataFrame) -> Ordering:
@@ -94,15 +83,7 @@ def by_match(lines: DataFrame) -> Ordering:
         network.alias("_network"),
     )
     later_keys = map(F.asc_nulls_last, ("_begin", "_end", "_network"))
-    return Ordering(rows, ["_address", *later_keys], ["line"])
-
-
-def place_by_number(rows: DataFrame, file_no: ColumnOrName, files: int) -> DataFrame:
-    """Send each row to the partition with its number. A number out of bounds fails the job."""
-    number = as_column(file_no)
-    refusal = F.raise_error(F.format_string(f"file number %s is not from 0 to {files - 1}", number))
-    checked = F.when(number.between(0, files - 1), number.cast("int")).otherwise(refusal)
-    return rows.repartitionById(files, checked)
+    return Ordering(rows, ["_address", *later_keys, "line"])
 
 
 def placing_slices(slices: Sequence[KeySlice], separator: str) -> list[Column]:
@@ -110,17 +91,14 @@ def placing_slices(slices: Sequence[KeySlice], separator: str) -> list[Column]:
     return [or_empty(piece.cut("rec_key", separator)) for piece in slices or [KeySlice(1)]]
 
 
-def place_by_key_slices(
-    records: DataFrame, slices: Sequence[KeySlice], separator: str, files: int | None
-) -> DataFrame:
-    """Hash records to partitions, so that equal slices land in the same one in every run."""
-    files = files or settings.task_count(records.sparkSession)
-    return records.repartition(files, *placing_slices(slices, separator))
+def file_by_key_slices(slices: Sequence[KeySlice], separator: str, files: int) -> Column:
+    """A file number that follows from the `placing_slices` alone, the same in every run."""
+    return F.pmod(F.hash(*placing_slices(slices, separator)), F.lit(files))
 
 
-def place_by_split_points(records: DataFrame, boundaries: Sequence[int]) -> DataFrame:
-    """Send each record to the first partition whose boundary is at least its key, or the last."""
-    key, boundaries = F.col("rec_key"), sorted(boundaries)
+def file_by_boundaries(key: ColumnOrName, boundaries: Sequence[int]) -> Column:
+    """The number of the first file whose boundary is at least the key, or else of the last."""
+    key, boundaries = as_column(key), sorted(boundaries)
 
     def search(first: int, last: int) -> Column:
         if first == last:
@@ -129,4 +107,4 @@ def place_by_split_points(records: DataFrame, boundaries: Sequence[int]) -> Data
         lower, upper = search(first, middle), search(middle + 1, last)
         return F.when(key <= boundaries[middle], lower).otherwise(upper)
 
-    return records.repartitionById(len(boundaries) + 1, search(0, len(boundaries)))
+    return search(0, len(boundaries))

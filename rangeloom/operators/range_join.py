@@ -93,7 +93,7 @@ def _made_exact(entries: DataFrame) -> DataFrame:
 
 
 def _has_size(sizes: Sequence[int]) -> Column:
-    return F.expr(" or ".join(f"{BLOCK} % 32 = {bits}" for bits in sizes) or "false")
+    return F.expr(" or ".join(f"{BLOCK} % 32 = {bits}" for bits in sizes))
 
 
 class _FiledRanges:
@@ -133,7 +133,9 @@ class _FiledRanges:
         """Join points to the entries that contain their address."""
 
         def sides(sizes: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-            return enclosing_blocks(points, sizes=sizes), self._entries.where(_has_size(sizes))
+            is_divided = self._broadcast_sizes and self._shuffled_sizes
+            entries = self._entries.where(_has_size(sizes)) if is_divided else self._entries
+            return enclosing_blocks(points, sizes=sizes), entries
 
         parts = []
         if self.needs_shuffle:

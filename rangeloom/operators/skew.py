@@ -61,15 +61,20 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls, inputs: Sequence[DataFrame], keys: Sequence[str], *, exact: bool = False
+        cls,
+        inputs: Sequence[DataFrame],
+        keys: Sequence[str],
+        *,
+        exact: bool = False,
+        limit: int | None = None,
     ) -> "HotKeys":
-        """Find the keys whose row counts in ``inputs`` multiply to more than the hot limit.
+        """Find the keys whose row counts in ``inputs`` multiply to more than the hot ``limit``.
 
         A small sample finds keys that are large in some input. ``exact`` counts every row, and
         so also finds keys that are modest everywhere but large as a product.
         """
         spark = inputs[0].sparkSession
-        limit = settings.hot_group_rows(spark)
+        limit = limit or settings.hot_group_rows(spark)
         rate = 1.0 if exact else min(1.0, _SIGHTINGS_AT_LIMIT / limit)
         largest = (
             _estimated_sizes(inputs, keys, rate)

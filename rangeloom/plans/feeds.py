@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeloom.jobs import joins as jobs
 from rangeloom.operators import key_joins
 from rangeloom.sources.datasets import Dataset
+from rangeloom.sources.joinable import read_joined
 from rangeloom.sources.tables import read_table, table_dataset
 from rangeloom.workspace import scratch_path
 
@@ -52,7 +53,14 @@ def stored_rejoin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     *first, last = _feed_datasets(data_dir)
     folder = scratch_path(spark, "stored")
     jobs.store_for_rejoin(spark, first, folder, partner=last)
-    return jobs.rejoin(spark, folder).toDF("rec_key", "ab_value", "c_value")
+    return read_joined(spark, folder, "inner").toDF("rec_key", "ab_value", "c_value")
+
+
+def copartitioned_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outer join of all feeds, merged without a shuffle from tables stored alike."""
+    folder = scratch_path(spark, "stored")
+    jobs.store_joinable(spark, _feed_datasets(data_dir), folder)
+    return read_joined(spark, folder, "outer")
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

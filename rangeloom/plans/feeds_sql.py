@@ -56,6 +56,8 @@ FROM (
 ) JOIN feed_c USING (rec_key)
 """
 
+COPARTITIONED_JOIN = f"SELECT rec_key, a_value, b_value, c_value FROM ({OUTER_JOIN_JOB})"
+
 UNPIVOT_JOIN = f"""
 FROM (
     SELECT rec_key, unnest(['a', 'b', 'c']) AS feed,

@@ -6,9 +6,9 @@ from rangeloom.functions.key_fields import KeySlice
 from rangeloom.jobs import items as jobs
 from rangeloom.operators import grouping, ordering
 from rangeloom.operators.records import RECORD, split_records, with_item_numbers, with_key_slices
-from rangeloom.sources.sequence_files import read_sequence_files
+from rangeloom.sources.datasets import Dataset, read_records
 from rangeloom.sources.tables import read_table, table_dataset
-from rangeloom.sources.text_files import read_output, read_output_in_order
+from rangeloom.sources.text_files import read_output
 from rangeloom.workspace import scratch_path
 
 _SPACE = " "
@@ -47,12 +47,13 @@ def sort_by_key_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_field_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records as written in reverse order of a stretch that runs across two key fields."""
+    """The records of ten files sorted by a stretch across two key fields, placed in that order."""
     items, output = table_dataset(data_dir, "item_records"), scratch_path(spark, "sorted")
     stretch = KeySlice(2, 3, char=2, end_char=4, reverse=True)
-    jobs.sort_by_key_slices(spark, [items], output, sort_by=[stretch], field_separator=_SPACE)
-    written = split_records(read_output_in_order(spark, output))
-    return written.select("pos", stretch.cut("rec_key", _SPACE).alias("key_slice"), *RECORD)
+    jobs.sort_by_key_slices(spark, [items], output, sort_by=[stretch], files=10)
+    written = split_records(read_output(spark, output)).select(*RECORD)
+    numbered = ordering.by_key_slices(written, [stretch], _SPACE).numbered()
+    return numbered.select("pos", stretch.cut("rec_key", _SPACE).alias("key_slice"), *RECORD)
 
 
 def partition_by_key_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def item_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of each group of five item numbers, as read back from sequence files."""
     output = scratch_path(spark, "summaries")
     jobs.summarize_items(spark, [table_dataset(data_dir, "item_records")], output, width=5)
-    return read_sequence_files(spark, [output]).toDF("first_key", "summary")
+    written = read_records(spark, [Dataset(output, "sequence")])
+    return written.select(*RECORD).toDF("first_key", "summary")
 
 
 def adjacent_key_runs(spark: SparkSession, data_dir: str) -> DataFrame:

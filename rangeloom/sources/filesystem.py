@@ -28,6 +28,10 @@ class Location:
         system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return system, system.makeQualified(path)
 
+    def qualified(self) -> "Location":
+        """The same place as an absolute path with its file system's scheme."""
+        return Location(self.spark, self._open()[1].toString())
+
     def hidden_sibling(self, label: str) -> "Location":
         """A path beside this one, under a name that Spark's readers pass over."""
         _, path = self._open()

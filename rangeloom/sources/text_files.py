@@ -22,7 +22,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
-def starts_partition() -> Column:
+def _starts_partition() -> Column:
     """Whether a row is the first of its partition, and so of the file that this becomes."""
     return F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
 
@@ -82,9 +82,13 @@ def scan_text(spark: SparkSession, paths: Sequence[str], line_end: str | None =
     )
 
 
+def _file_number(name: ColumnOrName) -> Column:
+    """The number in a name that starts with ``part-``."""
+    return F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("int")
+
+
 def _part_number(uri: ColumnOrName) -> Column:
-    digits = F.substring_index(F.substring_index(_path_part(uri, 1), "-", 2), "-", -1)
-    return digits.try_cast("int")
+    return _file_number(_path_part(uri, 1))
 
 
 def read_lines_with_offsets(
@@ -122,17 +126,16 @@ def read_lines_with_offsets(
 
 def read_output(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``line`` that a job wrote, with the number of its file as ``out_file``."""
-    return scan_text(spark, [folder]).select(_part_number("_part").alias("out_file"), "line")
+    return scan_text(spark, [folder]).select(_file_number("file_name").alias("out_file"), "line")
 
 
 def read_output_in_order(spark: SparkSession, folder: str, *, per_file: bool = False) -> DataFrame:
     """`read_output`, with each line's place ``pos`` in the whole output or in its own file."""
-    lines = scan_text(spark, [folder]).select(
-        _part_number("_part").alias("out_file"), "_split_start", "line"
-    )
-    if per_file:
-        return number_pieces(lines, ["_split_start"], ["out_file"]).drop("_split_start")
-    return number_pieces(lines, ["out_file", "_split_start"]).drop("_split_start")
+    numbers = {"out_file": _file_number("file_name"), "_part": _part_number("_part")}
+    lines = scan_text(spark, [folder]).withColumns(numbers).drop("folder", "file_name")
+    group = ["out_file"] if per_file else []
+    piece = [name for name in ("out_file", "_part", "_split_start") if name not in group]
+    return number_pieces(lines, piece, group).select("out_file", "line", "pos")
 
 
 def _with_opening(is_first: Column, header: str | None = None) -> Column:
@@ -152,17 +155,23 @@ def write_lines(
 
     The count is taken in the writing stage, where Spark counts a retried task only once.
     """
-    lines = rows.select(or_empty(line).alias("line"), starts_partition().alias("is_first"))
+    lines = rows.select(or_empty(line).alias("line"), _starts_partition().alias("is_first"))
     text, written = lines.select(_with_opening(F.col("is_first"), header)), Observation()
     text.observe(written, F.count("*").alias("rows")).write.text(str(path))
     return written.get["rows"]
 
 
-def write_split_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)) -> None:
-    """Write each ``line``, without a shuffle, to the split file that its ``by`` columns name."""
+def write_split_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)) -> int:
+    """Write each ``line`` to the split file that its ``by`` columns name, and count the lines.
+
+    There is no shuffle, and a file's lines stay in the order in which they come.
+    """
+    written = Observation()
     named = lines.select(*[encoded_name(name).alias(name) for name in by], "line")
-    in_order = named.withColumn("_row", F.monotonically_increasing_id())
+    counted = named.observe(written, F.count("*").alias("rows"))
+    in_order = counted.withColumn("_row", F.monotonically_increasing_id())
     in_order.sortWithinPartitions(*by, "_row").drop("_row").write.partitionBy(*by).text(str(path))
+    return written.get["rows"]
 
 
 def export_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)) -> None:
@@ -172,6 +181,6 @@ def export_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)
     earliness, starts_file = F.bitwise_not("line_id"), F.lit(False)
     if has_marks:
         lines = with_group_max(lines, by, earliness, "_earliest")
-        starts_file = starts_partition() | (earliness == F.col("_earliest"))
+        starts_file = _starts_partition() | (earliness == F.col("_earliest"))
     placed = sort_evenly(lines, [*by, "line_id"], settings.task_count(lines.sparkSession))
     write_split_files(placed.withColumn("line", _with_opening(starts_file)), path, by)

@@ -1,5 +1,6 @@
 """Streaming jobs over web-log lines."""
 
+import math
 from collections.abc import Mapping
 from fractions import Fraction
 from functools import cached_property
@@ -99,8 +100,8 @@ class HourlyHits(TableStreamJob):
 class ClientVisits(TableStreamJob):
     """Each client's visits, stored by the day on which they end.
 
-    A line can only change visits that end no earlier than one pause before it. So a batch
-    rewrites the days from its earliest line on, and a late line may join two visits into one.
+    A late line may join two visits into one. A batch rewrites only the days that its lines are
+    from, and those that hold a visit reaching to within one pause of such a day.
     """
 
     schema = "address long, visit_start long, visit_end long, n_requests long"
@@ -117,14 +118,27 @@ class ClientVisits(TableStreamJob):
 
     def merge(self, table: StoredTable, batch: DataFrame, note: Mapping[str, Any]) -> None:
         fragments, seen = materialize_measured(
-            visit_fragments(batch, self._pause), earliest=F.min("visit_start")
+            visit_fragments(batch, self._pause),
+            first_days=F.collect_set(epoch_day("visit_start")),
+            last_days=F.collect_set(epoch_day("visit_end")),
         )
-        if seen["earliest"] is not None:
-            first_day = (seen["earliest"] - self._pause) // SECONDS_PER_DAY
-            days = [day for day in table.parts if day >= first_day]
+        days = {*seen["first_days"], *seen["last_days"]}
+        if days:
+            days |= self._parts_reaching(table, days)
             visits = merge_visits(table.read(days).unionByName(fragments), self._pause)
             table.replace(days, visits, note)
 
+    def _parts_reaching(self, table: StoredTable, days: set[int]) -> set[int]:
+        """The other parts with a visit that a line from one of ``days`` could extend."""
+        earliest = min(days) - math.ceil(self._pause / SECONDS_PER_DAY)
+        others = [day for day in table.parts if day >= earliest and day not in days]
+        if not others:
+            return set()
+        start, end = F.col("visit_start") - self._pause, F.col("visit_end") + self._pause
+        reach = F.sequence(epoch_day(start), epoch_day(end))
+        reaching = table.read(others).where(F.exists(reach, lambda day: day.isin(days)))
+        return set(reaching.agg(F.collect_set(self.part())).first()[0])
+
     def read(self) -> DataFrame:
         times = {name: F.timestamp_seconds(name) for name in ("visit_start", "visit_end")}
         return super().read().withColumns(times)

@@ -9,6 +9,9 @@ from rangeloom import settings
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# Hundreds of tiny jobs gain nothing from the optimising compiler, and fill a small code cache.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -29,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def strained(spark: SparkSession) -> SparkSession:
     """A session in which a few rows take the plans meant for huge, skewed data.
 
-    Nothing is broadcast, a dozen rows make a hot key, and the time zone is far from UTC.
+    Nothing is broadcast, a dozen rows make a hot key or file, and the time zone is far from UTC.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -37,6 +41,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set(settings.HOT_GROUP_ROWS, "12")
+    session.conf.set(settings.WHOLE_FILE_ROWS, "12")
     return session
 
 

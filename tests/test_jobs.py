@@ -17,6 +17,7 @@ from rangeloom.jobs import attribution, custom, items, joins, pairs, range_lists
 from rangeloom.operators.user_code import map_records, reduce_groups
 from rangeloom.plans import custom_code
 from rangeloom.sources.datasets import Dataset
+from rangeloom.sources.joinable import read_joined
 from rangeloom.sources.sequence_files import read_sequence_files
 from rangeloom.sources.tables import table_dataset
 from tests.support import bag, physical_plan, values, write_text, written_files, written_lines
@@ -270,16 +271,29 @@ def test_a_failed_join_does_not_stop_the_others(spark, text, out, monkeypatch):
         joins.join_suite(spark, inputs, out)
 
 
-def test_stored_joins_rejoin_without_a_shuffle_in_another_session(spark, strained, text, out):
-    inputs = [text(f"hot\t{number}" for number in range(50)), text(["hot\tb"])]
-    joins.store_for_rejoin(strained, inputs, out, partner=text(["hot\tc", "x\ty"]), files=4)
-    rejoined = joins.rejoin(spark.newSession(), out)
-    assert "Exchange" not in physical_plan(rejoined)
-    assert rejoined.count() == 100
-    assert len(list(out.glob("joined/part-*"))) > 1
+@pytest.mark.parametrize(("how", "n_rows"), [("inner", 50), ("outer", 52)])
+def test_stored_datasets_join_without_a_shuffle_in_another_session(
+    spark, strained, text, out, how, n_rows
+):
+    inputs = [text(f"hot\t{n}" for n in range(50)), text(["hot\tb", "y"]), text(["hot\tc", "x"])]
+    joins.store_joinable(strained, inputs, out, files=4)
+    joined = read_joined(spark.newSession(), out, how)
+    assert "Exchange" not in physical_plan(joined)
+    assert joined.count() == n_rows
+    assert len(list(out.glob("dataset_a/part-*"))) > 1
     assert not spark.catalog.listTables()
 
 
+def test_a_stored_join_rejoins_without_a_shuffle(spark, text, out):
+    inputs = [text(["k\ta1", "k\ta2"]), text(["k\tb"])]
+    joins.store_for_rejoin(spark, inputs, out, partner=text(["k\tc", "x\ty"]))
+    rejoined = read_joined(spark, out, "inner")
+    assert "Exchange" not in physical_plan(rejoined)
+    assert sorted(values(rejoined.select("joined_value"))) == ["a1", "a2", "b", "b"]
+    with pytest.raises(ValueError, match="inner joins only"):
+        read_joined(spark, out, "outer")
+
+
 def test_item_summaries_of_one_group_share_a_sorted_file(spark, text, out):
     lines = [f"bin {group} {n}\tUnit {n or ''}" for group in range(9) for n in range(12)]
     report = items.summarize_items(spark, [text(lines)], out, files=3)
@@ -306,13 +320,26 @@ def test_records_are_placed_by_one_slice_and_sorted_by_another(spark, text, out)
     assert all(int(one[1]) > int(other[1]) for keys in files for one, other in pairwise(keys))
 
 
-@pytest.mark.parametrize("split_hot_groups", [False, True])
-def test_a_hot_group_has_one_file_unless_it_may_be_split(strained, text, out, split_hot_groups):
-    source = text(f"bin 7 {number}" for number in range(100))
-    items.sort_within_groups(strained, [source], out, split_hot_groups=split_hot_groups)
-    files = [pq.read_table(file)["pos"].to_pylist() for file in sorted(out.glob("part-*"))]
-    assert sum(files, []) == list(range(1, 101))
-    assert (sum(map(bool, files)) > 1) == split_hot_groups
+def test_a_group_has_one_file_which_is_split_if_it_is_large(strained, text, out):
+    source = text([f"bin 7 {number}" for number in range(100)] + ["bin 8 1", "lot 8 1"])
+    items.sort_within_groups(strained, [source], out)
+
+    def places(pattern):
+        tables = [pq.ParquetFile(file).read() for file in sorted(out.glob(pattern))]
+        return [table["pos"].to_pylist() for table in tables if table.num_rows]
+
+    assert places("part-*") == [[1, 2]]
+    assert len(places("file_name=part-00005/part-*")) > 1
+    assert sum(places("file_name=part-00005/part-*"), []) == list(range(1, 101))
+
+
+def test_many_tasks_write_a_large_file_and_keep_equal_keys_in_it(strained, text, out):
+    ordered = [f"0\t{value}" for value in range(200)] + [f"{key}\t0" for key in range(1, 101)]
+    report = pairs.sort_pairs(strained, [text(reversed(ordered))], out, files=2)
+    first, second = (out / f"file_name=part-0000{number}" for number in (0, 1))
+    assert (written_lines(first), written_lines(second)) == (ordered[:200], ordered[200:])
+    assert len(written_files(first)) > 1
+    assert report.counters["output"]["records"] == 300
 
 
 def test_each_stage_takes_in_what_the_last_gave_out(spark, text, out):
