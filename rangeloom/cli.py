@@ -22,6 +22,7 @@ from rangeloom.jobs import (
 from rangeloom.jobs.report import JobReport
 from rangeloom.settings import session_builder
 from rangeloom.sources.datasets import FORMATS
+from rangeloom.streaming.follow import STREAMS, follow
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +66,7 @@ JOBS: Sequence[Job] = (
     custom.run_query,
     models.learn_network_kinds,
     models.predict_network_kinds,
+    follow,
 )
 
 
@@ -126,6 +128,10 @@ _OPTIONS = {
     "output_types": {**_TYPES, "help": "the SQL types that the reducer yields"},
     "query": {**_CODE, "help": "such as rangeloom.plans.traffic:range_usage"},
     "data_dir": {"metavar": "PATH", "help": "the folder of tables"},
+    "stream": {"choices": STREAMS, "help": "the result to keep up to date"},
+    "inbox": {"metavar": "[FORMAT=]PATH", "help": "where text or Parquet files arrive"},
+    "files_per_batch": {"type": int, "help": "the most files to take at a time"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'"},
     "model": {"metavar": "PATH", "help": "the folder model in the output of learn-network-kinds"},
 }
 

@@ -10,14 +10,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom.functions.columns import total
+from rangeloom.functions.addresses import parse_dotted
+from rangeloom.functions.columns import evaluate_once, total
 from rangeloom.functions.log_fields import client_field, rejection
+from rangeloom.functions.text import TAB
 from rangeloom.operators.access_log import is_request, routing_counters
 from rangeloom.operators.range_join import BOUNDS
 from rangeloom.operators.range_lists import decode_keys
 from rangeloom.operators.records import has_integer_key, is_integer_pair
 from rangeloom.operators.skew import LookupTable, lookup_join
 from rangeloom.operators.traffic import totals_inside
+from rangeloom.operators.windows import OrderedGroups, last_before
 from rangeloom.workspace import materialize
 
 PASS_THRESHOLD = Fraction(9, 10)
@@ -165,6 +168,33 @@ def audit_pairs(records: DataFrame) -> DataFrame:
     )
 
 
+def audit_matches(lines: DataFrame) -> DataFrame:
+    """Check the lines of attribution output, per ``folder`` and ``file_name``.
+
+    Counts the lines without three dotted addresses (``n_unreadable``), those whose address is not
+    in their range (``n_outside_range``), and those whose address is below that of the readable
+    line before them (``n_out_of_order``).
+    """
+    file = ["folder", "file_name"]
+    address, begin, end = (parse_dotted(F.get("_fields", place)) for place in range(3))
+    fields = lines.select(*file, "line_id", F.split("line", TAB, 4).alias("_fields"))
+    checked = evaluate_once(fields, address=address, low=begin, high=end).selectExpr(
+        *file,
+        "line_id",
+        "if(low + high is null, null, address) as address",
+        "address not between low and high as is_outside",
+    )
+    is_readable = F.col("address").isNotNull()
+    ordered = OrderedGroups.of(checked, file, ["line_id"])
+    followed = ordered.with_values(last=last_before("address"))
+    return followed.rows.groupBy(*file).agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(~is_readable).alias("n_unreadable"),
+        F.count_if(is_readable & F.col("is_outside")).alias("n_outside_range"),
+        F.count_if(F.col("address") < F.col("last")).alias("n_out_of_order"),
+    )
+
+
 def separate_loadable_files(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records of the files that hold nothing but integer pairs, and a list of the other files.
 

@@ -156,6 +156,28 @@ def span_lines(
     )
 
 
+def cidr_blocks(ranges: DataFrame) -> DataFrame:
+    """Cut each range into the fewest prefixes: ``cidr``, ``block_begin`` and ``n_addresses``.
+
+    Of the aligned blocks of one size inside a range, all pair up into larger ones except an odd
+    one at the begin and an even one at the end.
+    """
+    fitting = ranges.selectExpr("*", "explode(sequence(0, 32)) as _bits").selectExpr(
+        "*",
+        "shiftright(range_begin - 1, _bits) + 1 as _first",
+        "shiftright(range_end + 1, _bits) - 1 as _last",
+    )
+    unpaired = "array(if(_first % 2 = 1, _first, null), if(_last % 2 = 0, _last, null))"
+    blocks = fitting.where("_first <= _last").selectExpr("*", f"explode({unpaired}) as _no")
+    begin = F.expr("shiftleft(_no, _bits)")
+    return blocks.where("_no is not null").select(
+        *ranges.columns,
+        F.concat(dotted(begin), F.lit("/"), 32 - F.col("_bits")).alias("cidr"),
+        begin.alias("block_begin"),
+        F.expr("shiftleft(1L, _bits) as n_addresses"),
+    )
+
+
 def mark_current(ranges: DataFrame) -> DataFrame:
     """Add ``is_current``: whether no range with the same bounds has a higher ``edition``.
 

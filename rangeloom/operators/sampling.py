@@ -50,14 +50,19 @@ def equal_share_cuts(ordered: OrderedGroups, weight: str, piece_counts: Sequence
 
 
 def split_points(
-    records: DataFrame, piece_counts: Sequence[int], *, key: str = "rec_key", seed: int = 0
+    records: DataFrame,
+    piece_counts: Sequence[int],
+    *,
+    key: str = "rec_key",
+    exact: bool = False,
+    seed: int = 0,
 ) -> DataFrame:
-    """Keys that cut ``records`` into ordered pieces of equal size, to within 0.5% of the rows.
+    """Keys that cut ``records`` into ordered pieces of equal size: ``exact``, or within 0.5%.
 
     Gives ``n_pieces``, ``i`` and the ``boundary`` that ends piece ``i``. Each is a key that occurs;
     ``percentile_approx`` could not promise that for 64-bit keys, as it works in doubles.
     """
-    rate = min(1.0, _SPLIT_SAMPLE_ROWS / max(records.count(), 1))
+    rate = 1.0 if exact else min(1.0, _SPLIT_SAMPLE_ROWS / max(records.count(), 1))
     sample = materialize(sample_lines(records, rate, seed).groupBy(key).count())
     cuts = equal_share_cuts(OrderedGroups.of(sample, [], [key]), "count", piece_counts)
     return cuts.where("i < n_pieces").select("n_pieces", "i", F.col(key).alias("boundary"))

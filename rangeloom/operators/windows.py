@@ -96,17 +96,21 @@ def max_before(value: ColumnOrName) -> Running:
     )
 
 
-def previous_row(*columns: str) -> Running:
-    """The named columns of the row before this one, as a struct; null for a group's first row."""
-    row = F.struct(*columns)
+def last_before(value: ColumnOrName) -> Running:
+    """The nearest value that is not null among the rows before this one; null if there is none."""
     return Running(
-        within=lambda window: F.lag(row).over(window),
-        summary=lambda order: F.max_by(row, order),
+        within=lambda window: F.last(value, ignorenulls=True).over(_up_to(window, -1)),
+        summary=lambda order: F.max_by(value, F.when(as_column(value).isNotNull(), order)),
         fold=lambda earlier, later: later,
         correct=F.coalesce,
     )
 
 
+def previous_row(*columns: str) -> Running:
+    """The named columns of the row before this one, as a struct; null for a group's first row."""
+    return last_before(F.struct(*columns))
+
+
 def _carry_over(
     summaries: DataFrame, group: Sequence[str], piece: Sequence[str], values: Mapping[str, Running]
 ) -> DataFrame:

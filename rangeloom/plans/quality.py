@@ -6,6 +6,7 @@ from rangeloom.jobs.attribution import keep_requests
 from rangeloom.jobs.records import check_keys
 from rangeloom.operators import quality
 from rangeloom.plans.inputs import read_log, read_text_records
+from rangeloom.sources.datasets import NUMBERED_FILES
 from rangeloom.sources.tables import read_table, table_dataset
 from rangeloom.workspace import scratch_path
 
@@ -27,6 +28,12 @@ def audit_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_pairs(read_text_records(spark, data_dir, "number_pairs"))
 
 
+def audit_match_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each archived result file, its unreadable lines, false matches and breaks in order."""
+    archive = read_table(spark, data_dir, "match_archive")
+    return quality.audit_matches(archive.where(archive.file_name.rlike(NUMBERED_FILES)))
+
+
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected log lines, ranges and keys by reason, with totals per stage and overall."""
     return quality.summarize_errors(

@@ -1,6 +1,6 @@
 """The results of `rangeloom.plans.quality` in DuckDB's SQL."""
 
-from rangeloom.plans.shared_sql import PAIR_LINES, RECORDS, grade, read_lines
+from rangeloom.plans.shared_sql import PAIR_LINES, RECORDS, TAB, dotted_address, grade, read_lines
 
 QUALITY_GATE = f"""
 WITH {RECORDS}
@@ -32,6 +32,27 @@ FROM (
 GROUP BY file_name
 """
 
+AUDIT_MATCH_ARCHIVE = f"""
+WITH fields AS (
+    SELECT *, string_split(line, {TAB}) AS parts
+    FROM match_archive
+    WHERE regexp_full_match(file_name, 'part-[0-9]+')
+), read AS (
+    SELECT *, {dotted_address("parts[1]")} AS address, {dotted_address("parts[2]")} AS low,
+        {dotted_address("parts[3]")} AS high, address + low + high IS NOT NULL AS is_readable
+    FROM fields
+), followed AS (
+    SELECT *, lag(address) OVER (PARTITION BY folder, file_name, is_readable ORDER BY line_id)
+        AS earlier
+    FROM read
+)
+SELECT folder, file_name, count(*) AS n_lines, count(*) FILTER (NOT is_readable) AS n_unreadable,
+    count(*) FILTER (is_readable AND address NOT BETWEEN low AND high) AS n_outside_range,
+    count(*) FILTER (is_readable AND address < earlier) AS n_out_of_order
+FROM followed
+GROUP BY ALL
+"""
+
 ERROR_SUMMARY = f"""
 WITH {RECORDS}, errors AS (
     SELECT 'log' AS stage, if(looks_like_log, 'bad address', 'bad log line') AS reason

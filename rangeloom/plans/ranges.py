@@ -84,6 +84,12 @@ def coalesce_network_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_structure.coalesce_ranges(read_ranges(spark, data_dir))
 
 
+def network_cidr_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's addresses as the fewest prefixes, the form that routers and firewalls take."""
+    blocks = range_lists.cidr_blocks(coalesce_network_ranges(spark, data_dir))
+    return blocks.select("network", "cidr", "block_begin", "n_addresses")
+
+
 def disjoint_address_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless map that gives every address its narrowest range, or none."""
     return range_structure.disjoint_map(read_ranges(spark, data_dir))

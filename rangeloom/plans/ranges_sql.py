@@ -1,6 +1,13 @@
 """The results of `rangeloom.plans.ranges` in DuckDB's SQL."""
 
-from rangeloom.plans.shared_sql import RANGES, REQUESTS, UPDATED_RANGES, read_lines, slice_of
+from rangeloom.plans.shared_sql import (
+    RANGES,
+    REQUESTS,
+    UPDATED_RANGES,
+    dotted,
+    read_lines,
+    slice_of,
+)
 
 _LINES = read_lines("range_lines")
 
@@ -103,6 +110,21 @@ FROM ranges ASOF JOIN openers ON ranges.network = openers.network AND range_begi
 GROUP BY ranges.network, stretch_begin
 """
 
+NETWORK_CIDR_BLOCKS = f"""
+WITH RECURSIVE halves AS (
+    SELECT network, range_begin, range_end, 0::BIGINT AS low, 4294967296 AS size, 0 AS bits
+    FROM ({COALESCE_NETWORK_RANGES})
+    UNION ALL
+    SELECT network, range_begin, range_end, unnest([low, low + size // 2]), size // 2, bits + 1
+    FROM halves
+    WHERE low <= range_end AND low + size > range_begin
+        AND (low < range_begin OR low + size - 1 > range_end)
+)
+SELECT network, {dotted("low")} || '/' || bits AS cidr, low AS block_begin, size AS n_addresses
+FROM halves
+WHERE low >= range_begin AND low + size - 1 <= range_end
+"""
+
 DISJOINT_ADDRESS_MAP = f"""
 WITH {RANGES}, cuts AS (
     SELECT 0::BIGINT AS cut

@@ -46,6 +46,28 @@ def test_a_query_is_run_by_name(tmp_path, small_dir):
     assert pq.read_table(output).num_rows == 10
 
 
+def test_a_stream_carries_on_from_its_last_run(tmp_path, capsys):
+    ranges = write_text(tmp_path / "ranges", ["00000000:00000009\tnet"])
+    options = {"inbox": tmp_path / "inbox", "table": tmp_path / "table", "ranges": ranges}
+    for delivery in (1, 2):
+        write_text(tmp_path / "inbox" / f"{delivery}.log", ["0.0.0.5 rest", "no request"])
+        assert run("follow", stream="attribution", **options) == 0
+        assert f"rows: {delivery}" in capsys.readouterr().out
+    assert run("follow", stream="visits", **options) == 1
+
+
+def test_stored_tables_take_editions_and_deliveries(tmp_path, odd_dir, capsys):
+    first = write_text(tmp_path / "first", ["0a000000:0a0000ff\told", "00000000:00000001\tstays"])
+    edition = write_text(tmp_path / "edition", ["10.0.0.0:10.0.0.255\tnew"] * 2)
+    assert run("update-ranges", inputs=first, table=tmp_path / "ranges") == 0
+    assert run("update-ranges", inputs=edition, table=tmp_path / "ranges", edition=1) == 0
+    assert "ranges: 3" in capsys.readouterr().out
+    log = f"{odd_dir}/access_log.parquet"
+    for new_files in (9, 0):
+        assert run("load-log-files", inputs=log, table=tmp_path / "clients", ranges=first) == 0
+        assert f"new files: {new_files}" in capsys.readouterr().out
+
+
 def test_key_slices_are_given_by_their_fields():
     parsed = cli.key_slice("field=2,end_field=3,end_char=4,reverse")
     assert parsed == KeySlice(2, 3, end_char=4, reverse=True)

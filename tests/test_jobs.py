@@ -10,6 +10,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rangeloom.functions.key_fields import KeySlice
@@ -367,6 +368,28 @@ def test_python_stages_chain_and_their_errors_fail_the_job(spark, text, tmp_path
     assert not (tmp_path / "failed").exists()
 
 
+def test_retried_tasks_neither_double_rows_nor_counts(spark, text, out):
+    def fail_first_attempt():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    flaky = {
+        "mapper": lambda record: [record],
+        "schema": "rec_key string, rec_value string",
+        "close": fail_first_attempt,
+    }
+    chain = custom.Chain(
+        [custom.Stage("early", map_records, flaky)],
+        custom.Stage("distinct", lambda rows: rows.distinct()),
+        [custom.Stage("late", map_records, flaky)],
+    )
+    lines = [f"{number}\tv" for number in range(25_000)]
+    report = custom.run_chain(spark, [text(lines), text(lines)], out, chain=chain)
+    assert sorted(written_lines(out)) == sorted(lines)
+    counts = [(each["input"], each["output"]) for each in report.counters.values()]
+    assert counts == [(50_000, 50_000), (50_000, 25_000), (25_000, 25_000)]
+
+
 @pytest.mark.parametrize("combiner", [None, custom_code.add_counts])
 def test_the_combiner_changes_nothing(spark, text, out, combiner):
     custom.run_configured(

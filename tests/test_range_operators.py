@@ -1,6 +1,7 @@
 """Range joins and range-list operators against brute force."""
 
 from collections import Counter, defaultdict
+from ipaddress import IPv4Address, summarize_address_range
 from itertools import pairwise
 from random import Random
 
@@ -121,6 +122,16 @@ def test_decoding_undoes_encoding(spark, keys):
     ]
 
 
+def test_prefixes_are_those_of_the_standard_library(spark):
+    ranges = random_ranges(crowded=False)
+    blocks = range_lists.cidr_blocks(frame(spark, ranges, RANGES))
+    assert bag(blocks.select("range_id", "cidr")) == Counter(
+        (range_id, str(prefix))
+        for range_id, begin, end, _ in ranges
+        for prefix in summarize_address_range(IPv4Address(begin), IPv4Address(end))
+    )
+
+
 def test_reversed_ranges_can_be_dropped_instead_of_swapped(spark):
     lines = lines_frame(spark, ["0.0.0.9:0.0.0.1\tx", "0.0.0.1:0.0.0.9\ty", "junk"])
     assert values(range_lists.validate_ranges(lines).select("range_begin")) == [1, 1, None]
