@@ -79,7 +79,9 @@ def _scan_sequence_files(
     wanted = files if only is None else files.where(F.col("file_name").rlike(only))
     records = read_sequence_files(spark, wanted.select("path").toArrow()["path"].to_pylist(), types)
     uri = F.replace(F.input_file_name(), F.lit("%"), F.lit("%25"))
-    return with_origin(records.withColumn("_part", uri), "_part")
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
+    located = records.withColumn("file_path", uri).withColumn("file", F.struct("file_path", name))
+    return with_origin(located, "file")
 
 
 def _scan_parquet(spark: SparkSession, path: str, schema: str | None) -> DataFrame:

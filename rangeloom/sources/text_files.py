@@ -5,18 +5,17 @@ part files hold its lines in order. All readers take such a folder for one file
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom import settings
 from rangeloom.functions.columns import ColumnOrName, quotient
-from rangeloom.functions.text import after, or_empty
+from rangeloom.functions.text import or_empty
 from rangeloom.operators.skew import with_group_max
 from rangeloom.operators.windows import OrderedGroups, number_pieces, running_sum, sort_evenly
 
-_FILE_URI = "_metadata.file_path"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id() keeps a row's place in its partition in the low 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -27,13 +26,9 @@ def _starts_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
 
 
-def _path_part(uri: ColumnOrName, from_end: int) -> Column:
-    return F.substring_index(F.substring_index(uri, "/", -from_end), "/", 1)
-
-
 def _plain_name(part: Column, column: str) -> Column:
     """The name behind one part of a URI, which may be a folder ``<column>=<encoded name>``."""
-    is_encoded, stored = part.startswith(f"{column}="), after(part, "=")
+    is_encoded, stored = part.startswith(f"{column}="), F.substr(part, F.lit(len(column) + 2))
     # The URI, Spark's partition folders and encoded_name each add one layer of % escapes.
     unescaped = F.when(is_encoded, F.url_decode(F.url_decode(F.url_decode(stored)))).otherwise(
         F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
@@ -41,25 +36,43 @@ def _plain_name(part: Column, column: str) -> Column:
     return F.when(part.contains("%"), unescaped).when(is_encoded, stored).otherwise(part)
 
 
-def _is_split_file(uri: ColumnOrName) -> Column:
-    return _path_part(uri, 2).startswith("file_name=")
+def _above(uri: str, last_part: str) -> Column:
+    """A URI without its last part. This runs for every line, so it cuts rather than searches."""
+    kept = F.octet_length(uri) - F.octet_length(last_part) - 1
+    return F.substr(F.col(uri).cast("binary"), F.lit(1), kept).cast("string")
+
+
+def _file_number(name: str) -> Column:
+    """The number in a name that starts with ``part-``."""
+    return F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("int")
 
 
 @cache
-def _origin_steps(uri: str) -> tuple[dict[str, Column], dict[str, Column]]:
+def _origin_steps(file: str) -> list[dict[str, Column]]:
     """The same large expressions serve every scan, so they are built once."""
-    is_split = _is_split_file(uri)
-    parts = {
-        "folder": F.when(is_split, _path_part(uri, 3)).otherwise(_path_part(uri, 2)),
-        "file_name": F.when(is_split, _path_part(uri, 2)).otherwise(_path_part(uri, 1)),
-    }
-    return parts, {name: _plain_name(F.col(name), name) for name in parts}
+    uri, name, parent = f"{file}.file_path", f"{file}.file_name", F.col("_parent")
+    is_split = parent.startswith("file_name=")
+    grandparent = F.substring_index(_above("_file", "_parent"), "/", -1)
+    return [
+        {"_file": _above(uri, name), "_uri": F.col(uri), "_name": F.col(name)},
+        {"_parent": F.substring_index("_file", "/", -1)},
+        {
+            "folder": F.when(is_split, grandparent).otherwise(parent),
+            "file_name": F.when(is_split, parent).otherwise(F.col("_name")),
+            "_file": F.when(is_split, F.col("_file")).otherwise(F.col("_uri")),
+            "_part": F.when(is_split, _file_number("_name")).otherwise(0),
+        },
+        {column: _plain_name(F.col(column), column) for column in ("folder", "file_name")},
+    ]
 
 
-def with_origin(rows: DataFrame, uri: str = _FILE_URI) -> DataFrame:
-    """Add the ``file_name`` and the name of the ``folder`` that each row's file URI stands for."""
-    parts, names = _origin_steps(uri)
-    return rows.withColumns(parts).withColumns(names)
+def with_origin(rows: DataFrame, file: str = "_metadata") -> DataFrame:
+    """Add the ``file_name`` and the name of the ``folder`` that each row comes from.
+
+    ``file`` is a struct of the physical file's URI and name. ``_file`` identifies the whole file
+    and ``_part`` numbers its parts, should it be split.
+    """
+    return reduce(lambda table, step: table.withColumns(step), _origin_steps(file), rows)
 
 
 def encoded_name(name: ColumnOrName) -> Column:
@@ -70,27 +83,19 @@ def encoded_name(name: ColumnOrName) -> Column:
 def scan_text(spark: SparkSession, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
     """Each ``line`` in the files at or under ``paths``, with its ``folder`` and ``file_name``.
 
-    ``_part`` and ``_split_start`` tell which part file, and which stretch of it, holds the line.
+    ``_file``, ``_part`` and ``_split_start`` tell which stretch of which file holds the line.
     """
     files = spark.read.text(list(map(str, paths)), lineSep=line_end, recursiveFileLookup=True)
-    return with_origin(files).select(
+    return with_origin(files).selectExpr(
         "folder",
         "file_name",
-        F.col("value").alias("line"),
-        F.col(_FILE_URI).alias("_part"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
+        "value as line",
+        "_file",
+        "_part",
+        "_metadata.file_block_start as _split_start",
     )
 
 
-def _file_number(name: ColumnOrName) -> Column:
-    """The number in a name that starts with ``part-``."""
-    return F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("int")
-
-
-def _part_number(uri: ColumnOrName) -> Column:
-    return _file_number(_path_part(uri, 1))
-
-
 def read_lines_with_offsets(
     spark: SparkSession, paths: Sequence[str], lines_per_batch: int
 ) -> DataFrame:
@@ -101,15 +106,7 @@ def read_lines_with_offsets(
     """
     if lines_per_batch < 1:
         raise ValueError("a batch must hold at least one line")
-    is_split = _is_split_file("_part")
-    parts_folder = F.left("_part", F.length("_part") - F.length(_path_part("_part", 1)))
-    lines = scan_text(spark, paths, "\n").withColumns(
-        {
-            "_file": F.when(is_split, parts_folder).otherwise(F.col("_part")),
-            "_part": F.when(is_split, _part_number("_part")).otherwise(0),
-            "_row": F.monotonically_increasing_id(),
-        }
-    )
+    lines = scan_text(spark, paths, "\n").withColumn("_row", F.monotonically_increasing_id())
     size = F.octet_length("line") + 1
     counted = OrderedGroups.of(lines, ["_file"], ["_part", "_split_start", "_row"]).with_values(
         _end=running_sum(size), line_no=running_sum(F.lit(1))
@@ -131,8 +128,8 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_output_in_order(spark: SparkSession, folder: str, *, per_file: bool = False) -> DataFrame:
     """`read_output`, with each line's place ``pos`` in the whole output or in its own file."""
-    numbers = {"out_file": _file_number("file_name"), "_part": _part_number("_part")}
-    lines = scan_text(spark, [folder]).withColumns(numbers).drop("folder", "file_name")
+    out_file = _file_number("file_name").alias("out_file")
+    lines = scan_text(spark, [folder]).select(out_file, "_part", "_split_start", "line")
     group = ["out_file"] if per_file else []
     piece = [name for name in ("out_file", "_part", "_split_start") if name not in group]
     return number_pieces(lines, piece, group).select("out_file", "line", "pos")
