@@ -58,6 +58,15 @@ class Chain:
         return [stage.name for stage in (*self.before, self.per_key, *self.after)]
 
 
+def _fit_for_text(records: DataFrame) -> DataFrame:
+    """Fail on a line break made by the caller's code, which would turn one record into two."""
+    breaks = " or ".join(
+        f"contains(string({name}), '{mark}')" for name in RECORD for mark in (r"\n", r"\r")
+    )
+    refusal = "raise_error('a record for a text file holds a line break')"
+    return records.withColumn("rec_key", F.expr(f"if({breaks}, {refusal}, rec_key)"))
+
+
 def run_chain(
     spark: SparkSession,
     inputs: Sequence[Source],
@@ -85,7 +94,8 @@ def run_chain(
             early = [Stage(_INPUT, lambda records: records), *chain.before]
             saved = materialize(through(read_records(spark, inputs), early, counts))
         with ExitStack() as counts:
-            write_records(through(saved, [chain.per_key, *chain.after], counts), folder)
+            results = through(saved, [chain.per_key, *chain.after], counts)
+            write_records(_fit_for_text(results), folder)
         for earlier, name in zip([_INPUT, *chain.names], chain.names):
             report.count(name, "input", outputs.counters["output"][earlier])
             report.count(name, "output", outputs.counters["output"][name])
@@ -139,6 +149,8 @@ def run_configured(
         if reducer:
             records = reduce_groups(records, ["rec_key"], reducer, reduced, order=["rec_value"])
         _require_schema(records, reduced)
+        if output_format == "text":
+            records = _fit_for_text(records)
         if mapper or combiner or reducer:
             # Placing and sorting sample their input first, which must not run the code once more.
             records = materialize(records)

@@ -8,11 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom.functions.addresses import address_notation, dotted, parse_address
+from rangeloom.functions.addresses import address_notation, dotted, parse_address, parse_dotted
 from rangeloom.functions.columns import ColumnOrName, evaluate_once, total
 from rangeloom.functions.log_fields import client_field, epoch_seconds, rejection, time_field
 from rangeloom.functions.range_keys import LONGEST_PAIR_KEY, STANDARD_KEYS, KeyFormat
-from rangeloom.functions.text import after, before
+from rangeloom.functions.text import TAB, after, before
 
 
 def is_request(line: ColumnOrName = "line") -> Column:
@@ -158,3 +158,15 @@ def routing_counters(lines_per_row: Column | int = 1) -> dict[tuple[str, str], C
         ("validate", "lookups"): lines_where("kind in ('point', 'log')"),
         ("validate", "ranges"): lines_where("kind = 'range'"),
     }
+
+
+def with_match_fields(lines: DataFrame) -> DataFrame:
+    """Add ``address``, ``range_begin``, ``range_end`` and ``network`` to attribution output.
+
+    Each is null if the line lacks it. Addresses become numbers, or null if they are not dotted.
+    """
+    *addresses, network = names = ("address", "range_begin", "range_end", "network")
+    split = lines.withColumn("_fields", F.split("line", TAB, len(names) + 1))
+    texts = split.withColumns({name: F.get("_fields", place) for place, name in enumerate(names)})
+    numbers = [parse_dotted(name).alias(name) for name in addresses]
+    return texts.select(*lines.columns, *numbers, network)

@@ -10,6 +10,7 @@ from rangeloom.functions.addresses import parse_dotted
 from rangeloom.functions.columns import ColumnOrName, as_column, evaluate_once
 from rangeloom.functions.key_fields import KeySlice, decimal_order, leading_decimal
 from rangeloom.functions.text import TAB, or_empty
+from rangeloom.operators.access_log import with_match_fields
 from rangeloom.operators.records import RECORD
 from rangeloom.operators.windows import number_rows, sort_evenly
 
@@ -73,17 +74,9 @@ def by_match(lines: DataFrame) -> Ordering:
 
     An unreadable address comes first. Any other field comes last if it is unreadable or missing.
     """
-    address, begin, end, network = (F.get("_fields", place) for place in range(4))
-    rows = lines.select(or_empty("line").alias("line"), F.split("line", TAB, 5).alias("_fields"))
-    rows = rows.select(
-        "line",
-        parse_dotted(address).alias("_address"),
-        parse_dotted(begin).alias("_begin"),
-        parse_dotted(end).alias("_end"),
-        network.alias("_network"),
-    )
-    later_keys = map(F.asc_nulls_last, ("_begin", "_end", "_network"))
-    return Ordering(rows, ["_address", *later_keys, "line"])
+    rows = with_match_fields(lines.select(or_empty("line").alias("line")))
+    later_keys = map(F.asc_nulls_last, ("range_begin", "range_end", "network"))
+    return Ordering(rows, ["address", *later_keys, "line"])
 
 
 def placing_slices(slices: Sequence[KeySlice], separator: str) -> list[Column]:

@@ -10,11 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom.functions.addresses import parse_dotted
-from rangeloom.functions.columns import evaluate_once, total
+from rangeloom.functions.columns import total
 from rangeloom.functions.log_fields import client_field, rejection
-from rangeloom.functions.text import TAB
-from rangeloom.operators.access_log import is_request, routing_counters
+from rangeloom.operators.access_log import is_request, routing_counters, with_match_fields
 from rangeloom.operators.range_join import BOUNDS
 from rangeloom.operators.range_lists import decode_keys
 from rangeloom.operators.records import has_integer_key, is_integer_pair
@@ -176,13 +174,11 @@ def audit_matches(lines: DataFrame) -> DataFrame:
     line before them (``n_out_of_order``).
     """
     file = ["folder", "file_name"]
-    address, begin, end = (parse_dotted(F.get("_fields", place)) for place in range(3))
-    fields = lines.select(*file, "line_id", F.split("line", TAB, 4).alias("_fields"))
-    checked = evaluate_once(fields, address=address, low=begin, high=end).selectExpr(
+    checked = with_match_fields(lines).selectExpr(
         *file,
         "line_id",
-        "if(low + high is null, null, address) as address",
-        "address not between low and high as is_outside",
+        "if(range_begin is null or range_end is null, null, address) as address",
+        "address not between range_begin and range_end as is_outside",
     )
     is_readable = F.col("address").isNotNull()
     ordered = OrderedGroups.of(checked, file, ["line_id"])

@@ -62,7 +62,8 @@ def split_points(
     Gives ``n_pieces``, ``i`` and the ``boundary`` that ends piece ``i``. Each is a key that occurs;
     ``percentile_approx`` could not promise that for 64-bit keys, as it works in doubles.
     """
-    rate = 1.0 if exact else min(1.0, _SPLIT_SAMPLE_ROWS / max(records.count(), 1))
+    size = 0 if exact else records.agg(F.count(key)).first()[0]
+    rate = min(1.0, _SPLIT_SAMPLE_ROWS / max(size, 1))
     sample = materialize(sample_lines(records, rate, seed).groupBy(key).count())
     cuts = equal_share_cuts(OrderedGroups.of(sample, [], [key]), "count", piece_counts)
     return cuts.where("i < n_pieces").select("n_pieces", "i", F.col(key).alias("boundary"))

@@ -205,24 +205,23 @@ def lookup_join(
     return LookupTable(table).join(rows, keys, how)
 
 
-def attach_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of a table of bounded size to the rows with its keys. Null matches null."""
-    renamed = {key: f"_small_{key}" for key in keys}
+def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with one row per group to its rows. Null keys form a group too."""
+    renamed = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = rows.join(F.broadcast(small.withColumnsRenamed(renamed)), same_key)
-    return joined.drop(*renamed.values())
+    return rows.join(summaries.withColumnsRenamed(renamed), same_key).drop(*renamed.values())
 
 
 def with_group_max(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the largest ``value`` among the rows with the same keys as column ``name``.
 
     Ordinary keys take one window. The rows of hot keys stay where they are, and their maxima,
-    one row per hot key, come to them.
+    of which there are as few as there are hot keys, come to them.
     """
     windowed = F.max(value).over(Window.partitionBy(*keys))
     hot = HotKeys.find([rows], keys)
     if not hot:
         return rows.withColumn(name, windowed)
     ordinary, crowded = hot.split(rows)
-    maxima = crowded.groupBy(*keys).agg(F.max(value).alias(name))
-    return ordinary.withColumn(name, windowed).unionByName(attach_small(crowded, maxima, keys))
+    maxima = F.broadcast(crowded.groupBy(*keys).agg(F.max(value).alias(name)))
+    return ordinary.withColumn(name, windowed).unionByName(attach(crowded, maxima, keys))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from rangeloom import settings
 from rangeloom.functions.columns import ColumnOrName, as_column
-from rangeloom.operators.skew import HotKeys, attach_small
+from rangeloom.operators.skew import HotKeys, attach
 from rangeloom.workspace import materialize
 
 PIECE = "_piece"
 
 # Cutting the address space every 2^20 addresses bounds both a piece and the number of pieces.
 _ADDRESS_PIECE_BITS = 20
+_ARROW_TO_ROW_BYTES = 3
 
 
 def sort_evenly(
@@ -42,8 +43,7 @@ def sort_evenly(
 
 def sort_into_pieces(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """`sort_evenly`, with the number of each row's partition in the column `PIECE`."""
-    tasks = settings.task_count(rows.sparkSession)
-    return sort_evenly(rows, order, tasks).withColumn(PIECE, F.spark_partition_id())
+    return sort_evenly(rows, order).withColumn(PIECE, F.spark_partition_id())
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,9 @@ def _carry_over(
                 for index in indexes:
                     seen[index] = folded
         table = table.drop_columns(name).append_column(name, pa.array(seen, table[name].type))
-    return summaries.sparkSession.createDataFrame(table)
+    spark = summaries.sparkSession
+    fits_broadcast = _ARROW_TO_ROW_BYTES * table.nbytes <= settings.broadcast_bytes(spark)
+    return spark.createDataFrame(table).hint("broadcast" if fits_broadcast else "merge")
 
 
 @dataclass(frozen=True)
@@ -211,7 +213,7 @@ class OrderedGroups:
             for name, each in values.items()
         }
         carry = _carry_over(summaries, self._group, [PIECE], carried)
-        rows = attach_small(self._pieces.withColumns(within), carry, keys)
+        rows = attach(self._pieces.withColumns(within), carry, keys)
         return rows.withColumns(corrected).drop(*carried)
 
 
@@ -224,12 +226,11 @@ def number_pieces(
     size: str | None = None,
     row_index: str | None = None,
 ) -> DataFrame:
-    """Number rows that are in order already, from 1 within each group, without a shuffle.
+    """Number rows that are in order already, from 1 within each group, without sorting again.
 
     The ``piece`` columns must rise along a group and name runs of consecutive rows inside one
-    partition, such as the partitions of a sort or the splits of a file scan. The rows keep their
-    partitions and their order. They are read twice and so have to be pinned first, unless a
-    stored ``row_index`` column counts through each piece.
+    partition, such as the partitions of a sort or the splits of a file scan. The rows are read
+    twice and so have to be pinned first, unless a stored ``row_index`` counts through each piece.
     """
     keys = [*group, *piece]
     if row_index is None:
@@ -246,7 +247,7 @@ def number_pieces(
     )
     place = F.coalesce("_earlier", F.lit(0)) + F.col("_row") - F.col("_first_row") + 1
     sizes = [F.col("_size").alias(size)] if size else []
-    return attach_small(pinned, carry, keys).select(*rows.columns, place.alias(position), *sizes)
+    return attach(pinned, carry, keys).select(*rows.columns, place.alias(position), *sizes)
 
 
 def number_large_groups(

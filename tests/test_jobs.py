@@ -416,3 +416,8 @@ def test_wrong_types_and_file_numbers_fail_a_configured_job(spark, text, out):
         custom.run_configured(spark, [text(["1\t2"])], out, output_types=("bigint", "string"))
     with pytest.raises(Exception, match="file number 2 is not from 0 to 1"):
         custom.run_configured(spark, [text(["1\t2"])], out, place=lambda _, n: F.lit(n), files=2)
+
+
+def test_a_line_break_in_a_result_fails_instead_of_corrupting_text(spark, text, out):
+    with pytest.raises(Exception, match="holds a line break"):
+        custom.run_configured(spark, [text(["k"])], out, mapper=lambda _: [("k", "two\nlines")])

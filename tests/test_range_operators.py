@@ -18,6 +18,7 @@ from rangeloom.operators.range_join import (
     range_join,
     tiling_blocks,
 )
+from rangeloom.settings import BROADCAST_BYTES
 from tests.support import bag, frame, lines_frame, physical_plan, values
 
 RANGES = "range_id long, range_begin long, range_end long, network string"
@@ -88,6 +89,20 @@ def test_a_small_range_list_spares_the_log_any_shuffle(spark):
     assert " Exchange" not in plan
 
 
+def test_wide_ranges_are_broadcast_while_the_many_narrow_ones_are_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "20000")
+    narrow = [(100 + step, 999 * step, 999 * step + 1500, "narrow") for step in range(400)]
+    ranges = random_ranges(crowded=False) + narrow
+    addresses = points_near(ranges)
+    points = frame(session, [(at,) for at in addresses], "address long")
+    members = NetworkIndex(frame(session, ranges, RANGES)).join(points)
+    assert all(join in physical_plan(members) for join in ("BroadcastHashJoin", "SortMergeJoin"))
+    expected = [(at, *each) for at in addresses for each in ranges if each[1] <= at <= each[2]]
+    assert bag(members) == Counter({(match[0], match[-1]) for match in expected})
+    assert bag(range_join(points, frame(session, ranges, RANGES))) == Counter(expected)
+
+
 def test_a_range_list_over_the_limit_is_not_broadcast(strained):
     points = strained.range(1000).toDF("address")
     plan = physical_plan(range_join(points, frame(strained, random_ranges(False), RANGES)))
