@@ -105,7 +105,7 @@ def audit_pair_files(
 
 
 def _store_cut_keys(spark: SparkSession, folder: str) -> None:
-    written = grouping.parse_report(split_records(read_output(spark, f"{folder}/*part-*")))
+    written = grouping.parse_report(split_records(read_output(spark, folder)))
     openings = written.groupBy("out_file").agg(F.min("first_key").alias("boundary"))
     cuts = sorted(_boundaries(openings))[1:]
     (Location(spark, folder) / CUT_KEYS_FILE).write_text("".join(f"{key}\n" for key in cuts))

@@ -30,12 +30,11 @@ def publishing(spark: SparkSession, output: str, overwrite: bool = False) -> Ite
     target, run_id = Location(spark, output), uuid.uuid4().hex
     staging = target.hidden_sibling(f"staging-{run_id}")
     try:
-        yield str(staging)
-    except BaseException:
+        yield str(staging / "output")
+        if overwrite and target.exists():
+            kept = target.hidden_sibling(f"replaced-{run_id}")
+            target.rename(kept)
+            logger.info("the earlier output is kept as %s", kept)
+        (staging / "output").rename(target)
+    finally:
         staging.remove()
-        raise
-    if overwrite and target.exists():
-        kept = target.hidden_sibling(f"replaced-{run_id}")
-        target.rename(kept)
-        logger.info("the earlier output is kept as %s", kept)
-    staging.rename(target)

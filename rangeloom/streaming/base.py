@@ -42,8 +42,6 @@ def replay(rows: DataFrame, batches: int) -> DataFrame:
 class StreamJob(ABC):
     """A streaming job and its results under ``folder``."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, str(folder)
 
@@ -64,8 +62,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.process)
             .start()

@@ -145,34 +145,32 @@ class ClientVisits(TableStreamJob):
 
 
 class LogQuality(TableStreamJob):
-    """Each server's share of usable lines and its grade, published whole after every batch.
-
-    With one row per server, the running counts fit Spark's own streaming state.
-    """
+    """Each server's share of usable lines and its grade, published whole after every batch."""
 
     schema = "web_server string, n_lines long, n_valid long, last_received timestamp, status string"
-    output_mode = "complete"
 
     def __init__(
         self, spark: SparkSession, folder: str, threshold: Fraction | float = PASS_THRESHOLD
     ) -> None:
         super().__init__(spark, folder)
-        self._threshold = threshold
+        self._status = grade("n_lines", "n_valid", threshold)
 
     def part(self) -> Column:
         return F.lit(0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        servers = stream.groupBy("web_server").agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(is_request()).alias("n_valid"),
-            F.max("received_at").alias("last_received"),
+        return stream.select(
+            "web_server",
+            F.lit(1).alias("n_lines"),
+            is_request().cast("int").alias("n_valid"),
+            F.col("received_at").alias("last_received"),
         )
-        return servers.withColumn("status", grade("n_lines", "n_valid", self._threshold))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch must run too, or Spark would not bring its state up to date.
-        self.merge(self.table(batch.sparkSession), batch, {"batch_id": batch_id})
 
     def merge(self, table: StoredTable, batch: DataFrame, note: Mapping[str, Any]) -> None:
-        table.replace(table.parts, batch, note)
+        servers = table.read().drop("status").unionByName(batch).groupBy("web_server")
+        totals = servers.agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_valid").alias("n_valid"),
+            F.max("last_received").alias("last_received"),
+        )
+        table.replace(table.parts, totals.withColumn("status", self._status), note)
