@@ -121,7 +121,7 @@ def store_joinable(
 ) -> JobReport:
     """Store datasets split and sorted alike, to be joined again and again without a shuffle.
 
-    `rangeloom.sources.joinable.read_joined` gives their inner or outer join.
+    `rangeloom.sources.joinable.read_joined` gives their inner, outer or override join.
     """
     with job_run(spark, output, overwrite) as (folder, report):
         write_joinable(_read_named(spark, inputs), folder, files)
@@ -146,5 +146,5 @@ def store_for_rejoin(
         datasets = _read_named(spark, inputs)
         joined = key_joins.unpivot_slots(key_joins.join_datasets(datasets, "inner"), datasets)
         tables = {"joined": joined, "partner": read_records(spark, [partner])}
-        write_joinable(tables, folder, files, for_outer_joins=False)
+        write_joinable(tables, folder, files, inner_only=True)
     return report

@@ -108,12 +108,17 @@ class SaltedSides:
 
     @classmethod
     def of(cls, sides: Sequence[DataFrame], hot: HotKeys) -> "SaltedSides":
-        """Salt tables of a key and a slot each, and list the salts that each key is to have."""
-        is_cut = _any(
-            (F.col("_counts")[source] > 0) & hot.is_cut(source) for source in range(len(sides))
-        )
-        keys = hot.salt(_all_keys(sides), len(sides)).where(is_cut | (F.col(SALT) == 0))
-        return cls(keys, [hot.salt(side, source) for source, side in enumerate(sides)])
+        """Salt tables of a key and a slot each, and list the salts that each key is to have.
+
+        For a hot key, ``_cut`` names the one side that is cut; the others are copied to each salt.
+        """
+        cuts = [
+            F.when((F.col("_counts")[source] > 0) & hot.is_cut(source), source)
+            for source in range(len(sides))
+        ]
+        keys = hot.salt(_all_keys(sides).withColumn("_cut", F.coalesce(*cuts)), len(sides))
+        salted = [hot.salt(side, source) for source, side in enumerate(sides)]
+        return cls(keys.where(f"_cut is not null or {SALT} = 0"), salted)
 
     def shuffled(self) -> "SaltedSides":
         """The tables spread over all tasks, whatever adaptive execution makes of their size."""
@@ -131,7 +136,17 @@ class SaltedSides:
             for source, side in enumerate(self.sides)
         )
         joined = _merge([self.keys, *self.sides], SALTED_KEY, "left")
-        return joined.where(~drew_none).drop(SALT, "_counts")
+        return joined.where(~drew_none).drop(SALT, "_counts", "_cut")
+
+    def winners(self) -> DataFrame:
+        """For each key, the records of the last side that has it, as rows with one slot set."""
+        kept = []
+        for source, side in enumerate(self.sides):
+            later_counts = F.slice("_counts", source + 2, len(self.sides))
+            is_last = F.forall(later_counts, lambda count: count == 0)
+            keys = self.keys.where(is_last).where(f"_cut = {source} or {SALT} = 0")
+            kept.append(_merge([side, keys], SALTED_KEY, "left_semi").drop(SALT))
+        return _union(kept)
 
 
 def salt_datasets(datasets: Datasets) -> tuple[SaltedSides, DataFrame]:

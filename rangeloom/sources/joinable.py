@@ -11,11 +11,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeloom import settings
-from rangeloom.operators.key_joins import SALTED_KEY, Datasets, SaltedSides, salt_datasets
+from rangeloom.operators.key_joins import (
+    SALTED_KEY,
+    Datasets,
+    SaltedSides,
+    salt_datasets,
+    unpivot_slots,
+)
 from rangeloom.sources.filesystem import Location
 
 _LAYOUT_FILE = "_layout.json"
-_KEYS, _NULL_KEYS = "keys", "null_keys"
+_DATASET, _KEYS, _NULL_KEYS = "dataset_", "keys", "null_keys"
 
 
 @contextmanager
@@ -45,17 +51,17 @@ def _read_bucketed(spark: SparkSession, path: str, columns: str, buckets: int) -
 
 
 def write_joinable(
-    datasets: Datasets, path: str, buckets: int | None = None, *, for_outer_joins: bool = True
+    datasets: Datasets, path: str, buckets: int | None = None, *, inner_only: bool = False
 ) -> None:
     """Store each dataset as one sorted Parquet file per bucket, with a note of that layout.
 
-    Outer joins also need a list of all keys, and the records that have none.
+    Outer and override joins also need a list of all keys, and the records that have none.
     """
     salted, keyless = salt_datasets(datasets)
     root = Location(keyless.sparkSession, path).qualified()
     buckets = buckets or settings.task_count(root.spark)
-    tables = {f"dataset_{name}": side for name, side in zip(datasets, salted.sides)}
-    if for_outer_joins:
+    tables = {f"{_DATASET}{name}": side for name, side in zip(datasets, salted.sides)}
+    if not inner_only:
         tables[_KEYS] = salted.keys
         keyless.write.parquet(str(root / _NULL_KEYS))
     for name, table in tables.items():
@@ -65,7 +71,7 @@ def write_joinable(
 
 
 def read_joined(spark: SparkSession, path: str, how: str) -> DataFrame:
-    """The ``inner`` or ``outer`` join of what `write_joinable` stored, in this or any session."""
+    """The ``inner``, ``outer`` or ``override`` join of what `write_joinable` stored."""
     root = Location(spark, path).qualified()
     layout = json.loads((root / _LAYOUT_FILE).read_bytes())
     tables = {
@@ -73,9 +79,13 @@ def read_joined(spark: SparkSession, path: str, how: str) -> DataFrame:
         for name, columns in layout["tables"].items()
     }
     keys = tables.pop(_KEYS, None)
-    if how == "outer" and keys is None:
-        raise ValueError(f"{path} was stored for inner joins only")
-    joined = SaltedSides(keys, list(tables.values())).join(how)
+    salted = SaltedSides(keys, list(tables.values()))
     if how == "inner":
-        return joined
-    return joined.union(spark.read.schema(joined.schema).parquet(str(root / _NULL_KEYS)))
+        return salted.join(how)
+    if keys is None:
+        raise ValueError(f"{path} was stored for inner joins only")
+    joined = salted.winners() if how == "override" else salted.join(how)
+    joined = joined.union(spark.read.schema(joined.schema).parquet(str(root / _NULL_KEYS)))
+    if how == "override":
+        return unpivot_slots(joined, [name.removeprefix(_DATASET) for name in tables])
+    return joined

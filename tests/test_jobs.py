@@ -272,7 +272,7 @@ def test_a_failed_join_does_not_stop_the_others(spark, text, out, monkeypatch):
         joins.join_suite(spark, inputs, out)
 
 
-@pytest.mark.parametrize(("how", "n_rows"), [("inner", 50), ("outer", 52)])
+@pytest.mark.parametrize(("how", "n_rows"), [("inner", 50), ("outer", 52), ("override", 3)])
 def test_stored_datasets_join_without_a_shuffle_in_another_session(
     spark, strained, text, out, how, n_rows
 ):

@@ -6,7 +6,10 @@ from itertools import product
 import pytest
 
 from rangeloom.operators import key_joins
-from tests.support import bag, frame
+from rangeloom.plans.feeds_sql import OVERRIDE_JOIN_JOB
+from rangeloom.sources.joinable import read_joined, write_joinable
+from rangeloom.sources.tables import read_table
+from tests.support import bag, frame, run_sql
 
 
 def every_multiplicity(size: int) -> dict[str, list[tuple[str, str]]]:
@@ -61,6 +64,13 @@ def test_overriding_in_steps_gives_the_same_records(spark):
     assert bag(at_once.drop("feed")) == bag(in_steps.drop("feed"))
 
 
+def test_stored_datasets_override_like_others(strained, odd_dir, tmp_path):
+    feeds = {name: read_table(strained, odd_dir, f"feed_{name}") for name in "abc"}
+    write_joinable(feeds, tmp_path)
+    overridden = read_joined(strained, tmp_path, "override")
+    assert bag(overridden) == bag(run_sql(odd_dir, OVERRIDE_JOIN_JOB))
+
+
 def test_an_unknown_join_kind_is_refused(spark):
     with pytest.raises(ValueError, match="inner"):
         key_joins.join_datasets(as_frames(spark, every_multiplicity(1)), "cross")

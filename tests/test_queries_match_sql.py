@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rangeloom import plans
-from tests.support import bag, run_sql
+from tests.support import bag, physical_plan, run_sql
 
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 SETUPS = {
     "standard tables": ("spark", "small_dir"),
     "odd rows": ("spark", "odd_dir"),
@@ -36,9 +37,10 @@ def _stated_queries() -> dict[str, tuple]:
 QUERIES = _stated_queries()
 
 
-def _run(name: str, session: SparkSession, data_dir: str) -> tuple[pa.Table, pa.Table]:
+def _run(name: str, session: SparkSession, data_dir: str) -> tuple[pa.Table, pa.Table, str]:
     query, sql = QUERIES[name]
-    return query(session, data_dir).toArrow(), run_sql(data_dir, sql)
+    rows = query(session, data_dir)
+    return rows.toArrow(), run_sql(data_dir, sql), physical_plan(rows)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,7 @@ def runs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Futur
 @pytest.mark.parametrize("setup", SETUPS)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(runs, name, setup):
-    actual, expected = runs[name, setup].result(timeout=600)
+    actual, expected, plan = runs[name, setup].result(timeout=600)
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
