@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often an array function uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions whose result is filtered or joined on.
 

@@ -13,8 +13,8 @@ _DEFAULT_WHOLE_FILE_ROWS = 500_000
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _smallest_heap_bytes(spark: SparkSession) -> int:

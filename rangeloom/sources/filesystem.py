@@ -89,6 +89,11 @@ class Location:
         system, path = self._open()
         system.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        """Have a file or folder that this run has made deleted when the application ends."""
+        system, path = self._open()
+        system.deleteOnExit(path)
+
     def make_temporary_folder(self) -> None:
         """Make a new folder that is deleted when the application ends."""
         system, path = self._open()

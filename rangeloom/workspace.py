@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,20 +14,28 @@ from rangeloom.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups keep a writer's buffer small and let a well-compressed file be split again.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may fall back to a temporary folder: on a cluster, the other machines
-    could not see it.
+    Spark makes it under a random name, and it is removed when the application ends. Only a local
+    session may fall back to a temporary folder: on a cluster, the other machines could not see it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and not settings.is_local(spark):
+        parent = spark.conf.get(CHECKPOINT_DIR, None)
+        if not parent and not settings.is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rangeloom-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(parent or tempfile.gettempdir())
+    folder = Location(spark, context.getCheckpointDir())
+    folder.remove_at_exit()
+    return str(folder)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -55,3 +66,31 @@ def materialize_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write and reread ``rows``. Nothing needs the shuffle files after that, so they go at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.options(**_TABLE_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def save_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as compressed Parquet, of which later steps read single columns."""
+    return _write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """Provide a `save_table` whose tables are removed when the block ends."""
+    folder = Location(spark, scratch_folder(spark))
+    numbers = count()
+    try:
+        yield lambda rows: _write_table(rows, str(folder / f"table-{next(numbers)}"))
+    finally:
+        folder.remove()
