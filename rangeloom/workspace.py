@@ -24,8 +24,9 @@ _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Spark makes it under a random name, and it is removed when the application ends. Only a local
-    session may fall back to a temporary folder: on a cluster, the other machines could not see it.
+    If the session has none yet, one is made under a random name and removed when the application
+    ends. Only a local session may fall back to a temporary folder: on a cluster, the other
+    machines could not see it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -33,9 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not parent and not settings.is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(parent or tempfile.gettempdir())
-    folder = Location(spark, context.getCheckpointDir())
-    folder.remove_at_exit()
-    return str(folder)
+        Location(spark, context.getCheckpointDir()).remove_at_exit()
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -51,9 +51,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there afterwards."""
+    """Compute ``rows`` once into the shared folder, where they stay until the application ends."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    files = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Location(rows.sparkSession, files).remove_at_exit()
+    return saved
 
 
 def materialize_measured(
