@@ -122,7 +122,7 @@ class _Search:
         """One row per occurrence: the document's key, the ``start`` there and the group."""
         grams = [-(-self.min_length // 3), -(-self.min_length * 4 // 5), self.min_length]
         locate = partial(_locate_segments, gram=grams[0], window=self.min_length)
-        places = (
+        places = self.save(
             repeated_seeds(texts, locate, f"{KEY_SCHEMA}, key long, start long, length long")
             .groupBy(*KEY)
             .agg(F.collect_set(F.struct("key", "start", "length")).alias("places"))
@@ -148,7 +148,7 @@ class _Search:
     def _in_pieces(self, pieces: DataFrame, finer_grams: Sequence[int]) -> DataFrame:
         """Occurrences by ``holder``: the document or coarser segment that a piece was cut from."""
         digest = F.unhex(F.md5("body"))
-        pieces = self.save(pieces.withColumn("segment", digest))
+        pieces = self.save(pieces).withColumn("segment", digest)
         merged = pieces.groupBy("key", "body").agg(
             F.min(F.struct(*_FIRST)).alias("first"), F.sum("copies").alias("copies")
         )
@@ -160,9 +160,10 @@ class _Search:
     def _in_segments(self, segments: DataFrame, finer_grams: Sequence[int]) -> DataFrame:
         if not finer_grams:
             return self._scan(segments)
-        suffixes = F.sum(F.length("body") - self.min_length + 1).alias("suffixes")
-        too_many = F.col("suffixes") > settings.hot_group_rows(segments.sparkSession)
-        crowded = LookupTable(segments.groupBy("key").agg(suffixes).where(too_many).select("key"))
+        # A segment has at most min_length suffixes.
+        most = settings.hot_group_rows(segments.sparkSession) // self.min_length
+        sizes = segments.groupBy("key").count()
+        crowded = LookupTable(sizes.where(F.col("count") > most).select("key"))
         if not crowded.row_count:
             return self._scan(segments)
         coarse = crowded.join(segments, ["key"], "left_semi").withColumnRenamed("segment", "holder")
@@ -194,9 +195,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         found = _Search(min_length, False, save).in_documents(texts)
         later = found.where(F.array(*KEY, "start") != F.array(*_FIRST))
         spans = union_of_spans("start", F.col("start") + F.col("length"))
-        removals = LookupTable(later.groupBy(*KEY).agg(spans.alias("spans")))
-    marked = removals.join(texts, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
-    return marked.select(
+        removals = save_table(later.groupBy(*KEY).agg(spans.alias("spans")))
+    marked = salted_join(texts, removals, KEY, "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         id_of("doc_rank").alias("doc_id"),
         F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
