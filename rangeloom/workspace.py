@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from typing import Any
 
@@ -16,7 +16,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Save = Callable[[DataFrame], DataFrame]
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is saved: nothing needs the shuffle files afterwards, so they go at once, and rows
+# travel to Python in batches small enough that wide ones do not fill the memory outside the heap.
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Small row groups keep a writer's buffer small and let a well-compressed file be split again.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
 
@@ -72,14 +77,12 @@ def materialize_measured(
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write and reread ``rows``. Nothing needs the shuffle files after that, so they go at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _WHILE_SAVING.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
