@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
@@ -31,10 +32,15 @@ Job = Callable[..., JobReport]
 JOBS: Sequence[Job] = (
     attribution.attribute_log,
     attribution.attribute_log_sliced,
+    attribution.publish_and_attribute,
+    attribution.load_requests,
     attribution.partition_log,
     attribution.merge_match_files,
     attribution.keep_requests,
     range_lists.span_ranges,
+    range_lists.publish_ranges,
+    range_lists.store_range_history,
+    range_lists.restore_ranges,
     range_lists.export_keys,
     range_lists.look_up_networks,
     incremental.load_log_files,
@@ -63,6 +69,7 @@ JOBS: Sequence[Job] = (
     items.sort_within_groups,
     custom.run_chain,
     custom.run_configured,
+    custom.run_line_batches,
     custom.run_query,
     models.learn_network_kinds,
     models.predict_network_kinds,
@@ -94,6 +101,7 @@ _OPTIONS = {
     "overwrite": {**_FLAG, "help": "replace existing output"},
     "keep_existing": {**_FLAG, "help": "fail rather than replace existing output"},
     "files": {"type": int, "help": "the number of output files"},
+    "in_parts": {**_FLAG, "help": "write every file as a folder of parts, by many tasks"},
     "output_format": {"choices": FORMATS, "help": "how to store the result"},
     "compression": {"help": "bzip2, deflate, lz4 or snappy"},
     "separator": {"help": "what divides key and value in text input"},
@@ -102,6 +110,11 @@ _OPTIONS = {
     "slices": {"type": int, "help": "the number of address slices"},
     "range_separator": {"help": "the character between the bounds of a range"},
     "point_suffix": {"help": "the character after a single address"},
+    "read_as": {"nargs": 2, "metavar": ("SEPARATOR", "SUFFIX"), "help": "those of the input"},
+    "swap_reversed": {**_FLAG, "help": "put reversed bounds in order instead of dropping them"},
+    "split_logs": {**_PATHS, "help": "logs whose records are a client and a rest"},
+    "updates": {"metavar": "PATH", "help": "a Parquet table of later editions"},
+    "compact": {**_FLAG, "help": "fold the table's layers into one afterwards"},
     "side_data": {"metavar": "PATH", "help": "a Parquet table of known networks"},
     "table": {"metavar": "PATH", "help": "the folder of the stored table"},
     "edition": {"type": int, "help": "the number of this edition; none for the first state"},
@@ -121,6 +134,12 @@ _OPTIONS = {
     "reverse": {**_FLAG, "help": "reverse the order of slices without flags of their own"},
     "chain": {**_CODE, "help": "a Chain of stages"},
     "mapper": {**_CODE, "help": "code for each record"},
+    "params": {"type": json.loads, "metavar": "JSON", "help": "the parameters of that code"},
+    "setup": {**_CODE, "help": "code that runs first and returns the mapper's arguments"},
+    "close": {**_CODE, "help": "code that runs after the last record"},
+    "lines_per_batch": {"type": int, "help": "how many lines lie between setup and close"},
+    "report_schema": {"metavar": "COLUMNS", "help": "what close returns, such as 'n long'"},
+    "stitch": {**_CODE, "help": "code that joins a key's results from two tasks"},
     "combiner": {**_CODE, "help": "code for a key's records before the shuffle"},
     "reducer": {**_CODE, "help": "code for all of a key's records"},
     "place": {**_CODE, "help": "code that picks each key's file"},
@@ -144,6 +163,8 @@ def _add_job(commands: argparse._SubParsersAction, job: Job) -> None:
     command.set_defaults(job=job)
     _session, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
+        if parameter.name == "keep_rows":
+            continue
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=parameter.default is parameter.empty,

@@ -2,23 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom.functions.addresses import AddressSlices
+from rangeloom.functions.range_keys import KeyFormat
 from rangeloom.functions.text import tab_separated
+from rangeloom.jobs.range_lists import publish_ranges
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators import access_log, ordering
 from rangeloom.operators.quality import grade_log_files
-from rangeloom.operators.range_join import BOUNDS, range_join
+from rangeloom.operators.range_join import BOUNDS, narrowest_ranges, range_join
 from rangeloom.operators.range_lists import parse_ranges, render_addresses
+from rangeloom.operators.request_fields import REQUEST_COLUMNS, with_request_fields
+from rangeloom.operators.skew import lookup_join
 from rangeloom.operators.windows import sort_evenly
-from rangeloom.sources.datasets import RESULT_FILES, Source, existing, read_lines
+from rangeloom.sources.datasets import (
+    RESULT_FILES,
+    Source,
+    existing,
+    read_lines,
+    read_records,
+    with_line_ids,
+    write_table,
+)
 from rangeloom.sources.slices import read_slices, write_slices
 from rangeloom.sources.text_files import write_lines
 from rangeloom.workspace import materialize
 
 MATCH_FIELDS = ("address", *BOUNDS, "network", "rest")
+QUARANTINE_FOLDER = "_quarantine"
+
+
+def _bare_lines(spark: SparkSession, inputs: Sequence[Source]) -> DataFrame:
+    return read_lines(spark, inputs).drop("folder", "file_name", "file_path")
 
 
 def attribute_log(
@@ -26,22 +43,40 @@ def attribute_log(
     inputs: Sequence[Source],
     output: str,
     *,
+    split_logs: Sequence[Source] = (),
+    separator: str = " ",
+    range_separator: str = ":",
+    point_suffix: str = ";",
+    swap_reversed: bool = False,
     files: int | None = None,
+    keep_rows: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
     """Attribute every log line to each range that contains its client address.
 
-    Logs, range lists and prepared point lookups may be mixed freely in the inputs. Each match is
-    one line of dotted address, range begin, range end, network and the rest of the log line.
-    Every file is in address order. With ``files`` they are also in order end to end; without, a
-    range list that fits a broadcast spares the log any shuffle.
+    Logs, range lists and prepared point lookups may be mixed freely in the inputs. ``split_logs``
+    are further logs whose records are a client and a rest, divided by ``separator`` in text.
+
+    Each match is one line of dotted address, range begin, range end, network and the rest of the
+    log line. Every file is in address order. With ``files`` they are also in order end to end;
+    without, a range list that fits a broadcast spares the log any shuffle. The input is read
+    twice, for its ranges and counters and then for its lookups, and the join runs once. With
+    ``keep_rows``, its result is saved on the way and given as the report's ``rows``.
     """
+    keys = KeyFormat(range_separator, point_suffix)
     with job_run(spark, output, overwrite) as (folder, report):
-        routed = access_log.route_lines(read_lines(spark, inputs).select("line"))
+        lines = read_lines(spark, inputs).select("line")
+        routed = access_log.route_lines(lines, keys, swap_reversed=swap_reversed)
+        if split_logs:
+            split = access_log.route_split_log(read_records(spark, split_logs, separator))
+            routed = routed.unionByName(split, allowMissingColumns=True)
         for_counting = routed.select("kind", "reject_reason", *BOUNDS, "payload")
         with report.counting(for_counting, access_log.routing_counters()) as counted:
             ranges = materialize(access_log.routed_ranges(counted))
         matches = range_join(access_log.routed_lookups(routed), ranges)
+        if keep_rows or files is not None:
+            matches = materialize(matches)
+            report.rows = render_addresses(matches, "address", *BOUNDS).select(*MATCH_FIELDS)
         order = ["address", *BOUNDS, "network"]
         if files is None:
             ordered = matches.sortWithinPartitions(*order)
@@ -49,7 +84,33 @@ def attribute_log(
             ordered = sort_evenly(matches, order, files)
         readable = render_addresses(ordered, "address", *BOUNDS)
         report.count("join", "matches", write_lines(readable, folder, tab_separated(*MATCH_FIELDS)))
-    report.rows = render_addresses(matches, "address", *BOUNDS).select(*MATCH_FIELDS)
+    return report
+
+
+def publish_and_attribute(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    ranges: Sequence[Source],
+    separator: str = " ",
+    range_separator: str = ":",
+    point_suffix: str = ";",
+    swap_reversed: bool = False,
+    keep_rows: bool = False,
+    overwrite: bool = False,
+) -> JobReport:
+    """Repair and publish a range list, and attribute split logs against the published files.
+
+    The output holds the list in ``ranges`` and the result in ``matches``, and both appear together.
+    """
+    keys = {"range_separator": range_separator, "point_suffix": point_suffix}
+    with job_run(spark, output, overwrite) as (folder, report):
+        published, matches = f"{folder}/ranges", f"{folder}/matches"
+        first = publish_ranges(spark, ranges, published, swap_reversed=swap_reversed, **keys)
+        logs = {"split_logs": inputs, "separator": separator}
+        second = attribute_log(spark, [published], matches, keep_rows=keep_rows, **logs, **keys)
+        report.counters, report.rows = first.counters | second.counters, second.rows
     return report
 
 
@@ -60,34 +121,69 @@ def attribute_log_sliced(
     *,
     ranges: Sequence[Source],
     slices: int = 10,
+    range_separator: str = ":",
+    point_suffix: str = ";",
     overwrite: bool = False,
 ) -> JobReport:
     """Attribute a log against a range list of any size, with one output folder per address slice.
 
-    A match names its ``line_id`` and ``range_id`` and keeps the range's original bounds. The
-    slices only lay out the result: the join is as parallel with one slice as with thousands.
+    A match keeps the range's original bounds, and names its ``line_id`` and ``range_id``. For text
+    these count the lines from 1, through the files in order of their paths. The slices only lay
+    out the result: the join is as parallel with one slice as with thousands. The log is read once.
     """
+    keys = KeyFormat(range_separator, point_suffix)
     slice_no = AddressSlices(slices).of("address").alias("slice_no")
     with job_run(spark, output, overwrite) as (folder, report):
-        log = read_lines(spark, inputs).select("line_id", "line")
-        range_lines = read_lines(spark, ranges).select("line_id", "line")
+        range_lines, every = with_line_ids(_bare_lines(spark, ranges)), F.count("*")
         with (
-            report.counting(range_lines, {("ranges", "lines"): F.count("*")}) as counted,
-            report.counting(parse_ranges(counted), {("ranges", "accepted"): F.count("*")}) as good,
+            report.counting(range_lines, {("ranges", "lines"): every}) as counted,
+            report.counting(parse_ranges(counted, keys), {("ranges", "accepted"): every}) as good,
         ):
             parsed = materialize(good)
         seen = report.counters["ranges"]
         report.count("ranges", "rejected", seen["lines"] - seen["accepted"])
-        lines, rejected = log.agg(F.count("*"), F.count_if(~access_log.is_request())).first()
-        report.count("log", "lines", lines)
-        report.count("log", "rejected", rejected)
-        matches = range_join(access_log.requests(log).select("line_id", "address"), parsed)
+        log = access_log.parse_log(_bare_lines(spark, inputs)).drop("line", "rest", "reject_reason")
+        with report.counting(with_line_ids(log), access_log.log_counters()) as counted:
+            requests = materialize(counted).where("address is not null")
+        matches = materialize(range_join(requests, parsed))
         matches = matches.select("line_id", "range_id", slice_no, "address", *BOUNDS, "network")
         write_slices(matches, folder, ["address", "line_id", "range_id"])
     report.rows = read_slices(spark, output, matches.schema).select(*matches.columns)
     return report
 
 
+def load_requests(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    ranges: Sequence[Source],
+    overwrite: bool = False,
+) -> JobReport:
+    """Load a raw log into a typed table of requests and their networks, with a folder per day.
+
+    A request belongs to the network of the narrowest range around it, if any. Lines that do not
+    fit go to the Parquet folder ``_quarantine``, unchanged and each with its id and a reason.
+    """
+    with job_run(spark, output, overwrite) as (folder, report):
+        typed = with_request_fields(with_line_ids(_bare_lines(spark, inputs)))
+        typed = typed.withColumn("line", F.expr("if(reason is null, null, line)"))
+        with report.counting(typed, {("lines", "read"): F.count("*")}) as counted:
+            typed = materialize(counted)
+        known = parse_ranges(with_line_ids(_bare_lines(spark, ranges)))
+        requests = typed.where("reason is null").select("line_id", *REQUEST_COLUMNS)
+        networks = narrowest_ranges(requests.select("address").distinct(), known)
+        table = lookup_join(requests, networks.select("address", "network"), ["address"], "left")
+        by_day = table.hint("rebalance", "request_day")
+        with report.counting(by_day, {("lines", "loaded"): F.count("*")}) as counted:
+            counted.write.partitionBy("request_day").parquet(folder)
+        unfit = typed.where("reason is not null").select("line_id", "reason", "line")
+        report.count("lines", "quarantined", write_table(unfit, f"{folder}/{QUARANTINE_FOLDER}"))
+    stored = spark.read.schema(table.schema).parquet(str(output))
+    report.rows = stored.select(*requests.columns, "network")
+    return report
+
+
 def partition_log(
     spark: SparkSession,
     inputs: Sequence[Source],
@@ -99,7 +195,7 @@ def partition_log(
     """Store a log's requests in one folder per address slice, each in address order."""
     slice_no = AddressSlices(slices).of("address").alias("slice_no")
     with job_run(spark, output, overwrite) as (folder, report):
-        requests = access_log.requests(read_lines(spark, inputs))
+        requests = access_log.requests(with_line_ids(_bare_lines(spark, inputs)))
         requests = requests.select("line_id", slice_no, "address", "rest")
         write_slices(requests, folder, ["address", "line_id"])
     report.rows = read_slices(spark, output, requests.schema)

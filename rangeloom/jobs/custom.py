@@ -1,6 +1,6 @@
 """Jobs whose steps are the caller's own."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Any
@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rangeloom import settings
 from rangeloom.functions.text import TAB
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators.records import RECORD
 from rangeloom.operators.user_code import (
     Mapper,
+    Record,
     Reducer,
+    Stitch,
     combine_locally,
     map_records,
     reduce_groups,
@@ -22,8 +25,11 @@ from rangeloom.operators.user_code import (
 from rangeloom.operators.windows import sort_evenly
 from rangeloom.sources.datasets import Source, read_records, write_records, write_table
 from rangeloom.sources.placed_files import write_numbered_files
+from rangeloom.sources.text_files import read_lines_with_offsets, write_lines
 from rangeloom.workspace import materialize
 
+BATCH_REPORTS_FOLDER = "_batch_reports"
+
 _INPUT = "read"
 
 
@@ -119,9 +125,13 @@ def run_configured(
     output: str,
     *,
     mapper: Mapper | None = None,
+    params: Mapping[str, Any] | None = None,
+    setup: Callable[..., Mapping[str, Any]] | None = None,
+    close: Callable[..., Iterable[Record] | None] | None = None,
     mapped_types: Sequence[str] = ("string", "string"),
     combiner: Reducer | None = None,
     reducer: Reducer | None = None,
+    stitch: Stitch | None = None,
     output_types: Sequence[str] | None = None,
     place: Callable[[Column, int], Column] | None = None,
     files: int | None = None,
@@ -135,6 +145,9 @@ def run_configured(
     and value. ``place(key, files)`` is an expression for the number of a result's file. Code that
     is left out passes records through, and records that do not fit the declared types fail the
     job. The per-key code runs in as many tasks as the session has, however few the files.
+
+    ``params``, ``setup`` and ``close`` go with the mapper as in `map_records`. A ``stitch`` lets
+    several tasks share a key with very many records, as in `reduce_groups`.
     """
     if place and files is None:
         raise ValueError("placing code needs the number of files")
@@ -142,12 +155,16 @@ def run_configured(
     with job_run(spark, output, overwrite) as (folder, report):
         records = read_records(spark, inputs, separator).select(*RECORD)
         if mapper:
-            records = map_records(records, mapper, mapped)
+            records = map_records(records, mapper, mapped, params=params, setup=setup, close=close)
         _require_schema(records, mapped)
         if combiner:
             records = combine_locally(records, ["rec_key"], combiner)
         if reducer:
-            records = reduce_groups(records, ["rec_key"], reducer, reduced, order=["rec_value"])
+            if stitch and (mapper or combiner):
+                records = materialize(records)
+            records = reduce_groups(
+                records, ["rec_key"], reducer, reduced, order=["rec_value"], stitch=stitch
+            )
         _require_schema(records, reduced)
         if output_format == "text":
             records = _fit_for_text(records)
@@ -166,6 +183,54 @@ def run_configured(
     return report
 
 
+def run_line_batches(
+    spark: SparkSession,
+    inputs: Sequence[str],
+    output: str,
+    *,
+    lines_per_batch: int,
+    mapper: Callable[..., Iterable[str]],
+    params: Mapping[str, Any] | None = None,
+    setup: Callable[..., Mapping[str, Any]] | None = None,
+    close: Callable[..., Record] | None = None,
+    report_schema: str = "",
+    overwrite: bool = False,
+) -> JobReport:
+    """Run costly code over text files in batches of a fixed number of lines, spread over all tasks.
+
+    For each batch, ``setup(**params)`` returns the arguments of the other two. Then
+    ``mapper(line, **arguments)`` yields the lines to write for each line in order, and
+    ``close(**arguments)`` returns a record of ``report_schema``. Those reports are stored, under
+    file and batch number, in the Parquet folder ``_batch_reports``. An error fails the job.
+    """
+    given, batch = dict(params or {}), ["file_path", "file_name", "batch_no"]
+    columns = ["line string, file_path string, file_name string, batch_no long", report_schema]
+    schema = StructType.fromDDL(", ".join(filter(None, columns)))
+    no_report = [None] * (len(schema) - 1)
+
+    def run(key: tuple, records: Iterator[Record]) -> Iterator[Record]:
+        arguments = setup(**given) if setup else given
+        try:
+            for record in records:
+                for line in mapper(record.line, **arguments):
+                    if "\n" in line:
+                        raise ValueError("a line for a text file holds a line break")
+                    yield line, *no_report
+        finally:
+            closing = close(**arguments) if close else None
+        yield None, *key, *(closing or ())
+
+    with job_run(spark, output, overwrite) as (folder, report):
+        lines = read_lines_with_offsets(spark, inputs, lines_per_batch)
+        lines, tasks = lines.select(*batch, "line_no", "line"), settings.task_count(spark)
+        done = materialize(reduce_groups(lines, batch, run, schema, order=["line_no"], tasks=tasks))
+        report.count("output", "lines", write_lines(done.where("line is not null"), folder))
+        report.rows = done.where("line is null").drop("line")
+        n_batches = write_table(report.rows, f"{folder}/{BATCH_REPORTS_FOLDER}")
+        report.count("output", "batches", n_batches)
+    return report
+
+
 def run_query(
     spark: SparkSession,
     output: str,

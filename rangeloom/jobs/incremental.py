@@ -1,7 +1,12 @@
-"""Stored tables that take new deliveries without redoing old ones."""
+"""Stored tables that take new deliveries without redoing old ones.
+
+A delivery writes only its own rows. Reading folds all deliveries together, so ``compact`` a table
+now and then.
+"""
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,38 +14,32 @@ from pyspark.sql import functions as F
 from rangeloom.jobs.report import JobReport
 from rangeloom.operators.access_log import clients
 from rangeloom.operators.range_join import BOUNDS, NetworkIndex
-from rangeloom.operators.range_lists import apply_editions, parse_ranges
+from rangeloom.operators.range_lists import first_deliveries, parse_ranges
 from rangeloom.operators.skew import LookupTable
 from rangeloom.sources.datasets import Source, read_lines
-from rangeloom.sources.stored_table import StoredTable, address_part
+from rangeloom.sources.stored_table import LAYER, LayeredTable
 
 
-def _add_client_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy("network", "address")
-        .agg(F.sum("n_requests").alias("n_requests"), F.max("last_received").alias("last_received"))
+def _add_client_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("network", "address").agg(
+        F.sum("n_requests").alias("n_requests"), F.max("last_received").alias("last_received")
     )
 
 
-class ClientTable:
-    """Requests per network and client, over all log files loaded so far."""
+class ClientTable(LayeredTable):
+    """``n_requests`` and ``last_received`` per network and client, over all files loaded."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
         schema = "network string, address long, n_requests long, last_received timestamp"
-        self._table = StoredTable(spark, path, schema, address_part("address"))
-
-    def read(self) -> DataFrame:
-        """``n_requests`` and ``last_received`` per ``network`` and ``address``."""
-        return self._table.read()
+        super().__init__(spark, path, schema, _add_client_counts)
 
     def loaded_files(self) -> DataFrame:
         """The ``file_name`` of every file that has been counted."""
-        if not self._table.exists:
+        ledgers = [f"{self._path}/{ledger}" for ledger in self.note.get("ledgers", [])]
+        if not ledgers:
             return self._spark.range(0).select(F.lit("").alias("file_name"))
-        ledger = f"{self._path}/{self._table.note['loaded_files']}"
-        return self._spark.read.schema("file_name string").parquet(ledger)
+        return self._spark.read.schema("file_name string").parquet(*ledgers)
 
     def load(self, delivery: DataFrame, networks: NetworkIndex) -> int:
         """Count the whole files in a delivery that are not loaded yet, and return their number.
@@ -48,28 +47,26 @@ class ClientTable:
         The counts and the list of loaded files change in one commit. A delivery that was
         stopped, or that comes a second time, can therefore simply be loaded again.
         """
-        loaded = self.loaded_files()
         delivered = delivery.select("file_name").distinct()
-        new_files = LookupTable(delivered.join(loaded, "file_name", "left_anti"))
+        new_files = LookupTable(delivered.join(self.loaded_files(), "file_name", "left_anti"))
         if new_files.row_count:
             ledger = f"loaded_files/{uuid.uuid4().hex}"
-            loaded.union(new_files.rows).hint("rebalance").write.parquet(f"{self._path}/{ledger}")
+            new_files.rows.write.parquet(f"{self._path}/{ledger}")
             new_lines = new_files.join(delivery, ["file_name"], "left_semi")
             counts = networks.join(clients(new_lines, last_received=(F.max, "received_at")))
-            self._table.merge(counts, _add_client_counts, {"loaded_files": ledger})
+            self.merge(counts, {"ledgers": [*self.note.get("ledgers", []), ledger]})
         return new_files.row_count
 
 
-class RangeTable:
-    """A range list in which each pair of bounds has the entries of its newest edition."""
+class RangeTable(LayeredTable):
+    """A range list in which each pair of bounds has the entries of its newest edition.
+
+    Those of the first state have a null ``edition``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "range_begin long, range_end long, network string, edition int"
-        self._table = StoredTable(spark, path, schema, address_part("range_begin"))
-
-    def read(self) -> DataFrame:
-        """The current ranges. Those of the first state have a null ``edition``."""
-        return self._table.read()
+        super().__init__(spark, path, schema, partial(first_deliveries, delivery=LAYER))
 
     def apply(self, ranges: DataFrame) -> None:
         """Merge whole editions in, in any order and any number of times.
@@ -77,15 +74,16 @@ class RangeTable:
         Ranges without an ``edition`` column are the first state, older than every edition.
         """
         edition = F.col("edition") if "edition" in ranges.columns else F.lit(None)
-        entries = ranges.select(*BOUNDS, "network", edition.cast("int").alias("edition"))
-        if self._table.exists or "edition" in ranges.columns:
-            self._table.merge(entries, apply_editions)
-        else:
-            self._table.replace([], entries)
+        self.merge(ranges.select(*BOUNDS, "network", edition.cast("int").alias("edition")))
 
 
 def load_log_files(
-    spark: SparkSession, inputs: Sequence[str], *, table: str, ranges: Sequence[Source]
+    spark: SparkSession,
+    inputs: Sequence[str],
+    *,
+    table: str,
+    ranges: Sequence[Source],
+    compact: bool = False,
 ) -> JobReport:
     """Add the log files not loaded yet to a stored table of requests per network and client.
 
@@ -93,17 +91,26 @@ def load_log_files(
     """
     report = JobReport()
     networks = NetworkIndex(parse_ranges(read_lines(spark, ranges)))
-    delivery = spark.read.parquet(*map(str, inputs))
-    report.count("input", "new files", ClientTable(spark, table).load(delivery, networks))
+    delivery, stored = spark.read.parquet(*map(str, inputs)), ClientTable(spark, table)
+    report.count("input", "new files", stored.load(delivery, networks))
+    if compact:
+        stored.compact()
     return report
 
 
 def update_ranges(
-    spark: SparkSession, inputs: Sequence[Source], *, table: str, edition: int | None = None
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    *,
+    table: str,
+    edition: int | None = None,
+    compact: bool = False,
 ) -> JobReport:
     """Merge one edition of the range list, or its first state, into a stored range table."""
     ranges, stored = parse_ranges(read_lines(spark, inputs)), RangeTable(spark, table)
     stored.apply(ranges if edition is None else ranges.withColumn("edition", F.lit(edition)))
+    if compact:
+        stored.compact()
     report = JobReport(rows=stored.read())
     report.count("table", "ranges", report.rows.count())
     return report

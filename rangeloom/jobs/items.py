@@ -16,9 +16,8 @@ from rangeloom.operators.grouping import summarize_item_groups
 from rangeloom.operators.records import RECORD, group_field
 from rangeloom.operators.windows import number_rows
 from rangeloom.sources.datasets import Source, read_records, write_table
-from rangeloom.sources.placed_files import write_groups_together, write_numbered_files
+from rangeloom.sources.placed_files import groups_together, write_numbered_files
 from rangeloom.sources.sequence_files import write_sequence_files
-from rangeloom.workspace import materialize
 
 
 def _read_items(spark: SparkSession, inputs: Sequence[Source]) -> DataFrame:
@@ -39,14 +38,11 @@ def summarize_items(
 
     Keys with the same second field share a file.
     """
-
-    def write(summaries: DataFrame, path: str) -> None:
-        write_sequence_files(summaries.select("first_key", "summary"), path, compression)
-
     with job_run(spark, output, overwrite) as (folder, report):
         records = _read_items(spark, inputs)
-        summaries = materialize(summarize_item_groups(records, width))
-        write_groups_together(summaries, folder, "group_field", ["first_key"], write, files)
+        summaries = summarize_item_groups(records, width)
+        placed = groups_together(summaries, "group_field", ["first_key"], files)
+        write_sequence_files(placed.select("first_key", "summary"), folder, compression)
         values, numbered = records.agg(F.count("*"), F.count(item_number_text("rec_value"))).first()
         report.count("values", "with item number", numbered)
         report.count("values", "without item number", values - numbered)
@@ -64,6 +60,7 @@ def sort_by_key_slices(
     numeric: bool = False,
     reverse: bool = False,
     files: int = 1,
+    in_parts: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
     """Split records over files by slices of their key, and sort each file by slices too.
@@ -75,7 +72,9 @@ def sort_by_key_slices(
         order = ordering.by_key_slices(
             _read_items(spark, inputs), sort_by, field_separator, numeric=numeric, reverse=reverse
         )
-        written = write_numbered_files(order.rows, folder, file_no, files, order=order.keys)
+        written = write_numbered_files(
+            order.rows, folder, file_no, files, order=order.keys, in_parts=in_parts
+        )
         report.count("output", "records", written)
     return report
 
@@ -88,12 +87,14 @@ def place_by_key_slices(
     files: int,
     place_by: Sequence[KeySlice] = (),
     field_separator: str = " ",
+    in_parts: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
     """Spread records over files so that equal key slices, or equal keys, always share one."""
     file_no = ordering.file_by_key_slices(place_by, field_separator, files)
     with job_run(spark, output, overwrite) as (folder, report):
-        written = write_numbered_files(_read_items(spark, inputs), folder, file_no, files)
+        records = _read_items(spark, inputs)
+        written = write_numbered_files(records, folder, file_no, files, in_parts=in_parts)
         report.count("output", "records", written)
     return report
 
@@ -103,12 +104,12 @@ def sort_within_groups(
 ) -> JobReport:
     """Bring together the records with the same second key field, numbered in key and value order.
 
-    Each group is written whole into one Parquet file.
+    Many tasks number a large group. One then writes it, as each group lies whole in one file.
     """
     order = ["group_field", "pos"]
     with job_run(spark, output, overwrite) as (folder, report):
         records = _read_items(spark, inputs).withColumn("group_field", group_field())
         numbered = number_rows(records, RECORD, ["group_field"]).select(*order, *RECORD)
-        write_groups_together(numbered, folder, "group_field", order, write_table)
-    report.rows = spark.read.schema(numbered.schema).parquet(str(output), recursiveFileLookup=True)
+        write_table(groups_together(numbered, "group_field", order), folder)
+    report.rows = spark.read.schema(numbered.schema).parquet(str(output))
     return report

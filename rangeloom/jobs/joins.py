@@ -1,8 +1,13 @@
-"""Jobs that join any number of keyed datasets. The inputs are named a, b, c... in order."""
+"""Jobs that join any number of keyed datasets. The inputs are named a, b, c... in order.
+
+Each job scans its inputs twice: once to count their keys and once to join them. With ``keep_rows``
+the joined rows are saved, and both the files and the report's ``rows`` come from that one result.
+"""
 
 import string
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +16,13 @@ from pyspark.sql import functions as F
 from rangeloom.functions.text import TAB, tab_separated
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators import key_joins
+from rangeloom.operators.key_joins import CountedDatasets
 from rangeloom.operators.records import RECORD
 from rangeloom.sources.datasets import Source, read_records, write_records
 from rangeloom.sources.joinable import write_joinable
 from rangeloom.sources.publishing import refuse_existing
 from rangeloom.sources.text_files import write_lines
+from rangeloom.workspace import materialize
 
 
 def _read_named(spark: SparkSession, inputs: Sequence[Source]) -> dict[str, DataFrame]:
@@ -26,64 +33,98 @@ def _read_named(spark: SparkSession, inputs: Sequence[Source]) -> dict[str, Data
     }
 
 
-def _join_side_by_side(
-    spark: SparkSession, inputs: Sequence[Source], output: str, how: str, overwrite: bool
+def _write_side_by_side(
+    how: str, datasets: CountedDatasets, folder: str, report: JobReport, keep_rows: bool
+) -> None:
+    slots = key_joins.slot_names(datasets.names)
+    numbered = datasets.numbered_join(how).sortWithinPartitions("rec_key", "i")
+    rows = key_joins.flatten_join(materialize(numbered) if keep_rows else numbered, datasets.names)
+    report.rows = rows if keep_rows else None
+    present = sum(F.col(slot).isNotNull().cast("int") for slot in slots)
+    counters = {
+        ("output", "keys"): F.count(F.when(F.col("i") == 1, F.col("rec_key"))),
+        ("output", "rows"): F.count("*"),
+        **{
+            ("rows by datasets present", str(n)): F.count_if(F.col("present") == n)
+            for n in range(1, len(slots) + 1)
+        },
+    }
+    lines = rows.select("rec_key", "i", "out_value", present.alias("present"))
+    with report.counting(lines, counters) as counted:
+        header = TAB.join(["key", *slots, "place in key"])
+        write_lines(counted, folder, tab_separated("rec_key", "out_value"), header)
+
+
+def _write_winners(
+    datasets: CountedDatasets, folder: str, report: JobReport, keep_rows: bool
+) -> None:
+    rows = datasets.override_join().sortWithinPartitions(*RECORD)
+    if keep_rows:
+        report.rows = rows = materialize(rows)
+    report.count("output", "keys", datasets.n_keys)
+    report.count("output", "rows", write_records(rows, folder))
+
+
+JOINS = {
+    "inner": partial(_write_side_by_side, "inner"),
+    "outer": partial(_write_side_by_side, "outer"),
+    "override": _write_winners,
+}
+
+
+def _join(
+    kind: str,
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    keep_rows: bool,
+    overwrite: bool,
 ) -> JobReport:
     with job_run(spark, output, overwrite) as (folder, report):
-        datasets = _read_named(spark, inputs)
-        slots = key_joins.slot_names(datasets)
-        report.rows = key_joins.flatten_join(key_joins.numbered_join(datasets, how), datasets)
-        present = sum(F.col(slot).isNotNull().cast("int") for slot in slots)
-        counters = {
-            ("output", "keys"): F.count(F.when(F.col("i") == 1, F.col("rec_key"))),
-            ("output", "rows"): F.count("*"),
-            **{
-                ("rows by datasets present", str(n)): F.count_if(F.col("present") == n)
-                for n in range(1, len(slots) + 1)
-            },
-        }
-        lines = report.rows.select("rec_key", "i", "out_value", present.alias("present"))
-        with report.counting(lines.sortWithinPartitions("rec_key", "i"), counters) as counted:
-            header = TAB.join(["key", *slots, "place in key"])
-            write_lines(counted, folder, tab_separated("rec_key", "out_value"), header)
+        JOINS[kind](CountedDatasets(_read_named(spark, inputs)), folder, report, keep_rows)
     return report
 
 
 def inner_join(
-    spark: SparkSession, inputs: Sequence[Source], output: str, *, overwrite: bool = False
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    keep_rows: bool = False,
+    overwrite: bool = False,
 ) -> JobReport:
     """Join datasets side by side on the keys that all have.
 
     Rows that share a key are labelled ``[i of n]``. Each file is sorted by key under a header.
     """
-    return _join_side_by_side(spark, inputs, output, "inner", overwrite)
+    return _join("inner", spark, inputs, output, keep_rows, overwrite)
 
 
 def outer_join(
-    spark: SparkSession, inputs: Sequence[Source], output: str, *, overwrite: bool = False
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    keep_rows: bool = False,
+    overwrite: bool = False,
 ) -> JobReport:
     """Join datasets side by side on every key, padding absent ones so that columns line up.
 
     Rows that share a key are labelled ``[i of n]``. Each file is sorted by key under a header.
     """
-    return _join_side_by_side(spark, inputs, output, "outer", overwrite)
+    return _join("outer", spark, inputs, output, keep_rows, overwrite)
 
 
 def override_join(
-    spark: SparkSession, inputs: Sequence[Source], output: str, *, overwrite: bool = False
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    keep_rows: bool = False,
+    overwrite: bool = False,
 ) -> JobReport:
     """Merge datasets so that the last one with a key replaces all earlier ones for that key."""
-    with job_run(spark, output, overwrite) as (folder, report):
-        datasets = _read_named(spark, inputs)
-        report.rows = key_joins.override_join(datasets)
-        n_keys = key_joins.union_datasets(datasets).agg(F.count_distinct("rec_key")).first()[0]
-        report.count("output", "keys", n_keys)
-        ordered = report.rows.sortWithinPartitions(*RECORD)
-        report.count("output", "rows", write_records(ordered, folder))
-    return report
-
-
-JOINS = {"inner": inner_join, "outer": outer_join, "override": override_join}
+    return _join("override", spark, inputs, output, keep_rows, overwrite)
 
 
 def join_suite(
@@ -91,13 +132,17 @@ def join_suite(
 ) -> JobReport:
     """Run the inner, outer and override joins together, each into a folder named for its kind.
 
-    A join that fails does not stop the others. The exit code is the number that failed.
+    They share one count of the keys. A join that fails does not stop the others, and the exit code
+    is the number that failed.
     """
     for kind in JOINS:
         refuse_existing(spark, f"{output}/{kind}", overwrite)
+    datasets = CountedDatasets(_read_named(spark, inputs))
 
     def run(kind: str) -> JobReport:
-        return JOINS[kind](spark, inputs, f"{output}/{kind}", overwrite=overwrite)
+        with job_run(spark, f"{output}/{kind}", overwrite) as (folder, report):
+            JOINS[kind](datasets, folder, report, keep_rows=False)
+        return report
 
     with ThreadPoolExecutor(len(JOINS)) as threads:
         runs = {kind: threads.submit(inheritable_thread_target(spark)(run), kind) for kind in JOINS}

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.learning import network_kinds
 from rangeloom.operators.range_lists import parse_ranges
-from rangeloom.sources.datasets import Source, read_lines, write_table
+from rangeloom.sources.datasets import Source, read_lines, with_line_ids, write_table
 
 
 def _profiles(spark: SparkSession, inputs: Sequence[Source], ranges: Sequence[Source]) -> DataFrame:
-    parsed = parse_ranges(read_lines(spark, ranges))
+    parsed = parse_ranges(with_line_ids(read_lines(spark, ranges)))
     return network_kinds.traffic_profiles(read_lines(spark, inputs), parsed)
 
 

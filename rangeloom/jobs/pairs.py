@@ -1,7 +1,7 @@
 """Jobs over files of strictly typed integer pairs.
 
 One malformed line fails such a job. With ``skip_unloadable``, every file that has one is left out
-instead, and listed in the output's folder ``_left_out``.
+instead, and its path is listed in the output's folder ``_left_out``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeloom import settings
 from rangeloom.functions.columns import total
 from rangeloom.functions.text import tab_separated
 from rangeloom.jobs.report import JobReport, job_run
@@ -19,7 +18,13 @@ from rangeloom.operators.generate import generate_pairs
 from rangeloom.operators.records import RECORD, as_integer_pairs, split_records
 from rangeloom.operators.sampling import split_points
 from rangeloom.operators.windows import sort_evenly
-from rangeloom.sources.datasets import Source, read_records, write_records, write_table
+from rangeloom.sources.datasets import (
+    Source,
+    read_records,
+    with_line_ids,
+    write_records,
+    write_table,
+)
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.placed_files import write_numbered_files
 from rangeloom.sources.text_files import (
@@ -39,20 +44,15 @@ _NAMES_IN_WARNING = 10
 
 @contextmanager
 def _reading_pairs(
-    spark: SparkSession,
-    inputs: Sequence[Source],
-    skip_unloadable: bool,
-    folder: str,
-    report: JobReport,
+    records: DataFrame, skip_unloadable: bool, folder: str, report: JobReport
 ) -> Iterator[DataFrame]:
     """Give the typed pairs; once the block has written ``folder``, list the files left out."""
-    records = read_records(spark, inputs)
     if not skip_unloadable:
         yield as_integer_pairs(records)
         return
     loadable, left_out = quality.separate_loadable_files(records)
     yield as_integer_pairs(loadable)
-    n_files = write_lines(left_out, f"{folder}/{LEFT_OUT_FOLDER}", "file_name")
+    n_files = write_lines(left_out, f"{folder}/{LEFT_OUT_FOLDER}", "file_path")
     report.count("input", "files left out", n_files)
     if n_files:
         names = ", ".join(sorted(file.file_name for file in left_out.take(_NAMES_IN_WARNING)))
@@ -60,26 +60,16 @@ def _reading_pairs(
 
 
 def _write_in_key_order(
-    rows: DataFrame,
-    folder: str,
-    files: int | None,
-    columns: Sequence[str] = RECORD,
-    boundaries: Sequence[int] | None = None,
+    rows: DataFrame, folder: str, files: int | None, columns: Sequence[str] = RECORD
 ) -> int:
     """Write files of similar size that are in order end to end, by ``rec_key`` and ``rec_value``.
 
-    Given their number, equal keys share a file. A small table is simply cut into that many tasks.
-    A large one is cut at split points, which lets any number of tasks write the files.
+    Given their number, equal keys share a file. The rows are sampled once and shuffled once.
     """
     if files is None:
         return write_records(sort_evenly(rows, RECORD), folder, columns)
-    if boundaries is None:
-        if rows.count() <= settings.whole_file_rows(rows.sparkSession):
-            ordered = rows.repartitionByRange(files, "rec_key").sortWithinPartitions(*RECORD)
-            return write_records(ordered, folder, columns)
-        boundaries = _boundaries(split_points(rows, [files]))
-    file_no = ordering.file_by_boundaries("rec_key", boundaries)
-    return write_numbered_files(rows, folder, file_no, files, order=RECORD, columns=columns)
+    ordered = rows.repartitionByRange(files, "rec_key").sortWithinPartitions(*RECORD)
+    return write_records(ordered, folder, columns)
 
 
 def _boundaries(points: DataFrame) -> list[int]:
@@ -129,17 +119,14 @@ def report_buckets(
     """
     with (
         job_run(spark, output, not keep_existing) as (folder, report),
-        _reading_pairs(spark, inputs, skip_unloadable, folder, report) as pairs,
+        _reading_pairs(read_records(spark, inputs), skip_unloadable, folder, report) as pairs,
     ):
         stats = grouping.with_mean_and_spread(grouping.bucket_totals(pairs, width))
         sizes = {("input", "records"): total("n"), ("output", "buckets"): F.count("*")}
         with report.counting(stats, sizes) as counted:
             buckets = materialize(
                 grouping.with_report_text(counted).selectExpr(
-                    "bucket_no as line_id",
-                    "first_key as rec_key",
-                    "report_key",
-                    "report_value as rec_value",
+                    "first_key as rec_key", "report_key", "report_value as rec_value"
                 )
             )
         _write_in_key_order(buckets, folder, files, ("report_key", "rec_value"))
@@ -159,9 +146,10 @@ def find_split_points(
     overwrite: bool = False,
 ) -> JobReport:
     """Estimate and store the keys that cut pairs into equal pieces, for later sorts to use."""
+    records = with_line_ids(read_records(spark, inputs))
     with (
         job_run(spark, output, overwrite) as (folder, report),
-        _reading_pairs(spark, inputs, skip_unloadable, folder, report) as pairs,
+        _reading_pairs(records, skip_unloadable, folder, report) as pairs,
     ):
         boundaries = split_points(pairs, pieces, seed=seed)
         report.count("output", "boundaries", write_table(boundaries, folder))
@@ -184,20 +172,29 @@ def sort_pairs(
     *,
     files: int | None = None,
     cut_at: str | None = None,
+    in_parts: bool = False,
     skip_unloadable: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
     """Sort pairs into files of similar size that are in order end to end.
 
     If the number of files is given, equal keys share one. ``cut_at`` names stored split points,
-    which give several datasets the same cuts.
+    which give several datasets the same cuts; only with them can files be written ``in_parts``.
     """
+    if in_parts and cut_at is None:
+        raise ValueError("writing in parts needs stored split points")
     with (
         job_run(spark, output, overwrite) as (folder, report),
-        _reading_pairs(spark, inputs, skip_unloadable, folder, report) as pairs,
+        _reading_pairs(read_records(spark, inputs), skip_unloadable, folder, report) as pairs,
     ):
-        boundaries = None if cut_at is None else _stored_boundaries(spark, cut_at, files)
-        written = _write_in_key_order(pairs, folder, files, boundaries=boundaries)
+        if cut_at is None:
+            written = _write_in_key_order(materialize(pairs.select(*RECORD)), folder, files)
+        else:
+            boundaries = _stored_boundaries(spark, cut_at, files)
+            file_no = ordering.file_by_boundaries("rec_key", boundaries)
+            written = write_numbered_files(
+                pairs, folder, file_no, files, order=RECORD, in_parts=in_parts
+            )
         report.count("output", "records", written)
     return report
 

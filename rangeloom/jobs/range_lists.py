@@ -7,14 +7,31 @@ from pyspark.sql import functions as F
 
 from rangeloom.functions.addresses import AddressSlices
 from rangeloom.functions.range_keys import KeyFormat
+from rangeloom.functions.text import after, before
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators.access_log import requests
-from rangeloom.operators.range_lists import decode_keys, encode_keys, parse_ranges, span_lines
-from rangeloom.operators.records import look_up
-from rangeloom.sources.datasets import Source, read_lines, write_records
+from rangeloom.operators.range_history import HISTORY_SCHEMA, holders_as_of, spells
+from rangeloom.operators.range_join import BOUNDS
+from rangeloom.operators.range_lists import (
+    decode_keys,
+    encode_keys,
+    parse_ranges,
+    span_lines,
+    validate_ranges,
+)
+from rangeloom.operators.records import RECORD, look_up
+from rangeloom.sources.datasets import (
+    Source,
+    read_lines,
+    with_line_ids,
+    write_records,
+    write_table,
+)
 from rangeloom.sources.placed_files import write_numbered_files
 from rangeloom.workspace import materialize
 
+_REJECTIONS = ("reversed", "bad begin", "bad end", "bad point", "invalid key")
+
 
 def span_ranges(
     spark: SparkSession,
@@ -22,19 +39,25 @@ def span_ranges(
     output: str,
     *,
     slices: int = 10,
+    range_separator: str = ":",
+    point_suffix: str = ";",
+    in_parts: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
     """Cut a range list into one fragment per address slice; file ``i`` holds slice ``i``, sorted.
 
     A fragment in the input counts as a range with its original bounds.
     """
+    keys = KeyFormat(range_separator, point_suffix)
     with job_run(spark, output, overwrite) as (folder, report):
         lines = read_lines(spark, inputs).select("line")
-        spans = materialize(span_lines(lines, AddressSlices(slices)).drop("line"))
+        spans = materialize(span_lines(lines, AddressSlices(slices), keys).drop("line"))
         columns = ("out_key", "rec_value")
-        write_numbered_files(spans, folder, "slice_no", slices, order=columns, columns=columns)
-        usable = "kind = 'point' or range_begin <= range_end"
-        invalid = decode_keys(lines).where(f"({usable}) is not true").selectExpr("'input'", "null")
+        write_numbered_files(
+            spans, folder, "slice_no", slices, order=columns, columns=columns, in_parts=in_parts
+        )
+        is_unusable = "(kind = 'point' or range_begin <= range_end) is not true"
+        invalid = decode_keys(lines, keys).where(is_unusable).selectExpr("'input'", "null")
         written = spans.selectExpr("if(is_point, 'points', 'fragments') as kind", "slice_no")
         per_slice = written.union(invalid).groupBy("kind", "slice_no").count()
         report.count("input", "invalid keys", 0)
@@ -43,6 +66,76 @@ def span_ranges(
     return report
 
 
+def publish_ranges(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    read_as: Sequence[str] = (":", ";"),
+    range_separator: str = ":",
+    point_suffix: str = ";",
+    swap_reversed: bool = False,
+    overwrite: bool = False,
+) -> JobReport:
+    """Write the usable ranges and points of a list in lower-case hex, under any punctuation.
+
+    ``read_as`` is the range separator and point suffix of the input. Reversed ranges are dropped
+    unless they are to be swapped. Every line is counted as published or, by reason, as rejected.
+    """
+    given, keys = KeyFormat(*read_as), KeyFormat(range_separator, point_suffix)
+    with job_run(spark, output, overwrite) as (folder, report):
+        checked = validate_ranges(read_lines(spark, inputs).select("line"), keys=given)
+        if not swap_reversed:
+            checked = checked.replace("swapped", "reversed", "status")
+        status, usable = F.col("status"), ("ok", "swapped", "point")
+        counters = {
+            ("published" if name in usable else "rejected", name): F.count_if(status == name)
+            for name in (*usable, *_REJECTIONS)
+        }
+        point_key = keys.point_key(given.point(before("line")))
+        key = F.when(status == "point", point_key).otherwise(keys.bounds_key(*BOUNDS))
+        with report.counting(checked, counters) as counted:
+            records = counted.where(status.isin(*usable)).select(key, after("line"))
+            write_records(records.toDF(*RECORD), folder)
+    return report
+
+
+def store_range_history(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    updates: str,
+    overwrite: bool = False,
+) -> JobReport:
+    """Store which network held each range in which editions of a list.
+
+    The inputs are the list's first state; ``updates`` is Parquet with ``edition`` and ``line``.
+    """
+    with job_run(spark, output, overwrite) as (folder, report):
+        later = spark.read.schema("edition int, line string").parquet(str(updates))
+        history = spells(parse_ranges(read_lines(spark, inputs)), parse_ranges(later))
+        report.count("output", "spells", write_table(history, folder))
+    report.rows = spark.read.schema(HISTORY_SCHEMA).parquet(str(output))
+    return report
+
+
+def restore_ranges(
+    spark: SparkSession,
+    output: str,
+    *,
+    table: str,
+    edition: int | None = None,
+    overwrite: bool = False,
+) -> JobReport:
+    """Write the range list as of any edition, or in its first state, from its stored history."""
+    with job_run(spark, output, overwrite) as (folder, report):
+        holders = holders_as_of(spark.read.schema(HISTORY_SCHEMA).parquet(str(table)), edition)
+        records = holders.select(KeyFormat().bounds_key(*BOUNDS), "network").toDF(*RECORD)
+        report.count("output", "ranges", write_records(records, folder))
+    return report
+
+
 def export_keys(
     spark: SparkSession,
     inputs: Sequence[Source],
@@ -74,7 +167,7 @@ def look_up_networks(
 ) -> JobReport:
     """Look every range's network up in a Parquet table with a column ``network``."""
     with job_run(spark, output, overwrite) as (folder, report):
-        ranges = parse_ranges(read_lines(spark, inputs).select("line_id", "line"))
+        ranges = parse_ranges(with_line_ids(read_lines(spark, inputs)).select("line_id", "line"))
         looked_up = look_up(ranges, spark.read.parquet(side_data), "network")
         outcomes = {
             ("lookups", "found"): F.count_if("found"),

@@ -42,10 +42,15 @@ def copy_records(
 ) -> JobReport:
     """Pass records through unchanged and without a shuffle, converting separator and format."""
     with job_run(spark, output, overwrite) as (folder, report):
-        records = read_records(spark, inputs, separator)
-        copied = write_records(records, folder, file_format=output_format)
-        report.count("records", "read", copied)
-        report.count("records", "written", copied)
+        records = read_records(spark, inputs, separator).select(*RECORD)
+        if output_format == "sequence":
+            # Spark reports no observations from the writer of sequence files.
+            report.count("records", "read", records.count())
+            written = write_records(records, folder, file_format=output_format)
+        else:
+            with report.counting(records, {("records", "read"): F.count("*")}) as read:
+                written = write_records(read, folder, file_format=output_format)
+        report.count("records", "written", written)
     return report
 
 

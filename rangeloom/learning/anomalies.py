@@ -14,6 +14,25 @@ from rangeloom.workspace import materialize, materialize_measured
 
 # A network's mean over all hours weighs in its baseline like this many further days.
 _PRIOR_DAYS = 1.0
+# An hour with less than this share of the usual traffic may hold nothing but wrongly dated lines.
+_STRAY_SHARE = 0.02
+# A longer silence is taken for the end of what was logged, and not for an outage.
+_LONGEST_OUTAGE_HOURS = 72
+
+
+def _logged_hours(hourly: DataFrame) -> DataFrame:
+    """Every ``hour`` of the periods that the log covers, those without any request included.
+
+    A period runs from one well-used hour to the next, so stray dates neither stretch it nor make
+    one of their own. The window has one row per hour, however large the log.
+    """
+    weight = F.col("sum(n_requests)")
+    usual = F.exp(F.try_divide(F.sum(weight * F.ln(weight)), F.sum(weight)))
+    hours, seen = materialize_measured(hourly.groupBy("hour").sum("n_requests"), usual=usual)
+    used = hours.where(weight >= _STRAY_SHARE * (seen["usual"] or 0))
+    steps = used.withColumn("next", F.lead("hour").over(Window.orderBy("hour")))
+    spans = steps.where(F.col("next") - F.col("hour") <= _LONGEST_OUTAGE_HOURS + 1)
+    return spans.select(F.explode(F.sequence("hour", "next")).alias("hour")).distinct()
 
 
 def _baselines(hourly: DataFrame, calendar: DataFrame) -> tuple[DataFrame, float]:
@@ -38,14 +57,16 @@ def _baselines(hourly: DataFrame, calendar: DataFrame) -> tuple[DataFrame, float
 def unusual_hours(hourly: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The hours whose ``score``, in standard deviations, is at least ``threshold`` either way.
 
-    ``hourly`` has ``n_requests`` per ``network`` and ``hour`` since 1970. An hour in which a
-    network was silent while others were not counts as 0, so outages show up as a ``drop`` just
-    as bursts do as a ``surge``.
+    ``hourly`` has ``n_requests`` per ``network`` and ``hour`` since 1970. A silent hour within the
+    logged period counts as 0, so an outage of one network or of all shows up as a ``drop``, just as
+    a burst does as a ``surge``. Requests dated outside that period are ignored.
     """
-    hourly = materialize(hourly.withColumn("hour_of_day", F.pmod("hour", F.lit(24))))
+    hour_of_day = F.pmod("hour", F.lit(24)).alias("hour_of_day")
+    hourly = materialize(hourly)
     calendar, observed = materialize_measured(
-        hourly.select("hour", "hour_of_day").distinct(), hours=F.count("*")
+        _logged_hours(hourly).select("hour", hour_of_day), hours=F.count("*")
     )
+    hourly = lookup_join(hourly, calendar, ["hour"])
     baselines, typical_burstiness = _baselines(hourly, calendar)
 
     def flagged(hours: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ _MOST_STARTS = 10
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Run k-means, from another start if a cluster stays empty.
+    """Run k-means, from another start if a cluster stays empty, and fail if one always does.
 
     With no more distinct profiles than clusters, each is simply a cluster of its own.
     """
@@ -27,8 +27,8 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     for start in range(_MOST_STARTS):
         model = k_means.setSeed(seed + start).fit(profiles)
         if min(model.summary.clusterSizes) > 0:
-            break
-    return model.transform(profiles)
+            return model.transform(profiles)
+    raise RuntimeError(f"k-means left a cluster empty from {_MOST_STARTS} different starts")
 
 
 def cluster_rhythms(

@@ -89,7 +89,9 @@ def client_spellings(log: DataFrame) -> DataFrame:
     )
 
 
-def route_lines(lines: DataFrame, keys: KeyFormat = STANDARD_KEYS) -> DataFrame:
+def route_lines(
+    lines: DataFrame, keys: KeyFormat = STANDARD_KEYS, *, swap_reversed: bool = False
+) -> DataFrame:
     """Tell apart the lines of an input in which logs and range lists are mixed.
 
     Adds ``kind`` and the columns that it sets; the others are null:
@@ -100,6 +102,8 @@ def route_lines(lines: DataFrame, keys: KeyFormat = STANDARD_KEYS) -> DataFrame:
     log       a request                           ``address``, ``payload`` (its rest)
     rejected  anything else                       ``reject_reason``
     ========  ==================================  ============================================
+
+    With ``swap_reversed``, a reversed pair is a range too, with its bounds put in order.
     """
     # A tab further on would end a key longer than any pair or point, so it is not searched for.
     key = before(F.substring("line", 1, LONGEST_PAIR_KEY + 1))
@@ -111,7 +115,7 @@ def route_lines(lines: DataFrame, keys: KeyFormat = STANDARD_KEYS) -> DataFrame:
         _point=F.when(may_be_key, keys.point("_key")),
         _sender=parse_address("_client"),
     )
-    is_range = F.col("_begin") <= F.col("_end")
+    is_range = F.expr("_begin + _end is not null" if swap_reversed else "_begin <= _end")
     kind = (
         F.when(is_range, "range")
         .when(F.col("_point").isNotNull(), "point")
@@ -123,13 +127,23 @@ def route_lines(lines: DataFrame, keys: KeyFormat = STANDARD_KEYS) -> DataFrame:
         *lines.columns,
         "kind",
         F.coalesce("_point", "_sender").alias("address"),
-        F.when(is_range, F.col("_begin")).alias("range_begin"),
-        F.when(is_range, F.col("_end")).alias("range_end"),
+        F.when(is_range, F.least("_begin", "_end")).alias("range_begin"),
+        F.when(is_range, F.greatest("_begin", "_end")).alias("range_end"),
         F.when(is_log, after("line", " ")).when(is_accepted, after("line")).alias("payload"),
         rejection("_client", is_accepted).alias("reject_reason"),
     )
 
 
+def route_split_log(records: DataFrame) -> DataFrame:
+    """The columns that `route_lines` sets for log lines, for those of `parse_split_log`."""
+    return parse_split_log(records).selectExpr(
+        "if(address is null, 'rejected', 'log') as kind",
+        "address",
+        "rest as payload",
+        "reject_reason",
+    )
+
+
 def routed_ranges(routed: DataFrame) -> DataFrame:
     """The ranges among routed lines: ``range_begin``, ``range_end`` and ``network``."""
     ranges = routed.where("kind = 'range'")
@@ -160,6 +174,11 @@ def routing_counters(lines_per_row: Column | int = 1) -> dict[tuple[str, str], C
     }
 
 
+def log_counters() -> dict[tuple[str, str], Column]:
+    """The aggregates that account for the lines of `parse_log`."""
+    return {("log", "lines"): F.count("*"), ("log", "rejected"): F.count_if(F.isnull("address"))}
+
+
 def with_match_fields(lines: DataFrame) -> DataFrame:
     """Add ``address``, ``range_begin``, ``range_end`` and ``network`` to attribution output.
 

@@ -19,8 +19,9 @@ from rangeloom import settings
 from rangeloom.functions.columns import total
 from rangeloom.functions.text import TAB, or_empty, with_place_label
 from rangeloom.operators.records import RECORD
-from rangeloom.operators.skew import SALT, HotKeys, with_group_max
+from rangeloom.operators.skew import CUT, SALT, HotKeys, scatter
 from rangeloom.operators.windows import number_large_groups, number_small_groups
+from rangeloom.workspace import materialize, materialize_measured
 
 Datasets = Mapping[str, DataFrame]
 
@@ -64,114 +65,129 @@ def union_datasets(datasets: Datasets) -> DataFrame:
     return _stacked(datasets).select(_name_of("source", datasets).alias("feed"), *RECORD)
 
 
-def _slot_tables(datasets: Datasets) -> list[DataFrame]:
-    if not datasets:
-        raise ValueError("there must be at least one dataset")
-    return [
-        records.select("rec_key", or_empty("rec_value").alias(slot))
-        for slot, records in zip(slot_names(datasets), datasets.values())
-    ]
-
-
 def _is_outer(how: str) -> bool:
     if how not in ("inner", "outer"):
         raise ValueError(f"a side-by-side join is 'inner' or 'outer', not {how!r}")
     return how == "outer"
 
 
-def _all_keys(sides: Sequence[DataFrame]) -> DataFrame:
-    """Every key once, with its ``_counts`` in the sides.
+def _merge(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
+    return reduce(lambda rows, table: rows.join(table.hint("merge"), list(on), how), tables)
 
-    Left joins onto this table keep its partitioning, where a chain of full outer joins would
-    shuffle the growing result once per dataset.
-    """
-    seen = _union(
-        side.select("rec_key", F.lit(source).alias("source")) for source, side in enumerate(sides)
-    )
-    return seen.groupBy("rec_key").agg(_counts_by_source(len(sides)).alias("_counts"))
 
+def _unsalted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("rec_key", F.expr(f"if({SALT} < 0, null, rec_key)")).drop(SALT)
 
-def _merge(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
-    return reduce(lambda rows, table: rows.join(table.hint("merge"), list(on), how), tables)
+
+def _last_source(size: int) -> Column:
+    return F.coalesce(*[F.when(F.col("_counts")[each] > 0, each) for each in reversed(range(size))])
 
 
 @dataclass(frozen=True)
 class SaltedSides:
-    """Datasets without null keys, salted so that they join evenly on `SALTED_KEY`.
+    """Tables of a key and a slot each, and one of all ``keys``, that join evenly on `SALTED_KEY`.
 
-    Once all its tables are partitioned on those columns, in memory or on disk, any of the joins
-    needs no further shuffle.
+    Once all are partitioned on those columns, in memory or on disk, no join needs a further
+    shuffle: left joins onto the keys keep their partitioning, where a chain of full outer joins
+    would shuffle the growing result once per dataset. Records without a key travel under the
+    empty key, with negative salts that no two sides share.
     """
 
     keys: DataFrame
     sides: Sequence[DataFrame]
 
-    @classmethod
-    def of(cls, sides: Sequence[DataFrame], hot: HotKeys) -> "SaltedSides":
-        """Salt tables of a key and a slot each, and list the salts that each key is to have.
-
-        For a hot key, ``_cut`` names the one side that is cut; the others are copied to each salt.
-        """
-        cuts = [
-            F.when((F.col("_counts")[source] > 0) & hot.is_cut(source), source)
-            for source in range(len(sides))
-        ]
-        keys = hot.salt(_all_keys(sides).withColumn("_cut", F.coalesce(*cuts)), len(sides))
-        salted = [hot.salt(side, source) for source, side in enumerate(sides)]
-        return cls(keys.where(f"_cut is not null or {SALT} = 0"), salted)
-
     def shuffled(self) -> "SaltedSides":
         """The tables spread over all tasks, whatever adaptive execution makes of their size."""
         tasks = settings.task_count(self.keys.sparkSession)
         keys, *sides = (table.repartition(tasks, *SALTED_KEY) for table in (self.keys, *self.sides))
         return SaltedSides(keys, sides)
 
-    def join(self, how: str) -> DataFrame:
-        """The ``inner`` or ``outer`` join."""
+    def salted_join(self, how: str) -> DataFrame:
+        """The ``inner`` or ``outer`` join, still under its salted keys."""
         if not _is_outer(how):
-            return _merge(self.sides, SALTED_KEY, "inner").drop(SALT)
+            return _merge([side.where(f"{SALT} >= 0") for side in self.sides], SALTED_KEY, "inner")
         # A salt that drew none of the cut dataset's records must not pass for that being absent.
         drew_none = _any(
             (F.col("_counts")[source] > 0) & F.col(side.columns[1]).isNull()
             for source, side in enumerate(self.sides)
         )
         joined = _merge([self.keys, *self.sides], SALTED_KEY, "left")
-        return joined.where(~drew_none).drop(SALT, "_counts", "_cut")
+        return joined.where(~drew_none).drop("_counts", CUT)
+
+    def join(self, how: str) -> DataFrame:
+        """The ``inner`` or ``outer`` join."""
+        return _unsalted(self.salted_join(how))
 
     def winners(self) -> DataFrame:
         """For each key, the records of the last side that has it, as rows with one slot set."""
-        kept = []
+        kept, last = [], _last_source(len(self.sides))
         for source, side in enumerate(self.sides):
-            later_counts = F.slice("_counts", source + 2, len(self.sides))
-            is_last = F.forall(later_counts, lambda count: count == 0)
-            keys = self.keys.where(is_last).where(f"_cut = {source} or {SALT} = 0")
-            kept.append(_merge([side, keys], SALTED_KEY, "left_semi").drop(SALT))
-        return _union(kept)
-
-
-def salt_datasets(datasets: Datasets) -> tuple[SaltedSides, DataFrame]:
-    """The datasets made ready to be stored for joins, and the outer-join rows of null keys."""
-    sides = _slot_tables(datasets)
-    keyed = [side.where("rec_key is not null") for side in sides]
-    salted = SaltedSides.of(keyed, HotKeys.find(keyed, KEY, exact=True))
-    return salted, _union(sides).where("rec_key is null")
-
-
-class _Join:
-    """The three parts of an inner or outer join: ordinary keys, hot keys and null keys."""
-
-    def __init__(self, datasets: Datasets, how: str) -> None:
-        sides, is_outer = _slot_tables(datasets), _is_outer(how)
-        keyed = [side.where("rec_key is not null") for side in sides]
-        self.crowded = self.keyless = None
-        if hot := HotKeys.find(keyed, KEY, exact=True):
-            keyed, crowded = zip(*map(hot.split, keyed))
-            self.crowded = SaltedSides.of(crowded, hot).shuffled().join(how)
-        if is_outer:
-            self.ordinary = _merge([_all_keys(keyed).select(*KEY), *keyed], KEY, "left")
-            self.keyless = _union(sides).where("rec_key is null")
-        else:
-            self.ordinary = _merge(keyed, KEY, "inner")
+            keys = self.keys.where(last == source).where(f"{CUT} = {source} or {SALT} <= 0")
+            kept.append(_merge([side, keys], SALTED_KEY, "left_semi"))
+        return _unsalted(_union(kept))
+
+
+class CountedDatasets:
+    """Datasets whose keys are counted once, for any number of joins that then scan each once.
+
+    The saved counts tell the hot keys, the keys of an outer join and the winners of an override.
+    """
+
+    def __init__(self, datasets: Datasets) -> None:
+        self.names = list(datasets)
+        self._datasets = datasets
+        sizes = _counts_by_source(len(datasets)).alias("_counts")
+        counts, seen = materialize_measured(
+            _stacked(datasets).groupBy("rec_key").agg(sizes),
+            keys=F.count("rec_key"),
+            keyless=total(F.when(F.isnull("rec_key"), F.array_max("_counts"))),
+        )
+        self.n_keys = seen["keys"]
+        self._counts = counts.where("rec_key is not null")
+        self._hot = HotKeys.among(self._counts, KEY, "_counts")
+        self._keyless_ways = seen["keyless"] // settings.hot_group_rows(counts.sparkSession) + 1
+
+    def salted(self) -> SaltedSides:
+        """The datasets and their keys, with each hot key under several salts."""
+        size, ways, slots = len(self.names), self._keyless_ways, slot_names(self.names)
+        sides = []
+        for source, records in enumerate(self._datasets.values()):
+            side = records.select("rec_key", or_empty("rec_value").alias(slots[source]))
+            share = F.pmod(scatter(side), F.lit(ways)) if ways > 1 else 0
+            salt = F.when(F.isnull("rec_key"), -1 - source - size * share).otherwise(F.col(SALT))
+            salted = self._hot.salt(side, source)
+            sides.append(salted.withColumns({"rec_key": or_empty("rec_key"), SALT: salt}))
+        keyless = self._counts.sparkSession.range(0, size * ways, 1, 1).select(
+            F.lit("").alias("rec_key"),
+            F.array(*[F.expr(f"bigint(id % {size} = {n})") for n in range(size)]).alias("_counts"),
+            F.expr("int(-1 - id)").alias(SALT),
+        )
+        keys = self._hot.with_cut(self._hot.salt(self._counts, size))
+        return SaltedSides(_union([keys, keyless]), sides)
+
+    def _spread(self) -> SaltedSides:
+        return self.salted().shuffled() if self._hot else self.salted()
+
+    def join(self, how: str) -> DataFrame:
+        """See `join_datasets`."""
+        return self._spread().join(how)
+
+    def numbered_join(self, how: str) -> DataFrame:
+        """See `numbered_join`. Only with hot keys does numbering take a further shuffle."""
+        joined, slots = self._spread().salted_join(how), slot_names(self.names)
+        parts = []
+        if self._hot:
+            ordinary, crowded = self._hot.split(materialize(joined))
+            joined = ordinary.union(crowded.where(f"{SALT} < 0"))
+            crowded = crowded.where(f"{SALT} >= 0")
+            parts.append(number_large_groups(crowded, slots, KEY, position="i", size="n"))
+        parts.append(number_small_groups(joined, slots, SALTED_KEY, position="i", size="n"))
+        alone = {name: F.expr(f"if({SALT} < 0, 1, {name})") for name in ("i", "n")}
+        return _unsalted(_union(parts).withColumns(alone)).select("rec_key", "i", "n", *slots)
+
+    def override_join(self) -> DataFrame:
+        """See `override_join`."""
+        return unpivot_slots(self._spread().winners(), self.names)
 
 
 def join_datasets(datasets: Datasets, how: str) -> DataFrame:
@@ -180,19 +196,12 @@ def join_datasets(datasets: Datasets, how: str) -> DataFrame:
     An ``inner`` join keeps the keys that all datasets have. An ``outer`` join keeps every key,
     and gives each record with a null key a row of its own.
     """
-    join = _Join(datasets, how)
-    return _union(part for part in (join.ordinary, join.crowded, join.keyless) if part is not None)
+    return CountedDatasets(datasets).join(how)
 
 
 def numbered_join(datasets: Datasets, how: str) -> DataFrame:
     """`join_datasets`, with each row's place ``i`` by slot values among the ``n`` of its key."""
-    join, slots = _Join(datasets, how), slot_names(datasets)
-    parts = [number_small_groups(join.ordinary, slots, KEY, position="i", size="n")]
-    if join.crowded is not None:
-        parts.append(number_large_groups(join.crowded, slots, KEY, position="i", size="n"))
-    if join.keyless is not None:
-        parts.append(join.keyless.selectExpr("*", "1L as i", "1L as n"))
-    return _union(parts).select("rec_key", "i", "n", *slots)
+    return CountedDatasets(datasets).numbered_join(how)
 
 
 def flatten_join(numbered: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -220,14 +229,7 @@ def override_join(datasets: Datasets) -> DataFrame:
 
     Records with a null key always stay.
     """
-    stacked = _stacked(datasets)
-    keyed = with_group_max(stacked.where("rec_key is not null"), KEY, F.col("source"), "_last")
-    kept = keyed.where("source = _last").drop("_last").unionByName(stacked.where("rec_key is null"))
-    return kept.select(
-        "rec_key",
-        _name_of("source", datasets).alias("feed"),
-        or_empty("rec_value").alias("rec_value"),
-    )
+    return CountedDatasets(datasets).override_join()
 
 
 def _rows_per_join(size: int) -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """Counting rejected input and judging whether a load is good enough.
 
-All counts are aggregates over the data, so they stay exact when Spark retries work.
+All counts are aggregates over the data, so they stay exact when Spark retries work. Files are
+told apart by ``file_path`` where the rows have one, and else by ``file_name``.
 """
 
 from collections.abc import Mapping
@@ -16,7 +17,7 @@ from rangeloom.operators.access_log import is_request, routing_counters, with_ma
 from rangeloom.operators.range_join import BOUNDS
 from rangeloom.operators.range_lists import decode_keys
 from rangeloom.operators.records import has_integer_key, is_integer_pair
-from rangeloom.operators.skew import LookupTable, lookup_join
+from rangeloom.operators.skew import HotKeys, LookupTable, lookup_join
 from rangeloom.operators.traffic import totals_inside
 from rangeloom.operators.windows import OrderedGroups, last_before
 from rangeloom.workspace import materialize
@@ -24,6 +25,10 @@ from rangeloom.workspace import materialize
 PASS_THRESHOLD = Fraction(9, 10)
 
 
+def _file(rows: DataFrame) -> list[str]:
+    return [name for name in ("file_name", "file_path") if name in rows.columns]
+
+
 def counter_table(rows: DataFrame, counters: Mapping[tuple[str, str], Column]) -> DataFrame:
     """Evaluate named aggregates in one pass, as rows (``counter_group``, ``counter``, ``n``)."""
     entries = [
@@ -44,8 +49,8 @@ def account_for_attribution(routed: DataFrame) -> DataFrame:
 
 
 def grouping_counters(records: DataFrame) -> DataFrame:
-    """The keys and values that grouping sees within each ``file_name``, and then overall."""
-    per_file = records.groupBy("file_name", "rec_key").count()
+    """The keys and values that grouping sees within each file, and then overall."""
+    per_file = records.groupBy(*_file(records), "rec_key").count()
     per_key = per_file.groupBy("rec_key").agg(
         F.count("*").alias("files"), F.sum("count").alias("records")
     )
@@ -75,14 +80,15 @@ def grade(n_total: str, n_good: str, threshold: Fraction | float = PASS_THRESHOL
 
 
 def grade_keys(records: DataFrame, threshold: Fraction | float = PASS_THRESHOLD) -> DataFrame:
-    """`grade` each ``file_name`` and the whole input by the share of keys that are integers.
+    """`grade` each file and the whole input by the share of keys that are integers.
 
     ``row_scope`` is ``file`` or ``all``; the row for the whole input has an empty file name.
     """
-    files = records.groupBy("file_name").agg(
+    files = records.groupBy(*_file(records)).agg(
         F.count("*").alias("n_total"), F.count_if(has_integer_key()).alias("n_parsed")
     )
-    overall = files.agg(F.lit("all"), F.lit(""), total("n_total"), total("n_parsed"))
+    unnamed = [F.lit("")] * len(_file(records))
+    overall = files.agg(F.lit("all"), *unnamed, total("n_total"), total("n_parsed"))
     scopes = files.select(F.lit("file").alias("row_scope"), "*").union(overall)
     return scopes.withColumns(
         {
@@ -94,7 +100,7 @@ def grade_keys(records: DataFrame, threshold: Fraction | float = PASS_THRESHOLD)
 
 def grade_log_files(log: DataFrame) -> DataFrame:
     """Each file's ``n_lines``, the ``n_failures`` that are no request, and its ``status``."""
-    files = log.groupBy("file_name").agg(
+    files = log.groupBy(*_file(log)).agg(
         F.count("*").alias("n_lines"), F.count_if(~is_request()).alias("n_failures")
     )
     status = (
@@ -139,30 +145,29 @@ def summarize_errors(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def audit_pairs(records: DataFrame) -> DataFrame:
-    """Tell for each ``file_name`` whether it is ``loadable`` as strictly typed integer pairs.
+    """Tell for each file whether it is ``loadable`` as strictly typed integer pairs.
 
     ``first_bad_line`` counts from 1 in ``line_id`` order. It is the number of lines up to the
     smallest bad id, so no file has to be sorted.
     """
-    flagged = records.select(
-        "file_name", F.when(~is_integer_pair(), F.col("line_id")).alias("bad_id")
-    )
+    file = _file(records)
+    flagged = records.select(*file, F.when(~is_integer_pair(), F.col("line_id")).alias("bad_id"))
     files = materialize(
-        flagged.groupBy("file_name").agg(
+        flagged.groupBy(*file).agg(
             F.count("*").alias("n_lines"),
             F.count("bad_id").alias("n_bad"),
             F.min("bad_id").alias("bad_id"),
         )
     )
-    faulty = files.where("n_bad > 0").select("file_name", "bad_id")
+    faulty = files.where("n_bad > 0").select(*file, "bad_id")
     places = (
-        lookup_join(records.select("file_name", "line_id"), faulty, ["file_name"])
+        lookup_join(records.select(*file, "line_id"), faulty, file)
         .where("line_id <= bad_id")
-        .groupBy("file_name")
+        .groupBy(*file)
         .agg(F.count("*").alias("first_bad_line"))
     )
-    return files.join(places, "file_name", "left").selectExpr(
-        "file_name", "n_lines", "n_bad", "first_bad_line", "n_bad = 0 as loadable"
+    return files.join(places, file, "left").selectExpr(
+        *file, "n_lines", "n_bad", "first_bad_line", "n_bad = 0 as loadable"
     )
 
 
@@ -192,10 +197,15 @@ def audit_matches(lines: DataFrame) -> DataFrame:
 
 
 def separate_loadable_files(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records of the files that hold nothing but integer pairs, and a list of the other files.
-
-    Files are told apart by ``file_name``, and by ``folder`` if the records have one.
-    """
-    file = [name for name in ("folder", "file_name") if name in records.columns]
-    unloadable = LookupTable(records.where(~is_integer_pair()).select(*file).distinct())
-    return unloadable.join(records, file, "left_anti"), unloadable.rows
+    """The records of the files that hold only integer pairs, and a list of the other files."""
+    file = _file(records)
+    files = materialize(
+        records.groupBy(*file).agg(
+            F.array(F.count("*")).alias("sizes"), F.every(is_integer_pair()).alias("loadable")
+        )
+    )
+    unloadable = LookupTable(files.where("not loadable").select(*file))
+    if unloadable.fits_broadcast:
+        return unloadable.join(records, file, "left_anti"), unloadable.rows
+    large_files = HotKeys.among(files, file, "sizes")
+    return large_files.join(records, unloadable.rows, "left_anti"), unloadable.rows

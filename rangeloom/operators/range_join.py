@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangeloom import settings
-from rangeloom.operators.skew import LookupTable, lookup_join, row_bytes, salted_join
+from rangeloom.operators.skew import HotKeys, LookupTable, lookup_join, row_bytes, salted_join
 from rangeloom.workspace import materialize, materialize_measured
 
 BLOCK = "_block"
@@ -140,7 +140,7 @@ class _FiledRanges:
         parts = []
         if self.needs_shuffle:
             points = materialize(points)
-            parts.append(salted_join(*sides(self._shuffled_sizes), [BLOCK]))
+            parts.append(salted_join(*sides(self._shuffled_sizes), [BLOCK], many_to_many=True))
         if self._broadcast_sizes or not parts:
             asking, entries = sides(self._broadcast_sizes)
             parts.append(asking.join(F.broadcast(entries), BLOCK))
@@ -162,13 +162,19 @@ class RangeIndex:
         """One row per point and range that contains its ``address``, with the columns of both.
 
         A list of checked size is broadcast, and the points are not shuffled at all. Otherwise
-        only the distinct addresses go through the blocks, and the points pick up their matches
-        in one join that spreads busy addresses.
+        they are saved and counted by address, once. Only the distinct addresses go through the
+        blocks, and the points pick up their matches in one join that spreads the busy ones.
         """
         if not self._filed.needs_shuffle:
             return self._filed.probe(points)
-        matches = self._filed.probe(points.select("address").distinct())
-        return lookup_join(points, matches, ["address"])
+        points = materialize(points)
+        counted = points.groupBy("address").agg(F.count("*").alias("_points"))
+        matches = LookupTable(self._filed.probe(counted))
+        if matches.fits_broadcast:
+            return matches.join(points, ["address"]).drop("_points")
+        sizes = F.array(F.max("_points"), F.count("*")).alias("sizes")
+        hot = HotKeys.among(matches.rows.groupBy("address").agg(sizes), ["address"], "sizes")
+        return hot.join(points, matches.rows.drop("_points"))
 
 
 class NetworkIndex:
@@ -185,9 +191,13 @@ class NetworkIndex:
 
         self._filed = _FiledRanges(ranges.select(*BOUNDS, *labels), one_entry_per_network)
 
+    def sightings(self, points: DataFrame) -> DataFrame:
+        """At least one row per point and network, for aggregates that ignore repeats."""
+        return self._filed.probe(points).drop(*BOUNDS)
+
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point and network. The points must be distinct, as after a ``groupBy``."""
-        return self._filed.probe(points).drop(*BOUNDS).distinct()
+        return self.sightings(points).distinct()
 
 
 def range_join(points: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -192,14 +192,10 @@ def newest_editions(ranges: DataFrame) -> DataFrame:
     return mark_current(ranges).where("is_current").drop("is_current")
 
 
-def apply_editions(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace stored ranges by those of higher editions with the same bounds.
+def first_deliveries(ranges: DataFrame, delivery: str) -> DataFrame:
+    """`newest_editions`, of which each comes from the earliest ``delivery`` that has it.
 
-    What is stored wins a tie, so applying an edition a second time changes nothing.
+    Delivering an edition a second time so changes nothing.
     """
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        updates.withColumn("_stored", F.lit(False))
-    )
-    rank = F.struct("edition", "_stored")
-    ranked = with_group_max(both, BOUNDS, rank, "_best")
-    return ranked.where(rank == F.col("_best")).select(*stored.columns)
+    rank = F.struct("edition", (-F.col(delivery)).alias("earliness"))
+    return with_group_max(ranges, BOUNDS, rank, "_best").where(rank == F.col("_best")).drop("_best")

@@ -97,7 +97,8 @@ def conflicts(ranges: DataFrame) -> DataFrame:
     holders = tiling_blocks(ranges).toDF("other_id", "other_begin", "other_end", "other", BLOCK)
     holding_networks = holders.select(BLOCK, "other").distinct()
     rivals = lookup_join(enclosing_blocks(ranges, "range_begin"), holding_networks, [BLOCK])
-    pairs = salted_join(materialize(rivals.where("network != other")), holders, [BLOCK, "other"])
+    rivals = materialize(rivals.where("network != other"))
+    pairs = salted_join(rivals, holders, [BLOCK, "other"], many_to_many=True)
     relation = (
         F.when(F.expr("range_begin = other_begin and range_end = other_end"), "equal")
         .when(F.expr("range_begin = other_begin or range_end <= other_end"), "nested")

@@ -4,8 +4,6 @@ What is measured here only chooses between plans that give the same rows. A hot
 unnoticed, or an ordinary key that shares a hot key's fingerprint, costs time and nothing else.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,9 +17,8 @@ from rangeloom.functions.columns import total
 from rangeloom.workspace import materialize_measured
 
 SALT = "_salt"
+CUT = "_cut"
 
-# Any key beyond this many holds at most 1/10,000 of the work, and takes the ordinary plan.
-_MOST_HOT_KEYS = 10_000
 # Rows are sampled so that a key at the limit is seen this often.
 _SIGHTINGS_AT_LIMIT = 200
 # Fewer sightings than this say nothing about a key's size.
@@ -40,66 +37,89 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
+class LookupTable:
+    """A table that has been saved and measured, so that other rows can be joined to it safely.
 
+    Spark's own size estimate goes by compressed files and ignores what ``explode`` adds, so it
+    can be too low by orders of magnitude.
+    """
 
-@dataclass(frozen=True)
-class _Spread:
-    """How a hot key is shared out: one input is cut ``ways`` ways, and the others are copied."""
+    def __init__(self, table: DataFrame) -> None:
+        self.rows, size = materialize_measured(
+            table, rows=F.count("*"), bytes=total(row_bytes(table))
+        )
+        self.row_count = size["rows"]
+        self.fits_broadcast = size["bytes"] <= settings.broadcast_bytes(table.sparkSession)
 
-    source: int
-    ways: int
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast if they fit one and for a sort-merge join if not."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it is small, else as a `salted_join`."""
+        if self.fits_broadcast:
+            return rows.join(self.hinted, list(keys), how)
+        return salted_join(rows, self.rows, keys, how)
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_fingerprint")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of one table, or of a join of several, that are too large for one task."""
+    """The keys of one table, or of a join of several, that are too large for one task.
+
+    However many there are, they stay in a measured table. For each, the input numbered `CUT` is
+    cut ``_ways`` ways, and the others are copied.
+    """
 
     keys: Sequence[str]
-    _fingerprints: dict[_Spread, list[int]]
+    _table: LookupTable
 
     @classmethod
     def find(
-        cls,
-        inputs: Sequence[DataFrame],
-        keys: Sequence[str],
-        *,
-        exact: bool = False,
-        limit: int | None = None,
+        cls, inputs: Sequence[DataFrame], keys: Sequence[str], *, exact: bool = False
     ) -> "HotKeys":
-        """Find the keys whose row counts in ``inputs`` multiply to more than the hot ``limit``.
+        """Find the keys whose row counts in ``inputs`` multiply to more than the hot limit.
 
         A small sample finds keys that are large in some input. ``exact`` counts every row, and
         so also finds keys that are modest everywhere but large as a product.
         """
-        spark = inputs[0].sparkSession
-        limit = limit or settings.hot_group_rows(spark)
+        limit = settings.hot_group_rows(inputs[0].sparkSession)
         rate = 1.0 if exact else min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-        largest = (
-            _estimated_sizes(inputs, keys, rate)
-            .where(F.col("rows") > limit)
-            .orderBy(F.desc("rows"))
-            .take(_MOST_HOT_KEYS)
+        return cls._of(_estimated_sizes(inputs, keys, rate), keys)
+
+    @classmethod
+    def among(cls, counted: DataFrame, keys: Sequence[str], sizes: str) -> "HotKeys":
+        """Like `find`, from a table with one row per key and its ``sizes`` in the inputs."""
+        return cls._of(counted.select(_fingerprint(keys), F.col(sizes).alias("sizes")), keys)
+
+    @classmethod
+    def _of(cls, sized: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        spark = sized.sparkSession
+        rows = F.expr("aggregate(sizes, 1d, (product, size) -> product * greatest(size, 1))")
+        excess = rows / settings.hot_group_rows(spark)
+        hot = sized.where(excess > 1).select(
+            "_fingerprint",
+            F.expr("int(array_position(sizes, array_max(sizes)) - 1)").alias(CUT),
+            F.least(3 * excess, F.lit(4 * settings.task_count(spark))).cast("int").alias("_ways"),
         )
-        most_ways = 4 * settings.task_count(spark)
-        fingerprints = defaultdict(list)
-        for key in largest:
-            ways = min(2 ** math.ceil(math.log2(2 * key.rows / limit)), most_ways)
-            fingerprints[_Spread(key.sizes.index(max(key.sizes)), ways)].append(key.fingerprint)
-        return cls(tuple(keys), dict(fingerprints))
+        # Few rows are left, which need no more files than there are cores to write them.
+        return cls(tuple(keys), LookupTable(hot.coalesce(spark.sparkContext.defaultParallelism)))
 
     def __bool__(self) -> bool:
-        return bool(self._fingerprints)
+        return self._table.row_count > 0
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of hot keys."""
-        is_hot = self._is_among(list(self._fingerprints))
-        return rows.where(~is_hot), rows.where(is_hot)
+        labelled, is_hot = self.with_cut(rows), F.col(CUT).isNotNull()
+        return labelled.where(~is_hot).drop(CUT), labelled.where(is_hot).drop(CUT)
 
-    def is_cut(self, source: int) -> Column:
-        """Whether a row's key is one for which input ``source`` is cut rather than copied."""
-        return self._is_among([spread for spread in self._fingerprints if spread.source == source])
+    def with_cut(self, rows: DataFrame) -> DataFrame:
+        """Add the column `CUT`, which is null for ordinary keys."""
+        return self._labelled(rows).drop("_ways")
 
     def salt(self, rows: DataFrame, source: int) -> DataFrame:
         """Add the column `SALT` to input number ``source``, to be joined on beside the keys.
@@ -110,59 +130,66 @@ class HotKeys:
         """
         if not self:
             return rows.withColumn(SALT, F.lit(0))
-        scatter = F.hash(F.spark_partition_id(), *_hashable_columns(rows))
-        salts = F.array(F.lit(0))
-        for spread in self._fingerprints:
-            if spread.source == source:
-                shares = F.array(F.pmod(scatter, F.lit(spread.ways)))
-            else:
-                shares = F.sequence(F.lit(0), F.lit(spread.ways - 1))
-            salts = F.when(self._is_among([spread]), shares).otherwise(salts)
-        return rows.withColumn(SALT, salts).withColumn(SALT, F.explode(SALT))
-
-    def share_out(self, rows: DataFrame, source: int) -> DataFrame:
-        """`salt` an input and shuffle it for the join.
+        scattered = rows.withColumn(SALT, scatter(rows))
+        salts = F.when(F.col(CUT) == source, F.array(F.pmod(SALT, "_ways"))).otherwise(
+            F.sequence(F.lit(0), F.coalesce("_ways", F.lit(1)) - 1)
+        )
+        return self._labelled(scattered).select(*rows.columns, F.explode(salts).alias(SALT))
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """The sort-merge join of the two inputs, with each hot key shared among several tasks.
 
         The task count is fixed because adaptive execution sizes tasks by their input, and would
         put together again what multiplies only in the join.
         """
-        tasks = settings.task_count(rows.sparkSession)
-        return self.salt(rows, source).repartition(tasks, *self.keys, SALT)
+        if not self:
+            return left.join(right.hint("merge"), list(self.keys), how)
+        tasks, keys = settings.task_count(left.sparkSession), [*self.keys, SALT]
+        left, right = self.salt(left, 0), self.salt(right, 1)
+        partners = right.repartition(tasks, *keys).hint("merge")
+        return left.repartition(tasks, *keys).join(partners, keys, how).drop(SALT)
 
-    def _is_among(self, spreads: Sequence[_Spread]) -> Column:
-        fingerprints = [each for spread in spreads for each in self._fingerprints[spread]]
-        return _fingerprint(self.keys).isin(fingerprints)
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        if not self:
+            return rows.withColumns(dict.fromkeys((CUT, "_ways"), F.lit(None).cast("int")))
+        known = rows.select("*", _fingerprint(self.keys))
+        return known.join(self._table.hinted, "_fingerprint", "left").drop("_fingerprint")
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind]
+def scatter(rows: DataFrame) -> Column:
+    """A number that spreads even identical rows, and is the same when a task is retried."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return F.hash(F.spark_partition_id(), *hashable)
 
 
 def _estimated_sizes(inputs: Sequence[DataFrame], keys: Sequence[str], rate: float) -> DataFrame:
-    """Per key fingerprint, its ``sizes`` in the inputs (at least 1) and their product ``rows``."""
+    """Per key fingerprint, its ``sizes`` in the inputs."""
     sightings = [
         (rows if rate == 1 else rows.sample(fraction=rate, seed=source)).select(
-            _fingerprint(keys).alias("fingerprint"), F.lit(source).alias("source")
+            _fingerprint(keys), F.lit(source).alias("source")
         )
         for source, rows in enumerate(inputs)
     ]
     telling = 1 if rate == 1 else _TELLING_SIGHTINGS
     counts = [F.count_if(F.col("source") == source) for source in range(len(inputs))]
-    sizes = [F.when(count >= telling, count / rate).otherwise(1.0) for count in counts]
-    return (
-        reduce(DataFrame.union, sightings)
-        .groupBy("fingerprint")
-        .agg(F.array(*sizes).alias("sizes"), math.prod(sizes).alias("rows"))
-    )
+    sizes = [F.when(count >= telling, count / rate).otherwise(0.0) for count in counts]
+    seen = reduce(DataFrame.union, sightings)
+    return seen.groupBy("_fingerprint").agg(F.array(*sizes).alias("sizes"))
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """A sort-merge join that shares each hot key among several tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key columns must have the
-    same types on both sides.
+    same types on both sides. In a ``many_to_many`` join a few thousand rows on each side make
+    millions, which no sample shows, so its keys are counted exactly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of kind {how!r}")
@@ -170,32 +197,8 @@ def salted_join(
         raise TypeError(f"the join keys {list(keys)} differ in type")
     # Whether a left row has a partner shows only where it meets all of them, so the right side
     # may be cut in an inner join alone.
-    hot = HotKeys.find([left, right] if how == "inner" else [left], keys)
-    if not hot:
-        return left.join(right.hint("merge"), list(keys), how)
-    partners = hot.share_out(right, 1).hint("merge")
-    return hot.share_out(left, 0).join(partners, [*keys, SALT], how).drop(SALT)
-
-
-class LookupTable:
-    """A table that has been saved and measured, so that other rows can be joined to it safely.
-
-    Spark's own size estimate goes by compressed files and ignores what ``explode`` adds, so it
-    can be too low by orders of magnitude.
-    """
-
-    def __init__(self, table: DataFrame) -> None:
-        self.rows, size = materialize_measured(
-            table, rows=F.count("*"), bytes=total(row_bytes(table))
-        )
-        self.row_count = size["rows"]
-        self._fits_broadcast = size["bytes"] <= settings.broadcast_bytes(table.sparkSession)
-
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table: by broadcast if it is small, else as a `salted_join`."""
-        if self._fits_broadcast:
-            return rows.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(rows, self.rows, keys, how)
+    inputs = [left, right] if how == "inner" else [left]
+    return HotKeys.find(inputs, keys, exact=many_to_many).join(left, right, how)
 
 
 def lookup_join(
@@ -223,5 +226,5 @@ def with_group_max(rows: DataFrame, keys: Sequence[str], value: Column, name: st
     if not hot:
         return rows.withColumn(name, windowed)
     ordinary, crowded = hot.split(rows)
-    maxima = F.broadcast(crowded.groupBy(*keys).agg(F.max(value).alias(name)))
+    maxima = LookupTable(crowded.groupBy(*keys).agg(F.max(value).alias(name))).hinted
     return ordinary.withColumn(name, windowed).unionByName(attach(crowded, maxima, keys))

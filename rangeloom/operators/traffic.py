@@ -7,9 +7,10 @@ it meets the ranges, so a busy client weighs no more in the join than a quiet on
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rangeloom.functions.addresses import LAST_ADDRESS, AddressSlices, dotted
+from rangeloom.functions.addresses import LAST_ADDRESS, AddressSlices, dotted, parse_address
 from rangeloom.functions.columns import evaluate_once
 from rangeloom.functions.log_fields import (
+    client_field,
     epoch_day,
     epoch_hour,
     response_field,
@@ -57,7 +58,9 @@ def client_sketches(log: DataFrame, ranges: DataFrame) -> DataFrame:
     Unlike exact counts, the sketches of several logs can be merged with ``theta_union_agg``. A
     sketch depends on the set of clients alone, not on their order or how often they occur.
     """
-    members = NetworkIndex(ranges).join(clients(log).select("address"))
+    spellings = log.select(client_field("line").alias("client")).distinct()
+    addresses = evaluate_once(spellings, address=parse_address("client")).select("address")
+    members = NetworkIndex(ranges).sightings(addresses.dropna())
     sketches = members.groupBy("network").agg(
         F.theta_sketch_agg("address", _SKETCH_BITS).alias("sketch")
     )

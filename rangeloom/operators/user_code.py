@@ -119,11 +119,13 @@ def reduce_groups(
     *,
     order: Sequence[str] = (),
     stitch: Stitch | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``reducer(key, records)`` for each key, with an iterator over its records in ``order``.
 
     A key of several columns is passed as a tuple. Spark sorts on disk, so a key may have more
-    records than fit in memory.
+    records than fit in memory. It sizes tasks by their input unless their number is given, which
+    suits code that is costly for the bytes that it reads.
 
     Arbitrary code must see a key in one task. Giving ``stitch`` lifts that limit: the sorted rows
     are then cut into even pieces, right through a key if need be, and ``stitch(last, first)`` is
@@ -138,7 +140,8 @@ def reduce_groups(
         for value, group in groupby(records, key_of):
             yield from reducer(value, group)
 
-    return _per_task(rows.repartition(*key).sortWithinPartitions(*key, *order), work, schema)
+    grouped = rows.repartition(*key) if tasks is None else rows.repartition(tasks, *key)
+    return _per_task(grouped.sortWithinPartitions(*key, *order), work, schema)
 
 
 def _reduce_in_pieces(

@@ -5,26 +5,20 @@ group, or a whole table, is cut into consecutive *pieces*. Each piece is worked
 then corrected by what the pieces before it add up to, which takes one summary row per piece.
 """
 
-import operator
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rangeloom import settings
 from rangeloom.functions.columns import ColumnOrName, as_column
-from rangeloom.operators.skew import HotKeys, attach
+from rangeloom.operators.skew import HotKeys, LookupTable, attach
 from rangeloom.workspace import materialize
 
 PIECE = "_piece"
 
 # Cutting the address space every 2^20 addresses bounds both a piece and the number of pieces.
 _ADDRESS_PIECE_BITS = 20
-_ARROW_TO_ROW_BYTES = 3
 
 
 def sort_evenly(
@@ -54,8 +48,8 @@ class Running:
     """The value as far as the rows of the window tell."""
     summary: Callable[[Column], Column]
     """The aggregate that a piece hands on, given the order of its rows."""
-    fold: Callable[[Any, Any], Any]
-    """Puts the summaries of an earlier and a later piece together."""
+    fold: Callable[[str], Column]
+    """The aggregate that puts the summaries of several pieces together, in their order."""
     correct: Callable[[Column, Column], Column]
     """The true value, from that within the piece and the folded summaries."""
     sees_all_pieces: bool = False
@@ -70,7 +64,7 @@ def running_sum(value: ColumnOrName) -> Running:
     return Running(
         within=lambda window: F.sum(value).over(_up_to(window, Window.currentRow)),
         summary=lambda order: F.sum(value),
-        fold=operator.add,
+        fold=F.sum,
         correct=lambda within, earlier: within + F.coalesce(earlier, F.lit(0)),
     )
 
@@ -80,7 +74,7 @@ def group_sum(value: ColumnOrName) -> Running:
     return Running(
         within=lambda window: F.sum(value).over(_up_to(window, Window.unboundedFollowing)),
         summary=lambda order: F.sum(value),
-        fold=operator.add,
+        fold=F.sum,
         correct=lambda within, overall: overall,
         sees_all_pieces=True,
     )
@@ -91,7 +85,7 @@ def max_before(value: ColumnOrName) -> Running:
     return Running(
         within=lambda window: F.max(value).over(_up_to(window, -1)),
         summary=lambda order: F.max(value),
-        fold=max,
+        fold=F.max,
         correct=F.greatest,
     )
 
@@ -101,7 +95,7 @@ def last_before(value: ColumnOrName) -> Running:
     return Running(
         within=lambda window: F.last(value, ignorenulls=True).over(_up_to(window, -1)),
         summary=lambda order: F.max_by(value, F.when(as_column(value).isNotNull(), order)),
-        fold=lambda earlier, later: later,
+        fold=lambda summary: F.last(summary, ignorenulls=True),
         correct=F.coalesce,
     )
 
@@ -116,29 +110,16 @@ def _carry_over(
 ) -> DataFrame:
     """Replace each piece's summaries by those folded over the pieces that it sees.
 
-    The table has one row per piece of a hot group, so its size follows the number of tasks and
+    This window has one row per piece of a hot group, so its size follows the number of tasks and
     not the number of rows.
     """
-    table = summaries.toArrow().sort_by([(name, "ascending") for name in piece])
-    pieces_of = defaultdict(list)
-    for index, row in enumerate(table.select([*group, *piece]).to_pylist()):
-        pieces_of[tuple(row[name] for name in group)].append(index)
-    for name, running in values.items():
-        own = table[name].to_pylist()
-        seen = [None] * len(own)
-        for indexes in pieces_of.values():
-            folded = None
-            for index in indexes:
-                seen[index] = folded
-                if own[index] is not None:
-                    folded = own[index] if folded is None else running.fold(folded, own[index])
-            if running.sees_all_pieces:
-                for index in indexes:
-                    seen[index] = folded
-        table = table.drop_columns(name).append_column(name, pa.array(seen, table[name].type))
-    spark = summaries.sparkSession
-    fits_broadcast = _ARROW_TO_ROW_BYTES * table.nbytes <= settings.broadcast_bytes(spark)
-    return spark.createDataFrame(table).hint("broadcast" if fits_broadcast else "merge")
+    pieces = Window.partitionBy(*group).orderBy(*piece)
+    earlier, every = _up_to(pieces, -1), _up_to(pieces, Window.unboundedFollowing)
+    folded = {
+        name: each.fold(name).over(every if each.sees_all_pieces else earlier)
+        for name, each in values.items()
+    }
+    return LookupTable(summaries.withColumns(folded)).hinted
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangeloom.functions.addresses import parse_dotted
+from rangeloom.functions.range_keys import KeyFormat
 from rangeloom.functions.text import before
 from rangeloom.jobs import attribution as jobs
 from rangeloom.operators import access_log, ordering
@@ -34,7 +36,34 @@ def _request_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lookup with each range around it, from log and range text files to result files."""
     inputs = [as_text(spark, data_dir, name) for name in _MIXED_INPUT]
-    return jobs.attribute_log(spark, inputs, scratch_path(spark, "matches")).rows
+    return jobs.attribute_log(spark, inputs, scratch_path(spark, "matches"), keep_rows=True).rows
+
+
+def publish_and_attribute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log, split at the space, against the repaired list as published with ``^`` and ``_``."""
+    log, ranges = (table_dataset(data_dir, name) for name in _MIXED_INPUT)
+    keys = KeyFormat("^", "_")
+    report = jobs.publish_and_attribute(
+        spark,
+        [log],
+        scratch_path(spark, "published"),
+        ranges=[ranges],
+        separator=" ",
+        range_separator=keys.separator,
+        point_suffix=keys.suffix,
+        swap_reversed=True,
+        keep_rows=True,
+    )
+    range_key = keys.bounds_key(*map(parse_dotted, BOUNDS)).alias("range_key")
+    return report.rows.select("address", range_key, "network", "rest")
+
+
+def request_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed requests with all their fields and their network, as stored by day."""
+    log, ranges = (table_dataset(data_dir, name) for name in _MIXED_INPUT)
+    stored = jobs.load_requests(spark, [log], scratch_path(spark, "requests"), ranges=[ranges]).rows
+    leading = ["line_id", "request_day", "request_time", "address", "network"]
+    return stored.select(*leading, *stored.drop(*leading).columns)
 
 
 def attribute_log_sliced_job(spark: SparkSession, data_dir: str) -> DataFrame:

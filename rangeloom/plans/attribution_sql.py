@@ -4,6 +4,7 @@ from rangeloom.plans.shared_sql import (
     RANGES,
     REQUESTS,
     TAB,
+    TIMED_REQUESTS,
     address,
     dotted,
     dotted_address,
@@ -119,3 +120,36 @@ SELECT line_id,
     client_text
 FROM {read_lines("access_log")}
 """
+
+PUBLISH_AND_ATTRIBUTE_JOB = f"""
+WITH listed AS MATERIALIZED {read_lines("range_lines")}, lookups AS (
+    SELECT point AS number, rec_value AS rest FROM listed
+    UNION ALL SELECT {address("client_text")}, rest FROM {read_lines("access_log")}
+), published AS (
+    SELECT least(pair_begin, pair_end) AS low, greatest(pair_begin, pair_end) AS high, rec_value
+    FROM listed
+    WHERE pair_begin + pair_end IS NOT NULL
+)
+SELECT {dotted("number")} AS address, printf('%08x^%08x', low, high) AS range_key,
+    rec_value AS network, rest
+FROM lookups JOIN published ON number BETWEEN low AND high
+"""
+
+_COMBINED_FORMAT = (
+    r'^[^ ]+ +[^ "]+ +[^ "]+ +\[([^\]]*)\] +"([^ "]+) +([^ "]+) +([^ "]+)" +([0-9]{3})'
+    r' +(-|[0-9]{1,12}) +"([^"]*)" +"([^"]*)"(?:\t.*)?$'
+)
+
+REQUEST_TABLE_JOB = f"""
+WITH {REQUESTS}, {TIMED_REQUESTS}, parsed AS (
+    SELECT line_id, request_time, stamp, regexp_extract(line, '{_COMBINED_FORMAT}',
+        ['stamp', 'method', 'path', 'protocol', 'status', 'size', 'referrer', 'agent']) AS part
+    FROM timed
+)
+SELECT line_id, request_time::DATE AS request_day, request_time, address, network,
+    part.method AS method, part.path AS path, part.protocol AS protocol,
+    part.status::INT AS status, try_cast(nullif(part.size, '-') AS BIGINT) AS size_bytes,
+    nullif(part.referrer, '-') AS referrer, nullif(part.agent, '-') AS agent
+FROM parsed JOIN ({NARROWEST_RANGE_ATTRIBUTION}) USING (line_id)
+WHERE part.stamp = stamp
+"""

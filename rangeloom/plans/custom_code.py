@@ -1,7 +1,10 @@
 """Queries built from a caller's own code. They double as examples of how to write it."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from ipaddress import IPv4Address
 from itertools import groupby
 from operator import attrgetter
 from string import ascii_lowercase, ascii_uppercase
@@ -9,11 +12,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeloom.jobs.custom import Chain, Stage, run_chain, run_configured
+from rangeloom.jobs.custom import Chain, Stage, run_chain, run_configured, run_line_batches
 from rangeloom.operators.access_log import requests
 from rangeloom.operators.records import split_records, with_integer_keys
 from rangeloom.operators.user_code import Record, combine_and_reduce, map_records, reduce_groups
-from rangeloom.plans.inputs import as_text, read_log, read_text_records
+from rangeloom.plans.inputs import as_named_files, as_text, read_log, read_text_records
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.side_files import SideFile
 from rangeloom.sources.tables import table_dataset
@@ -165,3 +168,61 @@ def configured_job(spark: SparkSession, data_dir: str) -> DataFrame:
     word = F.left("line", F.length("line") - F.length(count) - 1)
     written = read_output_in_order(spark, output, per_file=True)
     return written.select(word.alias("word"), count.cast("long").alias("n"), "out_file", "pos")
+
+
+_CLIENT = re.compile(r"(?:([0-9a-fA-F]{7,8})|((?:[0-9]{1,3}\.){3}[0-9]{1,3})) ")
+
+
+@dataclass
+class _Tally:
+    lines: int = 0
+    failures: int = 0
+    subnets: set[int] = field(default_factory=set)
+    last_line: str | None = None
+
+
+def _client(line: str) -> int | None:
+    if not (match := _CLIENT.match(line)):
+        return None
+    if match[1]:
+        return int(match[1], 16)
+    groups = list(map(int, match[2].split(".")))
+    return int.from_bytes(bytes(groups)) if max(groups) < 256 else None
+
+
+def _start_masking(prefix_length: int) -> dict:
+    return {"mask": -1 << (32 - prefix_length), "tally": _Tally()}
+
+
+def _mask_client(line: str, mask: int, tally: _Tally) -> Iterator[str]:
+    tally.lines += 1
+    if (client := _client(line)) is None:
+        tally.failures += 1
+        return
+    tally.subnets.add(client & mask)
+    tally.last_line = f"{IPv4Address(client & mask)} {line.partition(' ')[2]}"
+    yield tally.last_line
+
+
+def _report_masking(mask: int, tally: _Tally) -> Record:
+    status = {0: "Complete Success", tally.lines: "Total Failure"}
+    counts = tally.lines, tally.failures, len(tally.subnets)
+    return *counts, tally.last_line, status.get(tally.failures, "Partial Success")
+
+
+def line_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of each batch of a hundred log lines whose clients were cut to their subnet."""
+    report = run_line_batches(
+        spark,
+        [as_named_files(spark, data_dir, "access_log", verbatim=True)],
+        scratch_path(spark, "masked"),
+        lines_per_batch=100,
+        params={"prefix_length": 24},
+        setup=_start_masking,
+        mapper=_mask_client,
+        close=_report_masking,
+        report_schema=(
+            "n_lines long, n_failures long, n_subnets long, last_line string, status string"
+        ),
+    )
+    return report.rows.drop("file_path")

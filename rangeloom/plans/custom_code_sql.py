@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from rangeloom.plans.shared_sql import RECORDS, REQUESTS, TAB
+from rangeloom.plans.shared_sql import RECORDS, REQUESTS, TAB, dotted, read_lines
 
 USER_MAPPER = f"""
 WITH {RECORDS}
@@ -51,3 +51,17 @@ FROM (
     GROUP BY piece
 )
 """
+
+LINE_BATCHES_JOB = f"""
+SELECT file_name, batch_no, count(*) AS n_lines, n_lines - count(client) AS n_failures,
+    count(DISTINCT subnet) AS n_subnets,
+    arg_max({dotted("subnet")} || ' ' || rest, line_id) FILTER (client IS NOT NULL) AS last_line,
+    CASE n_failures WHEN 0 THEN 'Complete Success' WHEN n_lines THEN 'Total Failure'
+        ELSE 'Partial Success' END AS status
+FROM (
+    SELECT *, client // 256 * 256 AS subnet,
+        (row_number() OVER (PARTITION BY file_name ORDER BY line_id) - 1) // 100 AS batch_no
+    FROM {read_lines("access_log")}
+)
+GROUP BY file_name, batch_no
+"""

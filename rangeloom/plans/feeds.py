@@ -23,17 +23,20 @@ def _feed_datasets(data_dir: str) -> list[Dataset]:
 
 def inner_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds side by side on the keys that all have, with rows that share a key labelled."""
-    return jobs.inner_join(spark, _feed_datasets(data_dir), scratch_path(spark, "inner")).rows
+    output = scratch_path(spark, "inner")
+    return jobs.inner_join(spark, _feed_datasets(data_dir), output, keep_rows=True).rows
 
 
 def outer_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds side by side on every key, padded where one is absent."""
-    return jobs.outer_join(spark, _feed_datasets(data_dir), scratch_path(spark, "outer")).rows
+    output = scratch_path(spark, "outer")
+    return jobs.outer_join(spark, _feed_datasets(data_dir), output, keep_rows=True).rows
 
 
 def override_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each key, the records of the last feed that has it."""
-    return jobs.override_join(spark, _feed_datasets(data_dir), scratch_path(spark, "override")).rows
+    output = scratch_path(spark, "override")
+    return jobs.override_join(spark, _feed_datasets(data_dir), output, keep_rows=True).rows
 
 
 def join_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:

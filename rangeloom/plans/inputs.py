@@ -31,9 +31,9 @@ def as_text(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
-def as_named_files(spark: SparkSession, data_dir: str, table: str) -> str:
+def as_named_files(spark: SparkSession, data_dir: str, table: str, verbatim: bool = False) -> str:
     """Like `as_text`, with every line back in a file of its ``file_name``."""
     folder, lines = scratch_path(spark, table), read_table(spark, data_dir, table)
     names = [name for name in ("folder", "file_name") if name in lines.columns]
-    export_files(lines, folder, names)
+    export_files(lines, folder, names, verbatim=verbatim)
     return folder

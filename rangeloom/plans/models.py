@@ -8,7 +8,7 @@ from rangeloom.learning.rhythms import cluster_rhythms
 from rangeloom.operators.range_join import NetworkIndex
 from rangeloom.operators.traffic import hourly_traffic
 from rangeloom.plans.inputs import read_log, read_ranges
-from rangeloom.sources.tables import table_dataset
+from rangeloom.sources.tables import read_table, table_dataset
 from rangeloom.workspace import scratch_path
 
 
@@ -32,3 +32,9 @@ def network_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a network's traffic surged or dropped far from what is usual for it."""
     networks = NetworkIndex(read_ranges(spark, data_dir))
     return unusual_hours(hourly_traffic(read_log(spark, data_dir), networks))
+
+
+def service_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surges and outages of each network that calls the round-the-clock service."""
+    networks = NetworkIndex(read_ranges(spark, data_dir))
+    return unusual_hours(hourly_traffic(read_table(spark, data_dir, "service_log"), networks))

@@ -14,13 +14,13 @@ from rangeloom.workspace import scratch_path
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file, and the whole load, is clean, degraded or failed at 90% integer keys."""
     records = table_dataset(data_dir, "text_records")
-    return check_keys(spark, [records], scratch_path(spark, "grades")).rows
+    return check_keys(spark, [records], scratch_path(spark, "grades")).rows.drop("file_path")
 
 
 def file_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log file graded as a complete success, a partial success or a total failure."""
     log = table_dataset(data_dir, "access_log")
-    return keep_requests(spark, [log], scratch_path(spark, "requests")).rows
+    return keep_requests(spark, [log], scratch_path(spark, "requests")).rows.drop("file_path")
 
 
 def audit_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:

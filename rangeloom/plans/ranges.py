@@ -8,7 +8,6 @@ from rangeloom.jobs import range_lists as jobs
 from rangeloom.jobs.incremental import RangeTable
 from rangeloom.operators import range_lists, range_structure
 from rangeloom.operators.records import split_records
-from rangeloom.operators.skew import lookup_join
 from rangeloom.plans.inputs import as_text, read_ranges
 from rangeloom.sources.tables import read_table, table_dataset
 from rangeloom.sources.text_files import read_output
@@ -40,14 +39,25 @@ def repair_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def span_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fragments written for ten address slices, each under the id of the line it came from.
 
-    Text files carry no ids, so what was written is matched back to the table's lines.
+    Text files carry no ids, so the table's lines are cut again. It is an error unless that gives
+    each fragment exactly as often as it was written.
     """
     output, slices = scratch_path(spark, "fragments"), AddressSlices(10)
     jobs.span_ranges(spark, [as_text(spark, data_dir, "range_lines")], output, slices=slices.count)
     fragment = ["slice_no", "out_key", "rec_value"]
-    written = split_records(read_output(spark, output)).toDF(*fragment).distinct()
+    written = split_records(read_output(spark, output)).selectExpr("*", "-1")
     origins = range_lists.span_lines(_range_lines(spark, data_dir), slices)
-    return lookup_join(origins, written, fragment, "left_semi").select("line_id", *fragment)
+    balance = origins.selectExpr(*fragment, "1 as n").union(written).groupBy(*fragment).sum("n")
+    if not balance.where(F.col("sum(n)") != 0).isEmpty():
+        raise RuntimeError(f"the files in {output} are not the fragments of the range list")
+    return origins.select("line_id", *fragment)
+
+
+def range_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored spells in which each network held each pair of bounds, over all editions."""
+    first, updates = (table_dataset(data_dir, name) for name in ("range_lines", "range_updates"))
+    output = scratch_path(spark, "history")
+    return jobs.store_range_history(spark, [first], output, updates=updates.path).rows
 
 
 def side_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:

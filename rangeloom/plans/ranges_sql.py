@@ -5,6 +5,7 @@ from rangeloom.plans.shared_sql import (
     REQUESTS,
     UPDATED_RANGES,
     dotted,
+    ranges_of,
     read_lines,
     slice_of,
 )
@@ -176,3 +177,24 @@ SELECT network, min(name) AS group_name, count(*) OVER (PARTITION BY group_name)
 FROM reached
 GROUP BY network
 """
+
+RANGE_HISTORY_JOB = f"""
+WITH {RANGES}, listings AS MATERIALIZED (
+    SELECT range_begin, range_end, network, NULL::INT AS edition FROM ranges
+    UNION FROM {ranges_of("range_updates", "edition")}
+), editions AS (
+    SELECT range_begin, range_end, edition, list(network) AS holders FROM listings GROUP BY ALL
+), ended AS (
+    SELECT range_begin, range_end, network, own.edition, min(later.edition) FILTER (
+        coalesce(later.edition > own.edition, true) AND NOT list_contains(holders, network)
+    ) AS to_edition
+    FROM listings own JOIN editions later USING (range_begin, range_end)
+    GROUP BY ALL
+)
+SELECT range_begin, range_end, network, row_number() OVER (
+        PARTITION BY range_begin, range_end, network ORDER BY to_edition NULLS LAST
+    )::INT AS spell_no,
+    if(count(edition) = count(*), min(edition), NULL) AS from_edition, to_edition
+FROM ended
+GROUP BY range_begin, range_end, network, to_edition
+"""

@@ -28,7 +28,7 @@ def sequence_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_line_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the text files under its byte offset, in batches of a hundred."""
-    files = as_named_files(spark, data_dir, "text_records")
+    files = as_named_files(spark, data_dir, "text_records", verbatim=True)
     lines = read_lines_with_offsets(spark, [files], lines_per_batch=100)
     return lines.select("file_name", "byte_offset", "batch_no", "line")
 

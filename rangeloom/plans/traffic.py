@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangeloom.functions.addresses import AddressSlices
 from rangeloom.operators import sampling, traffic
+from rangeloom.operators.subnets import find_busy_subnets
 from rangeloom.plans.inputs import read_log, read_ranges
 
 
@@ -63,3 +64,8 @@ def approx_clients_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients that send 0.2% of all requests or more, and so can skew a job."""
     return sampling.hot_clients(read_log(spark, data_dir), share=0.002)
+
+
+def busy_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subnets that send a thousandth of all requests, not counting busy ones inside them."""
+    return find_busy_subnets(read_log(spark, data_dir), share=0.001)

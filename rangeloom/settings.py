@@ -4,12 +4,10 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.rangeloom.broadcastBytes"
 HOT_GROUP_ROWS = "spark.rangeloom.hotGroupRows"
-WHOLE_FILE_ROWS = "spark.rangeloom.wholeFileRows"
 
 _LARGEST_DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 _BROADCASTS_PER_HEAP = 32
 _DEFAULT_HOT_GROUP_ROWS = 250_000
-_DEFAULT_WHOLE_FILE_ROWS = 500_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -43,11 +41,6 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
 
 
-def whole_file_rows(spark: SparkSession) -> int:
-    """The number of rows above which a file that records must share is written in parts."""
-    return int(spark.conf.get(WHOLE_FILE_ROWS, str(_DEFAULT_WHOLE_FILE_ROWS)))
-
-
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

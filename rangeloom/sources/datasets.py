@@ -3,7 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from os import PathLike
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from rangeloom.functions.text import TAB, tab_separated
 from rangeloom.operators.records import RECORD, split_records
+from rangeloom.operators.windows import number_pieces
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.sequence_files import read_sequence_files, write_sequence_files
-from rangeloom.sources.text_files import scan_text, with_origin, write_lines
+from rangeloom.sources.text_files import scan_text, with_origin, without_headers, write_lines
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ RESULT_FILES = r"^part-[0-9]+(-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[-.]c[0-
 """`NUMBERED_FILES`, and the names that Spark gives to the text files of these jobs."""
 
 _ORIGIN = ("folder", "file_name")
+_HEADED = "headed"
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,17 @@ class Dataset:
     has either a column ``line`` or ``rec_key`` and ``rec_value``; if it also has ``folder``,
     ``file_name`` or ``line_id``, they say where its rows first came from. Declaring its
     ``schema`` saves reading it from the files.
+
+    Lines may have a ``separator`` of their own between key and value, which goes before the job's.
+    With ``header``, the first line of each text file is no record, as in the output of a join.
     """
 
     path: str
     format: str = "text"
     types: tuple[str, str] = ("string", "string")
     schema: str | None = None
+    separator: str | None = None
+    header: bool = False
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -49,10 +56,15 @@ class Dataset:
 
     @classmethod
     def of(cls, source: "Source") -> "Dataset":
-        """A dataset as it is, or the one named by ``PATH`` (text) or ``FORMAT=PATH``."""
+        """A dataset as it is, or the one named by ``PATH`` (text) or ``FORMAT=PATH``.
+
+        ``headed=PATH`` is text with a header.
+        """
         if isinstance(source, cls):
             return source
         name, _, path = str(source).partition("=")
+        if name == _HEADED and path:
+            return cls(path, header=True)
         return cls(path, name) if name in FORMATS and path else cls(str(source))
 
 
@@ -78,17 +90,32 @@ def _scan_sequence_files(
     files = with_origin(listing)
     wanted = files if only is None else files.where(F.col("file_name").rlike(only))
     records = read_sequence_files(spark, wanted.select("path").toArrow()["path"].to_pylist(), types)
-    uri = F.replace(F.input_file_name(), F.lit("%"), F.lit("%25"))
+    uri = F.expr("replace(replace(input_file_name(), '%', '%25'), ':///', ':/')")
     name = F.substring_index("file_path", "/", -1).alias("file_name")
     located = records.withColumn("file_path", uri).withColumn("file", F.struct("file_path", name))
-    return with_origin(located, "file")
+    return with_origin(located, "file").withColumn("_split_start", F.input_file_block_start())
 
 
 def _scan_parquet(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
     table = spark.read.load(path, "parquet", schema)
     stated = {name: table[name] for name in _ORIGIN if name in table.columns}
     kept = table.withColumns({f"_stated_{name}": column for name, column in stated.items()})
-    return with_origin(kept).withColumns({name: F.col(f"_stated_{name}") for name in stated})
+    located = with_origin(kept).withColumn("_split_start", F.col("_metadata.file_block_start"))
+    restated = located.withColumns({name: F.col(f"_stated_{name}") for name in stated})
+    if "file_name" not in stated:
+        return restated
+    return restated.withColumn("file_path", F.concat_ws("/", F.lit(path), *stated))
+
+
+def _scans(
+    spark: SparkSession, kind: Dataset, paths: Sequence[str], only: str | None
+) -> list[DataFrame]:
+    if kind.format == "parquet":
+        return [_scan_parquet(spark, path, kind.schema) for path in paths]
+    if kind.format == "sequence":
+        return [_scan_sequence_files(spark, paths, kind.types, only)]
+    lines = scan_text(spark, paths)
+    return [without_headers(lines) if kind.header else lines]
 
 
 def _read(
@@ -103,38 +130,36 @@ def _read(
         raise ValueError("the input must be a list of at least one dataset")
     paths_by_kind = defaultdict(list)
     for dataset in map(Dataset.of, sources):
-        paths_by_kind[dataset.format, dataset.types, dataset.schema].append(str(dataset.path))
-    scans = []
-    for (file_format, types, schema), paths in paths_by_kind.items():
-        if file_format == "text":
-            scans.append(scan_text(spark, paths))
-        elif file_format == "sequence":
-            scans.append(_scan_sequence_files(spark, paths, types, only))
-        else:
-            scans.extend(_scan_parquet(spark, path, schema) for path in paths)
+        paths_by_kind[replace(dataset, path="")].append(str(dataset.path))
+    scans = [
+        split_records(scan, kind.separator) if kind.separator and "line" in scan.columns else scan
+        for kind, paths in paths_by_kind.items()
+        for scan in _scans(spark, kind, paths, only)
+    ]
+    if all("line_id" in scan.columns for scan in scans):
+        place = F.col("line_id").cast("long")
+    else:
+        place = F.struct("_file", "_part", "_split_start").alias("file_split")
 
     def shaped(scan: DataFrame) -> DataFrame:
         if only is not None:
             scan = scan.where(F.col("file_name").rlike(only))
         if not set(columns) <= set(scan.columns):
             scan = convert(scan)
-        line_id = F.col("line_id") if "line_id" in scan.columns else F.lit(None)
-        texts = [F.col(name).cast("string") for name in columns]
-        return scan.select(*_ORIGIN, line_id.cast("long").alias("line_id"), *texts)
+        path = F.col("file_path" if "file_path" in scan.columns else "_file").alias("file_path")
+        return scan.select(*_ORIGIN, path, place, *[F.col(name).cast("string") for name in columns])
 
-    rows = reduce(DataFrame.union, map(shaped, scans))
-    if all("line_id" in scan.columns for scan in scans):
-        return rows
-    return rows.withColumn("line_id", F.monotonically_increasing_id())
+    return reduce(DataFrame.union, map(shaped, scans))
 
 
 def read_lines(
     spark: SparkSession, sources: Sequence[Source], *, only: str | None = None
 ) -> DataFrame:
-    """Read datasets as one table of ``folder``, ``file_name``, ``line_id`` and ``line``.
+    """Read datasets as one table of each ``line`` and its origin.
 
-    A stored key and value make a line with a tab between them. ``only`` is a pattern for the file
-    names to read. Unless all datasets bring their own ids, ``line_id`` is merely unique.
+    ``folder`` and ``file_name`` are plain names, and only ``file_path`` tells all files apart. If
+    every dataset brings a ``line_id`` it is kept; otherwise see `with_line_ids`. A stored key and
+    value make a line with a tab between them. ``only`` is a pattern for the file names to read.
     """
     return _read(
         spark, sources, only, ["line"], lambda rows: rows.withColumn("line", tab_separated(*RECORD))
@@ -148,6 +173,18 @@ def read_records(
     return _read(spark, sources, only, RECORD, lambda rows: split_records(rows, separator))
 
 
+def with_line_ids(rows: DataFrame) -> DataFrame:
+    """Give rows that were just read, and not filtered since, a ``line_id`` if they have none.
+
+    It counts from 1 through the files in order of their paths, so in a single file it is the line
+    number, however the files are split for reading. The rows are saved for that, so drop what is
+    not needed first.
+    """
+    if "line_id" in rows.columns:
+        return rows
+    return number_pieces(rows, ["file_split"], position="line_id").drop("file_split")
+
+
 def write_table(rows: DataFrame, path: str) -> int:
     """Write Parquet files, one per partition, and count the rows."""
     written = Observation()

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeloom import settings
 from rangeloom.operators.key_joins import (
     SALTED_KEY,
+    CountedDatasets,
     Datasets,
     SaltedSides,
-    salt_datasets,
     unpivot_slots,
 )
 from rangeloom.sources.filesystem import Location
 
 _LAYOUT_FILE = "_layout.json"
-_DATASET, _KEYS, _NULL_KEYS = "dataset_", "keys", "null_keys"
+_DATASET, _KEYS = "dataset_", "keys"
 
 
 @contextmanager
@@ -55,15 +55,14 @@ def write_joinable(
 ) -> None:
     """Store each dataset as one sorted Parquet file per bucket, with a note of that layout.
 
-    Outer and override joins also need a list of all keys, and the records that have none.
+    Outer and override joins also need a list of all keys.
     """
-    salted, keyless = salt_datasets(datasets)
-    root = Location(keyless.sparkSession, path).qualified()
+    salted = CountedDatasets(datasets).salted()
+    root = Location(salted.keys.sparkSession, path).qualified()
     buckets = buckets or settings.task_count(root.spark)
     tables = {f"{_DATASET}{name}": side for name, side in zip(datasets, salted.sides)}
     if not inner_only:
         tables[_KEYS] = salted.keys
-        keyless.write.parquet(str(root / _NULL_KEYS))
     for name, table in tables.items():
         _write_bucketed(table, str(root / name), buckets)
     columns = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
@@ -84,8 +83,6 @@ def read_joined(spark: SparkSession, path: str, how: str) -> DataFrame:
         return salted.join(how)
     if keys is None:
         raise ValueError(f"{path} was stored for inner joins only")
-    joined = salted.winners() if how == "override" else salted.join(how)
-    joined = joined.union(spark.read.schema(joined.schema).parquet(str(root / _NULL_KEYS)))
     if how == "override":
-        return unpivot_slots(joined, [name.removeprefix(_DATASET) for name in tables])
-    return joined
+        return unpivot_slots(salted.winners(), [name.removeprefix(_DATASET) for name in tables])
+    return salted.join(how)

@@ -1,27 +1,22 @@
 """Output in which it matters which file a record goes to.
 
-One task writes one physical file. So that no file, however much it draws, holds up a job, files
-over ``spark.rangeloom.wholeFileRows`` are written by many tasks as *split files*: folders
-``file_name=part-<number>`` whose parts are in order, and which the readers take for one file.
+One task writes one physical file, whatever its size, and all other work is spread before that.
+A caller who expects a file too large for one task can ask for the output ``in_parts``. Every file
+is then a *split file*: a folder ``file_name=part-<number>`` whose parts are in order, written by
+as many tasks as its size calls for, and which the readers of this library take for one file.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom import settings
 from rangeloom.functions.columns import ColumnOrName, as_column
 from rangeloom.functions.text import tab_separated
 from rangeloom.operators.records import RECORD
-from rangeloom.operators.skew import HotKeys
 from rangeloom.operators.windows import sort_evenly
 from rangeloom.sources.datasets import write_records
-from rangeloom.sources.text_files import write_split_files
-
-
-def _too_large_for_one_task(rows: DataFrame, file: str) -> HotKeys:
-    return HotKeys.find([rows], [file], limit=settings.whole_file_rows(rows.sparkSession))
+from rangeloom.sources.text_files import keeping_marks, write_split_files
 
 
 def _checked(file_no: Column, files: int) -> Column:
@@ -39,39 +34,28 @@ def write_numbered_files(
     order: Sequence[ColumnOrName] = (),
     columns: Sequence[str] = RECORD,
     file_format: str = "text",
+    in_parts: bool = False,
 ) -> int:
     """Write each record to the file with its number, in ``order``, and count the records.
 
-    A number out of bounds fails the job. Only text files are ever split.
+    A number out of bounds fails the job. Only text files can be written ``in_parts``.
     """
     numbered = rows.withColumn("_file", _checked(as_column(file_no), files))
-    if file_format == "text" and _too_large_for_one_task(numbered, "_file"):
+    if in_parts:
+        if file_format != "text":
+            raise ValueError(f"{file_format} files cannot be written in parts")
         name = F.concat(F.lit("part-"), F.lpad("_file", max(5, len(str(files))), "0"))
         placed = sort_evenly(numbered, ["_file", *order])
-        return write_split_files(
-            placed.select(name.alias("file_name"), tab_separated(*columns).alias("line")), path
-        )
+        lines = placed.select(name.alias("file_name"), tab_separated(*columns).alias("line"))
+        return write_split_files(keeping_marks(lines), path)
     placed = numbered.repartitionById(files, "_file")
     ordered = placed.sortWithinPartitions(*order) if order else placed
     return write_records(ordered, path, columns, file_format)
 
 
-def write_groups_together(
-    rows: DataFrame,
-    path: str,
-    group: str,
-    order: Sequence[str],
-    write: Callable[[DataFrame, str], object],
-    files: int | None = None,
-) -> None:
-    """Have ``write(rows, path)`` store sorted files so that no ``group`` is in two of them.
-
-    Groups too large for one task go to one further file, which is split.
-    """
-    hot = _too_large_for_one_task(rows, group)
-    ordinary, crowded = hot.split(rows) if hot else (rows, None)
+def groups_together(
+    rows: DataFrame, group: str, order: Sequence[str], files: int | None = None
+) -> DataFrame:
+    """The rows in sorted partitions, and so files, of which no two hold the same ``group``."""
     count = [] if files is None else [files]
-    write(ordinary.repartition(*count, group).sortWithinPartitions(*order), path)
-    if hot:
-        unused_number = files or settings.task_count(rows.sparkSession)
-        write(sort_evenly(crowded, order), f"{path}/file_name=part-{unused_number:05}")
+    return rows.repartition(*count, group).sortWithinPartitions(*order)

@@ -5,6 +5,7 @@ These functions call the same methods of Spark's Scala API, which keeps the decl
 leaves the records in the JVM.
 """
 
+import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -67,8 +68,10 @@ def read_sequence_files(
     converter = _spark_class(spark, "WritableConverter")
     converters = [getattr(converter, f"{name}WritableConverterFn")() for name in names]
     context = spark._jsc.sc()
+    # Hadoop splits the list at every comma that is not inside the braces of a pattern.
+    listed = ",".join(re.sub(r",(?![^{]*})", r"{\\,}", str(path)) for path in paths)
     tuples = context.sequenceFile(
-        ",".join(map(str, paths)), context.defaultMinPartitions(), *_class_tags(spark), *converters
+        listed, context.defaultMinPartitions(), *_class_tags(spark), *converters
     )
     pairs = spark._jsparkSession.createDataset(tuples, _pair_encoder(spark, names))
     return DataFrame(pairs.toDF(), spark).toDF("rec_key", "rec_value")

@@ -14,10 +14,7 @@ from rangeloom.sources.filesystem import Location
 from rangeloom.sources.publishing import publishing
 from rangeloom.workspace import materialize_measured
 
-
-def address_part(address: str) -> Column:
-    """The part number for tables keyed by address: one part per eighth of the address space."""
-    return F.shiftright(address, 29)
+LAYER = "layer"
 
 
 @dataclass(frozen=True)
@@ -100,3 +97,40 @@ class StoredTable:
         """Replace the parts that ``changes`` fall into by ``combine(stored rows, changes)``."""
         changes, touched = materialize_measured(changes, parts=F.collect_set(self._part))
         self.replace(touched["parts"], combine(self.read(touched["parts"]), changes), note)
+
+
+class LayeredTable:
+    """A table whose changes fall anywhere, so that each is committed as a layer of its own.
+
+    A merge writes its batch and nothing else. ``combine`` folds the rows of all layers into the
+    current ones when they are read; it finds their age in the column `LAYER`, and must give the
+    same whether or not earlier layers were folded before. `compact` stores that result.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._layers = StoredTable(spark, path, f"{schema}, {LAYER} long", F.col(LAYER))
+        self._columns = StructType.fromDDL(schema).names
+        self._combine = combine
+
+    @property
+    def note(self) -> Mapping[str, Any]:
+        """What the writer recorded with the latest merge."""
+        return self._layers.note
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combine(self._layers.read()).select(*self._columns)
+
+    def merge(self, changes: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Commit ``changes`` on top of what is there."""
+        self._layers.replace([], self._as_new_layer(changes), note)
+
+    def compact(self) -> None:
+        """Replace all layers by one, which makes reading cheap again and changes no result."""
+        if len(self._layers.parts) > 1:
+            self._layers.replace(self._layers.parts, self._as_new_layer(self.read()), self.note)
+
+    def _as_new_layer(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(LAYER, F.lit(max(self._layers.parts, default=0) + 1))

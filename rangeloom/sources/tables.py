@@ -11,6 +11,7 @@ SCHEMAS = {
     "access_log": (
         "line_id bigint, web_server string, file_name string, received_at timestamp, line string"
     ),
+    "service_log": _LINES,
     "range_lines": _LINES,
     "range_updates": "edition int, line string",
     "watched_ranges": "line string",

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from rangeloom import settings
 from rangeloom.functions.columns import ColumnOrName, quotient
 from rangeloom.functions.text import or_empty
-from rangeloom.operators.skew import with_group_max
+from rangeloom.operators.skew import LookupTable, lookup_join
 from rangeloom.operators.windows import OrderedGroups, number_pieces, running_sum, sort_evenly
+from rangeloom.sources.filesystem import Location
+from rangeloom.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id() keeps a row's place in its partition in the low 33 bits.
-_PLACE_IN_PARTITION = (1 << 33) - 1
+_PLACE_BITS = 33
 
 
 def _starts_partition() -> Column:
     """Whether a row is the first of its partition, and so of the file that this becomes."""
-    return F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
+    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1) == 0
 
 
 def _plain_name(part: Column, column: str) -> Column:
@@ -93,20 +95,51 @@ def scan_text(spark: SparkSession, paths: Sequence[str], line_end: str | None =
         "_file",
         "_part",
         "_metadata.file_block_start as _split_start",
+        "_metadata.file_size as _file_size",
     )
 
 
+def _pinned(lines: DataFrame) -> DataFrame:
+    """Save lines under a ``_row`` number that is unique, and rises within each partition."""
+    return materialize(lines.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _first_row() -> Column:
+    return F.min(F.when(F.col("_split_start") == 0, F.col("_row"))).alias("_row")
+
+
+def without_headers(scan: DataFrame) -> DataFrame:
+    """A `scan_text` less the first line of each file."""
+    lines = _pinned(scan)
+    headers = lines.groupBy("_file", "_part").agg(_first_row()).select("_row")
+    return lookup_join(lines, headers, ["_row"], "left_anti")
+
+
+def _with_marks_restored(scan: DataFrame) -> DataFrame:
+    """Put back the byte order mark that Spark's reader drops from the start of a file.
+
+    A file had one if it is longer than its lines and their line feeds.
+    """
+    lines = _pinned(scan)
+    unread = F.max("_file_size") - F.sum(F.octet_length("line") + 1)
+    files = lines.groupBy("_file", "_part").agg(_first_row(), unread.alias("unread"))
+    marks = files.where("unread > 0").select("_row", F.lit(_BYTE_ORDER_MARK).alias("_mark"))
+    if not (marked := LookupTable(marks)).row_count:
+        return lines
+    return marked.join(lines, ["_row"], "left").withColumn("line", F.concat_ws("", "_mark", "line"))
+
+
 def read_lines_with_offsets(
     spark: SparkSession, paths: Sequence[str], lines_per_batch: int
 ) -> DataFrame:
     """Each ``line`` with its ``byte_offset``, its ``line_no`` from 1 and its ``batch_no`` from 0.
 
-    Batches are for costly per-line work: repartition by ``file_name`` and ``batch_no`` to hand
-    every task whole ones. Lines end at line feeds alone, so that offsets are exact.
+    Files are told apart by ``file_path``. Lines end at line feeds alone, and a leading byte order
+    mark is part of the first, so that offsets are exact.
     """
     if lines_per_batch < 1:
         raise ValueError("a batch must hold at least one line")
-    lines = scan_text(spark, paths, "\n").withColumn("_row", F.monotonically_increasing_id())
+    lines = _with_marks_restored(scan_text(spark, paths, "\n"))
     size = F.octet_length("line") + 1
     counted = OrderedGroups.of(lines, ["_file"], ["_part", "_split_start", "_row"]).with_values(
         _end=running_sum(size), line_no=running_sum(F.lit(1))
@@ -114,6 +147,7 @@ def read_lines_with_offsets(
     return counted.rows.select(
         "folder",
         "file_name",
+        F.col("_file").alias("file_path"),
         (F.col("_end") - size).alias("byte_offset"),
         "line_no",
         quotient(F.col("line_no") - 1, lines_per_batch).alias("batch_no"),
@@ -155,9 +189,25 @@ def write_lines(
     lines = rows.select(or_empty(line).alias("line"), _starts_partition().alias("is_first"))
     text, written = lines.select(_with_opening(F.col("is_first"), header)), Observation()
     text.observe(written, F.count("*").alias("rows")).write.text(str(path))
+    if header is not None and not written.get["rows"]:
+        (Location(rows.sparkSession, path) / "part-00000").write_text(f"{header}\n")
     return written.get["rows"]
 
 
+def keeping_marks(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Prepare sorted lines for `write_split_files`, so that no part loses a leading mark."""
+    lines = _pinned(lines)
+    parts = lines.groupBy(*by, F.shiftright("_row", _PLACE_BITS))
+    has_mark = F.min_by(F.col("line").startswith(_BYTE_ORDER_MARK), "_row").alias("_opens")
+    openings = parts.agg(has_mark, F.min("_row").alias("_row")).where("_opens")
+    marked = LookupTable(openings.select("_row", "_opens"))
+    if not marked.row_count:
+        return lines
+    # There is one narrow row for each part at most, and a broadcast leaves the lines in place.
+    flagged = lines.join(F.broadcast(marked.rows), "_row", "left")
+    return flagged.withColumn("line", _with_opening(F.col("_opens")))
+
+
 def write_split_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)) -> int:
     """Write each ``line`` to the split file that its ``by`` columns name, and count the lines.
 
@@ -171,13 +221,16 @@ def write_split_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_na
     return written.get["rows"]
 
 
-def export_files(lines: DataFrame, path: str, by: Sequence[str] = ("file_name",)) -> None:
-    """Restore the files that a table of lines came from, each in ``line_id`` order."""
-    has_marks = not lines.where(F.col("line").startswith(_BYTE_ORDER_MARK)).isEmpty()
+def export_files(
+    lines: DataFrame, path: str, by: Sequence[str] = ("file_name",), *, verbatim: bool = False
+) -> None:
+    """Restore the files that a table of lines came from, each in ``line_id`` order.
+
+    ``verbatim`` files hold the bytes of their lines and no others. That is right for
+    `read_lines_with_offsets`, but other readers would take a leading mark for none of the data.
+    """
     lines = lines.select(*by, "line_id", or_empty("line").alias("line"))
-    earliness, starts_file = F.bitwise_not("line_id"), F.lit(False)
-    if has_marks:
-        lines = with_group_max(lines, by, earliness, "_earliest")
-        starts_file = _starts_partition() | (earliness == F.col("_earliest"))
     placed = sort_evenly(lines, [*by, "line_id"], settings.task_count(lines.sparkSession))
-    write_split_files(placed.withColumn("line", _with_opening(starts_file)), path, by)
+    if not verbatim and not lines.where(F.col("line").startswith(_BYTE_ORDER_MARK)).isEmpty():
+        placed = keeping_marks(placed, by)
+    write_split_files(placed, path, by)

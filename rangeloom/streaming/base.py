@@ -5,13 +5,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rangeloom.sources.stored_table import StoredTable
+from rangeloom.sources.stored_table import LayeredTable, StoredTable
 from rangeloom.workspace import scratch_path
 
+Table = StoredTable | LayeredTable
+
 _FILES_PER_REPLAYED_BATCH = 4
 
 
@@ -75,25 +77,26 @@ class StreamJob(ABC):
 
 
 class TableStreamJob(StreamJob):
-    """A streaming job that merges each batch into a `StoredTable`.
+    """A streaming job that merges each batch into a stored table.
 
     The batch id is committed together with the rows, so a repeated batch is recognised.
     """
 
     schema: str
 
+    @property
+    def table_path(self) -> str:
+        """Where the table lies."""
+        return f"{self.folder}/table"
+
     @abstractmethod
-    def part(self) -> Column:
-        """The part of the table that a row belongs to. A batch rewrites only the parts it hits."""
+    def table(self, spark: SparkSession) -> Table:
+        """The table as of its last commit."""
 
     @abstractmethod
-    def merge(self, table: StoredTable, batch: DataFrame, note: Mapping[str, Any]) -> None:
+    def merge(self, table: Table, batch: DataFrame, note: Mapping[str, Any]) -> None:
         """Commit one batch to the table, under ``note``."""
 
-    def table(self, spark: SparkSession) -> StoredTable:
-        """The table as of its last commit."""
-        return StoredTable(spark, f"{self.folder}/table", self.schema, self.part())
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table(batch.sparkSession)
         if batch_id > table.note.get("batch_id", -1):

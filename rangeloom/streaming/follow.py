@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from rangeloom.jobs.report import JobReport
 from rangeloom.operators.range_lists import parse_ranges
-from rangeloom.sources.datasets import Dataset, Source, read_lines
+from rangeloom.sources.datasets import Dataset, Source, read_lines, with_line_ids
 from rangeloom.sources.tables import SCHEMAS
 from rangeloom.streaming.base import arriving_files
 from rangeloom.streaming.logs import ClientVisits, HourlyHits, LogAttribution, LogQuality
@@ -32,11 +32,13 @@ def follow(
     ranges: Sequence[Source] = (),
     files_per_batch: int | None = None,
     every: str | None = None,
+    compact: bool = False,
 ) -> JobReport:
     """Keep a stored result up to date with the files that arrive in a folder.
 
     It stops once all that is there is done, unless told to look again ``every`` so often. Either
-    way, the next run on the same table carries on from where this one got to.
+    way, the next run on the same table carries on from where this one got to. Ranges and bucket
+    statistics gain a layer with every batch, which ``compact`` folds together at the end.
     """
     kind, source_table = STREAMS[stream]
     if bool(ranges) != (kind in (LogAttribution, HourlyHits)):
@@ -46,9 +48,11 @@ def follow(
     arriving = arriving_files(
         spark, inbox.path, schema, file_format=inbox.format, files_per_batch=files_per_batch
     )
-    at_rest = [parse_ranges(read_lines(spark, ranges))] if ranges else []
+    at_rest = [parse_ranges(with_line_ids(read_lines(spark, ranges)))] if ranges else []
     job = kind(spark, table, *at_rest)
     job.start(arriving, every).awaitTermination()
+    if compact and kind in (CurrentRanges, BucketStatistics):
+        job.table(spark).compact()
     report = JobReport(rows=job.read())
     report.count("table", "rows", report.rows.count())
     return report

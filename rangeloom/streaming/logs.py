@@ -6,27 +6,32 @@ from fractions import Fraction
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom.functions.log_fields import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day
 from rangeloom.jobs.report import job_run
-from rangeloom.operators.access_log import is_request, requests
+from rangeloom.operators.access_log import is_request, log_counters, parse_log
 from rangeloom.operators.quality import PASS_THRESHOLD, grade
 from rangeloom.operators.range_join import BOUNDS, NetworkIndex, RangeIndex
 from rangeloom.operators.range_lists import render_addresses
 from rangeloom.operators.traffic import hourly_traffic
 from rangeloom.operators.visits import LONGEST_PAUSE_SECONDS, merge_visits, visit_fragments
+from rangeloom.sources.datasets import with_line_ids
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.stored_table import StoredTable
 from rangeloom.streaming.base import StreamJob, TableStreamJob
-from rangeloom.workspace import materialize_measured
+from rangeloom.workspace import materialize, materialize_measured
+
+LINES_PER_BATCH = 10**12
 
 
 class LogAttribution(StreamJob):
     """Appends one row per request and containing range, in one folder per batch.
 
-    A batch's folder appears all at once, together with its count of rejected lines.
+    A batch's folder appears all at once, together with its count of rejected lines. Lines of files
+    that bring no ``line_id`` are numbered through the files of their batch in order of paths, on
+    top of `LINES_PER_BATCH` times the number of the batch.
     """
 
     schema = (
@@ -44,18 +49,22 @@ class LogAttribution(StreamJob):
         return RangeIndex(self._ranges)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        line_id = F.col("line_id") if "line_id" in stream.columns else F.lit(None)
-        return stream.select(line_id.cast("long").alias("line_id"), "line")
+        if "line_id" in stream.columns:
+            return stream.select(F.col("line_id").cast("long"), "line")
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        return stream.select(split.alias("file_split"), "line")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         output = self._matches / f"batch-{batch_id:012}"
         if output.exists():
             return
         with job_run(self.spark, str(output), overwrite=False) as (folder, report):
-            lines, rejected = batch.agg(F.count("*"), F.count_if(~is_request())).first()
-            report.count("log", "lines", lines)
-            report.count("log", "rejected", rejected)
-            matches = self._index.join(requests(batch).drop("line"))
+            lines = with_line_ids(parse_log(batch).drop("line", "reject_reason"))
+            if "line_id" not in batch.columns:
+                lines = lines.withColumn("line_id", F.col("line_id") + batch_id * LINES_PER_BATCH)
+            with report.counting(lines, log_counters()) as counted:
+                requests = materialize(counted).where("address is not null")
+            matches = self._index.join(requests)
             matches = matches.select("line_id", "range_id", "address", *BOUNDS, "network", "rest")
             render_addresses(matches, "address", *BOUNDS).write.parquet(folder)
 
@@ -79,8 +88,8 @@ class HourlyHits(TableStreamJob):
     def _networks(self) -> NetworkIndex:
         return NetworkIndex(self._ranges)
 
-    def part(self) -> Column:
-        return F.floor(F.col("hour") / 24)
+    def table(self, spark: SparkSession) -> StoredTable:
+        return StoredTable(spark, self.table_path, self.schema, F.floor(F.col("hour") / 24))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("line")
@@ -110,8 +119,8 @@ class ClientVisits(TableStreamJob):
         super().__init__(spark, folder)
         self._pause = pause
 
-    def part(self) -> Column:
-        return epoch_day("visit_end")
+    def table(self, spark: SparkSession) -> StoredTable:
+        return StoredTable(spark, self.table_path, self.schema, epoch_day("visit_end"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("line")
@@ -137,7 +146,7 @@ class ClientVisits(TableStreamJob):
         start, end = F.col("visit_start") - self._pause, F.col("visit_end") + self._pause
         reach = F.sequence(epoch_day(start), epoch_day(end))
         reaching = table.read(others).where(F.exists(reach, lambda day: day.isin(days)))
-        return set(reaching.agg(F.collect_set(self.part())).first()[0])
+        return set(reaching.agg(F.collect_set(epoch_day("visit_end"))).first()[0])
 
     def read(self) -> DataFrame:
         times = {name: F.timestamp_seconds(name) for name in ("visit_start", "visit_end")}
@@ -155,8 +164,8 @@ class LogQuality(TableStreamJob):
         super().__init__(spark, folder)
         self._status = grade("n_lines", "n_valid", threshold)
 
-    def part(self) -> Column:
-        return F.lit(0)
+    def table(self, spark: SparkSession) -> StoredTable:
+        return StoredTable(spark, self.table_path, self.schema, F.lit(0))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(

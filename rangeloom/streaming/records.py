@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom.operators.grouping import bucket_totals, merge_bucket_totals, with_mean_and_spread
@@ -12,12 +12,16 @@ from rangeloom.operators.range_lists import newest_editions, parse_ranges
 from rangeloom.operators.records import RECORD, as_integer_pairs, is_integer_pair, split_records
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.publishing import publishing
-from rangeloom.sources.stored_table import StoredTable, address_part
+from rangeloom.sources.stored_table import LayeredTable
 from rangeloom.streaming.base import TableStreamJob
 
-# Runs of 2^16 neighbouring buckets share one of 256 parts, as a batch tends to hold nearby keys.
-_BUCKET_RUN_BITS = 16
-_BUCKET_PARTS = 256
+
+def _add_lines(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*BOUNDS, "network", "edition").agg(F.sum("n_lines").alias("n_lines"))
+
+
+def _current_entries(entries: DataFrame) -> DataFrame:
+    return _add_lines(newest_editions(entries))
 
 
 class CurrentRanges(TableStreamJob):
@@ -28,22 +32,14 @@ class CurrentRanges(TableStreamJob):
 
     schema = "range_begin long, range_end long, network string, edition int, n_lines long"
 
-    def part(self) -> Column:
-        return address_part("range_begin")
+    def table(self, spark: SparkSession) -> LayeredTable:
+        return LayeredTable(spark, self.table_path, self.schema, _current_entries)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_ranges(stream.select("edition", "line"))
 
-    def merge(self, table: StoredTable, batch: DataFrame, note: Mapping[str, Any]) -> None:
-        def summed(entries: DataFrame) -> DataFrame:
-            same = entries.groupBy(*BOUNDS, "network", "edition")
-            return same.agg(F.sum("n_lines").alias("n_lines"))
-
-        table.merge(
-            summed(batch.withColumn("n_lines", F.lit(1))),
-            lambda stored, new: summed(newest_editions(stored.unionByName(new))),
-            note,
-        )
+    def merge(self, table: LayeredTable, batch: DataFrame, note: Mapping[str, Any]) -> None:
+        table.merge(_add_lines(batch.withColumn("n_lines", F.lit(1))), note)
 
 
 class BucketStatistics(TableStreamJob):
@@ -59,10 +55,10 @@ class BucketStatistics(TableStreamJob):
         self._width = width
         self._quarantine = Location(spark, self.folder) / "quarantine"
 
-    def part(self) -> Column:
-        return F.pmod(F.shiftright("bucket_no", _BUCKET_RUN_BITS), F.lit(_BUCKET_PARTS))
+    def table(self, spark: SparkSession) -> LayeredTable:
+        return LayeredTable(spark, self.table_path, self.schema, merge_bucket_totals)
 
-    def merge(self, table: StoredTable, batch: DataFrame, note: Mapping[str, Any]) -> None:
+    def merge(self, table: LayeredTable, batch: DataFrame, note: Mapping[str, Any]) -> None:
         records = split_records(batch.withColumn("_line", F.col("line")))
         set_aside = self._quarantine / f"batch-{note['batch_id']:012}"
         if not set_aside.exists():
@@ -70,7 +66,7 @@ class BucketStatistics(TableStreamJob):
             with publishing(self.spark, str(set_aside)) as folder:
                 bad.write.parquet(folder)
         totals = bucket_totals(as_integer_pairs(records.where(is_integer_pair())), self._width)
-        table.merge(totals, lambda stored, new: merge_bucket_totals(stored.unionByName(new)), note)
+        table.merge(totals, note)
 
     def read(self) -> DataFrame:
         return with_mean_and_spread(super().read()).drop("value_sum", "spread")

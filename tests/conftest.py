@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from rangeloom import settings
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import write_tables, write_text
 
 # Hundreds of tiny jobs gain nothing from the optimising compiler, and fill a small code cache.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .getOrCreate()
@@ -34,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def strained(spark: SparkSession) -> SparkSession:
     """A session in which a few rows take the plans meant for huge, skewed data.
 
-    Nothing is broadcast, a dozen rows make a hot key or file, and the time zone is far from UTC.
+    Nothing is broadcast, a dozen rows make a hot key, and the time zone is far from UTC.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -42,7 +43,6 @@ def strained(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set(settings.HOT_GROUP_ROWS, "12")
-    session.conf.set(settings.WHOLE_FILE_ROWS, "12")
     return session
 
 
@@ -74,3 +74,24 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tiny_splits(spark: SparkSession) -> SparkSession:
+    """A session that reads files in splits of a few hundred bytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    return session
+
+
+@pytest.fixture
+def out(tmp_path: Path) -> Path:
+    return tmp_path / "out"
+
+
+@pytest.fixture
+def text(tmp_path: Path) -> Callable[[Iterable[str]], str]:
+    """Writes lines to a new input file and gives its path."""
+    names = (tmp_path / "in" / f"input-{number}.txt" for number in range(100))
+    return lambda lines: write_text(next(names), lines)

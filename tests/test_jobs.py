@@ -35,18 +35,6 @@ MATCHES = [
 ]
 
 
-@pytest.fixture
-def out(tmp_path):
-    return tmp_path / "out"
-
-
-@pytest.fixture
-def text(tmp_path):
-    """Writes lines to a new input file and gives its path."""
-    names = (tmp_path / "in" / f"input-{number}.txt" for number in range(100))
-    return lambda lines: write_text(next(names), lines)
-
-
 def test_attribution_writes_matches_and_accounts_for_every_line(any_session, text, out):
     report = attribution.attribute_log(any_session, [text(LOG), text(RANGES)], out, files=2)
     assert written_lines(out) == MATCHES
@@ -67,7 +55,7 @@ def test_attribution_writes_matches_and_accounts_for_every_line(any_session, tex
 
 def test_attribution_files_are_in_address_order_and_hold_the_rows(spark, small_dir, out):
     inputs = [table_dataset(small_dir, name) for name in ("access_log", "range_lines")]
-    report = attribution.attribute_log(spark, inputs, out)
+    report = attribution.attribute_log(spark, inputs, out, keep_rows=True)
     for lines in written_files(out).values():
         addresses = [IPv4Address(line.split("\t")[0]) for line in lines]
         assert addresses == sorted(addresses)
@@ -214,7 +202,8 @@ def test_a_bad_pair_fails_the_job_unless_its_file_is_left_out(spark, text, out):
     assert not out.exists()
     report = pairs.report_buckets(spark, inputs, out, skip_unloadable=True)
     assert written_lines(out) == ["  -2\t          -3   2           -4           -3            1"]
-    assert written_lines(out / pairs.LEFT_OUT_FOLDER) == ["input-1.txt"]
+    (left_out,) = written_lines(out / pairs.LEFT_OUT_FOLDER)
+    assert left_out.endswith(inputs[1])
     assert "input-1.txt" in report.warnings[0]
 
 
@@ -228,7 +217,7 @@ def test_a_report_replaces_the_last_unless_told_to_keep_it(spark, text, out):
 
 def test_the_audit_points_to_the_first_bad_line(spark, text, out):
     report = pairs.audit_pair_files(spark, [text(["1\t1"]), text(["1\t1", "2\t2", "", "x"])], out)
-    assert sorted(report.rows.collect()) == [
+    assert sorted(report.rows.drop("file_path").collect()) == [
         ("input-0.txt", 1, 0, None, True),
         ("input-1.txt", 4, 2, 3, False),
     ]
@@ -248,7 +237,7 @@ def test_a_later_sort_cuts_at_stored_split_points(spark, text, tmp_path, out):
 def test_join_files_are_sorted_under_a_header(any_session, text, out):
     left = text([f"k{number % 9}\tl{number}\t." for number in range(30)])
     right = text([f"k1\tr{number}" for number in range(9)] + ["lone\tr"])
-    report = joins.outer_join(any_session, [left, right], out)
+    report = joins.outer_join(any_session, [left, right], out, keep_rows=True)
     rows = []
     for header, *lines in written_files(out).values():
         assert header == "key\ta_value\tb_value\tplace in key"
@@ -321,26 +310,35 @@ def test_records_are_placed_by_one_slice_and_sorted_by_another(spark, text, out)
     assert all(int(one[1]) > int(other[1]) for keys in files for one, other in pairwise(keys))
 
 
-def test_a_group_has_one_file_which_is_split_if_it_is_large(strained, text, out):
-    source = text([f"bin 7 {number}" for number in range(100)] + ["bin 8 1", "lot 8 1"])
-    items.sort_within_groups(strained, [source], out)
+def test_a_huge_group_beside_small_ones_lies_in_one_plain_file(spark, text, tmp_path, out):
+    source = text(f"bin {7 if n < 700_000 else n % 100 + 10} {n}\tv" for n in range(701_000))
+    items.sort_within_groups(spark, [source], tmp_path / "sorted")
+    assert spark.read.parquet(str(tmp_path / "sorted")).count() == 701_000
+    files = [pq.read_table(file).to_pandas() for file in tmp_path.glob("sorted/part-*")]
+    (places,) = filter(len, (file.pos[file.group_field == "7"] for file in files))
+    assert places.tolist() == list(range(1, 700_001))
 
-    def places(pattern):
-        tables = [pq.ParquetFile(file).read() for file in sorted(out.glob(pattern))]
-        return [table["pos"].to_pylist() for table in tables if table.num_rows]
+    items.summarize_items(spark, [source], tmp_path / "summaries")
+    assert spark.sparkContext.sequenceFile(str(tmp_path / "summaries")).count() == 141_000
 
-    assert places("part-*") == [[1, 2]]
-    assert len(places("file_name=part-00005/part-*")) > 1
-    assert sum(places("file_name=part-00005/part-*"), []) == list(range(1, 101))
+    items.place_by_key_slices(spark, [source], out, files=3, place_by=[KeySlice(2, 2)])
+    placed = written_files(out).values()
+    assert sorted(sum(line[4:6] == "7 " for line in lines) for lines in placed) == [0, 0, 700_000]
+    assert spark.read.text(str(out)).count() == 701_000
 
 
-def test_many_tasks_write_a_large_file_and_keep_equal_keys_in_it(strained, text, out):
+def test_files_are_written_in_parts_only_on_request_and_then_all(strained, text, tmp_path, out):
     ordered = [f"0\t{value}" for value in range(200)] + [f"{key}\t0" for key in range(1, 101)]
-    report = pairs.sort_pairs(strained, [text(reversed(ordered))], out, files=2)
+    source, cuts = text(reversed(ordered)), tmp_path / "cuts"
+    pairs.sort_pairs(strained, [source], tmp_path / "whole", files=2)
+    assert written_files(tmp_path / "whole") == {0: ordered[:200], 1: ordered[200:]}
+
+    pairs.find_split_points(strained, [source], cuts, pieces=[2])
+    pairs.sort_pairs(strained, [source], out, files=2, cut_at=cuts, in_parts=True)
     first, second = (out / f"file_name=part-0000{number}" for number in (0, 1))
     assert (written_lines(first), written_lines(second)) == (ordered[:200], ordered[200:])
-    assert len(written_files(first)) > 1
-    assert report.counters["output"]["records"] == 300
+    assert len(written_files(first)) > 1 and not written_files(out)
+    assert strained.read.text(str(out)).count() == 300
 
 
 def test_each_stage_takes_in_what_the_last_gave_out(spark, text, out):

@@ -1,7 +1,7 @@
 """The models, by held-out accuracy, by their own objective and on planted patterns."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rangeloom.jobs.models import learn_network_kinds, predict_network_kinds
+from rangeloom.learning import rhythms
 from rangeloom.learning.anomalies import unusual_hours
 from rangeloom.plans import models
 from rangeloom.plans.attribution_sql import NARROWEST_RANGE_ATTRIBUTION
@@ -115,6 +116,39 @@ def test_planted_surges_and_outages_are_flagged_and_daily_peaks_are_not(any_sess
     ]
 
 
+def test_surges_and_both_kinds_of_outage_are_flagged_from_raw_lines(spark, tmp_path):
+    start, random = datetime(1970, 1, 1), Random(4)
+    counts = {(at, hour): random.randint(36, 44) for at in (1, 2) for hour in range(24 * 7)}
+    counts |= {(1, 30): 200, (2, 60): 0, (1, 100): 0, (2, 100): 0, (1, 190): 1, (2, 90_000): 1}
+    lines = [
+        log_line(at, start + timedelta(hours=hour))
+        for (at, hour), count in counts.items()
+        for _ in range(count)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        access_log=[(n, "web", "log", None, line) for n, line in enumerate(lines)],
+        service_log=[(n, "log", line) for n, line in enumerate(lines)],
+        range_lines=[(at, "ranges", range_line(at, at, f"net {at}")) for at in (1, 2)],
+    )
+    for query in (models.network_traffic_anomalies, models.service_traffic_anomalies):
+        hour = F.unix_seconds("hour_start") / 3600
+        assert sorted(query(spark, data_dir).select(hour, "network", "direction").collect()) == [
+            (30, "net 1", "surge"),
+            (60, "net 2", "drop"),
+            (100, "net 1", "drop"),
+            (100, "net 2", "drop"),
+        ]
+
+
+def test_clustering_fails_rather_than_leave_a_cluster_empty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [5, 0, 0, 0])
+    monkeypatch.setattr(rhythms, "_MOST_STARTS", 1)
+    data_dir = tables_with_networks_active_at(tmp_path, range(5))
+    with pytest.raises(RuntimeError, match="left a cluster empty"):
+        models.cluster_network_rhythms(spark, data_dir)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_the_models_cope_with_odd_and_missing_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

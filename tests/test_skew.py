@@ -32,6 +32,19 @@ def test_a_sample_finds_the_hot_key_and_no_other(spark):
     assert values(crowded.distinct()) == [-1]
 
 
+def test_there_is_no_limit_to_the_number_of_hot_keys(strained):
+    rows = strained.range(12_000 * 13).selectExpr("id div 13 as key")
+    ordinary, _ = HotKeys.find([rows], ["key"]).split(rows)
+    assert ordinary.isEmpty()
+
+
+def test_a_key_that_is_large_only_as_a_product_is_shared_out(spark):
+    side = spark.range(0, 1500, 1, 4).selectExpr("id div 1500 as key", "id")
+    joined = salted_join(side, side.toDF("key", "other"), ["key"], many_to_many=True)
+    sizes = values(joined.groupBy(F.spark_partition_id()).count().select("count"))
+    assert sum(sizes) == 1500**2 > 2 * max(sizes)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(strained, how):
     left = skewed(strained)
@@ -65,7 +78,9 @@ def test_broadcast_goes_by_measured_size_not_by_estimate(spark):
 def test_group_maxima_equal_a_window(strained):
     rows = skewed(strained)
     expected = rows.withColumn("top", F.max("value").over(Window.partitionBy("key")))
-    assert bag(with_group_max(rows, ["key"], F.col("value"), "top")) == bag(expected)
+    found = with_group_max(rows, ["key"], F.col("value"), "top")
+    assert bag(found) == bag(expected)
+    assert "Broadcast" not in physical_plan(found)
 
 
 @pytest.mark.parametrize("group", [[], ["key"]])

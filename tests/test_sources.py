@@ -1,5 +1,7 @@
 """File formats, publishing and stored tables."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,19 +16,11 @@ from rangeloom.sources.filesystem import Location
 from rangeloom.sources.publishing import publishing
 from rangeloom.sources.sequence_files import read_sequence_files, write_sequence_files
 from rangeloom.sources.stored_table import StoredTable
-from rangeloom.workspace import scratch_folder, shared_folder
+from rangeloom.workspace import scratch_folder, scratch_tables, shared_folder
 from tests.odd_tables import ODD_TEXTS
 from tests.support import bag, frame, values, write_text
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    return session
-
-
 @pytest.mark.parametrize("compression", [None, "bzip2", "deflate", "lz4", "snappy"])
 def test_sequence_files_keep_types_and_values(spark, tmp_path, compression):
     keys = [0, 1, -(2**63), 2**63 - 1] * 4
@@ -51,12 +45,12 @@ def test_mixed_datasets_keep_their_origin_and_skip_strays(spark, tmp_path, caplo
     listed = [tmp_path / "run 1+", tmp_path / "gone", f"sequence={tmp_path / 'run 2%'}"]
     found = datasets.existing(spark, listed)
     records = datasets.read_records(spark, found, only=datasets.NUMBERED_FILES)
-    assert sorted(records.drop("line_id").collect()) == [
+    assert sorted(records.drop("file_path", "file_split").collect()) == [
         ("run 1+", "part-00003", "bare", ""),
         ("run 1+", "part-00003", "k", "v\tw"),
         ("run 2%", "part-00000", "binary", "value"),
     ]
-    assert len(set(values(records.select("line_id")))) == 3
+    assert values(datasets.with_line_ids(records).select("line_id")) == [1, 2, 3]
     assert "gone, which does not exist" in caplog.text
 
 
@@ -128,6 +122,22 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in folder
 
 
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with scratch_tables(spark) as save:
+        saved = save(spark.range(9).selectExpr("id % 3").distinct())
+        assert sorted(values(saved)) == [0, 1, 2]
+    assert not any(Location(spark, file).exists() for file in saved.inputFiles())
+
+
+def test_a_run_removes_its_own_checkpoints_and_nothing_else(text, tmp_path, out):
+    others = write_text(tmp_path / "shared" / "someone else's", ["stays"])
+    options = ["--conf", f"spark.checkpoint.dir={tmp_path / 'shared'}"]
+    job = ["keep-requests", "--inputs", text(["1.2.3.4 x"]), "--output", out]
+    command = [sys.executable, "-m", "rangeloom", *options, *job]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert [str(path) for path in (tmp_path / "shared").rglob("*") if path.is_file()] == [others]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
