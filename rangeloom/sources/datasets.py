@@ -90,7 +90,7 @@ def _scan_sequence_files(
     files = with_origin(listing)
     wanted = files if only is None else files.where(F.col("file_name").rlike(only))
     records = read_sequence_files(spark, wanted.select("path").toArrow()["path"].to_pylist(), types)
-    uri = F.expr("replace(replace(input_file_name(), '%', '%25'), ':///', ':/')")
+    uri = F.expr("replace(replace(input_file_name(), '%', '%25'), ' ', '%20')")
     name = F.substring_index("file_path", "/", -1).alias("file_name")
     located = records.withColumn("file_path", uri).withColumn("file", F.struct("file_path", name))
     return with_origin(located, "file").withColumn("_split_start", F.input_file_block_start())
