@@ -59,7 +59,7 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _doubling_steps(width: int) -> Iterator[int]:
-    """The shifts by which a window of one element grows to ``width``, at most doubling each time."""
+    """The shifts by which a window of one element grows to ``width``, at most doubling."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

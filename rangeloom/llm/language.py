@@ -28,7 +28,7 @@ _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 # References are made of many short excerpts, so that no single document shapes a language.
 _EXCERPT_CHARACTERS = 128
-# All stretches of this length are parsed side by side; a phrase does not cross from one to the next.
+# All stretches of this length are parsed side by side; no phrase crosses from one to the next.
 LANE_BYTES = 256
 # Phrases are far from independent, so this many bits count as one doubling of the odds.
 _BITS_PER_DOUBLING = 8

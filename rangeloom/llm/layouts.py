@@ -77,7 +77,8 @@ class _Composer:
         body = "".join(blocks)
         body = self._named("content", body) if self._chance(0.25) else self._wrapped(body)
         tail = "" if self._is_unnamed else self._some(0.15, "sharing", "footer", "comments", "menu")
-        return self._holder(self._random.choice(["article", "article", "main"]), title + body + tail)
+        tag = self._random.choice(["article", "article", "main"])
+        return self._holder(tag, title + body + tail)
 
     def _paragraph(self, tag: str = "p") -> str:
         link = self._element("a", MAIN_LETTER, 3, 40) * self._chance(0.25)
@@ -128,7 +129,8 @@ class _Composer:
         author = f"<div>{self._element('a', _OTHER_LETTER, 4, 20)}</div>" * self._chance(0.8)
         said = self._element("p", _OTHER_LETTER, 10, 900)
         tag = "article" if self._is_semantic and self._chance(0.3) else "div"
-        return f"<{tag}>{author}{self._named('content', said) if self._chance(0.3) else said}</{tag}>"
+        said = self._named("content", said) if self._chance(0.3) else said
+        return f"<{tag}>{author}{said}</{tag}>"
 
     def _links(self, longest: int) -> str:
         links = [self._element("a", _OTHER_LETTER, 3, longest) for _ in self._times(6)]

@@ -150,7 +150,8 @@ class _Linker:
         links = self._links(self._thinned(self.save(self._unsettled(self.save(rest)))))
         merged = connected_components(classes.select("component").distinct().toDF("node"), links)
         renames = merged.selectExpr("node as component", "component as merged")
-        return lookup_join(classes, renames, ["component"]).selectExpr("node", "merged as component")
+        renamed = lookup_join(classes, renames, ["component"])
+        return renamed.selectExpr("node", "merged as component")
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The buckets that hold several classes. Those with the same members are one group."""

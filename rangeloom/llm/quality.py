@@ -112,7 +112,8 @@ def _sample(
             if size <= room:
                 tickets.append(ticket)
                 room -= size
-        fitting = docs.sparkSession.createDataFrame(pa.table({"ticket": pa.array(tickets, "int64")}))
+        listed = pa.table({"ticket": pa.array(tickets, pa.int64())})
+        fitting = docs.sparkSession.createDataFrame(listed)
         return examples.join(F.broadcast(fitting), "ticket").toArrow().sort_by("ticket")
 
 

@@ -26,7 +26,7 @@ def test_minimizer_runs_tile_the_windows_across_blocks():
     found = minimizer_runs(texts.symbols(), texts.starts, texts.lengths, gram=7, window=20)
     grams = rolling_hash(texts.symbols(), 7)
     windows = ranges(texts.starts, np.maximum(texts.lengths - 19, 0))
-    assert ranges(texts.starts[found.text] + found.start, found.windows).tolist() == windows.tolist()
+    assert np.array_equal(ranges(texts.starts[found.text] + found.start, found.windows), windows)
     smallest = grams[windows[:, None] + np.arange(14)].min(axis=1)
     assert (np.repeat(found.key, found.windows) == smallest.view(np.int64)).all()
     assert found.recurs[found.text == 3].tolist() == [True]

@@ -54,7 +54,8 @@ def test_decoding_finds_the_best_consistent_choice(nodes):
     margins = [margin for _, margin in nodes]
 
     def is_consistent(kept):
-        below = [[kept[c] for c in range(1, len(kept)) if parents[c] == n] for n in range(len(kept))]
+        every = range(len(kept))
+        below = [[kept[child] for child in every[1:] if parents[child] == node] for node in every]
         return all(own == any(children) for own, children in zip(kept, below) if children)
 
     choices = filter(is_consistent, product([False, True], repeat=len(nodes)))

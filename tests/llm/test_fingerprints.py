@@ -47,7 +47,7 @@ def test_differing_branches_locate_edits(spark):
     original = "\n".join(PARAGRAPHS)
     changed = [*PARAGRAPHS[:5], "A new one. In two parts", *PARAGRAPHS[5:]]
     changed[31] = changed[31].replace("?", " indeed?")
-    pairs = [(text, original) for text in (original, "\n".join(changed), "\n".join(PARAGRAPHS[::-1]))]
+    pairs = [("\n".join(lines), original) for lines in (PARAGRAPHS, changed, PARAGRAPHS[::-1])]
     assert compare(spark, [*pairs, ("other", original), (None, "")]) == [
         (1.0, []),
         (2 * 119 / (121 + 123), [(5, [0, 1]), (31, [1])]),

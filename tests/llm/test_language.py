@@ -49,7 +49,7 @@ def test_odd_rows(spark, labelled):
     predicted = [row.lang_pred for row in found]
     assert predicted[:11] == ["und"] * 4 + ["north"] * 5 + ["und", "north"]
     assert predicted[-2:] == ["south", "east"] and set(predicted[11:]) <= set(SYLLABLES)
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= score <= 1 and (score == 0) == (lang == "und") for _, lang, score in found)
     kept = keep_identified(docs, model, 0.9)
     assert kept.columns == docs.columns
     assert [row.doc_id for row in kept.collect()] == [r.doc_id for r in found if r.score >= 0.9]
