@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rangeloom.llm.arrays import ranges, rolling_hash, slices, taken
+from rangeloom.llm.arrays import mix, ranges, rolling_hash, slices, taken
 from rangeloom.llm.chaining import Anchor, align, chains
 from rangeloom.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed_texts
 from rangeloom.llm.minimizers import minimizer_runs, repeated_seeds
@@ -120,7 +120,11 @@ def _short_seeds(docs: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
 
 
 def _long_seeds(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Every k-mer of ``length`` words that overlaps one of a document's ``spans``."""
+    """The k-mers of ``length`` words that overlap one of a document's ``spans``.
+
+    In periodic text the same k-mer starts every few words. Of those that start within one length,
+    the first and the last cover the same words as all do, and so stand for them.
+    """
     words = Words.of(Texts.of(docs["text"]))
     text = docs["spans"].value_parent_indices().to_numpy()
     starts, ends = (bound.to_numpy() for bound in docs["spans"].flatten().flatten())
@@ -129,8 +133,12 @@ def _long_seeds(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:
     positions = np.unique(ranges(words.firsts[text] + starts, counts))
     text = np.searchsorted(words.firsts, positions, "right") - 1
     at = positions - words.firsts[text]
-    keys = rolling_hash(words.hashes, length).view(np.int64)[positions]
-    seeds = {"key": keys, "at": at, "start": at, "end": at + length}
+    keys = rolling_hash(words.hashes, length)[positions]
+    alike = keys ^ mix((positions - at % length).astype(np.uint64))
+    firsts, from_end = (np.unique(each, return_index=True)[1] for each in (alike, alike[::-1]))
+    kept = np.union1d(firsts, len(alike) - 1 - from_end)
+    text, at = text[kept], at[kept]
+    seeds = {"key": keys[kept].view(np.int64), "at": at, "start": at, "end": at + length}
     return pa.record_batch(taken(docs, KEY, text) | seeds | {"repeated": np.zeros(len(at), bool)})
 
 
