@@ -39,7 +39,9 @@ MIN_LENGTH = 100
 # Where a segment or a repeat first occurs in the corpus. With a length, this names a repeat.
 _FIRST = ["first_rank", "first_hash", "first_start"]
 _FIRST_SCHEMA = "first_rank long, first_hash long, first_start long"
-_GROUP = [*_FIRST, "length"]
+GROUP = [*_FIRST, "length"]
+# A group is open if one of its occurrences ends with its segment, and so may go on in the text.
+_FOUND = [*GROUP, "is_open"]
 
 
 def _segments(texts: Texts, gram: int, window: int) -> Runs:
@@ -79,6 +81,16 @@ def _outermost(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return order[np.diff(reach, prepend=0) > 0]
 
 
+def _down_to_open(repeats: np.ndarray, suffix_lengths: np.ndarray) -> np.ndarray:
+    """The intervals that lie below no open one. The others may lack occurrences."""
+    tops, sizes, lengths = repeats.T
+    open_ones = np.flatnonzero(suffix_lengths[tops] == lengths)
+    outer = open_ones[_outermost(tops[open_ones], sizes[open_ones])]
+    longest = suffix_lengths.copy()
+    longest[ranges(tops[outer], sizes[outer])] = lengths[outer].repeat(sizes[outer])
+    return repeats[lengths <= longest[tops]]
+
+
 def _scan(
     batches: Iterator[pa.RecordBatch], min_length: int, nested: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -91,18 +103,22 @@ def _scan(
         place["first_start"] += suffixes.offset
         by_place = np.lexsort([place[name] for name in reversed(_FIRST)])
         seniority = np.argsort(by_place)
+        suffix_lengths = texts.lengths[suffixes.text] - suffixes.offset
         repeats = suffixes.maximal_repeats()
+        if nested:
+            repeats = _down_to_open(repeats, suffix_lengths)
         for some in cuts(repeats[:, 1], len(by_place) + 1):
             tops, sizes, lengths = repeats[some].T
             member, length = ranges(tops, sizes), np.repeat(lengths, sizes)
             first = by_place[np.minimum.reduceat(seniority[member], starts_of(sizes))].repeat(sizes)
             text, start = suffixes.text[member], suffixes.offset[member]
+            is_open = np.repeat(suffix_lengths[tops] == lengths, sizes)
             wanted = nested | (length == texts.lengths[text])
             later = np.flatnonzero(position[member] != position[first])
             wanted[later[_outermost(position[member[later]], length[later])]] = True
             yield pa.record_batch(
                 taken(segments, ["segment"], text[wanted])
-                | {"offset": start[wanted], "length": length[wanted]}
+                | {"offset": start[wanted], "length": length[wanted], "is_open": is_open[wanted]}
                 | {name: values[first[wanted]] for name, values in place.items()}
             )
 
@@ -143,7 +159,7 @@ class _Search:
             "key",
             "body",
         )
-        return self._in_pieces(pieces, grams[1:]).select("holder.*", "start", *_GROUP)
+        return self._in_pieces(pieces, grams[1:]).select("holder.*", "start", *_FOUND)
 
     def _in_pieces(self, pieces: DataFrame, finer_grams: Sequence[int]) -> DataFrame:
         """Occurrences by ``holder``: the document or coarser segment that a piece was cut from."""
@@ -155,7 +171,7 @@ class _Search:
         segments = self.save(merged.select("key", "body", "copies", "first.*"))
         found = self.save(self._in_segments(segments.withColumn("segment", digest), finer_grams))
         spread = salted_join(pieces.select("segment", "holder", "start"), found, ["segment"])
-        return spread.select("holder", F.expr("start + offset as start"), *_GROUP)
+        return spread.select("holder", F.expr("start + offset as start"), *_FOUND)
 
     def _in_segments(self, segments: DataFrame, finer_grams: Sequence[int]) -> DataFrame:
         if not finer_grams:
@@ -171,17 +187,26 @@ class _Search:
             partial(_cut_finer, gram=finer_grams[0], window=self.min_length),
             f"holder binary, copies long, {_FIRST_SCHEMA}, start long, key long, body binary",
         )
-        in_crowds = self._in_pieces(finer, finer_grams[1:]).toDF("segment", "offset", *_GROUP)
+        in_crowds = self._in_pieces(finer, finer_grams[1:]).toDF("segment", "offset", *_FOUND)
         return self._scan(crowded.join(segments, ["key"], "left_anti")).unionByName(in_crowds)
 
     def _scan(self, segments: DataFrame) -> DataFrame:
         shards = segments.repartition(settings.task_count(segments.sparkSession), "key")
         return shards.sortWithinPartitions("key").mapInArrow(
             partial(_scan, min_length=self.min_length, nested=self.nested),
-            f"segment binary, offset long, length long, {_FIRST_SCHEMA}",
+            f"segment binary, offset long, length long, is_open boolean, {_FIRST_SCHEMA}",
         )
 
 
+def repeats_in_segments(texts: DataFrame, min_length: int, save: Save) -> DataFrame:
+    """All occurrences in keyed ``texts`` of the repeats that are maximal as far as segments show.
+
+    A row has the document's key, the ``start`` there, the `GROUP` and whether that ``is_open``.
+    Rows may come twice. Longer repeats that start with an open one are left out.
+    """
+    return _Search(min_length, True, save).in_documents(texts)
+
+
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Remove every byte that is covered by ``min_length`` bytes which also start earlier.
 
@@ -204,66 +229,3 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         covered("spans").alias("n_removed"),
         bytes_outside("text", "spans").alias("kept"),
     )
-
-
-def _agreement(one: np.ndarray, other: np.ndarray) -> int:
-    """The length of the common prefix, found at a cost in proportion to it."""
-    limit, checked = min(len(one), len(other)), 0
-    while checked < limit:
-        end = min(2 * checked + MIN_LENGTH, limit)
-        if (differs := one[checked:end] != other[checked:end]).any():
-            return checked + int(differs.argmax())
-        checked = end
-    return limit
-
-
-def _reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How far each occurrence agrees with the first of its group, before and from its start."""
-    for pairs in slices(batches):
-        reaches = []
-        for number in range(len(pairs)):
-            (pair,) = pairs.slice(number, 1).to_pylist()
-            own, first = (np.frombuffer(pair[side], np.uint8) for side in ("text", "first_text"))
-            agreed: dict[int, range] = {}
-            for place in pair["places"]:
-                start, first_start = place["start"], place["first_start"]
-                if start not in agreed.get(start - first_start, ()):
-                    agreed[start - first_start] = range(
-                        start - _agreement(own[:start][::-1], first[:first_start][::-1]),
-                        start + _agreement(own[start:], first[first_start:]),
-                    )
-                match = agreed[start - first_start]
-                group = (pair["first_rank"], pair["first_hash"], first_start, place["length"])
-                reaches.append((*group, start - match.start, match.stop - start))
-        yield pa.record_batch(list(np.array(reaches, np.int64).T), [*_GROUP, "back", "forth"])
-
-
-def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Maximal repeats of ``min_length`` bytes or more, each with all of its occurrences.
-
-    A row is one occurrence, at byte ``start`` of ``doc_id``. Its group is named by ``length`` and
-    by the earliest occurrence, ``first_doc_id`` and ``first_start``. Repeats that reach the border
-    of a segment are extended in the texts, so no group can grow to either side.
-
-    Each repeated string of ``min_length`` bytes has the group that occurs exactly where it does.
-    A rarer, longer repeat is also reported if a single segment tells it from the more frequent
-    ones, but not if that takes differences which lie far apart.
-    """
-    texts = keyed_texts(docs)
-    bodies = texts.dropDuplicates(KEY).withColumn("text", F.col("text").cast("binary"))
-    with scratch_tables(docs.sparkSession) as save:
-        found = save(_Search(min_length, True, save).in_documents(texts))
-        places = F.sort_array(F.collect_list(F.struct("start", "first_start", "length")))
-        pairs = save(found.groupBy(*KEY, *_FIRST[:2]).agg(places.alias("places")).join(bodies, KEY))
-        both = salted_join(pairs, bodies.toDF(*_FIRST[:2], "first_text"), _FIRST[:2])
-        reaches = both.mapInArrow(_reaches, f"{_FIRST_SCHEMA}, length long, back long, forth long")
-        common = reaches.groupBy(*_GROUP).agg(*(F.min(way).alias(way) for way in ("back", "forth")))
-        extended = salted_join(found, save(common), _GROUP).select(
-            "doc_hash",
-            id_of("doc_rank").alias("doc_id"),
-            F.expr("start - back as start"),
-            F.expr("back + forth as length"),
-            id_of("first_rank").alias("first_doc_id"),
-            F.expr("first_start - back as first_start"),
-        )
-        return save_table(extended.distinct().drop("doc_hash"))

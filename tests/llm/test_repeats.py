@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rangeloom.llm.queries import exact_repeats
-from rangeloom.llm.repeats import remove_repeats, repeat_groups
+from rangeloom.llm.repeat_groups import find_repeat_groups
+from rangeloom.llm.repeats import remove_repeats
 from rangeloom.llm.suffix_array import SuffixArray
 from rangeloom.llm.words import Texts
 from tests.llm.support import corpus, edited, odd_rows, prose
@@ -51,6 +52,15 @@ def maximal_by_brute_force(texts, least):
     }
 
 
+def maximal(spark, texts, least):
+    groups = defaultdict(list)
+    for row in find_repeat_groups(corpus(spark, enumerate(texts)), least).occurrences().collect():
+        name = (row.length, row.n_occurrences, (row.first_doc_id, row.first_start))
+        groups[name].append((row.doc_id, row.start))
+    assert all((len(places), min(places)) == name[1:] for name, places in groups.items())
+    return {(name[0], frozenset(places)) for name, places in groups.items()}
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab\0", min_size=3, max_size=14), min_size=1, max_size=4))
 def test_the_interval_tree_gives_exactly_the_maximal_repeats(texts):
@@ -82,12 +92,33 @@ def test_groups_are_maximal_and_hold_all_occurrences(spark):
     whole, inner = (prose(seed, 14, "north").encode("ascii", "ignore").decode() for seed in "ab")
     long = whole[:50] + inner + whole[50:]
     texts = [f"1{long}2", f"3{long}4", f"5{inner}6{inner}7", inner, "nothing to see"]
-    groups = defaultdict(set)
-    for row in repeat_groups(corpus(spark, enumerate(texts)), 24).collect():
-        groups[row.length, row.first_doc_id, row.first_start].add((row.doc_id, row.start))
-    assert all(min(places) == name[1:] for name, places in groups.items())
-    found = {(name[0], frozenset(places)) for name, places in groups.items()}
-    assert found == maximal_by_brute_force(texts, 24)
+    assert maximal(spark, texts, 24) == maximal_by_brute_force(texts, 24)
+
+
+def test_every_maximal_repeat_is_found_in_dense_and_periodic_texts(any_session):
+    random = Random(1)
+    texts = ["".join(random.choices("aaab", k=random.randint(0, 60))) for _ in range(25)]
+    texts += ["xy" * 20, "z" * 30, "\0" * 9]
+    assert maximal(any_session, texts, 6) == maximal_by_brute_force(texts, 6)
+
+
+def test_differences_that_lie_far_apart_tell_groups_apart(spark):
+    middle = "".join(Random(2).choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    texts = [f"1{middle}2", f"3{middle}2", f"1{middle}4", f"5{middle[:300]}", middle, middle]
+    assert maximal(spark, texts, 6) == maximal_by_brute_force(texts, 6)
+
+
+def test_groups_of_odd_rows(spark):
+    found = find_repeat_groups(corpus(spark, odd_rows()))
+    run_start = len(odd_rows()[-2][1].encode()) - 3000
+    expected = [(len(prose("twice", 80).encode()), 2, 4, 0)]
+    expected += [(length, 131 - length, 7, 0) for length in range(100, 130)]
+    expected += [(length, 3001 - length, 7, run_start) for length in range(100, 3000)]
+    assert sorted(found.groups.drop("chain").collect()) == sorted(expected)
+    assert found.members.count() < 20 * 3000
+    twice = found.occurrences("first_doc_id = 4").select("doc_id", "start")
+    assert set(twice.collect()) == {(4, 0), (None, 0)}
+    assert not maximal(spark, [], 100)
 
 
 def test_the_query_matches_brute_force(spark, small_dir):
