@@ -83,11 +83,22 @@ def likeness(tree: ColumnOrName, other: ColumnOrName) -> Column:
     return bind(F.array(_leaves_and_root(tree), _leaves_and_root(other)), dice)
 
 
+def _is_missing(value: Column, ordered: Column) -> Column:
+    """Whether a sorted array lacks the value. A binary search keeps long texts near linear."""
+
+    def advance(low: Column, bit: Column) -> Column:
+        high = low + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, high) <= value, high).otherwise(low)
+
+    bits = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+    return ~F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
+
+
 def _lacking(nodes: Column, other_hashes: Column) -> Column:
     """The nodes whose hash is not among the others."""
     return bind(
-        F.array_except(nodes["hash"], other_hashes),
-        lambda new: F.filter(nodes, lambda node: F.array_contains(new, node["hash"])),
+        F.sort_array(other_hashes),
+        lambda known: F.filter(nodes, lambda node: _is_missing(node["hash"], known)),
     )
 
 
@@ -101,13 +112,15 @@ def locate_edits(tree: ColumnOrName, other: ColumnOrName) -> Column:
 
     def compare(both: Column) -> Column:
         own, replaced = both[0], both[1]
-        unseen = F.array_except(F.flatten(own["sentences"]), F.flatten(replaced["sentences"]))
         edited = _lacking(own, replaced["hash"])
-        return bind(unseen, lambda new: F.transform(edited, lambda each: describe(each, new)))
+        return bind(
+            F.sort_array(F.flatten(replaced["sentences"])),
+            lambda known: F.transform(edited, lambda each: describe(each, known)),
+        )
 
-    def describe(paragraph: Column, new: Column) -> Column:
+    def describe(paragraph: Column, known: Column) -> Column:
         numbers = F.transform(
-            paragraph["sentences"], lambda leaf, at: F.when(F.array_contains(new, leaf), at)
+            paragraph["sentences"], lambda leaf, at: F.when(_is_missing(leaf, known), at)
         )
         number = paragraph["number"].alias("paragraph")
         return F.struct(number, F.array_compact(numbers).alias("sentences"))

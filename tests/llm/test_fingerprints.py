@@ -55,3 +55,10 @@ def test_differing_branches_locate_edits(spark):
         (0.0, [(0, [0])]),
         (1.0, []),
     ]
+
+
+def test_edits_all_over_a_very_long_text_are_located(spark):
+    lines = [f"Line {number}. Its end {number}" for number in range(60_000)]
+    changed = [f"{line} anew" if number % 2 else line for number, line in enumerate(lines)]
+    ((_, edits),) = compare(spark, [("\n".join(changed), "\n".join(lines))])
+    assert edits == [(number, [1]) for number in range(1, len(lines), 2)]
