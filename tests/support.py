@@ -1,10 +1,13 @@
 """Helpers to build small inputs and to compare results."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from ipaddress import IPv4Address
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -70,6 +73,36 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Take away what a lost executor would: all shuffle output and all cached blocks.
+
+    That happens while jobs run, at most once to each. The block fails if no stage had to be tried
+    again, since it has then shown nothing.
+    """
+    context, status, done = spark.sparkContext._jsc, spark.sparkContext.statusTracker(), Event()
+
+    def strike() -> set[int]:
+        struck: set[int] = set()
+        while not done.wait(0.01):
+            if (running := status.getActiveJobsIds()) and struck.isdisjoint(running):
+                context.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+                for cached in context.getPersistentRDDs():
+                    context.sc().env().blockManager().master().removeRdd(cached, False)
+                struck.update(running)
+        return struck
+
+    with ThreadPoolExecutor(1) as thread:
+        striking = thread.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    jobs = filter(None, map(status.getJobInfo, striking.result()))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId > 0 for stage in stages)
+
+
 def write_text(path: Path, lines: Iterable[str]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
