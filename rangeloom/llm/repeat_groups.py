@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangeloom.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed_texts
-from rangeloom.llm.repeats import GROUP, MIN_LENGTH, repeats_in_segments
+from rangeloom.llm.repeats import FIRST, MIN_LENGTH, repeats_in_segments
 from rangeloom.operators.skew import LookupTable, lookup_join, salted_join
 from rangeloom.workspace import Save, save_table, scratch_tables
 
@@ -77,17 +77,20 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _interval_members(found: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Each interval as a chain of one group, with the bytes that precede it in the texts."""
+    """The intervals with one first occurrence as a chain, with the bytes before it in the texts.
+
+    An open interval ends its chain and is not known to branch, so its members share one ``after``.
+    """
 
     def with_before(place: Column) -> Column:
         byte = F.conv(F.hex(F.substring("text", place["start"], 1)), 16, 10).cast("long")
         return place.withField("before", F.when(place["start"] > 0, byte).otherwise(_BORDER))
 
-    place = F.struct(_name(*GROUP), "start", F.col("length").alias("reach"), "is_open")
+    place = F.struct(_name(*FIRST), "start", F.col("length").alias("reach"), "is_open")
     places = found.groupBy(*KEY).agg(F.collect_set(place).alias("places"))
     in_texts = places.join(bodies.hint("merge"), KEY)
     members = in_texts.select(*KEY, F.inline(F.transform("places", with_before)))
-    return members.withColumn("after", F.lit(_BORDER).cast("long"))
+    return members.withColumn("after", F.when(F.col("is_open"), 0).otherwise(_BORDER))
 
 
 def _pivots(sets: DataFrame) -> LookupTable:
@@ -132,7 +135,8 @@ def _members(texts: DataFrame, min_length: int, save: Save) -> DataFrame:
     distinct = _texts_of(found, texts).dropDuplicates(KEY)
     bodies = save(distinct.withColumn("text", F.col("text").cast("binary")))
     intervals = save(_interval_members(found, bodies))
-    members, sets = intervals.where("not is_open").select(*_MEMBER), intervals.where("is_open")
+    members = intervals.select(*_MEMBER)
+    sets = intervals.where("is_open").withColumn("chain", _name(F.hex("chain")))
     while (pivots := _pivots(sets)).row_count:
         sets = pivots.join(sets, ["chain"])
         bodies = save(_texts_of(sets, bodies))

@@ -37,11 +37,10 @@ from rangeloom.workspace import Save, save_table, scratch_tables
 MIN_LENGTH = 100
 
 # Where a segment or a repeat first occurs in the corpus. With a length, this names a repeat.
-_FIRST = ["first_rank", "first_hash", "first_start"]
+FIRST = ["first_rank", "first_hash", "first_start"]
 _FIRST_SCHEMA = "first_rank long, first_hash long, first_start long"
-GROUP = [*_FIRST, "length"]
 # A group is open if one of its occurrences ends with its segment, and so may go on in the text.
-_FOUND = [*GROUP, "is_open"]
+_FOUND = [*FIRST, "length", "is_open"]
 
 
 def _segments(texts: Texts, gram: int, window: int) -> Runs:
@@ -68,7 +67,7 @@ def _cut_finer(
         found = _segments(texts, gram, window)
         starts = texts.starts[found.text] + found.start
         bounds = zip(starts.tolist(), (starts + found.windows + window - 1).tolist())
-        pieces = taken(segments, ["holder", "copies", *_FIRST], found.text)
+        pieces = taken(segments, ["holder", "copies", *FIRST], found.text)
         pieces["first_start"] = pieces["first_start"].to_numpy() + found.start
         bodies = pa.array([texts.raw[start:end] for start, end in bounds], pa.binary())
         yield pa.record_batch(pieces | {"start": found.start, "key": found.key, "body": bodies})
@@ -91,6 +90,17 @@ def _down_to_open(repeats: np.ndarray, suffix_lengths: np.ndarray) -> np.ndarray
     return repeats[lengths <= longest[tops]]
 
 
+def _innermost(member: np.ndarray, first: np.ndarray, last_first: np.ndarray) -> np.ndarray:
+    """Of a suffix's intervals with the same ``first`` occurrence, the number of the longest.
+
+    Inner intervals come before outer ones, and ``last_first`` is kept up from call to call.
+    """
+    _, longest = np.unique(member * len(last_first) + first, return_index=True)
+    unseen = longest[last_first[member[longest]] != first[longest]]
+    last_first[member] = first
+    return unseen
+
+
 def _scan(
     batches: Iterator[pa.RecordBatch], min_length: int, nested: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -99,23 +109,27 @@ def _scan(
         texts = Texts.of(segments["body"])
         suffixes = SuffixArray.of(texts, segments["copies"].to_numpy() > 1, min_length)
         position = texts.starts[suffixes.text] + suffixes.offset
-        place = {name: segments[name].to_numpy()[suffixes.text] for name in _FIRST}
+        place = {name: segments[name].to_numpy()[suffixes.text] for name in FIRST}
         place["first_start"] += suffixes.offset
-        by_place = np.lexsort([place[name] for name in reversed(_FIRST)])
+        by_place = np.lexsort([place[name] for name in reversed(FIRST)])
         seniority = np.argsort(by_place)
         suffix_lengths = texts.lengths[suffixes.text] - suffixes.offset
         repeats = suffixes.maximal_repeats()
         if nested:
             repeats = _down_to_open(repeats, suffix_lengths)
+        last_first = np.full(len(by_place), -1)
         for some in cuts(repeats[:, 1], len(by_place) + 1):
             tops, sizes, lengths = repeats[some].T
             member, length = ranges(tops, sizes), np.repeat(lengths, sizes)
             first = by_place[np.minimum.reduceat(seniority[member], starts_of(sizes))].repeat(sizes)
             text, start = suffixes.text[member], suffixes.offset[member]
             is_open = np.repeat(suffix_lengths[tops] == lengths, sizes)
-            wanted = nested | (length == texts.lengths[text])
-            later = np.flatnonzero(position[member] != position[first])
-            wanted[later[_outermost(position[member[later]], length[later])]] = True
+            if nested:
+                wanted = _innermost(member, first, last_first)
+            else:
+                wanted = length == texts.lengths[text]
+                later = np.flatnonzero(position[member] != position[first])
+                wanted[later[_outermost(position[member[later]], length[later])]] = True
             yield pa.record_batch(
                 taken(segments, ["segment"], text[wanted])
                 | {"offset": start[wanted], "length": length[wanted], "is_open": is_open[wanted]}
@@ -154,7 +168,7 @@ class _Search:
         pieces = cut_out.select(
             F.struct(*KEY).alias("holder"),
             F.lit(1).alias("copies"),
-            *(F.col(own).alias(first) for own, first in zip([*KEY, "start"], _FIRST)),
+            *(F.col(own).alias(first) for own, first in zip([*KEY, "start"], FIRST)),
             "start",
             "key",
             "body",
@@ -166,7 +180,7 @@ class _Search:
         digest = F.unhex(F.md5("body"))
         pieces = self.save(pieces).withColumn("segment", digest)
         merged = pieces.groupBy("key", "body").agg(
-            F.min(F.struct(*_FIRST)).alias("first"), F.sum("copies").alias("copies")
+            F.min(F.struct(*FIRST)).alias("first"), F.sum("copies").alias("copies")
         )
         segments = self.save(merged.select("key", "body", "copies", "first.*"))
         found = self.save(self._in_segments(segments.withColumn("segment", digest), finer_grams))
@@ -201,8 +215,9 @@ class _Search:
 def repeats_in_segments(texts: DataFrame, min_length: int, save: Save) -> DataFrame:
     """All occurrences in keyed ``texts`` of the repeats that are maximal as far as segments show.
 
-    A row has the document's key, the ``start`` there, the `GROUP` and whether that ``is_open``.
-    Rows may come twice. Longer repeats that start with an open one are left out.
+    A row has the document's key, the ``start`` there, and the repeat's `FIRST` and ``length``.
+    It also stands for the shorter groups with the same first occurrence, and may come twice.
+    If the repeat ``is_open``, longer ones that start with it are left out.
     """
     return _Search(min_length, True, save).in_documents(texts)
 
@@ -218,7 +233,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     texts = keyed_texts(docs)
     with scratch_tables(docs.sparkSession) as save:
         found = _Search(min_length, False, save).in_documents(texts)
-        later = found.where(F.array(*KEY, "start") != F.array(*_FIRST))
+        later = found.where(F.array(*KEY, "start") != F.array(*FIRST))
         spans = union_of_spans("start", F.col("start") + F.col("length"))
         removals = save_table(later.groupBy(*KEY).agg(spans.alias("spans")))
     marked = salted_join(texts, removals, KEY, "left")

@@ -121,6 +121,17 @@ def test_groups_of_odd_rows(spark):
     assert not maximal(spark, [], 100)
 
 
+def test_the_later_occurrences_of_all_groups_cover_what_is_removed(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    later = defaultdict(set)
+    for row in find_repeat_groups(docs).occurrences().collect():
+        if (row.doc_id, row.start) != (row.first_doc_id, row.first_start):
+            later[row.doc_id].update(range(row.start, row.start + row.length))
+    expected = removed_by_brute_force(list(map(tuple, docs.collect())), 100)
+    assert later
+    assert all(len(later[doc_id]) == n_removed for doc_id, _, n_removed, *_ in expected)
+
+
 def test_the_query_matches_brute_force(spark, small_dir):
     table = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
     expected = removed_by_brute_force(list(zip(table["doc_id"], table["text"])), 100)
