@@ -4,9 +4,12 @@ A text is cut into phrases, each the longest match in a language's reference tex
 more. The number of phrases, times the bits that it takes to point into that reference, estimates
 the cross-entropy; the language with the least wins. Texts are compared as lower-case UTF-8 with
 one space for each run of ASCII characters other than letters.
+
+The languages also compete with spelling the text out byte by byte. A text that no reference can
+shorten, such as one in another script, is in none of them and gets a score near 0. An unknown
+language in a known script is usually still shortened, and passes for its nearest relative.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -32,6 +35,9 @@ _EXCERPT_CHARACTERS = 128
 LANE_BYTES = 256
 # Phrases are far from independent, so this many bits count as one doubling of the odds.
 _BITS_PER_DOUBLING = 8
+# Odds are held within this many doublings, so that a score never rounds to 0.
+_MOST_DOUBLINGS = 64
+_SYMBOL_BITS = 8
 
 
 def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +85,10 @@ def suffix_automaton(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
     return columns, table
 
 
-def count_phrases(texts: pa.Array, automata: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each text and automaton, the number of phrases that end in a mismatch."""
-    symbols, lengths = normalize(texts)
+def count_phrases(
+    symbols: np.ndarray, lengths: np.ndarray, automata: list[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """For each normalised text and automaton, the number of phrases that end in a mismatch."""
     lanes = lengths // LANE_BYTES + 1
     padded = np.zeros(lanes.sum() * LANE_BYTES, np.uint8)
     padded[ranges(starts_of(lanes) * LANE_BYTES, lengths)] = symbols
@@ -98,6 +105,13 @@ def count_phrases(texts: pa.Array, automata: list[tuple[np.ndarray, np.ndarray]]
     return phrases
 
 
+def _confidence(bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The probability of each text's cheapest language, against the others and against none."""
+    rivals = np.column_stack([bits, lengths * _SYMBOL_BITS])
+    doublings = (bits.min(axis=1, keepdims=True) - rivals) / _BITS_PER_DOUBLING
+    return 1 / np.exp2(np.minimum(doublings, _MOST_DOUBLINGS)).sum(axis=1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The normalised reference text of each language."""
@@ -140,7 +154,7 @@ class LanguageModel:
         return cls({lang: normalize(pa.array(own))[0].tobytes() for lang, own in samples.items()})
 
     def identify(self, spark: SparkSession, text: ColumnOrName) -> Column:
-        """The likeliest ``lang`` of a text, and the ``score`` from 0 to 1 that it has among all.
+        """The likeliest ``lang`` of a text, and as ``score`` the probability that it is right.
 
         A tie goes to the first language in order of names. A null text, one without a letter, and
         any text under a model that knows no language are `UNDETERMINED` with score 0.
@@ -150,14 +164,14 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         references = [self.references[name] for name in names]
         automata = spark.sparkContext.broadcast(list(map(suffix_automaton, references)))
-        phrase_bits = np.array([math.log2(len(reference) + 1) + 8 for reference in references])
+        phrase_bits = np.log2([len(reference) + 1 for reference in references]) + _SYMBOL_BITS
 
         def classify(texts: pa.Array) -> pa.Array:
-            bits = count_phrases(texts, automata.value) * phrase_bits
-            odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / _BITS_PER_DOUBLING)
+            symbols, lengths = normalize(texts)
+            bits = count_phrases(symbols, lengths, automata.value) * phrase_bits
             has_letter = pc.match_substring_regex(texts, _LETTER)
             lang = pc.if_else(has_letter, pa.array(names).take(bits.argmin(axis=1)), UNDETERMINED)
-            score = pc.if_else(has_letter, 1 / odds.sum(axis=1), 0.0)
+            score = pc.if_else(has_letter, _confidence(bits, lengths), 0.0)
             return pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
         return map_texts(text, classify, "struct<lang string, score double>")

@@ -37,7 +37,8 @@ def test_phrases_are_longest_matches(reference, text, times):
         if phrase not in reference.encode():
             expected, phrase = expected + 1, b""
     automaton = suffix_automaton(reference.encode())
-    assert count_phrases(pa.array(["other", text * times]), [automaton])[1, 0] == expected
+    texts = normalize(pa.array(["other", text * times]))
+    assert count_phrases(*texts, [automaton])[1, 0] == expected
 
 
 def test_odd_rows(spark, labelled):
@@ -56,6 +57,16 @@ def test_odd_rows(spark, labelled):
     assert identify_languages(corpus(spark, []), model).count() == 0
 
 
+def test_text_in_no_known_language_scores_low_and_is_rejected(spark, labelled):
+    strange = ["日本語のテキストです。" * 400, "ελληνικό κείμενο " * 3, "wqw xjxw qqwx " * 300]
+    known = [prose("new", 200), prose("new", 4), f"{prose('new', 60)} 日本語 😀"]
+    docs = corpus(spark, enumerate(strange + known))
+    for model in map(LanguageModel.fit, (labelled, labelled.where("lang = 'north'"))):
+        found = identify_languages(docs, model).collect()
+        assert all(row.lang_pred in SYLLABLES and 0 < row.score < 0.01 for row in found[:3])
+        assert [row.text for row in keep_identified(docs, model).collect()] == known
+
+
 def test_without_labels_nothing_is_determined(spark, labelled):
     model, docs = LanguageModel.fit(labelled.limit(0)), corpus(spark, [(1, "text"), (2, "12")])
     assert identify_languages(docs, model).collect() == [(1, "und", 0), (2, "und", 0)]
