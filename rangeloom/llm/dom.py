@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -36,7 +37,7 @@ HINT_WORDS = {
     "content": "article body content entry main post story text",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip",
     "header": "header masthead topbar",
-    "footer": "colophon contentinfo copyright footer legal",
+    "footer": "address colophon contentinfo copyright footer legal",
     "sidebar": "aside complementary popular recommended related side sidebar tags widget",
     "notice": "alert banner consent cookie cookies dialog gdpr modal notice popup",
     "advert": "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored",
@@ -44,6 +45,13 @@ HINT_WORDS = {
     "comments": "comment comments discussion replies reply respond responses",
     "sharing": "follow share sharing social",
 }
+# Words for a place or a shape, which names such as "topnav" and "adbox" run together with a hint.
+_FILLER_WORDS = (
+    "area bar block bottom box col column container left links list page panel reader right "
+    "section site slot sub top unit user wrap wrapper"
+)
+# Words after which a name gives a state or a topic, as in "has-sidebar" and "category-social".
+_QUALIFIERS = frozenset("category has no tag with without".split())
 # The groups of tags that the features tell apart.
 _TAG_GROUPS = (
     "article main",
@@ -57,8 +65,11 @@ _TAG_GROUPS = (
 
 HINT_BITS = {hint: 1 << bit for bit, hint in enumerate(HINT_WORDS)}
 _BIT_OF_WORD = {word: HINT_BITS[hint] for hint, own in HINT_WORDS.items() for word in own.split()}
+_BIT_OF_PART = dict.fromkeys(_FILLER_WORDS.split(), 0) | _BIT_OF_WORD
+_LONGEST_PART = max(map(len, _BIT_OF_PART))
 _GROUP_OF_TAG = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _LANDMARK, _TITLE = _GROUP_OF_TAG["article"], _GROUP_OF_TAG["h1"]
+_HEADINGS = (_TITLE, _GROUP_OF_TAG["h2"])
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -121,7 +132,8 @@ class _Parser(HTMLParser):
             hints = 0 if tag == "body" else hints | _BIT_OF_WORD.get(tag, 0)
             node = self._add(node, _GROUP_OF_TAG.get(tag, -1), hints, "")
         self._places[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, node, block, is_link or tag == "a", is_unseen))
+        is_link = is_link or (tag == "a" and "href" in dict(attrs))
+        self._stack.append(_Open(tag, node, block, is_link, is_unseen))
 
     def handle_endtag(self, tag: str) -> None:
         places = self._places[tag]
@@ -156,13 +168,34 @@ class _Parser(HTMLParser):
         return number
 
 
+def _hints_of_word(word: str) -> int:
+    """The hints of a known word, or of two that are run together."""
+    if word in _BIT_OF_PART:
+        return _BIT_OF_PART[word]
+    for cut in range(1, min(len(word), _LONGEST_PART + 1)):
+        if word[:cut] in _BIT_OF_PART and word[cut:] in _BIT_OF_PART:
+            return _BIT_OF_PART[word[:cut]] | _BIT_OF_PART[word[cut:]]
+    return 0
+
+
+@lru_cache(maxsize=4096)
+def _hints_of_name(name: str) -> int:
+    """The hints in one class name, id or role."""
+    hints = 0
+    for word in map(str.lower, _ATTRIBUTE_WORD.findall(name)):
+        if word in _QUALIFIERS:
+            break
+        hints |= _hints_of_word(word)
+    return hints
+
+
 def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
     """The hints in an element's attributes, and whether they hide it."""
     hints, is_hidden = 0, False
     for name, value in attributes:
         if name in ("class", "id", "role"):
-            for word in _ATTRIBUTE_WORD.findall(value or ""):
-                hints |= _BIT_OF_WORD.get(word.lower(), 0)
+            for each in (value or "").split():
+                hints |= _hints_of_name(each)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             is_hidden = True
     return hints, is_hidden
@@ -215,6 +248,31 @@ class Forest:
         """Each node's hints, other than that of content."""
         return self.hints & ~HINT_BITS["content"]
 
+    def _content(self) -> np.ndarray:
+        """Which nodes hint at content and nothing else, unlike "post-footer" or "comment-text"."""
+        return self.hints == HINT_BITS["content"]
+
+    def _frames(self, titles: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
+        """Which nodes hold most of the prose together with the title or a mark of content.
+
+        A hint on such a node describes the page's layout, as in "sidebar-right", and says nothing
+        about what lies below it. Comments have content of their own, so they need the title.
+        """
+        in_comments = self.above(self.hints & HINT_BITS["comments"] > 0, np.maximum)
+        is_marked = (titles > 0) | (self.below(self._content() & ~in_comments) > 0)
+        return is_marked & (2 * paragraphs > paragraphs[self.root])
+
+    def _beside(self, chosen: np.ndarray) -> np.ndarray:
+        """Which nodes lie neither in nor around a ``chosen`` one, on a page that has any."""
+        held = self.below(chosen)
+        return (held[self.root] > 0) & (held == 0) & ~self.above(chosen, np.maximum)
+
+    def _of_next_text(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the value of the first leaf after its subtree; -1 at its page's end."""
+        leaves = np.append(np.flatnonzero(self.characters), len(values))
+        following = leaves[np.searchsorted(leaves, self.end)]
+        return np.where(following < self.end[self.root], np.append(values, -1)[following], -1)
+
     def features(self) -> np.ndarray:
         """A row per node: densities, tags and hints, depth, and its standing among its siblings."""
         parent, root = self.parent, self.root
@@ -227,11 +285,9 @@ class Forest:
         titles, landmarks = self.below(is_title), self.below(is_landmark)
         paragraphs = self.below(self.characters * (self.group == _GROUP_OF_TAG["p"]))
         in_landmark = self.above(is_landmark, np.maximum)
-        # A hint on an element that holds the title and most of the prose describes the page's
-        # layout, as in "has-sidebar", and says nothing about what lies below it.
-        is_frame = (titles > 0) & (2 * paragraphs > paragraphs[root])
-        clutter = self.clutter() * ~is_frame
-        inherited = self.above(clutter | (self.hints & HINT_BITS["content"]), np.bitwise_or)
+        is_titled, is_heading = is_landmark & (titles > 0), np.isin(self.group, _HEADINGS)
+        clutter = self.clutter() * ~self._frames(titles, paragraphs)
+        inherited = self.above(clutter | self._content() * HINT_BITS["content"], np.bitwise_or)
         in_clutter = self.above(clutter > 0, np.maximum)
         clean = self.below(self.characters * ~in_clutter)
         columns = [
@@ -255,14 +311,19 @@ class Forest:
             np.log1p(size[parent] / np.maximum(siblings, 1)),
             (number - parent) / (self.end[parent] - parent),
             (number - root) / (self.end[root] - root),
+            self._of_next_text(in_clutter),
+            self._of_next_text(~in_clutter & ~is_heading & (link_density < 0.5)),
             titles > 0,
             np.cumsum(is_title) > np.cumsum(is_title)[root],
+            np.cumsum(is_title)[self.end - 1] == np.cumsum(is_title)[self.end[root] - 1],
+            self.below(self.characters * is_heading) / np.maximum(size, 1),
+            self._beside(is_titled & (self.below(is_titled) == 1)),
             landmarks > 0,
             in_landmark,
             (self.below(is_landmark & ~in_clutter)[root] > 0) & ~in_landmark & (landmarks == 0),
             in_clutter,
             self.above(clutter & ~HINT_BITS["header"] > 0, np.maximum),
-            self.hints & HINT_BITS["content"] > 0,
+            self._content(),
             *(inherited & bit > 0 for bit in HINT_BITS.values()),
             *(self.group == group for group in range(len(_TAG_GROUPS))),
         ]

@@ -78,7 +78,7 @@ class TextExtractor:
         *,
         sample_pages: int = 150,
         max_page_bytes: int = 128 * 1024,
-        layouts: int = 400,
+        layouts: int = 800,
     ) -> "TextExtractor":
         """Learn from the ``html`` of a crawl and from so many practice ``layouts``.
 

@@ -21,23 +21,32 @@ _OWN_TAGS = {
 }
 
 
+def _table(rows: list[list[str]]) -> str:
+    lines = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+    return f"<table>{''.join(f'<tr>{line}</tr>' for line in lines)}</table>"
+
+
 class _Composer:
     def __init__(self, seed: int) -> None:
         self._random = Random(seed)
         self._is_semantic = self._chance(0.5)
         self._is_unnamed = not self._is_semantic and self._chance(0.3)
+        self._title_tag = "h1" if self._chance(0.75) else "h2"
 
     def page(self) -> str:
         if self._chance(0.1):
             return self._article()
         named = ("notice", "advert", "form")
         top = self._some(0.6, "header", "menu") + self._some(0.25, *named)
-        middle = self._article() + self._some(0.3, "sharing", "comments", "advert")
+        middle = self._article() + self._teasers() * (self._is_semantic and self._chance(0.25))
+        middle += self._some(0.3, "sharing", "comments", "advert")
         if self._chance(0.4):
             middle = self._holder("main", middle)
-        middle = self._some(0.2, "sidebar", "menu") + middle + self._some(0.4, "sidebar")
+        columns = [self._some(0.2, "sidebar", "menu"), middle, self._some(0.4, "sidebar")]
         bottom = self._some(0.8, "footer") + self._some(0.15, *named)
-        return f"<body>{self._wrapped(top + self._wrapped(middle) + bottom)}</body>"
+        if not self._is_semantic and self._chance(0.2):
+            return f"<body>{_table([[top], columns, [bottom]])}</body>"
+        return f"<body>{self._wrapped(top + self._wrapped(''.join(columns)) + bottom)}</body>"
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -46,14 +55,15 @@ class _Composer:
         return letter * round(shortest * (longest / shortest) ** self._random.random())
 
     def _element(self, tag: str, letter: str, shortest: int, longest: int) -> str:
-        return f"<{tag}>{self._text(letter, shortest, longest)}</{tag}>"
+        target = " href=/" if tag == "a" else ""
+        return f"<{tag}{target}>{self._text(letter, shortest, longest)}</{tag}>"
 
     def _times(self, most: int) -> range:
         return range(round(most ** self._random.random()))
 
     def _wrapped(self, html: str) -> str:
         while self._chance(0.35):
-            html = f"<div>{html}</div>"
+            html = self._named("content", html) if self._chance(0.15) else f"<div>{html}</div>"
         return html
 
     def _named(self, hint: str, html: str) -> str:
@@ -65,10 +75,18 @@ class _Composer:
             return f"<{tag}>{html}</{tag}>"
         return html if self._chance(0.15) else self._named("content", html)
 
+    def _title(self) -> str:
+        words = self._element("a" if self._chance(0.15) else "span", MAIN_LETTER, 3, 90)
+        heading = f"<{self._title_tag}>{words}</{self._title_tag}>"
+        return self._part("header", heading) if self._chance(0.3) else heading
+
+    def _site_name(self) -> str:
+        tag = "h1" if self._title_tag != "h1" or self._chance(0.3) else "div"
+        words = self._element("a" if self._chance(0.5) else "span", _OTHER_LETTER, 3, 40)
+        return f"<{tag}>{words}</{tag}>"
+
     def _article(self) -> str:
-        title = self._element("h1", MAIN_LETTER, 3, 90) * self._chance(0.85)
-        if self._chance(0.2):
-            title = f"<header>{title}</header>" if self._is_semantic else f"<div>{title}</div>"
+        title = self._title() * self._chance(0.9)
         blocks = [self._paragraph()]
         for _ in self._times(14):
             blocks.append(self._block())
@@ -77,6 +95,7 @@ class _Composer:
         body = "".join(blocks)
         body = self._named("content", body) if self._chance(0.25) else self._wrapped(body)
         tail = "" if self._is_unnamed else self._some(0.15, "sharing", "footer", "comments", "menu")
+        tail += f"<div>{self._links(15)}</div>" * self._chance(0.1)
         tag = self._random.choice(["article", "article", "main"])
         return self._holder(tag, title + body + tail)
 
@@ -95,8 +114,8 @@ class _Composer:
             case 3:
                 return f"<ul>{''.join(self._paragraph('li') for _ in self._times(5))}</ul>"
             case 4:
-                cells = "".join(self._element("td", MAIN_LETTER, 1, 40) for _ in self._times(4))
-                return f"<table>{f'<tr>{cells}</tr>' * len(self._times(3))}</table>"
+                cells = [self._text(MAIN_LETTER, 1, 40) for _ in self._times(4)]
+                return _table([cells for _ in self._times(3)])
             case 5:
                 return self._paragraph(self._random.choice(["blockquote", "pre", "div", "span"]))
             case 6:
@@ -117,13 +136,25 @@ class _Composer:
         elif hint == "sidebar":
             html = heading + prose * self._chance(0.5) + self._links(70) * self._chance(0.8)
         elif hint == "header":
-            name = self._element(self._random.choice(["h1", "div", "a"]), _OTHER_LETTER, 5, 40)
-            html = name + self._links(15) * self._chance(0.5) + prose * self._chance(0.2)
+            html = self._site_name() + self._links(15) * self._chance(0.5)
+            html += prose * self._chance(0.2)
         else:
             html = prose + self._links(20) * self._chance(0.4)
+        return self._part(hint, self._wrapped(html))
+
+    def _part(self, hint: str, html: str) -> str:
         if self._is_semantic and hint in _OWN_TAGS and self._chance(0.8):
-            return f"<{_OWN_TAGS[hint]}>{self._wrapped(html)}</{_OWN_TAGS[hint]}>"
-        return self._named(hint, self._wrapped(html))
+            return f"<{_OWN_TAGS[hint]}>{html}</{_OWN_TAGS[hint]}>"
+        return self._named(hint, html)
+
+    def _teasers(self) -> str:
+        """Other articles, each shown by a linked heading and its opening."""
+        cards = "".join(
+            f"<article><h3>{self._element('a', _OTHER_LETTER, 5, 70)}</h3>"
+            f"{self._element('p', _OTHER_LETTER, 30, 250)}</article>"
+            for _ in self._times(5)
+        )
+        return f"<section>{self._element('h2', _OTHER_LETTER, 5, 30)}{cards}</section>"
 
     def _comment(self) -> str:
         author = f"<div>{self._element('a', _OTHER_LETTER, 4, 20)}</div>" * self._chance(0.8)

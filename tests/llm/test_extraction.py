@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rangeloom.llm.boosting import BoostedTrees
 from rangeloom.llm.corpus import read_corpus_table
-from rangeloom.llm.dom import Forest
+from rangeloom.llm.dom import HINT_BITS, Forest
 from rangeloom.llm.extraction import TextExtractor, decode, extract_main_text
 from rangeloom.llm.layouts import MAIN_LETTER, practice_pages
 from rangeloom.llm.queries import main_texts
+from tests.llm.sites import HELD_OUT_SITES, SITES, site_pages
 from tests.llm.support import prose
 from tests.support import frame
 
@@ -76,6 +77,35 @@ def test_hand_written_layouts(extractor, layout):
     assert extractor.extract([LAYOUTS[layout]]) == [EXPECTED]
 
 
+@pytest.mark.parametrize(
+    ("name", "hints"),
+    [
+        ("topnav", ["menu"]),
+        ("rightsidebar adbox", ["sidebar", "advert"]),
+        ("Comments_list__f6", ["comments"]),
+        ("has-sidebar category-social", []),
+        ("content-with-sidebar", ["content"]),
+        ("research commentary shareholder", []),
+    ],
+)
+def test_hints_in_class_names(name, hints):
+    assert Forest.parse([f'<div class="{name}">']).hints[1] == sum(map(HINT_BITS.get, hints))
+
+
+def test_an_anchor_without_a_target_is_no_link():
+    assert Forest.parse(["<a name=top>one <a href=/>four</a>"]).linked.sum() == 4
+
+
+@pytest.mark.parametrize("sites", [SITES, HELD_OUT_SITES], ids=["known", "held_out"])
+def test_pages_of_common_site_styles_are_mostly_exact(extractor, sites):
+    exact = {}
+    for site in sites:
+        pages, wanted = zip(*site_pages(site, 50))
+        exact[site] = np.mean(np.array(extractor.extract(pages)) == wanted)
+    assert np.mean(list(exact.values())) > 0.9, exact
+    assert min(exact.values()) > 0.5, exact
+
+
 def test_held_out_layouts(extractor):
     pages = practice_pages(1500)[1200:]
     wanted = sum(len(text) for text in Forest.parse(pages).texts if text[:1] == MAIN_LETTER)
