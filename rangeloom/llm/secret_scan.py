@@ -42,6 +42,9 @@ MIN_TOKEN_LENGTH = 20
 _TOKEN_CHARACTERS = ascii_letters + digits + "+/_-"
 _TOKEN = re.compile(f"[{re.escape(_TOKEN_CHARACTERS)}]{{{MIN_TOKEN_LENGTH},}}")
 _PLAIN_TOKEN = re.compile(f"[A-Za-z0-9]{{{MIN_TOKEN_LENGTH},}}")
+# Some long words pass the battery by chance, so nothing spelled like a word is put to it. That
+# misses 1.6% of base-32 keys and 0.15% of base-36 keys at the least length, and fewer beyond.
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _IS_TOKEN_BYTE = bytes(chr(byte) in _TOKEN_CHARACTERS for byte in range(256))
 
 # A token's level is how often 1 must be halved to get below its p-value, less one. Half of all
@@ -59,7 +62,7 @@ class _Candidate(NamedTuple):
 
 
 def _graded(token: re.Match) -> Iterator[_Candidate]:
-    if encoding := infer_encoding(token[0]):
+    if not _WORD.fullmatch(token[0]) and (encoding := infer_encoding(token[0])):
         p_value = randomness(token[0], encoding)
         if p_value > 2**-_LEVELS:
             length_class = int(2 * math.log2(len(token[0]) / MIN_TOKEN_LENGTH))

@@ -71,6 +71,12 @@ def test_keys_are_found_among_identifiers(spark):
     assert true > 0.9 * len(flagged)
 
 
+def test_long_words_stay_beside_a_lone_key(spark):
+    words = "uncharacteristically Counterrevolutionaries UNCHARACTERISTICALLY"
+    docs = corpus(spark, [(1, words), (2, f"use {made_up_key(3, 'base36', 20)} now")])
+    assert [row.text for row in redact_secrets(docs).collect()] == [words, "use [REDACTED] now"]
+
+
 def test_known_forms_and_odd_rows(spark):
     hex_key, access = "ab12" * 7, "AKIA" + "A1" * 8
     texts = [
