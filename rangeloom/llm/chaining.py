@@ -9,6 +9,8 @@ from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
+
 # What a word between two anchors costs, in either text, where a matched word earns 1.
 GAP_COST = 0.05
 # An alignment breaks off rather than make more edits than this between two exact matches.
@@ -170,3 +172,22 @@ def align(
             core.source_end + source_forth,
             core.edits + early_edits + late_edits,
         )
+
+
+def explain(
+    anchors: Sequence[Anchor],
+    words: list[int],
+    source: list[int],
+    edit_rate: float,
+    min_words: int,
+    explained: np.ndarray,
+) -> Iterator[Alignment]:
+    """Alignments of ``min_words`` or more, each of which marks further words as ``explained``."""
+    for chain in chains(anchors):
+        if explained[chain[0].at : chain[-1].at + chain[-1].length].all():
+            continue
+        for found in align(chain, words, source, edit_rate):
+            span = explained[found.start : found.end]
+            if len(span) >= min_words and not span.all():
+                span[:] = True
+                yield found

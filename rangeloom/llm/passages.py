@@ -1,21 +1,21 @@
 """Passages that repeat an earlier document word for word or nearly: seed, chain, align.
 
-1. Seeds are the minimizers among a text's word k-mers. Each is joined to its first occurrence in
-   the corpus, so a seed that a million documents share makes a million matches and not all pairs.
-2. A document's matches with each source are chained, and the chains are aligned with the source.
-3. A short, early fragment can hold the first occurrence of a seed and so hide the true source.
-   Around every seed that the alignments leave unexplained, the search is therefore run once more
-   with all k-mers of a whole passage's length. No verbatim repeat is missed.
+1. Seeds are all word k-mers, for a k so small that no passage can be without one.
+2. The corpus is cut, in order, into blocks of equal size. Each block is indexed and searched for
+   the seeds of every document that is not before it, so a seed meets all its earlier holders.
+   Tasks go by blocks and not by seeds, and so no frequent seed lands in one. The number of tasks
+   grows with the square of the corpus.
+3. A document's matches with each source are chained and aligned, the earliest source first. A
+   passage is reported unless those before it cover all its words.
 
 Words are those of `rangeloom.llm.words`. Odd rows are treated as `rangeloom.llm.corpus` describes.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import batched, pairwise
-from typing import Any, NamedTuple
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched, groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,268 +24,151 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rangeloom.llm.arrays import mix, ranges, rolling_hash, slices, taken
-from rangeloom.llm.chaining import Anchor, align, chains
+from rangeloom.functions.columns import total
+from rangeloom.llm.arrays import ROW_BYTES, runs, slices, starts_of
+from rangeloom.llm.chaining import Anchor, explain
 from rangeloom.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed_texts
-from rangeloom.llm.minimizers import minimizer_runs, repeated_seeds
+from rangeloom.llm.seed_index import PassageRule, SeedIndex
 from rangeloom.llm.spans import bytes_outside, covered, union_of_spans
 from rangeloom.llm.words import Texts, Words
-from rangeloom.operators.skew import LookupTable, lookup_join, salted_join
+from rangeloom.operators.skew import lookup_join
+from rangeloom.operators.windows import OrderedGroups, running_sum
 from rangeloom.workspace import Save, save_table, scratch_tables
 
-# A source that many documents copy hands out its words in several requests of about this size.
-_WORDS_PER_REQUEST = 100_000
-_RESULTS_PER_BATCH = 128
-
-_SOURCE = ["source_rank", "source_hash"]
-# A seed starts at word `at` and was chosen by the windows that cover the words `start` to `end`.
-_SEEDS = f"{KEY_SCHEMA}, key long, at long, start long, end long"
-# The binary columns are packed 64-bit integers, which only Python looks into.
-_CHAINS = (
-    f"{KEY_SCHEMA}, source_rank long, source_hash long, source_start long, source_end long, "
-    "anchors binary, vouched binary, source_words binary"
-)
-_FINDINGS = (
-    f"{KEY_SCHEMA}, unexplained array<long>, passages array<struct<start long, end long, "
-    "n_words long, n_edits long, source_rank long, source_word long>>"
-)
-
-
-class _Match(NamedTuple):
-    start: int
-    end: int
-    at: int
-    key: int
-    source_rank: int
-    source_hash: int
-    source_at: int
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """A passage has ``min_words`` or more, and at most ``edit_rate`` edits per word.
-
-    Every ``window_words`` consecutive words hold a seed of ``seed_words``.
-    """
-
-    min_words: int = 50
-    edit_rate: float = 0.2
-    seed_words: int = 6
-    window_words: int = 15
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.window_words <= self.min_words:
-            raise ValueError("a seed must fit in a window, and a window in a passage")
-
-
-def _pack(numbers: Any) -> bytes:
-    return np.array(numbers, np.int64).tobytes()
-
-
-def _unpack(packed: bytes, width: int) -> list[list[int]]:
-    return np.frombuffer(packed, np.int64).reshape(-1, width).tolist()
-
-
-def _map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
-) -> DataFrame:
-    """Apply a function from a batch to dictionaries, on small slices where there are texts."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    has_texts = "text" in rows.columns
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches) if has_texts else batches:
-            for results in batched(function(batch), _RESULTS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
-
-    return rows.mapInArrow(apply, schema)
-
-
-def _short_seeds(docs: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    words = Words.of(Texts.of(docs["text"]))
-    found = minimizer_runs(
-        words.hashes, words.firsts, words.counts, gram=rule.seed_words, window=rule.window_words
+# An index takes some twenty bytes for each byte of its block while it is built.
+_BLOCK_BYTES = 16 << 20
+# Building an index pays off over so many blocks searched in it.
+_BLOCKS_PER_TILE = 6
+_RESULTS_PER_BATCH = 1024
+
+_PASSAGE = "source_rank source_hash word n_words start end n_edits source_word".split()
+_PASSAGES = ", ".join([KEY_SCHEMA, *(f"{name} long" for name in _PASSAGE)])
+
+_Batches = Iterable[pa.RecordBatch]
+
+
+def _map_to_passages(rows: DataFrame, function: Callable[[_Batches], Iterator[tuple]]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+
+    def apply(batches: _Batches) -> Iterator[pa.RecordBatch]:
+        for results in batched(function(batches), _RESULTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*results)), schema)
+
+    return rows.mapInArrow(apply, _PASSAGES)
+
+
+def _keys(docs: pa.RecordBatch) -> list[tuple[int, int]]:
+    return list(zip(*(docs[name].to_pylist() for name in KEY)))
+
+
+class _Sources:
+    """A block of documents in order, indexed."""
+
+    def __init__(self, batches: _Batches, rule: PassageRule) -> None:
+        self._rule, self._keys = rule, []
+        hashes, counts = [], []
+        for docs in slices(batches):
+            words = Words.of(Texts.of(docs["text"]))
+            self._keys += _keys(docs)
+            hashes.append(words.hashes)
+            counts.append(words.counts)
+        self._index = SeedIndex(np.concatenate(hashes), np.concatenate(counts), rule)
+
+    def passages(self, docs: pa.RecordBatch) -> Iterator[tuple]:
+        """What a slice of documents has from those of the block that come before them."""
+        texts, keys, rule = Texts.of(docs["text"]), _keys(docs), self._rule
+        words = Words.of(texts)
+        earlier = np.array([bisect_left(self._keys, key) for key in keys])
+        explained = np.zeros(len(words.hashes), bool)
+        for number, source, matches in self._index.search(words, earlier, explained):
+            first, source_first = matches[:, :2].min(axis=0).tolist()
+            end, source_end = (matches[:, :2] + matches[:, 2:]).max(axis=0).tolist()
+            anchors = sorted(map(Anchor._make, (matches - (first, source_first, 0)).tolist()))
+            part = slice(words.firsts[number] + first, words.firsts[number] + end)
+            own = words.hashes[part].tolist()
+            other = self._index.words_of(source)[source_first:source_end].tolist()
+            found = explain(anchors, own, other, rule.edit_rate, rule.min_words, explained[part])
+            for each in found:
+                yield (
+                    *keys[number],
+                    *self._keys[source],
+                    first + each.start,
+                    each.end - each.start,
+                    words.starts[part][each.start] - texts.starts[number],
+                    words.ends[part][each.end - 1] - texts.starts[number],
+                    each.edits,
+                    source_first + each.source_start,
+                )
+
+
+def _search_tiles(batches: _Batches, rule: PassageRule) -> Iterator[tuple]:
+    """Rows are sorted by ``step``: an even one brings sources, the next the documents to search."""
+    parts = (
+        batch.slice(first, count)
+        for batch in batches
+        for first, count in zip(*runs(batch["step"].to_numpy()))
     )
-    grams = rolling_hash(words.hashes, rule.seed_words).view(np.int64)
-    choices = np.arange(rule.window_words - rule.seed_words + 1)
-    in_window = grams[(words.firsts[found.text] + found.start)[:, None] + choices]
-    seeds = {
-        "key": found.key,
-        "at": found.start + (in_window == found.key[:, None]).argmax(axis=1),
-        "start": found.start,
-        "end": found.start + found.windows + rule.window_words - 1,
-        "repeated": np.zeros(len(found.key), bool),
-    }
-    return pa.record_batch(taken(docs, KEY, found.text) | seeds)
-
-
-def _long_seeds(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The k-mers of ``length`` words that overlap one of a document's ``spans``.
-
-    In periodic text the same k-mer starts every few words. Of those that start within one length,
-    the first and the last cover the same words as all do, and so stand for them.
-    """
-    words = Words.of(Texts.of(docs["text"]))
-    text = docs["spans"].value_parent_indices().to_numpy()
-    starts, ends = (bound.to_numpy() for bound in docs["spans"].flatten().flatten())
-    starts = np.maximum(starts - length + 1, 0)
-    counts = np.maximum(np.minimum(ends, words.counts[text] - length + 1) - starts, 0)
-    positions = np.unique(ranges(words.firsts[text] + starts, counts))
-    text = np.searchsorted(words.firsts, positions, "right") - 1
-    at = positions - words.firsts[text]
-    keys = rolling_hash(words.hashes, length)[positions]
-    alike = keys ^ mix((positions - at % length).astype(np.uint64))
-    firsts, from_end = (np.unique(each, return_index=True)[1] for each in (alike, alike[::-1]))
-    kept = np.union1d(firsts, len(alike) - 1 - from_end)
-    text, at = text[kept], at[kept]
-    seeds = {"key": keys[kept].view(np.int64), "at": at, "start": at, "end": at + length}
-    return pa.record_batch(taken(docs, KEY, text) | seeds | {"repeated": np.zeros(len(at), bool)})
-
-
-def _vouched_for(matches: list[_Match], rule: PassageRule) -> set[int]:
-    """The seeds of stretches in which every window has a match, as in any verbatim repeat."""
-    breaks = [
-        number
-        for number, (earlier, later) in enumerate(pairwise(matches), 1)
-        if later.start > earlier.end - rule.window_words + 1
-    ]
-    return {
-        match.at
-        for low, high in pairwise([0, *breaks, len(matches)])
-        if matches[high - 1].end - matches[low].start >= rule.min_words
-        for match in matches[low:high]
-    }
-
-
-def _anchors(matches: list[_Match], seed_words: int) -> dict[Anchor, list[_Match]]:
-    """Merge one source's seeds that touch on the same diagonal into longer exact matches."""
-    groups: list[list[_Match]] = []
-    on_diagonal: dict[int, list[_Match]] = {}
-    for match in matches:
-        group = on_diagonal.get(match.source_at - match.at)
-        if group is None or match.at > group[-1].at + seed_words:
-            group = on_diagonal[match.source_at - match.at] = []
-            groups.append(group)
-        group.append(match)
-    return {
-        Anchor(group[0].at, group[0].source_at, group[-1].at + seed_words - group[0].at): group
-        for group in groups
-    }
-
-
-def _chain_documents(docs: pa.RecordBatch, rule: PassageRule, seed_words: int) -> Iterator[dict]:
-    """The chains that may be part of a passage, each with the source's words that it needs."""
-    fields = np.column_stack([field.to_numpy() for field in docs["matches"].flatten().flatten()])
-    ends = np.cumsum(docs["matches"].value_lengths().to_numpy())
-    margin = 2 * rule.min_words
-    for doc, rows in zip(docs.select(KEY).to_pylist(), np.split(fields, ends[:-1])):
-        matches = list(map(_Match._make, rows.tolist()))
-        vouched_for = _vouched_for(matches, rule)
-        by_source = defaultdict(list)
-        for match in matches:
-            by_source[match.source_rank, match.source_hash].append(match)
-        for source, shared in by_source.items():
-            anchors = _anchors(shared, seed_words)
-            for chain in chains(sorted(anchors)):
-                seeds = [match for anchor in chain for match in anchors[anchor]]
-                first, last = seeds[0], seeds[-1]
-                vouched = [(seed.at, seed.key) for seed in seeds if seed.at in vouched_for]
-                if vouched or 3 * (last.at + seed_words - first.at) >= rule.min_words:
-                    yield doc | dict(zip(_SOURCE, source)) | {
-                        "source_start": max(first.source_at - margin, 0),
-                        "source_end": last.source_at + last.end - last.at + margin,
-                        "anchors": _pack(chain),
-                        "vouched": _pack(vouched),
-                    }
-
-
-def _attach_source_words(sources: pa.RecordBatch) -> Iterator[dict]:
-    words = Words.of(Texts.of(sources["text"]))
-    for number, wanting in enumerate(sources["chains"]):
-        hashes = words.hashes[words.of_text(number)]
-        for chain in wanting.as_py():
-            excerpt = hashes[chain["source_start"] : chain["source_end"]]
-            yield chain | {"source_words": excerpt.tobytes()}
-
-
-def _align_documents(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[dict]:
-    """Align each document's chains, the longest first, but none that is explained already."""
-    texts = Texts.of(docs["text"])
-    words = Words.of(texts)
-    for number, doc in enumerate(docs.select(KEY).to_pylist()):
-        own = words.of_text(number)
-        hashes = words.hashes[own].tolist()
-        starts, ends = (bound[own] - texts.starts[number] for bound in (words.starts, words.ends))
-        explained = np.zeros(len(hashes), bool)
-        wanted = docs["chains"][number].as_py()
-        passages = []
-        for chain in sorted(wanted, key=lambda each: each["source_start"] - each["source_end"]):
-            shift = chain["source_start"]
-            anchors = [Anchor(at, to - shift, n) for at, to, n in _unpack(chain["anchors"], 3)]
-            if all(explained[at : at + length].all() for at, _, length in anchors):
-                continue
-            source = np.frombuffer(chain["source_words"], np.uint64).tolist()
-            for found in align(anchors, hashes, source, rule.edit_rate):
-                if found.end - found.start >= rule.min_words:
-                    explained[found.start : found.end] = True
-                    place = starts[found.start], ends[found.end - 1], found.end - found.start
-                    origin = chain["source_rank"], found.source_start + shift
-                    passages.append((*place, found.edits, *origin))
-        vouched = np.frombuffer(b"".join(chain["vouched"] for chain in wanted), np.int64)
-        unexplained = vouched[1::2][~explained[vouched[0::2]]]
-        yield doc | {"unexplained": unexplained, "passages": passages}
-
-
-@dataclass(frozen=True)
-class _Search:
-    texts: DataFrame
-    rule: PassageRule
-    save: Save
-
-    def passages(self) -> DataFrame:
-        """One row per passage, with the document's key."""
-        rule = self.rule
-        seeds = self.save(repeated_seeds(self.texts, partial(_short_seeds, rule=rule), _SEEDS))
-        findings = self._align(self._chain(seeds, rule.seed_words))
-        doubts = LookupTable(findings.select(F.explode("unexplained").alias("key")).distinct())
-        if doubts.row_count:
-            holders = doubts.join(seeds, ["key"], "left_semi").select(*KEY, "start", "end")
-            spans = union_of_spans("start", "end").alias("spans")
-            around = lookup_join(self.texts, holders.distinct().groupBy(*KEY).agg(spans), KEY)
-            seeds = repeated_seeds(around, partial(_long_seeds, length=rule.min_words), _SEEDS)
-            findings = findings.union(self._align(self._chain(self.save(seeds), rule.min_words)))
-        return findings.select(*KEY, F.inline("passages")).distinct()
-
-    def _chain(self, seeds: DataFrame, seed_words: int) -> DataFrame:
-        firsts = seeds.groupBy("key").agg(F.min(F.struct(*KEY, "at")).alias("first"))
-        sources = self.save(firsts.select("key", "first.*").toDF("key", *_SOURCE, "source_at"))
-        matches = (
-            salted_join(seeds, sources, ["key"])
-            .where(F.array(*KEY) != F.array(*_SOURCE))
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set(F.struct(*_Match._fields))).alias("matches"))
-        )
-        chain = partial(_chain_documents, rule=self.rule, seed_words=seed_words)
-        return self.save(_map_slices(matches, chain, _CHAINS))
-
-    def _align(self, found: DataFrame) -> DataFrame:
-        involved = found.select(*KEY).union(found.select(*_SOURCE)).distinct()
-        texts = self.save(lookup_join(self.texts, involved, KEY, "left_semi").dropDuplicates(KEY))
-        gathered = F.sort_array(F.collect_list(F.struct(*found.columns))).alias("chains")
-        demand = F.ceil(F.sum(F.col("source_end") - F.col("source_start")) / _WORDS_PER_REQUEST)
-        shares = found.groupBy(*_SOURCE).agg(demand.alias("ways")).where("ways > 1")
-        share = F.pmod(F.xxhash64(*KEY, "anchors"), F.coalesce("ways", F.lit(1))).alias("share")
-        by_source = lookup_join(found, shares, _SOURCE, "left").groupBy(*_SOURCE, share)
-        requests = self.save(by_source.agg(gathered))
-        at_sources = requests.join(texts.toDF(*_SOURCE, "text"), _SOURCE).hint("rebalance")
-        excerpts = _map_slices(at_sources, _attach_source_words, _CHAINS)
-        at_home = excerpts.groupBy(*KEY).agg(gathered).join(texts, KEY)
-        return self.save(_map_slices(at_home, partial(_align_documents, rule=self.rule), _FINDINGS))
+    for step, rows in groupby(parts, lambda part: part["step"][0].as_py()):
+        if step % 2 == 0:
+            sources = _Sources(rows, rule)
+        else:
+            for docs in slices(rows):
+                yield from sources.passages(docs)
+
+
+def _search(texts: DataFrame, tiles: Sequence[tuple[int, ...]], rule: PassageRule) -> DataFrame:
+    """One task for each tile: a block of sources, and the first and last block searched in it."""
+    block = F.col("block")
+    steps = []
+    for tile, (source, first, last) in enumerate(tiles):
+        steps.append(F.when(block == source, 2 * tile))
+        steps.append(F.when(block.between(first, last), 2 * tile + 1))
+    step = F.explode(F.array_compact(F.array(*steps))).alias("step")
+    dealt = texts.where(block >= min(tiles)[0]).select(step, *KEY, "text")
+    by_tile = dealt.repartitionById(len(tiles), F.shiftright("step", 1))
+    ordered = by_tile.sortWithinPartitions("step", *KEY)
+    return _map_to_passages(ordered, partial(_search_tiles, rule=rule))
+
+
+def _in_blocks(texts: DataFrame, cores: int, save: Save) -> DataFrame:
+    """Number the ``block`` of each document. A small corpus gets as many as there are cores."""
+    sizes = texts.select(*KEY, (F.octet_length("text").cast("long") + ROW_BYTES).alias("size"))
+    ordered = OrderedGroups.of(sizes.distinct(), [], KEY)
+    block_bytes = min(ceil(ordered.rows.agg(total("size")).first()[0] / cores), _BLOCK_BYTES)
+    summed = ordered.with_values(upto=running_sum("size")).rows
+    blocks = summed.selectExpr(*KEY, f"(upto - size) div {max(block_bytes, 1)} as block")
+    return save(lookup_join(texts.dropDuplicates(KEY), blocks, KEY))
+
+
+def _adding_words(batches: _Batches) -> Iterator[tuple]:
+    """Of each document's sorted ``passages``, those that the ones before do not cover."""
+    for docs in batches:
+        for key, found in zip(_keys(docs), docs["passages"]):
+            passages = found.as_py()
+            places = [slice(each["word"], each["word"] + each["n_words"]) for each in passages]
+            explained = np.zeros(max(place.stop for place in places), bool)
+            for passage, place in zip(passages, places):
+                if not explained[place].all():
+                    explained[place] = True
+                    yield *key, *passage.values()
 
 
 def _saved_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     with scratch_tables(texts.sparkSession) as save:
-        return save_table(_Search(texts, rule, save).passages())
+        texts = _in_blocks(texts, cores, save)
+        blocks = sorted(texts.select("block").distinct().toArrow()["block"].to_pylist()) or [0]
+        tiles = [
+            (source, later[0], later[-1])
+            for place, source in enumerate(blocks)
+            for later in batched(blocks[place:], _BLOCKS_PER_TILE)
+        ]
+        # Tiles of like size run together, and only they have their copies of the texts on disk.
+        tiles.sort(key=lambda tile: tile[1] - tile[2])
+        waves = [save(_search(texts, wave, rule)) for wave in batched(tiles, cores)]
+        gathered = F.sort_array(F.collect_list(F.struct(*_PASSAGE))).alias("passages")
+        by_document = reduce(DataFrame.union, waves).groupBy(*KEY).agg(gathered)
+        return save_table(_map_to_passages(by_document, _adding_words))
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

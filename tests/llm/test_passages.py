@@ -79,6 +79,16 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark):
     assert (found[101].source_ids, found[101].text) == ([100], f"{prose(101, 20)} ")
 
 
+def test_earlier_fragments_do_not_hide_a_fuzzy_copy(spark):
+    words = prose("passage", 70).split()
+    rows = [(n, f"{prose(n, 20)} {' '.join(words[n : n + 40])}") for n in (0, 15, 30)]
+    # The changed word is made up for the test.
+    copies = {100: words, 101: [*words[:35], "changed", *words[36:]]}
+    rows += [(n, f"{prose(n, 20)} {' '.join(copy)}") for n, copy in copies.items()]
+    found = find_passages(corpus(spark, rows)).collect()
+    assert [(r.doc_id, r.n_words, r.n_edits, r.source_id) for r in found] == [(101, 70, 1, 100)]
+
+
 def test_odd_rows(spark):
     echo, line = "echo " * 300, f"{prose('line', 12)}\n" * 30
     rows = odd_rows() + [(8, prose("long", 30_000)), (10, echo), (11, echo), (12, line), (13, line)]
