@@ -26,12 +26,17 @@ class PassageRule:
 
     min_words: int = 50
     edit_rate: float = 0.2
-    seed_words: int = 6
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or not 0 <= self.edit_rate < 1:
             raise ValueError("a passage must have words, and fewer edits than words")
 
+    @property
+    def seed_words(self) -> int:
+        """So many words in a row stay unedited in any passage, however its edits are spread."""
+        edits = self.edit_rate * self.min_words
+        return ceil((self.min_words - edits) / (edits + 1))
+
 
 def _seeds(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and hashes of all k-mers that lie within one text."""

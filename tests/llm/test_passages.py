@@ -89,6 +89,18 @@ def test_earlier_fragments_do_not_hide_a_fuzzy_copy(spark):
     assert [(r.doc_id, r.n_words, r.n_edits, r.source_id) for r in found] == [(101, 70, 1, 100)]
 
 
+def test_evenly_spread_edits_hide_no_copy(spark):
+    rows, expected = [], []
+    for every, size in [(5, 54), (6, 125), (7, 55), (8, 63), (10, 59)] * 4:
+        source_id = len(rows)
+        source = prose(source_id, size)
+        # The edits are made up for the test.
+        rows += [(source_id, source), (source_id + 1, edited(source, every, every - 1))]
+        expected.append((source_id + 1, size, size // every, source_id))
+    found = sorted(find_passages(corpus(spark, rows)).collect())
+    assert [(r.doc_id, r.n_words, r.n_edits, r.source_id) for r in found] == expected
+
+
 def test_odd_rows(spark):
     echo, line = "echo " * 300, f"{prose('line', 12)}\n" * 30
     rows = odd_rows() + [(8, prose("long", 30_000)), (10, echo), (11, echo), (12, line), (13, line)]
