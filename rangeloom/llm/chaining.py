@@ -1,20 +1,23 @@
 """Collinear chains of exact matches between two texts, and the alignment of such a chain.
 
 Chaining follows Abouelhoda and Ohlebusch, "Chaining algorithms for multiple genome comparison"
-(2005), and alignment Ukkonen, "Algorithms for approximate string matching" (1985).
+(2005), and alignment Myers, "A fast bit-vector algorithm for approximate string matching based on
+dynamic programming" (1999).
 """
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from functools import lru_cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 # What a word between two anchors costs, in either text, where a matched word earns 1.
 GAP_COST = 0.05
-# An alignment breaks off rather than make more edits than this between two exact matches.
-_MOST_EDITS_IN_A_ROW = 8
+# Keeps rounding from ruling out an alignment that has exactly the edits allowed.
+_SLACK = 1e-6
 _NO_CHAIN = (float("-inf"), -1)
 
 
@@ -92,86 +95,123 @@ def chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
-def _fronts(words: list[int], source: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits, how many ``words`` can be aligned on each diagonal."""
-    front = {0: 0}
-    while True:
-        for diagonal, reach in front.items():
-            limit = min(len(words), len(source) - diagonal)
-            while reach < limit and words[reach] == source[reach + diagonal]:
-                reach += 1
-            front[diagonal] = reach
-        yield front
-        earlier, front = front, dict(front)
-        for diagonal, reach in earlier.items():
-            moves = ((diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach))
-            for onto, further in moves:
-                if front.get(onto, -1) < further <= min(len(words), len(source) - onto):
-                    front[onto] = further
+def _distances(
+    words: list[int], source: list[int], ends: list[tuple[int, int]], *, free_start: bool = False
+) -> list[int]:
+    """For each pair of ``ends``, the edit distance between so many words of the two lists.
+
+    With a ``free_start``, the source's first words may be skipped at no cost.
+    """
+    places: dict[int, int] = defaultdict(int)
+    for place, word in enumerate(source):
+        places[word] |= 1 << place
+    everywhere = (1 << len(source)) - 1
+    rises, falls, done = 0 if free_start else everywhere, 0, 0
+    found = {}
+    for end, source_end in sorted(ends):
+        for word in words[done:end]:
+            equal = places.get(word, 0) | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            more = (falls | (level | rises) ^ everywhere) << 1 | 1
+            fewer = (level & rises) << 1
+            rises = (fewer | (level | more) ^ everywhere) & everywhere
+            falls = level & more & everywhere
+        done, before = end, (1 << source_end) - 1
+        found[end, source_end] = end + (rises & before).bit_count() - (falls & before).bit_count()
+    return [found[pair] for pair in ends]
 
 
 def edit_distance(words: list[int], source: list[int], most: int) -> int | None:
     """The fewest edits that turn one list into the other, or None if that is over ``most``."""
-    if words == source:
-        return 0
-    for edits, front in enumerate(islice(_fronts(words, source), most + 1)):
-        if front.get(len(source) - len(words)) == len(words):
-            return edits
-    return None
-
+    if max(len(words), len(source)) - sum(map(set(source).__contains__, words)) > most:
+        return None
+    (edits,) = _distances(words, source, [(len(words), len(source))])
+    return edits if edits <= most else None
 
-def _extension(words: list[int], source: list[int], edit_rate: float) -> tuple[int, int, int]:
-    """How far an alignment runs on into both lists, and with how many edits.
 
-    It crosses a difference only if enough equal words follow to keep within the ``edit_rate``.
-    """
-    done = source_done = spent = 0
-    while True:
-        fronts = islice(_fronts(words[done:], source[source_done:]), _MOST_EDITS_IN_A_ROW + 1)
-        for edits, front in enumerate(fronts):
-            diagonal = max(front, key=front.__getitem__)
-            if front[diagonal] and edits <= edit_rate * front[diagonal]:
-                done += front[diagonal]
-                source_done += front[diagonal] + diagonal
-                spent += edits
-                break
-        else:
-            return done, source_done, spent
-
-
-def _bridged(
+def align(
     chain: Sequence[Anchor], words: list[int], source: list[int], edit_rate: float
 ) -> Iterator[Alignment]:
-    """Align the gaps between anchors, and break the chain where a gap differs too much."""
-    start, source_start, _ = chain[0]
-    end, source_end, spent = start, source_start, 0
-    for at, source_at, length in chain:
-        allowed = min(int(edit_rate * (at + length - start)) - spent, _MOST_EDITS_IN_A_ROW)
-        edits = edit_distance(words[end:at], source[source_end:source_at], allowed)
-        if edits is None:
-            yield Alignment(start, end, source_start, source_end, spent)
-            start, source_start, spent, edits = at, source_at, 0, 0
-        end, source_end, spent = at + length, source_at + length, spent + edits
-    yield Alignment(start, end, source_start, source_end, spent)
-
+    """The longest parts of a chain with at most ``edit_rate`` edits per word; they may overlap.
 
-def align(
-    chain: Sequence[Anchor], words: list[int], source: list[int], edit_rate: float
+    One gap may take all the edits that the words before and after it allow.
+    """
+    ends = [(at + length, source_at + length) for at, source_at, length in chain]
+    budget = int(edit_rate * (ends[-1][0] - chain[0].at) + _SLACK)
+    spent = [0]
+    for (end, source_end), (at, source_at, _) in zip(ends, chain[1:]):
+        edits = edit_distance(words[end:at], source[source_end:source_at], budget)
+        spent.append(spent[-1] + (budget + 1 if edits is None else edits))
+    excess = [edits - edit_rate * end for edits, (end, _) in zip(spent, ends)]
+    least_ahead = list(accumulate(reversed(excess), min))[::-1]
+    reached = -1
+    for (at, source_at, _), before in zip(chain, spent):
+        last = bisect_right(least_ahead, before - edit_rate * at + _SLACK) - 1
+        if last > reached:
+            reached, (end, source_end) = last, ends[last]
+            yield Alignment(at, end, source_at, source_end, spent[last] - before)
+
+
+def _unchained(
+    anchors: Sequence[Anchor],
+    words: list[int],
+    source: list[int],
+    edit_rate: float,
+    min_words: int,
+    explained: np.ndarray,
+    least_edits: np.ndarray,
 ) -> Iterator[Alignment]:
-    """The local alignments along a chain, each with at most ``edit_rate`` edits per word."""
-    reach = 2 * len(source)
-    for core in _bridged(chain, words, source, edit_rate):
-        before = words[max(core.start - reach, 0) : core.start], source[: core.source_start]
-        after = words[core.end : core.end + reach], source[core.source_end :]
-        back, source_back, early_edits = _extension(before[0][::-1], before[1][::-1], edit_rate)
-        forth, source_forth, late_edits = _extension(*after, edit_rate)
-        yield Alignment(
-            core.start - back,
-            core.end + forth,
-            core.source_start - source_back,
-            core.source_end + source_forth,
-            core.edits + early_edits + late_edits,
-        )
+    """From each anchor the longest alignment that ends with any other, if it explains more words.
+
+    This finds what the best chains pass over, such as anchors that overlap or lie far apart.
+    """
+    at, source_at, length = np.array(anchors).T
+    end, source_end = at + length, source_at + length
+
+    @lru_cache(maxsize=1)
+    def within_reach(start: int) -> np.ndarray:
+        """The anchors that some alignment from word ``start`` may end with."""
+        size = np.maximum(end - start, 0)
+        stops = list(zip(size.tolist(), source_end.tolist()))
+        edits = _distances(words[start:], source, stops, free_start=True)
+        return np.array(edits) <= edit_rate * size + _SLACK
+
+    # Distances from the last anchor tried. Those between later anchors are at least the difference.
+    to_start, to_end = np.full(len(at), np.inf), np.zeros(len(at))
+    waiting, turn, hopeless = list(range(len(anchors))), 0, set()
+    while waiting and not explained[at[waiting[0]] :].all():
+        first, turn = waiting.pop(turn), 0
+        start, source_start, _ = anchors[first]
+        if explained[start:].all() or start in hopeless:
+            continue
+        size, source_size = end - start, source_end - source_start
+        least = np.maximum(abs(size - source_size), least_edits[end - 1] - least_edits[start])
+        least = np.maximum(least, to_end - to_start[first])
+        allowed = edit_rate * size + _SLACK
+        ahead = (size > 0) & (source_size > 0)
+        adding = size >= max(min_words, explained[start:].argmin() + 1)
+        wanted = ahead & adding & (least <= allowed)
+        if wanted.any() and np.count_nonzero(at == start) > 1:
+            wanted &= within_reach(start)
+            if not (adding & within_reach(start)).any():
+                hopeless.add(start)
+        if not wanted.any():
+            continue
+        most, source_most = size[wanted].max(), source_size[wanted].max()
+        ending = ahead & (size <= most) & (source_size <= source_most)
+        starting = ending & (at >= start) & (source_at >= source_start)
+        stops = np.append(size[ending], at[starting] - start).tolist()
+        source_stops = np.append(source_size[ending], source_at[starting] - source_start).tolist()
+        own, other = words[start : start + most], source[source_start : source_start + source_most]
+        distances = _distances(own, other, list(zip(stops, source_stops)))
+        to_start[:], to_end[:] = np.inf, 0
+        to_end[ending], to_start[starting] = np.split(distances, [ending.sum()])
+        if (fitting := wanted & (to_end <= allowed)).any():
+            last = (size * fitting).argmax()
+            found = start, end[last], source_start, source_end[last], to_end[last]
+            yield Alignment(*map(int, found))
+            # In periodic text, going on near the end spares aligning from every period between.
+            turn = max(bisect_right(waiting, end[last] - min_words, key=at.__getitem__) - 1, 0)
 
 
 def explain(
@@ -182,12 +222,30 @@ def explain(
     min_words: int,
     explained: np.ndarray,
 ) -> Iterator[Alignment]:
-    """Alignments of ``min_words`` or more, each of which marks further words as ``explained``."""
-    for chain in chains(anchors):
-        if explained[chain[0].at : chain[-1].at + chain[-1].length].all():
-            continue
-        for found in align(chain, words, source, edit_rate):
-            span = explained[found.start : found.end]
+    """Alignments of ``min_words`` or more between sorted, maximal anchors.
+
+    Each marks further words as ``explained``, until no such alignment has a word that is not.
+    """
+    # An edit parts at most two pairs of neighbouring words.
+    pairs = set(pairwise(source))
+    least_edits = np.cumsum([False, *(pair not in pairs for pair in pairwise(words))]) / 2
+    spare = edit_rate * np.arange(len(words)) - least_edits
+    starts, lasts = [each.at for each in anchors], [at + length - 1 for at, _, length in anchors]
+    lowest = list(accumulate(spare[starts].tolist(), min, initial=float("inf")))
+    if all(
+        spare[last] + edit_rate + _SLACK < lowest[bisect_right(starts, last + 1 - min_words)]
+        for last in lasts
+    ):
+        return
+
+    def candidates() -> Iterator[Alignment]:
+        for chain in chains(anchors):
+            span = explained[chain[0].at : chain[-1].at + chain[-1].length]
             if len(span) >= min_words and not span.all():
-                span[:] = True
-                yield found
+                yield from align(chain, words, source, edit_rate)
+        yield from _unchained(anchors, words, source, edit_rate, min_words, explained, least_edits)
+
+    for found in candidates():
+        if found.end - found.start >= min_words and not explained[found.start : found.end].all():
+            explained[found.start : found.end] = True
+            yield found

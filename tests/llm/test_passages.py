@@ -1,5 +1,7 @@
 """Chaining and alignment against brute force, and planted passages."""
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -23,6 +25,55 @@ def levenshtein(one, other):
     return row[-1]
 
 
+def words_in_passages(words, source):
+    """By brute force, the numbers of all words that lie in a passage from the source."""
+    seeds = [
+        (at, to)
+        for at in range(len(words) - 3)
+        for to in range(len(source) - 3)
+        if words[at : at + 4] == source[to : to + 4]
+    ]
+    found = set()
+    for at, to in seeds:
+        if (at - 1, to - 1) in seeds:
+            continue
+        table = [list(range(len(source) - to + 1))]
+        for i, word in enumerate(words[at:], 1):
+            above, row = table[-1], [i]
+            for j, other in enumerate(source[to:], 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+            table.append(row)
+        for last, source_last in seeds:
+            size = last + 4 - at
+            if size >= 50 and source_last >= to and 5 * table[size][source_last + 4 - to] <= size:
+                found.update(range(at, at + size))
+    return found
+
+
+def with_random_edits(words, edits, random):
+    """A copy with words changed, inserted, doubled and deleted, made up for the tests."""
+    copy = list(words)
+    for place in sorted(random.sample(range(len(words)), edits), reverse=True):
+        word, new = words[place], f"new{random.randrange(10**9)}"
+        copy[place : place + 1] = random.choice([[new], [new, word], [word, word], []])
+    return copy
+
+
+def assert_as_brute_force(spark, texts):
+    expected, found = {}, {}
+    for doc_id, words in enumerate(texts):
+        for source_id, source in enumerate(texts[:doc_id]):
+            for word in words_in_passages(words, source):
+                expected.setdefault((doc_id, word), source_id)
+    rows = list(enumerate(map(" ".join, texts)))
+    for r in sorted(find_passages(corpus(spark, rows)).collect(), key=lambda r: r.source_id):
+        first = rows[r.doc_id][1].encode()[: r.start].count(b" ")
+        assert r.n_words >= max(50, 5 * r.n_edits)
+        for word in range(first, first + r.n_words):
+            found.setdefault((r.doc_id, word), r.source_id)
+    assert expected and found == expected
+
+
 @given(st.sets(ANCHORS, max_size=25))
 def test_chains_score_as_the_quadratic_recurrence_does(anchors):
     anchors, expected = sorted(anchors), []
@@ -101,6 +152,32 @@ def test_evenly_spread_edits_hide_no_copy(spark):
     assert [(r.doc_id, r.n_words, r.n_edits, r.source_id) for r in found] == expected
 
 
+def test_a_gap_may_take_all_the_edits_of_its_passage(spark):
+    rows = []
+    # The inserted and deleted sentences are made up for the test.
+    for cut, inserted, deleted in [(45, 10, 0), (45, 0, 10), (5, 22, 0), (45, 0, 18), (45, 0, 19)]:
+        words, extra = prose(len(rows), 90).split(), prose(f"extra {len(rows)}", 22).split()
+        for size in (deleted, inserted):
+            rows.append((len(rows), " ".join([*words[:cut], *extra[:size], *words[cut:]])))
+    found = sorted(find_passages(corpus(spark, rows)).collect())
+    assert [(r.doc_id, r.n_words, r.n_edits, r.source_id) for r in found] == [
+        (1, 100, 10, 0),
+        (3, 90, 10, 2),
+        (5, 112, 22, 4),
+        (7, 90, 18, 6),
+    ]
+
+
+def test_copies_among_earlier_fragments_are_found_as_by_brute_force(any_session):
+    random, texts = Random(1), []
+    for vocabulary in (3, 8, 1000, 1000):
+        words = random.choices(prose(len(texts), vocabulary).split(), k=100)
+        texts += [words[at : at + 38] for at in (0, 20, 40, 62)]
+        for edits in (24, 20, 15, 10, 5, 0, 20, 10):
+            texts.append(with_random_edits(words, edits, random)[random.randrange(30) :])
+    assert_as_brute_force(any_session, texts)
+
+
 def test_odd_rows(spark):
     echo, line = "echo " * 300, f"{prose('line', 12)}\n" * 30
     rows = odd_rows() + [(8, prose("long", 30_000)), (10, echo), (11, echo), (12, line), (13, line)]
