@@ -14,7 +14,7 @@ from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators import ordering
 from rangeloom.operators.grouping import summarize_item_groups
 from rangeloom.operators.records import RECORD, group_field
-from rangeloom.operators.windows import number_rows
+from rangeloom.operators.windows import number_rows, sort_evenly
 from rangeloom.sources.datasets import Source, read_records, write_table
 from rangeloom.sources.placed_files import groups_together, write_numbered_files
 from rangeloom.sources.sequence_files import write_sequence_files
@@ -100,16 +100,25 @@ def place_by_key_slices(
 
 
 def sort_within_groups(
-    spark: SparkSession, inputs: Sequence[Source], output: str, *, overwrite: bool = False
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    in_parts: bool = False,
+    overwrite: bool = False,
 ) -> JobReport:
     """Bring together the records with the same second key field, numbered in key and value order.
 
     Many tasks number a large group. One then writes it, as each group lies whole in one file.
+    With ``in_parts`` many write it too: files are in order end to end, and a group may span them.
     """
     order = ["group_field", "pos"]
     with job_run(spark, output, overwrite) as (folder, report):
         records = _read_items(spark, inputs).withColumn("group_field", group_field())
         numbered = number_rows(records, RECORD, ["group_field"]).select(*order, *RECORD)
-        write_table(groups_together(numbered, "group_field", order), folder)
+        if in_parts:
+            write_table(sort_evenly(numbered, order), folder)
+        else:
+            write_table(groups_together(numbered, "group_field", order), folder)
     report.rows = spark.read.schema(numbered.schema).parquet(str(output))
     return report

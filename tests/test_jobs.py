@@ -341,6 +341,21 @@ def test_files_are_written_in_parts_only_on_request_and_then_all(strained, text,
     assert strained.read.text(str(out)).count() == 300
 
 
+def test_a_large_group_is_written_in_ordered_parts_on_request(strained, text, out):
+    keys = [f"bin {7 if n < 300 else n % 5} {n:03}" for n in range(330)]
+    source = text(f"{key}\tv" for key in reversed(keys))
+    report = items.sort_within_groups(strained, [source], out, in_parts=True)
+    files = [pq.read_table(file).to_pylist() for file in sorted(out.glob("part-*"))]
+    expected = [
+        (group, pos, key, "v")
+        for group in "012347"
+        for pos, key in enumerate((key for key in keys if key[4] == group), 1)
+    ]
+    assert [tuple(row.values()) for rows in files for row in rows] == expected
+    assert sorted(map(tuple, report.rows.collect())) == expected
+    assert max(map(len, files)) < 150
+
+
 def test_each_stage_takes_in_what_the_last_gave_out(spark, text, out):
     source = text(["1\tA\t\tB", "01\ta\t\tb", "x\ty", "2"])
     report = custom.run_chain(spark, [source], out, chain=custom_code.TIDY_VALUES)
