@@ -58,6 +58,23 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and the borders between them with both ends."""
+    values = values.cast(pa.large_binary())
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binaries(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the items between each two of the ``bounds``, without a copy."""
+    offsets = bounds.astype(np.int64) * items.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def _doubling_steps(width: int) -> Iterator[int]:
     """The shifts by which a window of one element grows to ``width``, at most doubling."""
     covered = 1

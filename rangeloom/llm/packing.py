@@ -20,7 +20,7 @@ from rangeloom import settings
 from rangeloom.functions.columns import total
 from rangeloom.llm.arrays import ROW_BYTES, runs, slices, starts_of
 from rangeloom.llm.corpus import KEY, id_of, keyed_texts
-from rangeloom.llm.tokens import Encoder, read_tokenizer
+from rangeloom.llm.tokens import ByteLevelEncoder, Encoder, lasting_encoder, read_tokenizer
 from rangeloom.operators.skew import SALT, HotKeys
 
 _SEQUENCES_PER_GROUP = 1 << 32
@@ -36,7 +36,8 @@ class Packing:
     """Sequences have room for ``length`` tokens, and every document is followed by ``end_id``.
 
     Only documents longer than a sequence are cut, unless that would leave more than the share
-    ``max_padding`` of a group unused. A group holds about ``group_bytes`` of text.
+    ``max_padding`` of a group unused. A group holds about ``group_bytes`` of text. The name of a
+    special token in a text becomes that token, or with ``escape_special`` stays ordinary text.
     """
 
     length: int = 2048
@@ -45,6 +46,7 @@ class Packing:
     max_padding: float = 0.01
     group_bytes: int = 4 << 20
     seed: int = 0
+    escape_special: bool = False
 
 
 class Piece(NamedTuple):
@@ -165,15 +167,17 @@ def pack_sequences(
     The ids are little-endian 32-bit numbers. A piece is ``length`` of the ``doc_tokens`` ids of
     ``doc_id``, from ``start`` there and at ``offset`` here. Every id of every row lies in exactly
     one piece, so repeated rows are packed repeatedly, and a null or empty text is just the end id.
-    Sequence ids are unique but not consecutive.
+    Pieces of equal length are placed in the random order of their documents, which follows from
+    the seed. Sequence ids are unique but not consecutive.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    options = {"escape_special": packing.escape_special}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_id = None, 0
+        next_id = 0
         for group in _portions(batches, 2 * packing.group_bytes):
-            encoder = encoder or Encoder(definition.value)
+            encoder = lasting_encoder(ByteLevelEncoder, definition.value, **options)
             next_id = max(next_id, group["group"][0].as_py() * _SEQUENCES_PER_GROUP)
             sequences = _pack_group(group, next_id, encoder, packing)
             next_id += len(sequences)

@@ -2,130 +2,195 @@
 
 import json
 import os
+from abc import ABC, abstractmethod
+from functools import lru_cache
+from itertools import chain, count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rangeloom.llm.arrays import cuts, ranges, starts_of
+from rangeloom.llm.arrays import binaries, cuts, flat_bytes, ranges, starts_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
+
+# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and onwards.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELLED_BYTES = dict(zip(count(0x100), sorted({*range(0x100)} - {*_VISIBLE_BYTES})))
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+# Any of the usual normalisations would change this text.
+_DELICATE_TEXT = " A  \N{LATIN SMALL LIGATURE FI}\t\N{NO-BREAK SPACE} "
 
-# First bytes of the characters that are certainly not white space: visible ASCII, and all UTF-8
-# lead bytes but those that the Unicode spaces have.
-_STARTS_A_WORD = np.isin(
-    np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-)
 _BYTES_PER_CALL = 4096
 _WORDS_PER_GATHER = 1 << 16
-_MOST_REMEMBERED_BYTES = 8 << 20
+_MOST_REMEMBERED_BYTES = 96 << 20
+_WORD_OVERHEAD_BYTES = 130
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition of a tokenizer; by default `DEFAULT_TOKENIZER` in ``TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return file.read_text(encoding="utf-8")
+def read_tokenizer(path: str | None = None, default: str = DEFAULT_TOKENIZER) -> bytes:
+    """The definition of a tokenizer; without a path, the file ``default`` in ``TOKENIZER_DIR``."""
+    return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default)).read_bytes()
 
 
-def _splits_before_words(definition: dict) -> bool:
-    """Whether no token reaches across the start of a space that is followed by a word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
+def after_a_space(texts: pa.Array) -> pa.Array:
+    """Each text with a space before it."""
+    return pc.binary_replace_slice(texts, 0, 0, " ")
+
 
+def _word_ends(symbols: np.ndarray) -> np.ndarray:
+    """For each border between bytes, whether a space follows what is surely no white space.
 
-class Encoder:
-    """Gives the ids that the tokenizer gives; the names of special tokens are ordinary text.
+    Beyond ASCII, white space is two bytes that start with C2, or three that start with E1 to E3.
+    """
+    spaces, padded = np.flatnonzero(symbols == ord(" ")), np.pad(symbols, (3, 0))
+    third_last, second_last, last = (padded[spaces + step] for step in range(3))
+    found = np.zeros(len(symbols) + 1, bool)
+    is_doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    found[spaces] = (last > 0x20) & ~is_doubtful
+    return found
+
+
+class Encoder(ABC):
+    """Gives the ids that a tokenizer gives.
 
-    A byte-level tokenizer treats each word by itself, so the ids of words that were met before
-    are looked up. Any other kind of tokenizer gets the texts whole.
+    If no token can reach from a word into the spaces after it, the ids of words that were met
+    before are looked up. Any other tokenizer gets the texts whole.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    def __init__(self, vocabulary: list[bytes], by_word: bool) -> None:
+        self.vocabulary = pa.array(vocabulary, pa.large_binary())
+        """The bytes that each id stands for."""
+        self._token_sizes = np.fromiter(map(len, vocabulary), np.int32)
+        self._by_word = by_word
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if not self._by_word:
-            return self._encode_each(texts)
-        words, first_words = _cut_into_words(texts)
-        if self._words.nbytes > _MOST_REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._learn(coded.dictionary[known:])
-        self._words, word = coded.dictionary, coded.indices.to_numpy()[known:]
+            return self._encode_each(texts.to_pylist())
+        symbols, text_bounds = flat_bytes(texts)
+        is_bound = _word_ends(symbols)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        coded = binaries(symbols, bounds).dictionary_encode()
+        word = self._numbers_of(coded.dictionary)[coded.indices.to_numpy()]
         some_words = np.array_split(word, len(word) // _WORDS_PER_GATHER + 1)
         ids = [self._ids[ranges(self._starts[some], self._counts[some])] for some in some_words]
         before = np.append(0, np.cumsum(self._counts[word]))
-        return np.concatenate(ids), np.diff(before[first_words])
+        return np.concatenate(ids), np.diff(before[np.searchsorted(bounds, text_bounds)])
+
+    @abstractmethod
+    def _tokenize(self, text: str) -> list[int]:
+        """The ids of one text, from the tokenizer itself."""
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = np.empty(0, "<u4")
+        self._numbers: dict[bytes, int] = {}
+        self._ids, self._remembered_bytes = np.empty(0, "<u4"), 0
         self._starts = self._counts = np.empty(0, np.int64)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            for text in texts.to_pylist()
-        ]
-        return np.concatenate([self._ids[:0], *ids]), np.fromiter(map(len, ids), np.int64)
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = list(map(self._tokenize, texts))
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The number under which each of some distinct words is remembered from now on."""
+        if self._remembered_bytes > _MOST_REMEMBERED_BYTES:
+            self._forget()
+        spelled = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, spelled, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._numbers) + np.arange(len(new))
+        self._learn(words.take(new))
+        self._numbers.update(zip(spelled[new], numbers[new].tolist()))
+        return numbers
 
     def _learn(self, words: pa.Array) -> None:
         """Tokenise new words, strung together wherever the tokenizer will split them again."""
-        symbols, bounds = _flat(words)
-        is_joined = _word_starts(symbols)[bounds[:-1]] & (np.diff(bounds) > 1)
+        symbols, bounds = flat_bytes(words)
+        is_joined = _word_ends(symbols)[bounds[:-1]]
         is_joined[[cut.start for cut in cuts(np.diff(bounds), _BYTES_PER_CALL)]] = False
-        ids, _ = self._encode_each(_strings(symbols, bounds[np.append(~is_joined, True)]))
-        tokens_before = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
-        counts = np.diff(tokens_before)
+        strings = binaries(symbols, bounds[np.append(~is_joined, True)]).cast(pa.large_string())
+        ids, _ = self._encode_each(strings.to_pylist())
+        counts = np.diff(np.searchsorted(np.cumsum(self._token_sizes[ids]), bounds, "right"))
         self._starts = np.append(self._starts, len(self._ids) + starts_of(counts))
         self._counts = np.append(self._counts, counts)
         self._ids = np.append(self._ids, ids)
+        self._remembered_bytes += len(symbols) + ids.nbytes + len(words) * _WORD_OVERHEAD_BYTES
 
 
-def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and the borders between them with both ends."""
-    texts = texts.cast(pa.large_binary())
-    whole = pa.LargeListArray.from_arrays([0, len(texts)], texts)
-    joined = pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))[0].as_py()
-    return np.frombuffer(joined, np.uint8), np.append(0, np.cumsum(pc.binary_length(texts)))
+def _splits_after_words(definition: dict) -> bool:
+    """Whether no token reaches from a word into the spaces after it."""
+    splitter = definition.get("pre_tokenizer") or {}
+    return (
+        definition.get("normalizer") is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not any(
+            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            for token in definition.get("added_tokens", [])
+        )
+    )
+
 
+class ByteLevelEncoder(Encoder):
+    """For a definition in JSON. With ``escape_special``, the names of special tokens are text."""
 
-def _strings(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = pa.py_buffer(bounds), pa.py_buffer(symbols)
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+    def __init__(self, definition: bytes, escape_special: bool = False) -> None:
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.encode_special_tokens = escape_special
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        entries = {
+            number: entry.translate(_SPELLED_BYTES).encode("latin-1", "replace")
+            for entry, number in self._tokenizer.get_vocab().items()
+        }
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            entries[number] = added.content.encode()
+        vocabulary = [entries.get(number, b"") for number in range(max(entries) + 1)]
+        super().__init__(vocabulary, _splits_after_words(json.loads(definition)))
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class PieceEncoder(Encoder):
+    """For a SentencePiece model, which puts a space before every text that is not empty."""
+
+    def __init__(self, definition: bytes) -> None:
+        self._model = model = SentencePieceProcessor(model_proto=definition)
+        pieces = [model.id_to_piece(number) for number in range(model.vocab_size())]
+        vocabulary = [
+            bytes.fromhex(piece[3:5])
+            if model.is_byte(number)
+            else piece.replace(_PIECE_SPACE, " ").encode()
+            for number, piece in enumerate(pieces)
+        ]
+        by_word = (
+            model.normalize(_DELICATE_TEXT) == f" {_DELICATE_TEXT}".replace(" ", _PIECE_SPACE)
+            and any(map(model.is_byte, range(len(pieces))))
+            and not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in pieces)
+        )
+        # Words bring their own space, so they follow an opening word that takes the model's.
+        self._opening = "a" if by_word else ""
+        self._opening_tokens = len(model.encode(self._opening))
+        super().__init__(vocabulary, by_word)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._by_word:
+            spaced = after_a_space(pc.replace_substring(texts, _PIECE_SPACE, " "))
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
+        return super().encode(texts)
 
-def _word_starts(symbols: np.ndarray) -> np.ndarray:
-    """For each border between bytes, whether a space and then a word follow it."""
-    found = np.zeros(len(symbols) + 1, bool)
-    spaces = np.flatnonzero(symbols[:-1] == ord(" "))
-    found[spaces] = _STARTS_A_WORD[symbols[spaces + 1]]
-    return found
+    def _tokenize(self, text: str) -> list[int]:
+        return self._model.encode(self._opening + text)[self._opening_tokens :]
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and how many of them precede each border between texts."""
-    symbols, text_bounds = _flat(texts)
-    is_bound = _word_starts(symbols)
-    is_bound[text_bounds[1:] - 1] = False
-    is_bound[text_bounds] = True
-    bounds = np.flatnonzero(is_bound)
-    return _strings(symbols, bounds), np.searchsorted(bounds, text_bounds)
+@lru_cache(maxsize=2)
+def lasting_encoder(kind: type[Encoder], definition: bytes, **options: bool) -> Encoder:
+    """This process's encoder for a definition, which keeps its words from one task to the next."""
+    return kind(definition, **options)

@@ -9,37 +9,73 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from rangeloom.llm import tokens
 from rangeloom.llm.packing import Packing, Piece, first_fit_decreasing, pack_sequences
 from rangeloom.llm.queries import packed_pieces
-from rangeloom.llm.tokens import Encoder, read_tokenizer
+from rangeloom.llm.tokens import (
+    DEFAULT_PIECE_MODEL,
+    ByteLevelEncoder,
+    PieceEncoder,
+    read_tokenizer,
+)
 from tests.llm.support import corpus, odd_rows, prose
 
 FRAGMENTS = [" ", "  ", "\n", " ", " ", "a", "the", "'s", "é", "語", "9", "!", "<|endoftext|>"]
+FRAGMENTS += ["\N{LOWER ONE EIGHTH BLOCK}", "\N{IDEOGRAPHIC SPACE}", "\N{NEXT LINE}", "<s>", "à"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
 
 
-@pytest.fixture(scope="module")
-def token_ids():
-    tokenizer = Tokenizer.from_str(read_tokenizer())
-    tokenizer.encode_special_tokens = True
+def plain_tokenizer(escape_special=False):
+    tokenizer = Tokenizer.from_buffer(read_tokenizer())
+    if escape_special:
+        tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return Encoder(read_tokenizer())
+def token_ids():
+    return plain_tokenizer()
+
+
+@pytest.fixture(scope="module", params=["bytes", "bytes, escaped", "pieces"])
+def encoders(request):
+    """An encoder, and the tokenizer whose ids it should give."""
+    if request.param == "pieces":
+        definition = read_tokenizer(default=DEFAULT_PIECE_MODEL)
+        return PieceEncoder(definition), SentencePieceProcessor(model_proto=definition).encode
+    escape_special = request.param.endswith("escaped")
+    return ByteLevelEncoder(read_tokenizer(), escape_special), plain_tokenizer(escape_special)
 
 
 @settings(deadline=None, max_examples=400)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
-def test_looking_words_up_gives_the_tokenizers_ids(encoder, token_ids, texts):
+def test_looking_words_up_gives_the_tokenizers_ids(encoders, texts):
+    encoder, token_ids = encoders
     ids, counts = encoder.encode(pa.array(texts))
     expected = list(map(token_ids, texts))
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_words_are_tokenised_once_until_memory_runs_short(encoders, monkeypatch):
+    (encoder, token_ids), text, asked = encoders, prose("remembered", 50), []
+    tokenize = encoder._tokenize
+    monkeypatch.setattr(encoder, "_tokenize", lambda text: asked.append(text) or tokenize(text))
+    for _ in range(2):
+        assert (encoder.encode(pa.array([text]))[0].tolist(), len(asked)) == (token_ids(text), 1)
+    monkeypatch.setattr(tokens, "_MOST_REMEMBERED_BYTES", 0)
+    assert (encoder.encode(pa.array([text]))[0].tolist(), len(asked)) == (token_ids(text), 2)
+
+
+def test_the_name_of_a_special_token_is_that_token_unless_escaped(spark):
+    docs = corpus(spark, [(1, "a <|endoftext|> b")])
+    packed = pack_sequences(docs, Packing(length=5)).first()
+    assert np.frombuffer(packed.ids, "<u4").tolist() == [64, 220, 50256, 275, 1]
+    assert pack_sequences(docs, Packing(escape_special=True)).first().n_tokens == 10
+
+
 @given(st.lists(st.integers(1, 20), max_size=40))
 def test_the_tournament_packs_as_a_linear_search_does(sizes):
     expected = []
