@@ -1,10 +1,13 @@
 """Each corpus operator applied to a whole table, with long results reduced to digests."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom.llm.corpus import read_corpus_table
 from rangeloom.llm.decontamination import measure_contamination
+from rangeloom.llm.exact_copies import exact_copy_groups
 from rangeloom.llm.extraction import TextExtractor, extract_main_text
 from rangeloom.llm.language import LanguageModel, identify_languages
 from rangeloom.llm.near_duplicates import near_duplicate_classes
@@ -13,6 +16,9 @@ from rangeloom.llm.passages import remove_passages
 from rangeloom.llm.quality import QualityModel, score_quality
 from rangeloom.llm.repeats import remove_repeats
 from rangeloom.llm.secret_scan import KNOWN_FORMS, find_secrets
+from rangeloom.llm.token_alignment import align_tokens, count_linked_ids, score_links
+from rangeloom.llm.token_groups import Groups
+from rangeloom.workspace import scratch_tables
 
 # A document is rather kept than lost, so the bar for good quality lies below one half.
 QUALITY_BAR = 0.3
@@ -113,3 +119,22 @@ def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies that differ in white space at most, and which one stays."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = exact_copy_groups(docs, summarize=lambda text: F.sha2(text, 256))
+    return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "summary as text_sha256")
+
+
+def _group_digests(groups: Groups) -> list[str]:
+    return [sha256(spelled).hexdigest() if spelled else "" for spelled in groups.spelled()]
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual those links are."""
+    with scratch_tables(spark) as save:
+        alignments = save(align_tokens(read_corpus_table(spark, data_dir, "documents")))
+        counts = save(count_linked_ids(alignments))
+        return score_links(alignments, counts, groups_sha256=_group_digests)

@@ -36,3 +36,15 @@ select id as doc_id, len(words) as n_words, coalesce(n_hit, 0) as n_hit,
 from worded left join totals using (row_id)
 where not is_item
 """
+
+EXACT_COPIES = r"""
+select doc_id, first(doc_id) over by_standing as keep_id,
+    count(*) over (partition by normal) as group_size, row_number() over by_standing = 1 as kept,
+    sha256(normal) as text_sha256
+from (
+    select doc_id, length(coalesce(text, '')) as characters,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') as normal
+    from documents
+)
+window by_standing as (partition by normal order by characters desc, doc_id nulls last)
+"""

@@ -16,6 +16,7 @@ SYLLABLES = {
 }
 # Names that the operators use for columns of their own.
 CLASHING = "doc_rank doc_hash node row key spans score found start term group buckets".split()
+CLASHING += "normal facts block place name identity run word a_ids pair".split()
 
 
 def prose(seed: object, words: int, language: str = "north") -> str:
