@@ -20,7 +20,7 @@ from rangeloom import settings
 from rangeloom.functions.columns import total
 from rangeloom.llm.arrays import ROW_BYTES, runs, slices, starts_of
 from rangeloom.llm.corpus import KEY, id_of, keyed_texts
-from rangeloom.llm.tokens import ByteLevelEncoder, Encoder, lasting_encoder, read_tokenizer
+from rangeloom.llm.tokens import ByteLevelEncoder, Encoder, LastingEncoder, read_tokenizer
 from rangeloom.operators.skew import SALT, HotKeys
 
 _SEQUENCES_PER_GROUP = 1 << 32
@@ -171,15 +171,14 @@ def pack_sequences(
     the seed. Sequence ids are unique but not consecutive.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    options = {"escape_special": packing.escape_special}
+    definition = read_tokenizer(tokenizer_path)
+    encoder = LastingEncoder(spark, ByteLevelEncoder, definition, packing.escape_special)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = 0
         for group in _portions(batches, 2 * packing.group_bytes):
-            encoder = lasting_encoder(ByteLevelEncoder, definition.value, **options)
             next_id = max(next_id, group["group"][0].as_py() * _SEQUENCES_PER_GROUP)
-            sequences = _pack_group(group, next_id, encoder, packing)
+            sequences = _pack_group(group, next_id, encoder.get(), packing)
             next_id += len(sequences)
             yield sequences
 

@@ -24,9 +24,9 @@ from rangeloom.llm.tokens import (
     DEFAULT_PIECE_MODEL,
     ByteLevelEncoder,
     Encoder,
+    LastingEncoder,
     PieceEncoder,
     after_a_space,
-    lasting_encoder,
     read_tokenizer,
 )
 from rangeloom.operators.skew import salted_join
@@ -67,14 +67,13 @@ def align_tokens(
     either tokenizer's tokens do not spell it exactly. Texts of any length are aligned whole. Each
     row stands by itself, so null and repeated ids pass through, and other columns are ignored.
     """
-    definitions = docs.sparkSession.sparkContext.broadcast(
-        (read_tokenizer(a_path), read_tokenizer(b_path, DEFAULT_PIECE_MODEL))
-    )
+    spark, escape_special = docs.sparkSession, True
+    a = LastingEncoder(spark, ByteLevelEncoder, read_tokenizer(a_path), escape_special)
+    b = LastingEncoder(spark, PieceEncoder, read_tokenizer(b_path, DEFAULT_PIECE_MODEL))
 
     def align(batches: _Batches) -> _Batches:
         for rows in slices(batches):
-            a = lasting_encoder(ByteLevelEncoder, definitions.value[0], escape_special=True)
-            groups = _align(rows["text"], a, lasting_encoder(PieceEncoder, definitions.value[1]))
+            groups = _align(rows["text"], a.get(), b.get())
             columns = [rows["doc_id"], *groups.a.columns(), *groups.b.columns()]
             yield pa.record_batch(columns, ["doc_id", *_TOKENS])
 

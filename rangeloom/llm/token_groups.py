@@ -1,7 +1,6 @@
 """Two tokenisations of the same bytes, cut into groups wherever both end a token."""
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,10 +98,13 @@ class Side:
         return distinct >> ID_BITS, distinct & ((1 << ID_BITS) - 1), times
 
 
-@cache
-def _numerals(bits: int) -> np.ndarray:
+def _numerals(largest: int) -> np.ndarray:
     """The digits of each number in eight bytes, of which the last is free and the unused are 0."""
-    return np.arange(1 << bits).astype("S8").view("<u8")
+    numerals = digits = np.arange(ord("0"), ord("9") + 1, dtype="<u8")
+    for place in range(1, len(str(largest))):
+        longer = numerals[10 ** (place - 1) : largest // 10 + 1, None] | (digits << 8 * place)
+        numerals = np.append(numerals, longer)
+    return numerals
 
 
 @dataclass(frozen=True)
@@ -136,8 +138,8 @@ class Groups:
         sizes = np.column_stack([self.a.group_sizes(), self.b.group_sizes()]).ravel()
         is_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         cells = np.empty(len(is_a), "<u8")
+        numerals = _numerals(int(max(side.ids.max(initial=0) for side in (self.a, self.b))))
         for side, places, closing in ((self.a, is_a, "|"), (self.b, ~is_a, ";")):
-            numerals = _numerals(int(side.ids.max(initial=0)).bit_length())
             marks = np.array([ord(","), ord(closing)], np.uint64) << 56
             cells[np.flatnonzero(places)] = numerals[side.ids] | marks[side.closes.view(np.uint8)]
         texts = np.split(cells, np.cumsum(self.a.counts + self.b.counts)[:-1])

@@ -3,13 +3,13 @@
 import json
 import os
 from abc import ABC, abstractmethod
-from functools import lru_cache
 from itertools import chain, count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -190,7 +190,15 @@ class PieceEncoder(Encoder):
         return self._model.encode(self._opening + text)[self._opening_tokens :]
 
 
-@lru_cache(maxsize=2)
-def lasting_encoder(kind: type[Encoder], definition: bytes, **options: bool) -> Encoder:
-    """This process's encoder for a definition, which keeps its words from one task to the next."""
-    return kind(definition, **options)
+class LastingEncoder:
+    """An encoder for tasks, which each worker builds once and keeps with its words between them."""
+
+    def __init__(self, spark: SparkSession, kind: type[Encoder], *arguments: object) -> None:
+        # A worker holds on to a broadcast value for as long as its tasks use it.
+        self._kind, self._kept = kind, spark.sparkContext.broadcast({"arguments": arguments})
+
+    def get(self) -> Encoder:
+        """This worker's encoder."""
+        if "encoder" not in (kept := self._kept.value):
+            kept["encoder"] = self._kind(*kept["arguments"])
+        return kept["encoder"]
