@@ -16,6 +16,7 @@ from rangeloom.operators.range_join import BOUNDS, narrowest_ranges, range_join
 from rangeloom.operators.range_lists import parse_ranges, render_addresses
 from rangeloom.operators.request_fields import REQUEST_COLUMNS, with_request_fields
 from rangeloom.operators.skew import lookup_join
+from rangeloom.operators.sorted_pieces import merge_pieces
 from rangeloom.operators.windows import sort_evenly
 from rangeloom.sources.datasets import (
     RESULT_FILES,
@@ -27,7 +28,7 @@ from rangeloom.sources.datasets import (
     write_table,
 )
 from rangeloom.sources.slices import read_slices, write_slices
-from rangeloom.sources.text_files import write_lines
+from rangeloom.sources.text_files import keeping_marks, write_lines, write_split_files
 from rangeloom.workspace import materialize
 
 MATCH_FIELDS = ("address", *BOUNDS, "network", "rest")
@@ -209,18 +210,31 @@ def merge_match_files(
     *,
     only: str = RESULT_FILES,
     files: int | None = None,
+    presorted: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
     """Merge the result files of several attribution runs, ordered by address, range and network.
 
     Every line comes out once and unchanged. Stray files, such as notes or unfinished copies, are
     left out, and a missing input is skipped with a warning.
+
+    If the files are mostly ``presorted``, each is checked first, and only those that are out of
+    order or overlap others are shuffled. The output then consists of files in parts.
     """
+    if presorted and files is not None:
+        raise ValueError("the number of files follows from presorted input")
     with job_run(spark, output, overwrite) as (folder, report):
         found = existing(spark, inputs)
         report.count("input", "missing paths", len(inputs) - len(found))
-        merged = ordering.by_match(read_lines(spark, found, only=only)).sorted(files)
-        report.count("output", "lines", write_lines(merged, folder))
+        lines = read_lines(spark, found, only=only)
+        if presorted:
+            origin = F.struct(*lines.drop("line", "line_id").columns).alias("origin")
+            merged = merge_pieces(ordering.with_match_key(lines.select(origin, "line")))
+            named = merged.selectExpr("'part-' || lpad(stretch, 9, '0') as file_name", "line")
+            written = write_split_files(keeping_marks(named), folder)
+        else:
+            written = write_lines(ordering.by_match(lines).sorted(files), folder)
+        report.count("output", "lines", written)
     return report
 
 

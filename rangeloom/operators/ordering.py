@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangeloom.functions.addresses import parse_dotted
+from rangeloom.functions.addresses import hex_digits, parse_dotted
 from rangeloom.functions.columns import ColumnOrName, as_column, evaluate_once
 from rangeloom.functions.key_fields import KeySlice, decimal_order, leading_decimal
 from rangeloom.functions.text import TAB, or_empty
@@ -79,6 +79,18 @@ def by_match(lines: DataFrame) -> Ordering:
     return Ordering(rows, ["address", *later_keys, "line"])
 
 
+def with_match_key(lines: DataFrame) -> DataFrame:
+    """Add one text ``key`` whose byte order is that of `by_match`. Null lines become empty."""
+    rows = with_match_fields(lines.withColumn("line", or_empty("line")))
+    first, last = F.lit("!"), F.lit("~")
+    bounds = [F.coalesce(hex_digits(name), last) for name in ("range_begin", "range_end")]
+    # Two zero bytes end the network, and sort before anything that a longer name goes on with.
+    escaped = F.replace("network", F.lit("\0"), F.lit("\0\1"))
+    network = F.coalesce(F.concat(first, escaped, F.lit("\0\0")), last)
+    key = F.concat(F.coalesce(hex_digits("address"), first), *bounds, network, "line")
+    return rows.select(*lines.columns, key.alias("key"))
+
+
 def placing_slices(slices: Sequence[KeySlice], separator: str) -> list[Column]:
     """The texts that decide a record's file: its slices, empty if missing, or else its key."""
     return [or_empty(piece.cut("rec_key", separator)) for piece in slices or [KeySlice(1)]]

@@ -7,8 +7,9 @@ from rangeloom.operators import grouping
 from rangeloom.operators.records import RECORD, split_records, with_integer_keys
 from rangeloom.operators.sampling import sample_lines
 from rangeloom.plans.inputs import as_named_files, as_text, read_text_records
+from rangeloom.sources.line_offsets import read_lines_with_offsets
 from rangeloom.sources.sequence_files import read_sequence_files
-from rangeloom.sources.text_files import read_lines_with_offsets, read_output, read_output_in_order
+from rangeloom.sources.text_files import read_output, read_output_in_order
 from rangeloom.workspace import scratch_path
 
 

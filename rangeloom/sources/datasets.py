@@ -15,7 +15,13 @@ from rangeloom.operators.records import RECORD, split_records
 from rangeloom.operators.windows import number_pieces
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.sequence_files import read_sequence_files, write_sequence_files
-from rangeloom.sources.text_files import scan_text, with_origin, without_headers, write_lines
+from rangeloom.sources.text_files import (
+    scan_text,
+    with_origin,
+    with_path_origin,
+    without_headers,
+    write_lines,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -90,10 +96,8 @@ def _scan_sequence_files(
     files = with_origin(listing)
     wanted = files if only is None else files.where(F.col("file_name").rlike(only))
     records = read_sequence_files(spark, wanted.select("path").toArrow()["path"].to_pylist(), types)
-    uri = F.expr("replace(replace(input_file_name(), '%', '%25'), ' ', '%20')")
-    name = F.substring_index("file_path", "/", -1).alias("file_name")
-    located = records.withColumn("file_path", uri).withColumn("file", F.struct("file_path", name))
-    return with_origin(located, "file").withColumn("_split_start", F.input_file_block_start())
+    located = with_path_origin(records, F.input_file_name())
+    return located.withColumn("_split_start", F.input_file_block_start())
 
 
 def _scan_parquet(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
@@ -185,10 +189,11 @@ def with_line_ids(rows: DataFrame) -> DataFrame:
     return number_pieces(rows, ["file_split"], position="line_id").drop("file_split")
 
 
-def write_table(rows: DataFrame, path: str) -> int:
-    """Write Parquet files, one per partition, and count the rows."""
+def write_table(rows: DataFrame, path: str, rows_per_file: int | None = None) -> int:
+    """Write Parquet files, one per partition unless their size is limited, and count the rows."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(str(path))
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.observe(written, F.count("*").alias("rows")).write.options(**limit).parquet(str(path))
     return written.get["rows"]
 
 

@@ -32,6 +32,10 @@ class Location:
         """The same place as an absolute path with its file system's scheme."""
         return Location(self.spark, self._open()[1].toString())
 
+    def uri(self) -> str:
+        """The same place as a URI, with special characters escaped."""
+        return self._open()[1].toUri().toString()
+
     def hidden_sibling(self, label: str) -> "Location":
         """A path beside this one, under a name that Spark's readers pass over."""
         _, path = self._open()
@@ -67,15 +71,26 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file that must not exist yet."""
         system, path = self._open()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """`write_bytes` for text, in UTF-8."""
+        self.write_bytes(text.encode())
+
+    def copy(self, target: "Location") -> "Location":
+        """Stream a file to a path that must not exist yet, on any file system, and give that."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        conf = self.spark._jsc.hadoopConfiguration()
+        files.copy(*self._open(), *target._open(), False, False, conf)
+        return target
+
     def rename(self, target: "Location") -> None:
         """Move to a path that must not exist yet."""
         system, path = self._open()

@@ -5,12 +5,12 @@ These functions call the same methods of Spark's Scala API, which keeps the decl
 leaves the records in the JVM.
 """
 
-import re
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from rangeloom.sources.scala_api import class_tag, pair_encoder, pair_table, path_list, spark_class
+
 _CODECS = {
     "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
     "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
@@ -21,25 +21,12 @@ _CODECS = {
 _SCALA_NAMES = {"bigint": "long", "string": "string"}
 
 
-def _spark_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, f"org.apache.spark.{name}")
-
-
 def _scala_names(types: Sequence[str]) -> list[str]:
     if not set(types) <= set(_SCALA_NAMES):
         raise TypeError(f"sequence files hold {list(_SCALA_NAMES)}, not {list(types)}")
     return [_SCALA_NAMES[name] for name in types]
 
 
-def _pair_encoder(spark: SparkSession, names: Sequence[str]) -> JavaObject:
-    encoders = _spark_class(spark, "sql.Encoders")
-    return encoders.tuple(*[getattr(encoders, name.upper())() for name in names])
-
-
-def _class_tags(spark: SparkSession) -> list[JavaObject]:
-    return [getattr(spark._jvm, "scala.reflect.ClassTag").AnyRef()] * 2
-
-
 def write_sequence_files(pairs: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a table of two non-null columns, key and value, as one file per partition.
 
@@ -49,12 +36,12 @@ def write_sequence_files(pairs: DataFrame, path: str, compression: str | None =
     if compression is not None and compression not in _CODECS:
         raise ValueError(f"compression is one of {list(_CODECS)}, not {compression!r}")
     names = _scala_names([kind for _, kind in pairs.dtypes])
-    factory = _spark_class(spark, "WritableFactory")
+    factory = spark_class(spark, "WritableFactory")
     factories = [getattr(factory, f"{name}WritableFactory")() for name in names]
-    tuples = getattr(pairs._jdf, "as")(_pair_encoder(spark, names)).rdd()
+    tuples = getattr(pairs._jdf, "as")(pair_encoder(spark, names)).rdd()
     codec = spark._jvm.Class.forName(_CODECS[compression]) if compression else None
-    _spark_class(spark, "rdd.RDD").rddToSequenceFileRDDFunctions(
-        tuples, *_class_tags(spark), *factories
+    spark_class(spark, "rdd.RDD").rddToSequenceFileRDDFunctions(
+        tuples, *[class_tag(spark)] * 2, *factories
     ).saveAsSequenceFile(str(path), spark._jvm.scala.Option.apply(codec))
 
 
@@ -65,13 +52,10 @@ def read_sequence_files(
     names = _scala_names(types)
     if not paths:
         return spark.createDataFrame([], f"rec_key {types[0]}, rec_value {types[1]}")
-    converter = _spark_class(spark, "WritableConverter")
+    converter = spark_class(spark, "WritableConverter")
     converters = [getattr(converter, f"{name}WritableConverterFn")() for name in names]
     context = spark._jsc.sc()
-    # Hadoop splits the list at every comma that is not inside the braces of a pattern.
-    listed = ",".join(re.sub(r",(?![^{]*})", r"{\\,}", str(path)) for path in paths)
     tuples = context.sequenceFile(
-        listed, context.defaultMinPartitions(), *_class_tags(spark), *converters
+        path_list(paths), context.defaultMinPartitions(), *[class_tag(spark)] * 2, *converters
     )
-    pairs = spark._jsparkSession.createDataset(tuples, _pair_encoder(spark, names))
-    return DataFrame(pairs.toDF(), spark).toDF("rec_key", "rec_value")
+    return pair_table(spark, tuples, names).toDF("rec_key", "rec_value")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeloom.sources.datasets import Dataset
 
 _LINES = "line_id bigint, file_name string, line string"
+_FILED_LINES = "line_id bigint, folder string, file_name string, line string"
 _RECORDS = "rec_key string, rec_value string"
 
 SCHEMAS = {
@@ -16,7 +17,8 @@ SCHEMAS = {
     "range_updates": "edition int, line string",
     "watched_ranges": "line string",
     "known_networks": "network string, owner_name string, kind string",
-    "match_archive": "line_id bigint, folder string, file_name string, line string",
+    "match_archive": _FILED_LINES,
+    "legacy_archive": _FILED_LINES,
     "text_records": _LINES,
     "number_pairs": _LINES,
     "item_records": _RECORDS,

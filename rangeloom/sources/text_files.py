@@ -11,21 +11,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom import settings
-from rangeloom.functions.columns import ColumnOrName, quotient
+from rangeloom.functions.columns import ColumnOrName
 from rangeloom.functions.text import or_empty
 from rangeloom.operators.skew import LookupTable, lookup_join
-from rangeloom.operators.windows import OrderedGroups, number_pieces, running_sum, sort_evenly
+from rangeloom.operators.windows import number_pieces, sort_evenly
 from rangeloom.sources.filesystem import Location
 from rangeloom.workspace import materialize
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id() keeps a row's place in its partition in the low 33 bits.
 _PLACE_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """The number of rows before a row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
 def _starts_partition() -> Column:
     """Whether a row is the first of its partition, and so of the file that this becomes."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1) == 0
+    return place_in_partition() == 0
 
 
 def _plain_name(part: Column, column: str) -> Column:
@@ -77,6 +82,14 @@ def with_origin(rows: DataFrame, file: str = "_metadata") -> DataFrame:
     return reduce(lambda table, step: table.withColumns(step), _origin_steps(file), rows)
 
 
+def with_path_origin(rows: DataFrame, path: ColumnOrName) -> DataFrame:
+    """`with_origin` for rows from a Hadoop input format, which gives a plain path and no URI."""
+    uri = F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit(" "), F.lit("%20"))
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
+    located = rows.withColumn("file_path", uri).withColumn("file", F.struct("file_path", name))
+    return with_origin(located, "file")
+
+
 def encoded_name(name: ColumnOrName) -> Column:
     """A name in plain ASCII that any file system accepts, for use in a ``<column>=`` folder."""
     return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
@@ -115,46 +128,6 @@ def without_headers(scan: DataFrame) -> DataFrame:
     return lookup_join(lines, headers, ["_row"], "left_anti")
 
 
-def _with_marks_restored(scan: DataFrame) -> DataFrame:
-    """Put back the byte order mark that Spark's reader drops from the start of a file.
-
-    A file had one if it is longer than its lines and their line feeds.
-    """
-    lines = _pinned(scan)
-    unread = F.max("_file_size") - F.sum(F.octet_length("line") + 1)
-    files = lines.groupBy("_file", "_part").agg(_first_row(), unread.alias("unread"))
-    marks = files.where("unread > 0").select("_row", F.lit(_BYTE_ORDER_MARK).alias("_mark"))
-    if not (marked := LookupTable(marks)).row_count:
-        return lines
-    return marked.join(lines, ["_row"], "left").withColumn("line", F.concat_ws("", "_mark", "line"))
-
-
-def read_lines_with_offsets(
-    spark: SparkSession, paths: Sequence[str], lines_per_batch: int
-) -> DataFrame:
-    """Each ``line`` with its ``byte_offset``, its ``line_no`` from 1 and its ``batch_no`` from 0.
-
-    Files are told apart by ``file_path``. Lines end at line feeds alone, and a leading byte order
-    mark is part of the first, so that offsets are exact.
-    """
-    if lines_per_batch < 1:
-        raise ValueError("a batch must hold at least one line")
-    lines = _with_marks_restored(scan_text(spark, paths, "\n"))
-    size = F.octet_length("line") + 1
-    counted = OrderedGroups.of(lines, ["_file"], ["_part", "_split_start", "_row"]).with_values(
-        _end=running_sum(size), line_no=running_sum(F.lit(1))
-    )
-    return counted.rows.select(
-        "folder",
-        "file_name",
-        F.col("_file").alias("file_path"),
-        (F.col("_end") - size).alias("byte_offset"),
-        "line_no",
-        quotient(F.col("line_no") - 1, lines_per_batch).alias("batch_no"),
-        "line",
-    )
-
-
 def read_output(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``line`` that a job wrote, with the number of its file as ``out_file``."""
     return scan_text(spark, [folder]).select(_file_number("file_name").alias("out_file"), "line")
@@ -173,7 +146,7 @@ def _with_opening(is_first: Column, header: str | None = None) -> Column:
     """The ``line``, preceded by what belongs at the start of a file if it is the first of one."""
     if header is None:
         # Readers drop a mark at the start of a file, so one that is data needs another before it.
-        opening = F.when(F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+        opening = F.when(F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
     else:
         opening = F.lit(f"{header}\n")
     return F.when(is_first, F.concat_ws("", opening, "line")).otherwise(F.col("line"))
@@ -198,13 +171,16 @@ def keeping_marks(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataF
     """Prepare sorted lines for `write_split_files`, so that no part loses a leading mark."""
     lines = _pinned(lines)
     parts = lines.groupBy(*by, F.shiftright("_row", _PLACE_BITS))
-    has_mark = F.min_by(F.col("line").startswith(_BYTE_ORDER_MARK), "_row").alias("_opens")
+    has_mark = F.min_by(F.col("line").startswith(BYTE_ORDER_MARK), "_row").alias("_opens")
     openings = parts.agg(has_mark, F.min("_row").alias("_row")).where("_opens")
     marked = LookupTable(openings.select("_row", "_opens"))
     if not marked.row_count:
         return lines
-    # There is one narrow row for each part at most, and a broadcast leaves the lines in place.
-    flagged = lines.join(F.broadcast(marked.rows), "_row", "left")
+    flagged = lines.join(marked.hinted, "_row", "left")
+    if not marked.fits_broadcast:
+        home = F.shiftright("_row", _PLACE_BITS).cast("int")
+        restored = flagged.repartitionById(lines.rdd.getNumPartitions(), home)
+        flagged = restored.sortWithinPartitions("_row")
     return flagged.withColumn("line", _with_opening(F.col("_opens")))
 
 
@@ -227,10 +203,10 @@ def export_files(
     """Restore the files that a table of lines came from, each in ``line_id`` order.
 
     ``verbatim`` files hold the bytes of their lines and no others. That is right for
-    `read_lines_with_offsets`, but other readers would take a leading mark for none of the data.
+    `rangeloom.sources.line_offsets`, but other readers take a leading mark for none of the data.
     """
     lines = lines.select(*by, "line_id", or_empty("line").alias("line"))
     placed = sort_evenly(lines, [*by, "line_id"], settings.task_count(lines.sparkSession))
-    if not verbatim and not lines.where(F.col("line").startswith(_BYTE_ORDER_MARK)).isEmpty():
+    if not verbatim and not lines.where(F.col("line").startswith(BYTE_ORDER_MARK)).isEmpty():
         placed = keeping_marks(placed, by)
     write_split_files(placed, path, by)

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rangeloom import settings
 from rangeloom.sources.filesystem import Location
@@ -25,6 +29,10 @@ _WHILE_SAVING = {
 # Small row groups keep a writer's buffer small and let a well-compressed file be split again.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
 
+_savers_lock = Lock()
+_savers: Counter[SparkSession] = Counter()
+_usual_settings: dict[SparkSession, dict[str, str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -76,14 +84,36 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty table that the optimiser knows to be one, so that it costs no task."""
+    fields = StructType.fromDDL(columns)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
+@contextmanager
+def _saving(spark: SparkSession) -> Iterator[None]:
+    """Hold `_WHILE_SAVING` from the start of a session's first save to the end of its last."""
+    with _savers_lock:
+        if not _savers[spark]:
+            _usual_settings[spark] = {name: spark.conf.get(name) for name in _WHILE_SAVING}
+            for name, value in _WHILE_SAVING.items():
+                spark.conf.set(name, value)
+        _savers[spark] += 1
+    try:
+        yield
+    finally:
+        with _savers_lock:
+            _savers[spark] -= 1
+            if not _savers[spark]:
+                del _savers[spark]
+                for name, value in _usual_settings.pop(spark).items():
+                    spark.conf.set(name, value)
+
+
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    with ExitStack() as restore:
-        for name, value in _WHILE_SAVING.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    with _saving(rows.sparkSession):
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_table(rows: DataFrame) -> DataFrame:

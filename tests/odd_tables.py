@@ -99,6 +99,11 @@ def _match_archive(random: Random) -> list[tuple[str, str, str | None]]:
     return [(random.choice(ODD_NAMES[2:6]), random.choice(names), line) for line in [*lines, None]]
 
 
+def _sorted_run() -> list[tuple[int, str, str, str]]:
+    addresses = enumerate(map(IPv4Address, range(90, 330, 10)))
+    return [(1000 + n, "sliced", f"part-{n // 6}", f"{address}\tx") for n, address in addresses]
+
+
 def _text_records(random: Random) -> list[tuple[str, str | None]]:
     keys = ODD_INTEGERS + NOT_INTEGERS + ["7"] * 12 + ODD_TEXTS[-2:]
     lines = [f"{random.choice(keys)}\t{random.choice(ODD_TEXTS)}" for _ in range(260)]
@@ -166,4 +171,5 @@ def odd_tables() -> dict[str, list[tuple]]:
         "feed_a": _feed(random, 25, "only a"),
         "feed_b": _feed(random, 3, "b and c"),
         "feed_c": _feed(random, 2, "b and c"),
+        "legacy_archive": _with_ids(random, _match_archive(random)[:40]) + _sorted_run(),
     }

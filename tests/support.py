@@ -1,5 +1,6 @@
 """Helpers to build small inputs and to compare results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -73,19 +74,34 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows: DataFrame) -> int:
+    """The number of shuffles in a plan. A broadcast is none."""
+    return len(re.findall(r"\bExchange ", physical_plan(rows)))
+
+
+def file_states(folder: Path) -> dict[Path, tuple[int, bytes]]:
+    """When each file under a folder was last changed, and what it holds."""
+    files = filter(Path.is_file, folder.rglob("*"))
+    return {file: (file.stat().st_mtime_ns, file.read_bytes()) for file in files}
+
+
 @contextmanager
-def losing_executors(spark: SparkSession) -> Iterator[None]:
+def losing_executors(spark: SparkSession, after_tasks: int = 0) -> Iterator[None]:
     """Take away what a lost executor would: all shuffle output and all cached blocks.
 
-    That happens while jobs run, at most once to each. The block fails if no stage had to be tried
-    again, since it has then shown nothing.
+    That happens while jobs run, at most once to each and not before a stage has finished
+    ``after_tasks``. The block fails if no stage had to be tried again, which would show nothing.
     """
     context, status, done = spark.sparkContext._jsc, spark.sparkContext.statusTracker(), Event()
 
+    def is_due() -> bool:
+        stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
+        return not after_tasks or any(stage.numCompletedTasks >= after_tasks for stage in stages)
+
     def strike() -> set[int]:
         struck: set[int] = set()
         while not done.wait(0.01):
-            if (running := status.getActiveJobsIds()) and struck.isdisjoint(running):
+            if (running := status.getActiveJobsIds()) and struck.isdisjoint(running) and is_due():
                 context.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
                 for cached in context.getPersistentRDDs():
                     context.sc().env().blockManager().master().removeRdd(cached, False)

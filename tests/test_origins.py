@@ -4,7 +4,7 @@ from rangeloom.jobs import attribution, items, pairs, records
 from rangeloom.operators.range_lists import parse_ranges
 from rangeloom.sources.datasets import read_lines, read_records
 from rangeloom.sources.sequence_files import write_sequence_files
-from rangeloom.sources.text_files import read_lines_with_offsets
+from rangeloom.sources.line_offsets import read_lines_with_offsets
 from rangeloom.streaming.base import arriving_files
 from rangeloom.streaming.logs import LINES_PER_BATCH, LogAttribution
 from tests.support import frame, lines_frame, range_line, values, write_text

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rangeloom import workspace
 from rangeloom.sources import datasets, text_files
 from rangeloom.sources.datasets import Dataset
 from rangeloom.sources.filesystem import Location
+from rangeloom.sources.line_offsets import read_lines_with_offsets
 from rangeloom.sources.publishing import publishing
 from rangeloom.sources.sequence_files import read_sequence_files, write_sequence_files
 from rangeloom.sources.stored_table import StoredTable
@@ -63,7 +66,7 @@ def test_offsets_point_at_their_lines_however_files_are_split(tiny_splits, tmp_p
     lines = [f"{'é' * (number % 17)}\t{number}\r" * (number % 3) for number in range(400)]
     for folder in ("one", "two"):
         content = Path(write_text(tmp_path / folder / "same name", lines)).read_bytes()
-    rows = text_files.read_lines_with_offsets(tiny_splits, [tmp_path], 30).collect()
+    rows = read_lines_with_offsets(tiny_splits, [tmp_path], 30).collect()
     assert len(rows) == 2 * len(lines)
     for row in rows:
         assert row.line == lines[row.line_no - 1]
@@ -129,6 +132,17 @@ def test_scratch_tables_last_as_long_as_their_block(spark):
     assert not any(Location(spark, file).exists() for file in saved.inputFiles())
 
 
+def test_overlapping_saves_leave_the_settings_as_they_were(spark):
+    name, first, second = "spark.sql.execution.arrow.maxBytesPerBatch", ExitStack(), ExitStack()
+    usual = spark.conf.get(name)
+    for save in (first, second):
+        save.enter_context(workspace._saving(spark))
+    first.close()
+    assert spark.conf.get(name) != usual
+    second.close()
+    assert spark.conf.get(name) == usual
+
+
 def test_a_run_removes_its_own_checkpoints_and_nothing_else(text, tmp_path, out):
     others = write_text(tmp_path / "shared" / "someone else's", ["stays"])
     options = ["--conf", f"spark.checkpoint.dir={tmp_path / 'shared'}"]
