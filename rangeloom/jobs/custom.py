@@ -1,4 +1,8 @@
-"""Jobs whose steps are the caller's own."""
+"""Jobs whose steps are the caller's own.
+
+In all of them that code may raise counters with `rangeloom.operators.counters.count`, and the
+report has their exact totals as ``raised``.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
@@ -10,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rangeloom import settings
-from rangeloom.functions.text import TAB
-from rangeloom.jobs.report import JobReport, job_run
+from rangeloom.functions.text import TAB, parse_integer
+from rangeloom.jobs.report import JobReport, counting_run, job_run
+from rangeloom.operators.batch_code import BatchCode, Output, combine_batches, map_batches
+from rangeloom.operators.counters import COUNTER, Counters, counter_column, is_record
 from rangeloom.operators.records import RECORD
 from rangeloom.operators.user_code import (
     Mapper,
@@ -23,27 +29,78 @@ from rangeloom.operators.user_code import (
     reduce_groups,
 )
 from rangeloom.operators.windows import sort_evenly
-from rangeloom.sources.datasets import Source, read_records, write_records, write_table
+from rangeloom.sources.datasets import (
+    Source,
+    read_lines,
+    read_records,
+    with_line_ids,
+    write_records,
+    write_table,
+)
+from rangeloom.sources.line_offsets import read_lines_with_offsets
 from rangeloom.sources.placed_files import write_numbered_files
-from rangeloom.sources.text_files import read_lines_with_offsets, write_lines
+from rangeloom.sources.side_items import SideItems
+from rangeloom.sources.text_files import write_lines
 from rangeloom.workspace import materialize
 
 BATCH_REPORTS_FOLDER = "_batch_reports"
 
 _INPUT = "read"
+_TEXTS = ("string", "string")
+_READ_AS = {"string": F.col, "bigint": parse_integer}
+
+
+def _record_schema(types: Sequence[str]) -> StructType:
+    key_type, value_type = types
+    return StructType.fromDDL(f"rec_key {key_type}, rec_value {value_type}")
 
 
 @dataclass(frozen=True)
 class Stage:
     """One step of a chain: ``transform(records, **params)``, from one key/value table to another.
 
-    For Python code on single records or keys, the transform is
-    `rangeloom.operators.user_code.map_records` or `rangeloom.operators.user_code.reduce_groups`.
+    `per_record` and `per_key` make one from Python code. Such a stage ``carries_counters``: it
+    hands on those of the stage before it, which otherwise have to be saved and set aside first.
     """
 
     name: str
     transform: Callable[..., DataFrame]
     params: Mapping[str, Any] = field(default_factory=dict)
+    carries_counters: bool = False
+
+    @classmethod
+    def per_record(
+        cls, name: str, mapper: Mapper, types: Sequence[str] = _TEXTS, **options: Any
+    ) -> "Stage":
+        """``mapper(record)`` yields pairs of ``types``. The options are those of `map_records`."""
+
+        def transform(records: DataFrame) -> DataFrame:
+            return map_records(records, mapper, _record_schema(types), counting=True, **options)
+
+        return cls(name, transform, carries_counters=True)
+
+    @classmethod
+    def per_key(
+        cls,
+        name: str,
+        reducer: Reducer,
+        types: Sequence[str] = _TEXTS,
+        *,
+        combiner: Reducer | None = None,
+        stitch: Stitch | None = None,
+    ) -> "Stage":
+        """``reducer(key, records)`` yields pairs of ``types``, from records in order of value.
+
+        A ``combiner`` or a ``stitch`` keeps a key with very many records out of a single task.
+        """
+
+        def transform(records: DataFrame) -> DataFrame:
+            if combiner:
+                records = combine_locally(records, ["rec_key"], combiner, counting=True)
+            options = {"order": ["rec_value"], "stitch": stitch, "counting": True}
+            return reduce_groups(records, ["rec_key"], reducer, _record_schema(types), **options)
+
+        return cls(name, transform, carries_counters=True)
 
 
 @dataclass(frozen=True)
@@ -88,19 +145,26 @@ def run_chain(
     """
     outputs = JobReport()
 
-    def through(records: DataFrame, stages: Sequence[Stage], counts: ExitStack) -> DataFrame:
+    def through(
+        records: DataFrame, stages: Sequence[Stage], raised: Counters, counts: ExitStack
+    ) -> DataFrame:
         for stage in stages:
-            records = stage.transform(records, **stage.params).select(*RECORD)
-            counter = {("output", stage.name): F.count("*")}
+            if counter_column(records) and not stage.carries_counters:
+                records = raised.take(records)
+            records = stage.transform(records, **stage.params)
+            records = records.select(*RECORD, *counter_column(records))
+            counter = {("output", stage.name): F.count_if(is_record(records))}
             records = counts.enter_context(outputs.counting(records, counter))
         return records
 
-    with job_run(spark, output, overwrite) as (folder, report):
+    with counting_run(spark, output, overwrite) as (folder, report, raised):
         with ExitStack() as counts:
             early = [Stage(_INPUT, lambda records: records), *chain.before]
-            saved = materialize(through(read_records(spark, inputs), early, counts))
+            saved = raised.take(through(read_records(spark, inputs), early, raised, counts))
         with ExitStack() as counts:
-            results = through(saved, [chain.per_key, *chain.after], counts)
+            results = through(saved, [chain.per_key, *chain.after], raised, counts)
+            if counter_column(results):
+                results = raised.take(results)
             write_records(_fit_for_text(results), folder)
         for earlier, name in zip([_INPUT, *chain.names], chain.names):
             report.count(name, "input", outputs.counters["output"][earlier])
@@ -108,13 +172,8 @@ def run_chain(
     return report
 
 
-def _record_schema(types: Sequence[str]) -> StructType:
-    key_type, value_type = types
-    return StructType.fromDDL(f"rec_key {key_type}, rec_value {value_type}")
-
-
 def _require_schema(records: DataFrame, declared: StructType) -> None:
-    found, wanted = records.schema.simpleString(), declared.simpleString()
+    found, wanted = records.drop(COUNTER).schema.simpleString(), declared.simpleString()
     if found != wanted:
         raise TypeError(f"records of {found} do not fit the declared {wanted}")
 
@@ -128,7 +187,7 @@ def run_configured(
     params: Mapping[str, Any] | None = None,
     setup: Callable[..., Mapping[str, Any]] | None = None,
     close: Callable[..., Iterable[Record] | None] | None = None,
-    mapped_types: Sequence[str] = ("string", "string"),
+    mapped_types: Sequence[str] = _TEXTS,
     combiner: Reducer | None = None,
     reducer: Reducer | None = None,
     stitch: Stitch | None = None,
@@ -152,25 +211,25 @@ def run_configured(
     if place and files is None:
         raise ValueError("placing code needs the number of files")
     mapped, reduced = _record_schema(mapped_types), _record_schema(output_types or mapped_types)
-    with job_run(spark, output, overwrite) as (folder, report):
+    with counting_run(spark, output, overwrite) as (folder, report, raised):
         records = read_records(spark, inputs, separator).select(*RECORD)
         if mapper:
-            records = map_records(records, mapper, mapped, params=params, setup=setup, close=close)
+            options = {"params": params, "setup": setup, "close": close}
+            records = map_records(records, mapper, mapped, counting=True, **options)
         _require_schema(records, mapped)
         if combiner:
-            records = combine_locally(records, ["rec_key"], combiner)
+            records = combine_locally(records, ["rec_key"], combiner, counting=True)
         if reducer:
             if stitch and (mapper or combiner):
                 records = materialize(records)
-            records = reduce_groups(
-                records, ["rec_key"], reducer, reduced, order=["rec_value"], stitch=stitch
-            )
+            options = {"order": ["rec_value"], "stitch": stitch, "counting": True}
+            records = reduce_groups(records, ["rec_key"], reducer, reduced, **options)
         _require_schema(records, reduced)
         if output_format == "text":
             records = _fit_for_text(records)
         if mapper or combiner or reducer:
             # Placing and sorting sample their input first, which must not run the code once more.
-            records = materialize(records)
+            records = raised.take(records)
         if place:
             file_no = place(F.col("rec_key"), files)
             written = write_numbered_files(
@@ -220,10 +279,12 @@ def run_line_batches(
             closing = close(**arguments) if close else None
         yield None, *key, *(closing or ())
 
-    with job_run(spark, output, overwrite) as (folder, report):
+    with counting_run(spark, output, overwrite) as (folder, report, raised):
         lines = read_lines_with_offsets(spark, inputs, lines_per_batch)
         lines, tasks = lines.select(*batch, "line_no", "line"), settings.task_count(spark)
-        done = materialize(reduce_groups(lines, batch, run, schema, order=["line_no"], tasks=tasks))
+        done = raised.take(
+            reduce_groups(lines, batch, run, schema, order=["line_no"], tasks=tasks, counting=True)
+        )
         report.count("output", "lines", write_lines(done.where("line is not null"), folder))
         report.rows = done.where("line is null").drop("line")
         n_batches = write_table(report.rows, f"{folder}/{BATCH_REPORTS_FOLDER}")
@@ -231,6 +292,85 @@ def run_line_batches(
     return report
 
 
+def run_column_batches(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    mapper: Callable[..., Output],
+    schema: str,
+    input_types: Sequence[str] = _TEXTS,
+    params: Mapping[str, Any] | None = None,
+    setup: Callable[..., Mapping[str, Any]] | None = None,
+    close: Callable[..., Output] | None = None,
+    combiner: BatchCode | Callable[..., Output] | None = None,
+    key: Sequence[str] = (),
+    separator: str = TAB,
+    overwrite: bool = False,
+) -> JobReport:
+    """Run the caller's code on whole batches of typed columns, and store its rows as Parquet.
+
+    ``mapper(batch)`` gets Arrow tables of ``file_name``, ``rec_key`` and ``rec_value``, and gives
+    rows of ``schema``. Key and value are each read as ``string`` or as ``bigint``, which is null
+    for what is no integer. A ``combiner`` then summarises those rows by ``key``. ``params``,
+    ``setup`` and ``close`` go with the mapper; a combiner brings its own as a `BatchCode`.
+    """
+    if not set(input_types) <= _READ_AS.keys():
+        raise TypeError(f"keys and values are read as {list(_READ_AS)}, not as {list(input_types)}")
+    code = BatchCode(mapper, params or {}, setup, close)
+    with counting_run(spark, output, overwrite) as (folder, report, raised):
+        typed = [_READ_AS[kind](name).alias(name) for name, kind in zip(RECORD, input_types)]
+        records = read_records(spark, inputs, separator).select("file_name", *typed)
+        if combiner is None:
+            rows = map_batches(records, code, schema, counting=True)
+        else:
+            combiner = combiner if isinstance(combiner, BatchCode) else BatchCode(combiner)
+            options = {"mapper": code, "schema": schema, "counting": True}
+            rows = combine_batches(records, key, combiner, **options)
+        report.count("output", "rows", write_table(raised.take(rows), folder))
+    report.rows = spark.read.schema(schema).parquet(str(output))
+    return report
+
+
+def run_with_side_items(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    output: str,
+    *,
+    mapper: Mapper,
+    schema: str,
+    side_files: Mapping[str, str] | None = None,
+    side_archives: Mapping[str, str] | None = None,
+    expected: Sequence[str] = (),
+    params: Mapping[str, Any] | None = None,
+    setup: Callable[..., Mapping[str, Any]] | None = None,
+    close: Callable[..., Iterable[Record] | None] | None = None,
+    overwrite: bool = False,
+) -> JobReport:
+    """Run the caller's code on lines, with side files and unpacked archives in every task.
+
+    The code is that of `map_records`. It gets records of ``line_id``, ``file_name`` and ``line``,
+    and `SideItems` as the further parameter ``side``; its rows of ``schema`` are stored as Parquet.
+    Before it runs, a task looks for every item and for each ``expected`` entry, written as
+    ``name/entry``. What is missing is reported, and fails the job only if the code needs it.
+    """
+    with counting_run(spark, output, overwrite) as (folder, report, raised):
+        side = SideItems.ship(spark, side_files, side_archives)
+        items = [*(side_files or ()), *(side_archives or ()), *expected]
+        for item, is_found in side.check(spark, items).items():
+            report.count("side items found" if is_found else "side items missing", item, 1)
+            if not is_found:
+                report.warn(f"the side item {item} is missing")
+        lines = with_line_ids(read_lines(spark, inputs).drop("folder", "file_path"))
+        options = {"params": {**(params or {}), "side": side}, "setup": setup, "close": close}
+        rows = map_records(
+            lines.select("line_id", "file_name", "line"), mapper, schema, counting=True, **options
+        )
+        report.count("output", "rows", write_table(raised.take(rows), folder))
+    report.rows = spark.read.schema(schema).parquet(str(output))
+    return report
+
+
 def run_query(
     spark: SparkSession,
     output: str,

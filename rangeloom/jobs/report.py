@@ -8,12 +8,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rangeloom.operators.counters import COUNTER_COLUMNS, Counters
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.publishing import publishing
 
 logger = logging.getLogger(__name__)
 
 REPORT_FILE = "_report.json"
+RAISED_FOLDER = "_counters"
+MOST_REPORTED_COUNTERS = 10_000
 
 CounterName = tuple[str, str]
 
@@ -27,6 +30,8 @@ class JobReport:
     exit_code: int = 0
     rows: DataFrame | None = None
     """The job's result as a table, where that tells more than its text files can."""
+    raised: dict[str, dict[str, int]] = field(default_factory=dict)
+    """The counters that the caller's own code raised, kept apart so that no name can clash."""
 
     def count(self, group: str, name: str, n: int | float) -> None:
         """Set a counter."""
@@ -55,7 +60,7 @@ class JobReport:
 
     def __str__(self) -> str:
         lines = []
-        for group, counters in self.counters.items():
+        for group, counters in [*self.counters.items(), *self.raised.items()]:
             lines += [group, *(f"  {name}: {n}" for name, n in counters.items())]
         return "\n".join(lines)
 
@@ -67,4 +72,35 @@ def job_run(spark: SparkSession, output: str, overwrite: bool) -> Iterator[tuple
     with publishing(spark, output, overwrite) as folder:
         yield folder, report
         account = {name: getattr(report, name) for name in ("counters", "warnings", "exit_code")}
+        account |= {"raised": report.raised} if report.raised else {}
         (Location(spark, folder) / REPORT_FILE).write_text(json.dumps(account, indent=2))
+
+
+@contextmanager
+def counting_run(
+    spark: SparkSession, output: str, overwrite: bool
+) -> Iterator[tuple[str, JobReport, Counters]]:
+    """A `job_run` that also gives a place to gather the counters of the caller's code.
+
+    If any was raised, all totals are stored in the output's Parquet folder ``_counters``. The
+    report repeats them by group, or warns that it holds only the first ten thousand.
+    """
+    counters = Counters(spark)
+    with job_run(spark, output, overwrite) as (folder, report):
+        yield folder, report, counters
+        if counters:
+            counters.totals().write.parquet(f"{folder}/{RAISED_FOLDER}")
+            ordered = read_raised(spark, folder).orderBy("counter_group", "counter")
+            totals = ordered.take(MOST_REPORTED_COUNTERS + 1)
+            for group, name, n in totals[:MOST_REPORTED_COUNTERS]:
+                report.raised.setdefault(group, {})[name] = n
+            if len(totals) > MOST_REPORTED_COUNTERS:
+                report.warn(f"there are too many counters to list; all are in {RAISED_FOLDER}")
+
+
+def read_raised(spark: SparkSession, output: str) -> DataFrame:
+    """``counter_group``, ``counter`` and ``n`` for all that a `counting_run` stored."""
+    folder = Location(spark, output) / RAISED_FOLDER
+    if not folder.exists():
+        return Counters(spark).totals()
+    return spark.read.schema(COUNTER_COLUMNS).parquet(str(folder / "part-*"))

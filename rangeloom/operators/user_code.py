@@ -2,7 +2,8 @@
 
 Records reach the code as named tuples, and it yields tuples that fit a declared schema. They
 cross between the JVM and Python in Arrow batches, and no more than a few batches are in memory.
-An error in the code, or a record of the wrong shape or type, fails the job.
+An error in the code, or a record of the wrong shape or type, fails the job. With ``counting``,
+the code may raise counters as `rangeloom.operators.counters` describes.
 """
 
 from collections import defaultdict, namedtuple
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from rangeloom.operators.counters import COUNTER, counter_column, run_in_tasks
 from rangeloom.operators.windows import PIECE, sort_evenly
 from rangeloom.workspace import materialize
 
@@ -30,7 +32,8 @@ _COMBINE_BUFFER_ROWS = 200_000
 _FIRST, _LAST = 0, 1
 
 
-def _as_struct(schema: StructType | str) -> StructType:
+def as_struct(schema: StructType | str) -> StructType:
+    """A declared schema, which may be given as in SQL."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
@@ -57,14 +60,19 @@ def _typed_batch(records: Sequence[Record], schema: pa.Schema) -> pa.RecordBatch
     return pa.record_batch(list(map(_typed_column, zip(*records), schema)), schema=schema)
 
 
+def _fields(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name != COUNTER]
+
+
 def _per_task(
     rows: DataFrame,
     work: Callable[[Iterator[Record]], Iterable[Record]],
     schema: StructType | str,
+    counting: bool,
 ) -> DataFrame:
     """Stream the records of each partition through ``work``."""
-    schema = _as_struct(schema)
-    arrow_schema, names = to_arrow_schema(schema), rows.columns
+    schema = as_struct(schema)
+    arrow_schema, names = to_arrow_schema(schema), _fields(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", names, rename=True)
@@ -74,11 +82,11 @@ def _per_task(
         for results in batched(work(records), _OUTPUT_BATCH_ROWS):
             yield _typed_batch(results, arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return run_in_tasks(rows, run, schema, counting)
 
 
 def _key_getter(rows: DataFrame, key: Sequence[str]) -> Callable[[Record], Any]:
-    return itemgetter(*map(rows.columns.index, key))
+    return itemgetter(*map(_fields(rows).index, key))
 
 
 def map_records(
@@ -89,13 +97,13 @@ def map_records(
     params: Mapping[str, Any] | None = None,
     setup: Callable[..., Mapping[str, Any]] | None = None,
     close: Callable[..., Iterable[Record] | None] | None = None,
+    counting: bool = False,
 ) -> DataFrame:
     """Call ``mapper(record, **params)`` on every row; it yields zero or more records.
 
     ``setup(**params)`` runs once per task, before the first record, and returns the parameters
-    that the other two get instead; this is the place to read a
-    `rangeloom.sources.side_files.SideFile`. ``close(**params)`` runs once per task after the last
-    record, or after an error, and may return further records.
+    that the other two get instead; this is the place to read side files. ``close(**params)`` runs
+    once per task after the last record, or after an error, and may return further records.
     """
     given = dict(params or {})
 
@@ -108,7 +116,7 @@ def map_records(
             last_records = list(close(**arguments) or ()) if close else []
         yield from last_records
 
-    return _per_task(rows, work, schema)
+    return _per_task(rows, work, schema, counting)
 
 
 def reduce_groups(
@@ -120,6 +128,7 @@ def reduce_groups(
     order: Sequence[str] = (),
     stitch: Stitch | None = None,
     tasks: int | None = None,
+    counting: bool = False,
 ) -> DataFrame:
     """Call ``reducer(key, records)`` for each key, with an iterator over its records in ``order``.
 
@@ -133,15 +142,17 @@ def reduce_groups(
     make together, or ``None`` if they stay apart.
     """
     if stitch:
-        return _reduce_in_pieces(rows, key, reducer, _as_struct(schema), order, stitch)
+        return _reduce_in_pieces(rows, key, reducer, as_struct(schema), order, stitch, counting)
     key_of = _key_getter(rows, key)
 
     def work(records: Iterator[Record]) -> Iterator[Record]:
         for value, group in groupby(records, key_of):
             yield from reducer(value, group)
 
-    grouped = rows.repartition(*key) if tasks is None else rows.repartition(tasks, *key)
-    return _per_task(grouped.sortWithinPartitions(*key, *order), work, schema)
+    # Counters have no key, and are spread by their own content.
+    dealt_by = [*key, *counter_column(rows)]
+    grouped = rows.repartition(*dealt_by) if tasks is None else rows.repartition(tasks, *dealt_by)
+    return _per_task(grouped.sortWithinPartitions(*key, *order), work, schema, counting)
 
 
 def _reduce_in_pieces(
@@ -151,6 +162,7 @@ def _reduce_in_pieces(
     schema: StructType,
     order: Sequence[str],
     stitch: Stitch,
+    counting: bool,
 ) -> DataFrame:
     """Reduce the pieces of a sort apart; only the first and last result of each meet again."""
     key_of, names = _key_getter(rows, key), schema.names
@@ -181,20 +193,22 @@ def _reduce_in_pieces(
         yield held
 
     marked_schema = StructType([*schema, *key_fields]).add("_seam", "integer")
-    marked = _per_task(sort_evenly(rows, [*key, *order]), reduce_and_mark, marked_schema)
+    marked = _per_task(sort_evenly(rows, [*key, *order]), reduce_and_mark, marked_schema, counting)
     marked = materialize(marked.withColumn(PIECE, F.spark_partition_id()))
     ends = marked.where("_seam is not null")
     sewn = reduce_groups(ends, key_names, sew, schema, order=[PIECE, "_seam"])
-    return marked.where("_seam is null").select(*names).union(sewn)
+    return marked.where("_seam is null").select(*sewn.columns).union(sewn)
 
 
-def combine_locally(rows: DataFrame, key: Sequence[str], combiner: Reducer) -> DataFrame:
+def combine_locally(
+    rows: DataFrame, key: Sequence[str], combiner: Reducer, *, counting: bool = False
+) -> DataFrame:
     """Shrink each task's rows with ``combiner(key, records)`` before they are shuffled.
 
     The combiner yields records of the same schema and key, and may be applied any number of
     times, to its own results too. A hot key then leaves each task as a handful of records.
     """
-    key_of, names, buffer_rows = _key_getter(rows, key), rows.columns, _COMBINE_BUFFER_ROWS
+    key_of, names, buffer_rows = _key_getter(rows, key), _fields(rows), _COMBINE_BUFFER_ROWS
 
     def work(records: Iterator[Record]) -> Iterator[Record]:
         as_record = namedtuple("Record", names, rename=True)._make
@@ -210,7 +224,7 @@ def combine_locally(rows: DataFrame, key: Sequence[str], combiner: Reducer) -> D
                 held.clear()
         yield from (record for group in held.values() for record in group)
 
-    return _per_task(rows, work, rows.schema.toNullable())
+    return _per_task(rows, work, rows.drop(COUNTER).schema.toNullable(), counting)
 
 
 def combine_and_reduce(
@@ -219,6 +233,9 @@ def combine_and_reduce(
     combiner: Reducer,
     reducer: Reducer,
     schema: StructType | str,
+    *,
+    counting: bool = False,
 ) -> DataFrame:
     """`combine_locally`, then `reduce_groups` over the partial results."""
-    return reduce_groups(combine_locally(rows, key, combiner), key, reducer, schema)
+    partials = combine_locally(rows, key, combiner, counting=counting)
+    return reduce_groups(partials, key, reducer, schema)

@@ -1,6 +1,7 @@
 """Queries built from a caller's own code. They double as examples of how to write it."""
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -9,16 +10,30 @@ from itertools import groupby
 from operator import attrgetter
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeloom.jobs.custom import Chain, Stage, run_chain, run_configured, run_line_batches
+from rangeloom.jobs.custom import (
+    Chain,
+    Stage,
+    run_chain,
+    run_column_batches,
+    run_configured,
+    run_line_batches,
+    run_with_side_items,
+)
+from rangeloom.jobs.report import JobReport, read_raised
 from rangeloom.operators.access_log import requests
+from rangeloom.operators.counters import count
 from rangeloom.operators.records import split_records, with_integer_keys
 from rangeloom.operators.user_code import Record, combine_and_reduce, map_records, reduce_groups
 from rangeloom.plans.inputs import as_named_files, as_text, read_log, read_text_records
+from rangeloom.sources.datasets import Source
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.side_files import SideFile
+from rangeloom.sources.side_items import SideItems
 from rangeloom.sources.tables import table_dataset
 from rangeloom.sources.text_files import read_output, read_output_in_order
 from rangeloom.workspace import scratch_path
@@ -141,7 +156,7 @@ def words(record: Record) -> Iterator[Record]:
 
 def add_counts(word: str, counts: Iterator[Record]) -> Iterator[Record]:
     """The sum of a word's counts. It serves as both combiner and reducer."""
-    yield word, sum(count.rec_value for count in counts)
+    yield word, sum(each.rec_value for each in counts)
 
 
 def by_length(word: Column, files: int) -> Column:
@@ -164,13 +179,13 @@ def configured_job(spark: SparkSession, data_dir: str) -> DataFrame:
         files=4,
     )
     # A word may hold tabs, so its count is what follows the last one.
-    count = F.substring_index("line", "\t", -1)
-    word = F.left("line", F.length("line") - F.length(count) - 1)
+    n = F.substring_index("line", "\t", -1)
+    word = F.left("line", F.length("line") - F.length(n) - 1)
     written = read_output_in_order(spark, output, per_file=True)
-    return written.select(word.alias("word"), count.cast("long").alias("n"), "out_file", "pos")
+    return written.select(word.alias("word"), n.cast("long").alias("n"), "out_file", "pos")
 
 
-_CLIENT = re.compile(r"(?:([0-9a-fA-F]{7,8})|((?:[0-9]{1,3}\.){3}[0-9]{1,3})) ")
+_ADDRESS = re.compile(r"([0-9a-fA-F]{7,8})|((?:[0-9]{1,3}\.){3}[0-9]{1,3})")
 
 
 @dataclass
@@ -181,8 +196,8 @@ class _Tally:
     last_line: str | None = None
 
 
-def _client(line: str) -> int | None:
-    if not (match := _CLIENT.match(line)):
+def _address(text: str) -> int | None:
+    if not (match := _ADDRESS.fullmatch(text)):
         return None
     if match[1]:
         return int(match[1], 16)
@@ -190,6 +205,16 @@ def _client(line: str) -> int | None:
     return int.from_bytes(bytes(groups)) if max(groups) < 256 else None
 
 
+def _client(line: str) -> int | None:
+    text, space, _ = line.partition(" ")
+    return _address(text) if space else None
+
+
+def _bounds(key: str) -> tuple[int, int] | None:
+    begin, end = map(_address, key.partition(":")[::2])
+    return None if begin is None or end is None or begin > end else (begin, end)
+
+
 def _start_masking(prefix_length: int) -> dict:
     return {"mask": -1 << (32 - prefix_length), "tally": _Tally()}
 
@@ -226,3 +251,136 @@ def line_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return report.rows.drop("file_path")
+
+
+def _keyed_by_numbers(record: Record) -> Iterator[Record]:
+    count("map", "TOTAL INPUT")
+    if (client := _client(record.rec_key)) is not None:
+        key = str(client)
+    elif bounds := _bounds(record.rec_key):
+        key = ":".join(map(str, bounds))
+    else:
+        return
+    count("map", "TOTAL OUTPUT")
+    yield key, 1
+
+
+def _counted_key(key: str, counts: Iterator[Record]) -> Iterator[Record]:
+    n_records = sum(each.rec_value for each in counts)
+    count("reduce", "TOTAL KEYS")
+    if ":" in key:
+        count("reduce", "SPACE KEYS")
+        count("reduce", "SPACE VALUES", n_records)
+    yield key, n_records
+
+
+def _into_histogram(record: Record) -> Iterator[Record]:
+    count("histogram", record.rec_value)
+    yield record
+
+
+_COUNTED = ("string", "bigint")
+
+COUNT_KEYS = Chain(
+    before=[Stage.per_record("numeric keys", _keyed_by_numbers, _COUNTED)],
+    per_key=Stage.per_key("records per key", _counted_key, _COUNTED, combiner=add_counts),
+    after=[Stage.per_record("sizes of keys", _into_histogram, _COUNTED)],
+)
+
+
+def user_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters that three stages raise while they count each range and each client."""
+    inputs = [table_dataset(data_dir, name) for name in ("access_log", "range_lines")]
+    output = scratch_path(spark, "counts")
+    run_chain(spark, inputs, output, chain=COUNT_KEYS)
+    return read_raised(spark, output)
+
+
+MAGNITUDES = (
+    "file_name string, n_digits int, n bigint, first_key bigint, "
+    "min_value bigint, max_value bigint, total_value decimal(38,0)"
+)
+MAGNITUDE_KEY = ["file_name", "n_digits"]
+
+
+def with_magnitudes(readings: pa.Table) -> pa.Table:
+    """Each reading that has a key, as a summary of itself under its number of digits."""
+    readings = readings.filter(readings["rec_key"].is_valid())
+    value = readings["rec_value"]
+    return pa.table(
+        {
+            "file_name": readings["file_name"],
+            "n_digits": pc.utf8_length(pc.ascii_ltrim(value.cast(pa.string()), "-")).fill_null(0),
+            "n": pa.repeat(1, len(readings)),
+            "first_key": readings["rec_key"],
+            "min_value": value,
+            "max_value": value,
+            "total_value": value.cast(pa.decimal128(38, 0)),
+        }
+    )
+
+
+def merge_magnitudes(summaries: pa.Table) -> pa.Table:
+    """One summary for each file and number of digits."""
+    folds = list(zip(summaries.column_names[2:], ["sum", "min", "min", "max", "sum"]))
+    merged = summaries.group_by(MAGNITUDE_KEY, use_threads=False).aggregate(folds)
+    return merged.rename_columns(summaries.column_names)
+
+
+def column_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's readings summarised by their number of digits, a batch of columns at a time."""
+    return run_column_batches(
+        spark,
+        [table_dataset(data_dir, "number_pairs")],
+        scratch_path(spark, "magnitudes"),
+        input_types=("bigint", "bigint"),
+        mapper=with_magnitudes,
+        schema=MAGNITUDES,
+        combiner=merge_magnitudes,
+        key=MAGNITUDE_KEY,
+    ).rows
+
+
+KINDS = ("business", "hosting", "mobile", "residential")
+
+
+def _load_watch_list(side: SideItems) -> dict:
+    """Cut the address space at every watched bound, and work out the tag of each stretch."""
+
+    def lines_of(item: str) -> list[str]:
+        return side.path(item).read_bytes().decode().split("\n")[:-1]
+
+    listed = {kind: set(lines_of(f"lists/kinds/{kind}")) for kind in KINDS}
+    keyed = (line.partition("\t") for line in lines_of("watched"))
+    ranges = [(*bounds, network) for key, _, network in keyed if (bounds := _bounds(key))]
+    starts, tags = sorted({0, *(at for begin, end, _ in ranges for at in (begin, end + 1))}), []
+    for start in starts:
+        networks = {network for begin, end, network in ranges if begin <= start <= end}
+        tags.append((len(networks), ",".join(kind for kind in KINDS if networks & listed[kind])))
+    return {"starts": starts, "tags": tags}
+
+
+def _tag_request(record: Record, starts: list[int], tags: list[tuple]) -> Iterator[Record]:
+    if (client := _client(record.line or "")) is not None:
+        yield record.line_id, client, *tags[bisect_right(starts, client) - 1]
+
+
+def tag_watched_requests(
+    spark: SparkSession, log: Source, output: str, *, watched: str, lists: str
+) -> JobReport:
+    """Tag each request with the number and the kinds of the watched networks around its client.
+
+    ``watched`` is a file of ranges, and ``lists`` an archive with an entry ``kinds/<kind>`` that
+    names the networks of each of the `KINDS`.
+    """
+    return run_with_side_items(
+        spark,
+        [log],
+        output,
+        side_files={"watched": watched},
+        side_archives={"lists": lists},
+        expected=[f"lists/kinds/{kind}" for kind in KINDS],
+        setup=_load_watch_list,
+        mapper=_tag_request,
+        schema="line_id bigint, address bigint, n_networks bigint, kinds string",
+    )

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from rangeloom.plans.shared_sql import RECORDS, REQUESTS, TAB, dotted, read_lines
+from rangeloom.plans.shared_sql import PAIR_LINES, RECORDS, REQUESTS, TAB, dotted, read_lines
 
 USER_MAPPER = f"""
 WITH {RECORDS}
@@ -65,3 +65,32 @@ FROM (
 )
 GROUP BY file_name, batch_no
 """
+
+USER_COUNTERS_JOB = f"""
+WITH lines AS MATERIALIZED (
+    FROM {read_lines("(SELECT line FROM access_log UNION ALL SELECT line FROM range_lines)")}
+), keys AS (
+    SELECT client, pair_begin, pair_end, count(*) AS size
+    FROM lines
+    WHERE client IS NOT NULL OR pair_begin <= pair_end
+    GROUP BY ALL
+), raised(counter_group, counter, amount) AS (
+    SELECT 'map', 'TOTAL INPUT', 1 FROM lines
+    UNION ALL SELECT 'map', 'TOTAL OUTPUT', size FROM keys
+    UNION ALL SELECT 'reduce', 'TOTAL KEYS', 1 FROM keys
+    UNION ALL SELECT 'reduce', 'SPACE KEYS', 1 FROM keys WHERE client IS NULL
+    UNION ALL SELECT 'reduce', 'SPACE VALUES', size FROM keys WHERE client IS NULL
+    UNION ALL SELECT 'histogram', size::VARCHAR, 1 FROM keys
+)
+SELECT counter_group, counter, sum(amount)::BIGINT AS n FROM raised GROUP BY ALL
+"""
+
+COLUMN_BATCHES_JOB = f"""
+WITH {PAIR_LINES}
+SELECT file_name, coalesce(length(abs(rec_value::HUGEINT)::VARCHAR), 0)::INT AS n_digits,
+    count(*) AS n, min(rec_key) AS first_key, min(rec_value) AS min_value,
+    max(rec_value) AS max_value, sum(rec_value)::DECIMAL(38, 0) AS total_value
+FROM pair_lines
+WHERE rec_key IS NOT NULL
+GROUP BY ALL
+"""
