@@ -8,15 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangeloom import settings
 from rangeloom.functions.key_fields import KeySlice
 from rangeloom.functions.text import item_number_text
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators import ordering
 from rangeloom.operators.grouping import summarize_item_groups
 from rangeloom.operators.records import RECORD, group_field
+from rangeloom.operators.skew import HotKeys
 from rangeloom.operators.windows import number_rows, sort_evenly
 from rangeloom.sources.datasets import Source, read_records, write_table
-from rangeloom.sources.placed_files import groups_together, write_numbered_files
+from rangeloom.sources.placed_files import groups_together, sorted_into_files, write_numbered_files
 from rangeloom.sources.sequence_files import write_sequence_files
 
 
@@ -109,7 +111,7 @@ def sort_within_groups(
 ) -> JobReport:
     """Bring together the records with the same second key field, numbered in key and value order.
 
-    Many tasks number a large group. One then writes it, as each group lies whole in one file.
+    Many tasks number and sort a large group. One then writes it, as each lies whole in one file.
     With ``in_parts`` many write it too: files are in order end to end, and a group may span them.
     """
     order = ["group_field", "pos"]
@@ -118,6 +120,10 @@ def sort_within_groups(
         numbered = number_rows(records, RECORD, ["group_field"]).select(*order, *RECORD)
         if in_parts:
             write_table(sort_evenly(numbered, order), folder)
+        elif HotKeys.find([records], ["group_field"]):
+            files = settings.task_count(spark)
+            file_no = F.pmod(F.hash("group_field"), F.lit(files))
+            write_table(sorted_into_files(numbered, file_no, files, order), folder)
         else:
             write_table(groups_together(numbered, "group_field", order), folder)
     report.rows = spark.read.schema(numbered.schema).parquet(str(output))

@@ -10,13 +10,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangeloom import settings
 from rangeloom.functions.columns import total
 from rangeloom.functions.text import tab_separated
 from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators import grouping, ordering, quality
 from rangeloom.operators.generate import generate_pairs
 from rangeloom.operators.records import RECORD, as_integer_pairs, split_records
-from rangeloom.operators.sampling import split_points
+from rangeloom.operators.sampling import rough_boundaries, split_points
 from rangeloom.operators.windows import sort_evenly
 from rangeloom.sources.datasets import (
     Source,
@@ -27,12 +28,7 @@ from rangeloom.sources.datasets import (
 )
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.placed_files import write_numbered_files
-from rangeloom.sources.text_files import (
-    read_lines_with_offsets,
-    read_output,
-    write_lines,
-    write_split_files,
-)
+from rangeloom.sources.text_files import read_output, write_lines, write_split_files
 from rangeloom.workspace import materialize
 
 CUT_KEYS_FILE = "_cut_keys.txt"
@@ -64,10 +60,14 @@ def _write_in_key_order(
 ) -> int:
     """Write files of similar size that are in order end to end, by ``rec_key`` and ``rec_value``.
 
-    Given their number, equal keys share a file. The rows are sampled once and shuffled once.
+    Given their number, equal keys share a file. The rows are shuffled once, and sorted by as many
+    tasks as their size calls for, however few the files.
     """
     if files is None:
         return write_records(sort_evenly(rows, RECORD), folder, columns)
+    if files < settings.task_count(rows.sparkSession):
+        file_no = ordering.file_by_boundaries("rec_key", rough_boundaries(rows, "rec_key", files))
+        return write_numbered_files(rows, folder, file_no, files, order=RECORD, columns=columns)
     ordered = rows.repartitionByRange(files, "rec_key").sortWithinPartitions(*RECORD)
     return write_records(ordered, folder, columns)
 
@@ -78,12 +78,14 @@ def _boundaries(points: DataFrame) -> list[int]:
 
 
 def audit_pair_files(
-    spark: SparkSession, inputs: Sequence[str], output: str, *, overwrite: bool = False
+    spark: SparkSession, inputs: Sequence[Source], output: str, *, overwrite: bool = False
 ) -> JobReport:
-    """Tell which text files hold only integer pairs, and find the first bad line of the others."""
+    """Tell which files hold only integer pairs, and find the first bad line of the others.
+
+    They are read as the other jobs read them, so a loadable file is one that those accept.
+    """
     with job_run(spark, output, overwrite) as (folder, report):
-        lines = read_lines_with_offsets(spark, inputs, lines_per_batch=1)
-        audit = quality.audit_pairs(split_records(lines.withColumnRenamed("line_no", "line_id")))
+        audit = quality.audit_pairs(with_line_ids(read_records(spark, inputs)))
         verdicts = {
             ("files", "loadable"): F.count_if("loadable"),
             ("files", "not loadable"): F.count_if(~F.col("loadable")),

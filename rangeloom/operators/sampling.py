@@ -15,6 +15,8 @@ from rangeloom.workspace import materialize, materialize_measured
 _SPLIT_SAMPLE_ROWS = 500_000
 # A sample of 9 / e^2 rows keeps an error of e six standard deviations away, whatever the share.
 _HOT_SAMPLE_FACTOR = 9
+# A piece that is cut by so many sampled keys is seldom off by a tenth of its share.
+_SAMPLED_PER_PIECE = 1000
 
 
 def sample_lines(lines: DataFrame, rate: float, seed: int = 0) -> DataFrame:
@@ -69,6 +71,13 @@ def split_points(
     return cuts.where("i < n_pieces").select("n_pieces", "i", F.col(key).alias("boundary"))
 
 
+def rough_boundaries(rows: DataFrame, key: str, pieces: int) -> list:
+    """Keys that cut rows into about equal ``pieces``, by a sample of fixed size per piece."""
+    rate = min(1.0, _SAMPLED_PER_PIECE * pieces / max(rows.count(), 1))
+    keys = sorted(rows.select(key).sample(rate, seed=0).toArrow()[key].to_pylist())
+    return [keys[(len(keys) - 1) * piece // pieces] for piece in range(1, pieces) if keys]
+
+
 def hot_clients(log: DataFrame, share: float = 0.002, seed: int = 0) -> DataFrame:
     """The addresses that send at least ``share`` of all requests, with ``approx_requests``.
 

@@ -1,6 +1,7 @@
 """Output in which it matters which file a record goes to.
 
-One task writes one physical file, whatever its size, and all other work is spread before that.
+One task writes one physical file, whatever its size, and all other work is spread before that:
+many tasks sort pieces of a file, and its writer only streams them, with no sort and no local disk.
 A caller who expects a file too large for one task can ask for the output ``in_parts``. Every file
 is then a *split file*: a folder ``file_name=part-<number>`` whose parts are in order, written by
 as many tasks as its size calls for, and which the readers of this library take for one file.
@@ -11,12 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rangeloom import settings
 from rangeloom.functions.columns import ColumnOrName, as_column
 from rangeloom.functions.text import tab_separated
 from rangeloom.operators.records import RECORD
-from rangeloom.operators.windows import sort_evenly
+from rangeloom.operators.windows import PIECE, sort_evenly, sort_into_pieces
 from rangeloom.sources.datasets import write_records
+from rangeloom.sources.scala_api import chain_partitions
 from rangeloom.sources.text_files import keeping_marks, write_split_files
+from rangeloom.workspace import materialize_measured
 
 
 def _checked(file_no: Column, files: int) -> Column:
@@ -25,6 +29,26 @@ def _checked(file_no: Column, files: int) -> Column:
     return F.when(is_valid, file_no.cast("int")).otherwise(F.raise_error(complaint))
 
 
+def sorted_into_files(
+    rows: DataFrame, file_no: ColumnOrName, files: int, order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The rows in ``order``, each in the partition with its number, of which there are ``files``.
+
+    The sort is cut into even pieces, whatever the number and the sizes of the files, and is saved.
+    A partition of the result reads its own pieces one after another.
+    """
+    numbered = rows.withColumn("_file", _checked(as_column(file_no), files))
+    pieces, seen = materialize_measured(
+        sort_into_pieces(numbered, ["_file", *order]), held=F.collect_set(F.array("_file", PIECE))
+    )
+    spans = [range(0)] * files
+    for file, piece in sorted(seen["held"]):
+        spans[file] = range(spans[file].start if spans[file] else piece, piece + 1)
+    # A piece in which one file ends and the next begins is read for both.
+    own = chain_partitions(pieces, spans).where(F.col("_file") == F.spark_partition_id())
+    return own.select(*rows.columns)
+
+
 def write_numbered_files(
     rows: DataFrame,
     path: str,
@@ -48,6 +72,9 @@ def write_numbered_files(
         placed = sort_evenly(numbered, ["_file", *order])
         lines = placed.select(name.alias("file_name"), tab_separated(*columns).alias("line"))
         return write_split_files(keeping_marks(lines), path)
+    if order and files < settings.task_count(rows.sparkSession):
+        ordered = sorted_into_files(rows, file_no, files, order)
+        return write_records(ordered, path, columns, file_format)
     placed = numbered.repartitionById(files, "_file")
     ordered = placed.sortWithinPartitions(*order) if order else placed
     return write_records(ordered, path, columns, file_format)
