@@ -18,7 +18,8 @@ from rangeloom.jobs.report import JobReport, job_run
 from rangeloom.operators import key_joins
 from rangeloom.operators.key_joins import CountedDatasets
 from rangeloom.operators.records import RECORD
-from rangeloom.sources.datasets import Source, read_records, write_records
+from rangeloom.sources.datasets import Source, read_records, write_records, write_table
+from rangeloom.sources.join_store import JoinStore
 from rangeloom.sources.joinable import write_joinable
 from rangeloom.sources.publishing import refuse_existing
 from rangeloom.sources.text_files import write_lines
@@ -193,3 +194,43 @@ def store_for_rejoin(
         tables = {"joined": joined, "partner": read_records(spark, [partner])}
         write_joinable(tables, folder, files, inner_only=True)
     return report
+
+
+def add_to_store(
+    spark: SparkSession,
+    inputs: Sequence[Source],
+    *,
+    store: str,
+    name: str,
+    files: int | None = None,
+    overwrite: bool = False,
+) -> JobReport:
+    """Add the inputs to a store as one dataset, laid out like those that it holds already.
+
+    Nothing that was stored earlier is rewritten. Only a new store takes the number of ``files``.
+    """
+    records = read_records(spark, inputs)
+    counts = JoinStore(spark, store).add(name, records, buckets=files, overwrite=overwrite)
+    return JobReport({"store": counts})
+
+
+def join_stored(
+    spark: SparkSession,
+    output: str,
+    *,
+    store: str,
+    how: str,
+    names: Sequence[str] = (),
+    overwrite: bool = False,
+) -> JobReport:
+    """Join the named datasets of a store, or all of them, without a shuffle.
+
+    The output is Parquet, with the key and a slot for each dataset. For a join of joins, see
+    `rangeloom.sources.join_store.JoinStore.join`.
+    """
+    with job_run(spark, output, overwrite) as (folder, report):
+        datasets = JoinStore(spark, store)
+        joined = datasets.join(how, names or datasets.names).rows()
+        report.count("output", "rows", write_table(joined, folder))
+    report.rows = spark.read.schema(joined.schema).parquet(str(output))
+    return report

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeloom.jobs import joins as jobs
 from rangeloom.operators import key_joins
 from rangeloom.sources.datasets import Dataset
+from rangeloom.sources.join_store import JoinStore
 from rangeloom.sources.joinable import read_joined
 from rangeloom.sources.tables import read_table, table_dataset
 from rangeloom.workspace import scratch_path
@@ -66,6 +67,21 @@ def copartitioned_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_joined(spark, folder, "outer")
 
 
+def growing_store_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a joined to the override of b by c, in a store to which each was added by itself."""
+    path = scratch_path(spark, "store")
+    for name, feed in zip(_FEEDS, _feed_datasets(data_dir)):
+        jobs.add_to_store(spark, [feed], store=path, name=name)
+    store = JoinStore(spark, path)
+    joined = store.join("inner", ["a", store.join("override", ["b", "c"])])
+    return joined.rows().selectExpr(
+        "rec_key",
+        "a_value",
+        "if(c_value is null, 'b', 'c') as partner_feed",
+        "coalesce(c_value, b_value) as partner_value",
+    )
+
+
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every feed, with its origin."""
     return key_joins.union_datasets(_feeds(spark, data_dir))

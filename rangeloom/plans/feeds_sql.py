@@ -88,3 +88,12 @@ SELECT rec_key, max(feed) AS winner, arg_max(n, feed) AS n_kept,
 FROM bags
 GROUP BY rec_key
 """
+
+GROWING_STORE_JOIN_JOB = """
+SELECT rec_key, coalesce(feed_a.rec_value, '') AS a_value, partner_feed,
+    coalesce(partners.rec_value, '') AS partner_value
+FROM feed_a JOIN (
+    SELECT *, 'c' AS partner_feed FROM feed_c
+    UNION ALL SELECT *, 'b' FROM feed_b ANTI JOIN feed_c USING (rec_key)
+) AS partners USING (rec_key)
+"""

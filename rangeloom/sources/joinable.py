@@ -5,7 +5,7 @@ They are bucketed by key and by a salt, so that a hot key fills no single file a
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +34,20 @@ def _passing_table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
-    writer = rows.repartition(buckets, *SALTED_KEY).write.bucketBy(buckets, *SALTED_KEY)
+def write_bucketed(
+    rows: DataFrame, path: str, buckets: int, by: Sequence[str] = SALTED_KEY
+) -> None:
+    """Write one Parquet file per bucket, split and sorted by key and salt."""
+    writer = rows.repartition(buckets, *by).write.bucketBy(buckets, *by)
     with _passing_table_name(rows.sparkSession) as name:
-        writer.sortBy(*SALTED_KEY).saveAsTable(name, format="parquet", path=path)
+        writer.sortBy(*by).saveAsTable(name, format="parquet", path=path)
 
 
-def _read_bucketed(spark: SparkSession, path: str, columns: str, buckets: int) -> DataFrame:
-    keys, location = ", ".join(SALTED_KEY), path.replace("\\", "\\\\").replace("'", "\\'")
+def read_bucketed(
+    spark: SparkSession, path: str, columns: str, buckets: int, by: Sequence[str] = SALTED_KEY
+) -> DataFrame:
+    """The files of `write_bucketed` in a folder, or in all that a pattern names, as one table."""
+    keys, location = ", ".join(by), path.replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "
@@ -64,7 +70,7 @@ def write_joinable(
     if not inner_only:
         tables[_KEYS] = salted.keys
     for name, table in tables.items():
-        _write_bucketed(table, str(root / name), buckets)
+        write_bucketed(table, str(root / name), buckets)
     columns = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
     (root / _LAYOUT_FILE).write_text(json.dumps({"buckets": buckets, "tables": columns}))
 
@@ -74,7 +80,7 @@ def read_joined(spark: SparkSession, path: str, how: str) -> DataFrame:
     root = Location(spark, path).qualified()
     layout = json.loads((root / _LAYOUT_FILE).read_bytes())
     tables = {
-        name: _read_bucketed(spark, str(root / name), columns, layout["buckets"])
+        name: read_bucketed(spark, str(root / name), columns, layout["buckets"])
         for name, columns in layout["tables"].items()
     }
     keys = tables.pop(_KEYS, None)
