@@ -10,6 +10,7 @@ from pkgutil import resolve_name
 
 from rangeloom.functions.key_fields import KeySlice
 from rangeloom.jobs import (
+    archive,
     attribution,
     custom,
     incremental,
@@ -37,6 +38,8 @@ JOBS: Sequence[Job] = (
     attribution.partition_log,
     attribution.merge_match_files,
     attribution.keep_requests,
+    archive.archive_runs,
+    archive.fetch_archived,
     range_lists.span_ranges,
     range_lists.publish_ranges,
     range_lists.store_range_history,
@@ -63,6 +66,8 @@ JOBS: Sequence[Job] = (
     joins.join_suite,
     joins.store_joinable,
     joins.store_for_rejoin,
+    joins.add_to_store,
+    joins.join_stored,
     items.summarize_items,
     items.sort_by_key_slices,
     items.place_by_key_slices,
@@ -70,6 +75,8 @@ JOBS: Sequence[Job] = (
     custom.run_chain,
     custom.run_configured,
     custom.run_line_batches,
+    custom.run_column_batches,
+    custom.run_with_side_items,
     custom.run_query,
     models.learn_network_kinds,
     models.predict_network_kinds,
@@ -93,6 +100,7 @@ _PATHS = {"nargs": "+", "metavar": "[FORMAT=]PATH"}
 _SLICES = {"nargs": "+", "type": key_slice, "metavar": "SLICE"}
 _CODE = {"type": resolve_name, "metavar": "MODULE:NAME"}
 _TYPES = {"nargs": 2, "metavar": ("KEY", "VALUE")}
+_JSON = {"type": json.loads, "metavar": "JSON"}
 _FLAG = {"action": "store_true"}
 
 _OPTIONS = {
@@ -106,6 +114,10 @@ _OPTIONS = {
     "compression": {"help": "bzip2, deflate, lz4 or snappy"},
     "separator": {"help": "what divides key and value in text input"},
     "only": {"metavar": "PATTERN", "help": "a regular expression for the file names to read"},
+    "presorted": {**_FLAG, "help": "sort only the files that are out of order or overlap"},
+    "archive": {"metavar": "PATH", "help": "the folder of the archive"},
+    "source": {"help": "where the runs come from; their names must be unique within it"},
+    "lines_per_file": {"type": int, "help": "the most lines that a stored file holds"},
     "ranges": {**_PATHS, "help": "the range list"},
     "slices": {"type": int, "help": "the number of address slices"},
     "range_separator": {"help": "the character between the bounds of a range"},
@@ -127,6 +139,10 @@ _OPTIONS = {
     "seed": {"type": int, "help": "the same seed gives the same result"},
     "blocks": {"nargs": "+", "type": key_block, "metavar": "START:COUNT", "help": "runs of keys"},
     "partner": {"metavar": "[FORMAT=]PATH", "help": "the dataset for the second join"},
+    "store": {"metavar": "PATH", "help": "the folder of the store"},
+    "name": {"help": "what the store calls the dataset"},
+    "names": {"nargs": "+", "help": "stored datasets; in an override, later ones win"},
+    "how": {"choices": list(joins.JOINS), "help": "the kind of join"},
     "sort_by": {**_SLICES, "help": "such as field=2,end_field=2,numeric,reverse"},
     "place_by": {**_SLICES, "help": "such as field=1,end_field=2"},
     "field_separator": {"help": "what divides the fields of a key"},
@@ -134,7 +150,7 @@ _OPTIONS = {
     "reverse": {**_FLAG, "help": "reverse the order of slices without flags of their own"},
     "chain": {**_CODE, "help": "a Chain of stages"},
     "mapper": {**_CODE, "help": "code for each record"},
-    "params": {"type": json.loads, "metavar": "JSON", "help": "the parameters of that code"},
+    "params": {**_JSON, "help": "the parameters of that code"},
     "setup": {**_CODE, "help": "code that runs first and returns the mapper's arguments"},
     "close": {**_CODE, "help": "code that runs after the last record"},
     "lines_per_batch": {"type": int, "help": "how many lines lie between setup and close"},
@@ -145,6 +161,12 @@ _OPTIONS = {
     "place": {**_CODE, "help": "code that picks each key's file"},
     "mapped_types": {**_TYPES, "help": "the SQL types that the mapper yields"},
     "output_types": {**_TYPES, "help": "the SQL types that the reducer yields"},
+    "input_types": {**_TYPES, "help": "string, or bigint to parse integers"},
+    "schema": {"metavar": "COLUMNS", "help": "what the mapper gives, such as 'n long'"},
+    "key": {"nargs": "+", "metavar": "COLUMN", "help": "what the combiner groups by"},
+    "side_files": {**_JSON, "help": "names for the code to use, each with the path of a file"},
+    "side_archives": {**_JSON, "help": "the same for zip or tar archives, which are unpacked"},
+    "expected": {"nargs": "+", "metavar": "NAME/ENTRY", "help": "entries to look for first"},
     "query": {**_CODE, "help": "such as rangeloom.plans.traffic:range_usage"},
     "data_dir": {"metavar": "PATH", "help": "the folder of tables"},
     "stream": {"choices": STREAMS, "help": "the result to keep up to date"},

@@ -7,12 +7,13 @@ each size that holds it. It finds each range at most once, so no duplicates need
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangeloom import settings
+from rangeloom.operators.coverage import Coverage
 from rangeloom.operators.skew import HotKeys, LookupTable, lookup_join, row_bytes, salted_join
 from rangeloom.workspace import materialize, materialize_measured
 
@@ -129,21 +130,34 @@ class _FiledRanges:
         """Whether `probe` has to save and shuffle its points."""
         return bool(self._shuffled_sizes)
 
-    def probe(self, points: DataFrame) -> DataFrame:
-        """Join points to the entries that contain their address."""
+    @cached_property
+    def coverage(self) -> Coverage:
+        """Where any entry can match."""
+        return Coverage(self._entries)
+
+    @cached_property
+    def _shuffled_coverage(self) -> Coverage:
+        if not self._broadcast_sizes:
+            return self.coverage
+        return Coverage(self._of_sizes(self._shuffled_sizes))
 
-        def sides(sizes: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-            is_divided = self._broadcast_sizes and self._shuffled_sizes
-            entries = self._entries.where(_has_size(sizes)) if is_divided else self._entries
-            return enclosing_blocks(points, sizes=sizes), entries
+    def _of_sizes(self, sizes: Sequence[int]) -> DataFrame:
+        is_divided = self._broadcast_sizes and self._shuffled_sizes
+        return self._entries.where(_has_size(sizes)) if is_divided else self._entries
 
+    def probe(self, points: DataFrame) -> DataFrame:
+        """Join points to the entries that contain their address.
+
+        Only the points that a shuffled entry might contain are shuffled themselves.
+        """
         parts = []
         if self.needs_shuffle:
-            points = materialize(points)
-            parts.append(salted_join(*sides(self._shuffled_sizes), [BLOCK], many_to_many=True))
-        if self._broadcast_sizes or not parts:
-            asking, entries = sides(self._broadcast_sizes)
-            parts.append(asking.join(F.broadcast(entries), BLOCK))
+            points, sizes = materialize(self.coverage.screen(points)), self._shuffled_sizes
+            asking = enclosing_blocks(self._shuffled_coverage.screen(points), sizes=sizes)
+            parts.append(salted_join(asking, self._of_sizes(sizes), [BLOCK], many_to_many=True))
+        if (sizes := self._broadcast_sizes) or not parts:
+            asking = enclosing_blocks(points, sizes=sizes)
+            parts.append(asking.join(F.broadcast(self._of_sizes(sizes)), BLOCK))
         met = reduce(DataFrame.union, parts)
         return met.where("address between range_begin and range_end").drop(BLOCK)
 
@@ -162,12 +176,13 @@ class RangeIndex:
         """One row per point and range that contains its ``address``, with the columns of both.
 
         A list of checked size is broadcast, and the points are not shuffled at all. Otherwise
-        they are saved and counted by address, once. Only the distinct addresses go through the
-        blocks, and the points pick up their matches in one join that spreads the busy ones.
+        those that pass the list's `Coverage` are saved and counted by address, once. Only their
+        distinct addresses go through the blocks, and the points pick up their matches in one join
+        that spreads the busy ones.
         """
         if not self._filed.needs_shuffle:
             return self._filed.probe(points)
-        points = materialize(points)
+        points = materialize(self._filed.coverage.screen(points))
         counted = points.groupBy("address").agg(F.count("*").alias("_points"))
         matches = LookupTable(self._filed.probe(counted))
         if matches.fits_broadcast:

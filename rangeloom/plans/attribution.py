@@ -7,7 +7,9 @@ from rangeloom.functions.addresses import parse_dotted
 from rangeloom.functions.range_keys import KeyFormat
 from rangeloom.functions.text import before
 from rangeloom.jobs import attribution as jobs
+from rangeloom.jobs.archive import archive_runs, fetch_archived
 from rangeloom.operators import access_log, ordering
+from rangeloom.operators.coverage import Coverage
 from rangeloom.operators.quality import account_for_attribution
 from rangeloom.operators.range_join import BOUNDS, range_join, with_narrowest_range
 from rangeloom.plans.inputs import as_named_files, as_text, read_log, read_ranges
@@ -100,6 +102,42 @@ def merge_match_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output_in_order(spark, output).select("pos", "line")
 
 
+def merge_sorted_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older tool's result files merged likewise, sorting only what is not in order yet."""
+    archive = as_named_files(spark, data_dir, "legacy_archive")
+    output = scratch_path(spark, "merged")
+    jobs.merge_match_files(spark, [archive], output, only=NUMBERED_FILES, presorted=True)
+    return read_output_in_order(spark, output).select("pos", "line")
+
+
+def sorted_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past matches in each watched range, from an archive that all runs were delivered to."""
+    archive = scratch_path(spark, "archive")
+    for source in ("legacy_archive", "match_archive"):
+        runs = as_named_files(spark, data_dir, source)
+        archive_runs(spark, [runs], archive=archive, source=source, only=NUMBERED_FILES)
+    watched = [table_dataset(data_dir, "watched_ranges")]
+    found = fetch_archived(spark, scratch_path(spark, "found"), archive=archive, ranges=watched)
+    return found.rows.selectExpr(
+        "range_begin as watch_begin",
+        "range_end as watch_end",
+        "address",
+        "source as source_table",
+        "folder",
+        "line",
+    )
+
+
+def screened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each server, the requests that the bitmaps of the two range lists let on to a join."""
+    passing = [
+        F.count_if(Coverage(read_ranges(spark, data_dir, table)).might_contain()).alias(name)
+        for name, table in (("n_near_listed", "range_lines"), ("n_near_watched", "watched_ranges"))
+    ]
+    requests = access_log.requests(read_log(spark, data_dir))
+    return requests.groupBy("web_server").agg(F.count("*").alias("n_requests"), *passing)
+
+
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line's address and rest, or the reason why it has none."""
     parsed = access_log.parse_log(read_log(spark, data_dir))

@@ -74,16 +74,55 @@ UNION ALL SELECT 'validate', 'ranges', count(range_begin) FROM routed
 UNION ALL SELECT 'join', 'matches', count(*) FROM matches
 """
 
-MERGE_MATCH_FILES_JOB = f"""
-SELECT row_number() OVER (
-    ORDER BY {dotted_address("fields[1]")} NULLS FIRST, {dotted_address("fields[2]")} NULLS LAST,
-        {dotted_address("fields[3]")} NULLS LAST, fields[4] NULLS LAST, line
-) AS pos, line
-FROM (
-    SELECT coalesce(line, '') AS line, string_split(line, {TAB}) AS fields
-    FROM match_archive
+
+def _result_lines(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS source_table, folder, coalesce(line, '') AS line,
+        string_split(line, {TAB}) AS fields
+    FROM {table}
     WHERE regexp_full_match(file_name, 'part-[0-9]+')
+    """
+
+
+def _merged(table: str) -> str:
+    return f"""
+    SELECT row_number() OVER (
+        ORDER BY {dotted_address("fields[1]")} NULLS FIRST,
+            {dotted_address("fields[2]")} NULLS LAST, {dotted_address("fields[3]")} NULLS LAST,
+            fields[4] NULLS LAST, line
+    ) AS pos, line
+    FROM ({_result_lines(table)})
+    """
+
+
+MERGE_MATCH_FILES_JOB = _merged("match_archive")
+
+MERGE_SORTED_RUNS_JOB = _merged("legacy_archive")
+
+SORTED_ARCHIVE_JOB = f"""
+SELECT range_begin AS watch_begin, range_end AS watch_end, address, source_table, folder, line
+FROM (
+    SELECT *, {dotted_address("fields[1]")} AS address
+    FROM ({_result_lines("match_archive")} UNION ALL {_result_lines("legacy_archive")})
 )
+JOIN (SELECT DISTINCT range_begin, range_end FROM {ranges_of("watched_ranges")})
+    ON address BETWEEN range_begin AND range_end
+"""
+
+
+def _is_near(table: str) -> str:
+    return f"""EXISTS (
+        FROM {ranges_of(table)} WHERE address // 256 BETWEEN range_begin // 256 AND range_end // 256
+    )"""
+
+
+SCREENED_REQUESTS = f"""
+WITH {REQUESTS}
+SELECT web_server, count(*) AS n_requests,
+    count(*) FILTER ({_is_near("range_lines")}) AS n_near_listed,
+    count(*) FILTER ({_is_near("watched_ranges")}) AS n_near_watched
+FROM requests
+GROUP BY web_server
 """
 
 PARSE_ACCESS_LOG = f"""
