@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -29,10 +28,6 @@ _WHILE_SAVING = {
 # Small row groups keep a writer's buffer small and let a well-compressed file be split again.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
 
-_savers_lock = Lock()
-_savers: Counter[SparkSession] = Counter()
-_usual_settings: dict[SparkSession, dict[str, str]] = {}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -90,24 +85,33 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
-@contextmanager
-def _saving(spark: SparkSession) -> Iterator[None]:
-    """Hold `_WHILE_SAVING` from the start of a session's first save to the end of its last."""
-    with _savers_lock:
-        if not _savers[spark]:
-            _usual_settings[spark] = {name: spark.conf.get(name) for name in _WHILE_SAVING}
-            for name, value in _WHILE_SAVING.items():
-                spark.conf.set(name, value)
-        _savers[spark] += 1
-    try:
-        yield
-    finally:
-        with _savers_lock:
-            _savers[spark] -= 1
-            if not _savers[spark]:
-                del _savers[spark]
-                for name, value in _usual_settings.pop(spark).items():
-                    spark.conf.set(name, value)
+class _Saves:
+    """Holds `_WHILE_SAVING` from the start of a session's first save to the end of its last."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._conf, self._lock, self._running = spark.conf, Lock(), 0
+        self._usual: dict[str, str] = {}
+
+    def __enter__(self) -> None:
+        with self._lock:
+            if not self._running:
+                self._usual = {name: self._conf.get(name) for name in _WHILE_SAVING}
+                self._apply(_WHILE_SAVING)
+            self._running += 1
+
+    def __exit__(self, *_: object) -> None:
+        with self._lock:
+            self._running -= 1
+            if not self._running:
+                self._apply(self._usual)
+
+    def _apply(self, values: dict[str, str]) -> None:
+        for name, value in values.items():
+            self._conf.set(name, value)
+
+
+def _saving(spark: SparkSession) -> _Saves:
+    return vars(spark).setdefault("rangeloom_saves", _Saves(spark))
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
