@@ -13,6 +13,7 @@ language in a known script is usually still shortened, and passes for its neares
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,11 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
-# References are made of many short excerpts, so that no single document shapes a language.
-_EXCERPT_CHARACTERS = 128
-# All stretches of this length are parsed side by side; no phrase crosses from one to the next.
-LANE_BYTES = 256
+# References are rather made of this many texts or more, so that no single one shapes a language.
+_VARIED_TEXTS = 32
+# Stretches of this length are parsed side by side, so many times before the rest goes one by one.
+_LANE_BYTES = 256
+_SWEEPS = 4
 # Phrases are far from independent, so this many bits count as one doubling of the odds.
 _BITS_PER_DOUBLING = 8
 # Odds are held within this many doublings, so that a score never rounds to 0.
@@ -85,24 +87,44 @@ def suffix_automaton(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
     return columns, table
 
 
+def _parse_lanes(
+    lanes: np.ndarray, continues: np.ndarray, columns: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """The mismatches in each lane, which starts where the one that it ``continues`` has ended.
+
+    That state is not known beforehand. But two parses of a text soon end a phrase at the same place
+    and then agree, so parsing again each lane whose start has changed settles nearly all of them.
+    """
+    begun, ended, mismatches = np.zeros((3, len(lanes)), np.int64)
+    stale, width = np.arange(len(lanes)), np.int64(table.shape[1])
+    for _ in range(_SWEEPS):
+        steps = lanes[stale].T.tobytes().translate(columns.tobytes())
+        states = np.empty((_LANE_BYTES + 1, len(stale)), table.dtype)
+        states[0] = begun[stale] = ended[stale - 1] * continues[stale]
+        for step, column in enumerate(np.frombuffer(steps, np.uint8).reshape(_LANE_BYTES, -1)):
+            table.take(states[step] * width + column, out=states[step + 1], mode="clip")
+        ended[stale], mismatches[stale] = states[-1], np.count_nonzero(states[1:] == 0, axis=0)
+        if not len(stale := np.flatnonzero(begun != np.roll(ended, 1) * continues)):
+            break
+    for lane in stale.tolist():
+        while lane < len(lanes) and continues[lane] and begun[lane] != ended[lane - 1]:
+            begun[lane] = ended[lane - 1]
+            path = list(accumulate(columns[lanes[lane]].tolist(), table.item, initial=begun[lane]))
+            ended[lane], mismatches[lane] = path[-1], path[1:].count(0)
+            lane += 1
+    return mismatches
+
+
 def count_phrases(
     symbols: np.ndarray, lengths: np.ndarray, automata: list[tuple[np.ndarray, np.ndarray]]
 ) -> np.ndarray:
     """For each normalised text and automaton, the number of phrases that end in a mismatch."""
-    lanes = lengths // LANE_BYTES + 1
-    padded = np.zeros(lanes.sum() * LANE_BYTES, np.uint8)
-    padded[ranges(starts_of(lanes) * LANE_BYTES, lengths)] = symbols
-    steps = padded.reshape(-1, LANE_BYTES).T.tobytes()
-    phrases = np.empty((len(lengths), len(automata)), np.int64)
-    for number, (columns, table) in enumerate(automata):
-        read = np.frombuffer(steps.translate(columns.tobytes()), np.uint8).reshape(LANE_BYTES, -1)
-        states = np.zeros((LANE_BYTES + 1, read.shape[1]), table.dtype)
-        width = np.int64(table.shape[1])
-        for step, column in enumerate(read):
-            table.take(states[step] * width + column, out=states[step + 1], mode="clip")
-        mismatches = np.add.reduceat(np.count_nonzero(states[1:] == 0, axis=0), starts_of(lanes))
-        phrases[:, number] = mismatches - (lanes * LANE_BYTES - lengths)
-    return phrases
+    counts = lengths // _LANE_BYTES + 1
+    lanes = np.zeros((counts.sum(), _LANE_BYTES), np.uint8)
+    lanes.ravel()[ranges(starts_of(counts) * _LANE_BYTES, lengths)] = symbols
+    continues, padding = ranges(0, counts) > 0, counts * _LANE_BYTES - lengths
+    mismatches = np.column_stack([_parse_lanes(lanes, continues, *each) for each in automata])
+    return np.add.reduceat(mismatches, starts_of(counts)) - padding[:, None]
 
 
 def _confidence(bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -120,12 +142,17 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, excerpts_per_language: int = 240, max_languages: int = 200
+        cls,
+        labelled: DataFrame,
+        texts_per_language: int = 240,
+        bytes_per_language: int = 64 << 10,
+        max_languages: int = 200,
     ) -> "LanguageModel":
         """Learn from ``text`` and ``lang``; rows without a label or a letter are passed over.
 
-        The sample is at most ``excerpts_per_language`` excerpts of 128 characters, chosen by the
-        content of their texts. At the default, an automaton takes about 4 MB for a Latin script.
+        Whole texts are sampled by their content, short ones first, until a language has
+        ``texts_per_language`` or has reached ``bytes_per_language``. At the default, an automaton
+        takes about 15 MB for a Latin script.
         More than ``max_languages`` labels are an error, which bounds what is broadcast.
         """
         usable = labelled.select("lang", "text").where(
@@ -139,18 +166,16 @@ class LanguageModel:
         if not sizes:
             return cls({})
         texts = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-        slack = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
-        start = F.pmod(F.hash("text"), slack + 1) + 1
-        excerpts = (
-            usable.where(F.pmod(ticket, texts) < 2 * excerpts_per_language)
-            .select("lang", F.substring("text", start, _EXCERPT_CHARACTERS).alias("excerpt"))
-            .distinct()
+        size = F.octet_length("text")
+        is_long = size > bytes_per_language // _VARIED_TEXTS
+        so_far = Window.partitionBy("lang").orderBy(F.when(is_long, size), ticket, "text")
+        fits = (F.row_number().over(so_far) <= texts_per_language) & (
+            F.sum(size).over(so_far) - size < bytes_per_language
         )
-        turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
-        chosen = excerpts.withColumn("turn", turn).where(F.col("turn") <= excerpts_per_language)
+        thinned = usable.where(F.pmod(ticket, texts) < 2 * texts_per_language).distinct()
         samples = defaultdict(list)
-        for lang, excerpt, _ in sorted(chosen.collect()):
-            samples[lang].append(excerpt)
+        for lang, text, _ in sorted(thinned.withColumn("fits", fits).where("fits").collect()):
+            samples[lang].append(text)
         return cls({lang: normalize(pa.array(own))[0].tobytes() for lang, own in samples.items()})
 
     def identify(self, spark: SparkSession, text: ColumnOrName) -> Column:

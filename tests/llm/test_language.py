@@ -1,13 +1,14 @@
 """Cross-parsing against brute force, and held-out accuracy."""
 
+from math import log2
+
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from rangeloom.llm.corpus import read_corpus_table
 from rangeloom.llm.language import (
-    LANE_BYTES,
     LanguageModel,
     count_phrases,
     identify_languages,
@@ -27,18 +28,47 @@ def labelled(spark):
     return frame(spark, rows, "lang string, text string")
 
 
+def plain_phrases(text, reference):
+    phrases, phrase = 0, b""
+    for symbol in normalize(pa.array([text]))[0].tobytes():
+        phrase += bytes([symbol])
+        if phrase not in reference:
+            phrases, phrase = phrases + 1, b""
+    return phrases
+
+
 @settings(deadline=None)
-@given(st.text("abc ", min_size=1, max_size=60), st.text("abcé ,", max_size=30), st.integers(1, 30))
+@given(st.text("abc ", min_size=1, max_size=60), st.text("abcé ,", max_size=30), st.integers(1, 99))
+@example("a" * 700, "a" * 30, 300)
+@example("aaaaaa", "a" * 30, 300)
 def test_phrases_are_longest_matches(reference, text, times):
-    symbols = normalize(pa.array([text * times]))[0].tobytes()
-    expected, phrase = 0, b""
-    for place, symbol in enumerate(symbols):
-        phrase = (phrase if place % LANE_BYTES else b"") + bytes([symbol])
-        if phrase not in reference.encode():
-            expected, phrase = expected + 1, b""
-    automaton = suffix_automaton(reference.encode())
-    texts = normalize(pa.array(["other", text * times]))
-    assert count_phrases(*texts, [automaton])[1, 0] == expected
+    texts = ["other", text * times, "abc" * 200]
+    counted = count_phrases(*normalize(pa.array(texts)), [suffix_automaton(reference.encode())])
+    assert counted[:, 0].tolist() == [plain_phrases(each, reference.encode()) for each in texts]
+
+
+def test_predictions_are_those_of_a_plain_parser_and_ties_go_by_name(spark, labelled):
+    references = LanguageModel.fit(labelled).references
+    references = {**references, "twin of north": references["north"]}
+    texts = [f"{prose(-n, 60)} {prose(-n, 8 * n, 'south')}" for n in range(1, 16)]
+
+    def bits(text, lang):
+        return plain_phrases(text, references[lang]) * (log2(len(references[lang]) + 1) + 8)
+
+    expected = [min(sorted(references), key=lambda lang: bits(text, lang)) for text in texts]
+    found = identify_languages(corpus(spark, enumerate(texts)), LanguageModel(references))
+    assert [row.lang_pred for row in found.collect()] == expected
+    assert set(expected) == {"north", "south"}
+
+
+def test_texts_are_learned_whole_until_the_bound_is_reached(spark):
+    long, short = prose("long", 900), [prose(n, 10, "south") for n in range(50)]
+    rows = [("one", long), *(("many", text) for text in short)]
+    texts = frame(spark, rows, "lang string, text string")
+    references = LanguageModel.fit(texts, bytes_per_language=1000).references
+    assert references["one"].decode() == f"{long} "
+    learned = [text for text in short if text.encode() in references["many"]]
+    assert len(" ".join(learned).encode()) + 1 == len(references["many"]) < 1200
 
 
 def test_odd_rows(spark, labelled):
