@@ -1,13 +1,17 @@
 """A factorisation machine for sparse rows, after Rendle, "Factorization machines" (2010)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
 from rangeloom.llm.arrays import ranges, starts_of
 
 _ROWS_PER_STEP = 64
-_STEPS = 600
+# Every row is visited once in each epoch, and a small sample gets more epochs to make up its steps.
+_LEAST_EPOCHS = 5
+_LEAST_STEPS = 600
 _LEARNING_RATE = 0.1
 _INITIAL_SPREAD = 0.01
 # The pull of the prior toward zero, in units of one row's loss.
@@ -19,6 +23,13 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def training_steps(n_rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The numbers of the rows for each step, through all rows in a new order in every epoch."""
+    if steps := ceil(n_rows / _ROWS_PER_STEP):
+        for _ in range(max(_LEAST_EPOCHS, ceil(_LEAST_STEPS / steps))):
+            yield from np.array_split(random.permutation(n_rows), steps)
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """Rows of ``sizes`` entries each, at least one, laid end to end."""
@@ -52,8 +63,7 @@ class FactorizationMachine:
         initial = random.normal(0, _INITIAL_SPREAD, (rank + 1, n_features)) * (holders > 0)
         model = cls(initial.astype(np.float32))
         squares = np.ones_like(model.weights)
-        for _ in range(_STEPS if len(labels) else 0):
-            chosen = random.choice(len(labels), min(_ROWS_PER_STEP, len(labels)), replace=False)
+        for chosen in training_steps(len(labels), random):
             batch = rows.take(chosen)
             seen, entry, times = np.unique(batch.features, return_inverse=True, return_counts=True)
             slopes = model._slopes(batch, labels[chosen])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rangeloom.llm.corpus import read_corpus_table
-from rangeloom.llm.factorization import FactorizationMachine, SparseRows
+from rangeloom.llm.factorization import FactorizationMachine, SparseRows, training_steps
 from rangeloom.llm.quality import QualityModel, score_quality
 from rangeloom.llm.queries import quality_scores
 from tests.llm.support import corpus, odd_rows, prose
@@ -15,6 +15,12 @@ from tests.support import frame, values
 LABELS = "doc_id long, label int"
 
 
+@pytest.mark.parametrize("n_rows", [1, 100, 500_000])
+def test_training_visits_all_rows_equally_often(n_rows):
+    visits = np.bincount(np.concatenate(list(training_steps(n_rows, np.random.default_rng(0)))))
+    assert len(visits) == n_rows and visits.min() == visits.max() >= 5
+
+
 def test_the_sum_of_squares_identity_gives_all_pairs():
     random = np.random.default_rng(1)
     weights, features, amounts = random.normal(size=(4, 9)), [7, 0, 3, 4], random.normal(size=4)
