@@ -7,9 +7,8 @@ dynamic programming" (1999).
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -152,100 +151,158 @@ def align(
             yield Alignment(at, end, source_at, source_end, spent[last] - before)
 
 
-def _unchained(
-    anchors: Sequence[Anchor],
-    words: list[int],
-    source: list[int],
-    edit_rate: float,
-    min_words: int,
-    explained: np.ndarray,
-    least_edits: np.ndarray,
-) -> Iterator[Alignment]:
-    """From each anchor the longest alignment that ends with any other, if it explains more words.
+def _least_edits(
+    at: np.ndarray, end: np.ndarray, words: list[int], source: list[int]
+) -> np.ndarray:
+    """For each word, a count of edits that no alignment of the words up to it can go below.
 
-    This finds what the best chains pass over, such as anchors that overlap or lie far apart.
+    The words are cut into pieces that the source lacks, each one word longer than what it may have.
+    Every piece takes an edit. Those that end inside an anchor may begin before it.
+    """
+    known, pairs = set(source), set(pairwise(source))
+    reach = np.arange(len(words)) + np.fromiter(map(known.__contains__, words), bool)
+    reach[:-1] += np.fromiter(map(pairs.__contains__, pairwise(words)), bool) * (end - at).min()
+    np.maximum.at(reach, at, end)
+    pieces, reach = np.zeros(len(words), int), np.maximum.accumulate(reach).tolist()
+    last = reach[0]
+    while last + 1 < len(words):
+        pieces[last], last = 1, reach[last + 1]
+    return np.cumsum(pieces)
+
+
+class _Search:
+    """The alignments of a text with one source that explain words not yet marked as ``explained``.
+
+    An alignment has ``min_words`` or more, and runs from the start of an anchor to the end of one.
+    It can match only those words of the source that the two have ``in_common``.
     """
-    at, source_at, length = np.array(anchors).T
-    end, source_end = at + length, source_at + length
-
-    @lru_cache(maxsize=1)
-    def within_reach(start: int) -> np.ndarray:
-        """The anchors that some alignment from word ``start`` may end with."""
-        size = np.maximum(end - start, 0)
-        stops = list(zip(size.tolist(), source_end.tolist()))
-        edits = _distances(words[start:], source, stops, free_start=True)
-        return np.array(edits) <= edit_rate * size + _SLACK
-
-    # Distances from the last anchor tried. Those between later anchors are at least the difference.
-    to_start, to_end = np.full(len(at), np.inf), np.zeros(len(at))
-    waiting, turn, hopeless = list(range(len(anchors))), 0, set()
-    while waiting and not explained[at[waiting[0]] :].all():
-        first, turn = waiting.pop(turn), 0
-        start, source_start, _ = anchors[first]
-        if explained[start:].all() or start in hopeless:
-            continue
-        size, source_size = end - start, source_end - source_start
-        least = np.maximum(abs(size - source_size), least_edits[end - 1] - least_edits[start])
-        least = np.maximum(least, to_end - to_start[first])
-        allowed = edit_rate * size + _SLACK
-        ahead = (size > 0) & (source_size > 0)
-        adding = size >= max(min_words, explained[start:].argmin() + 1)
-        wanted = ahead & adding & (least <= allowed)
-        if wanted.any() and np.count_nonzero(at == start) > 1:
-            wanted &= within_reach(start)
-            if not (adding & within_reach(start)).any():
-                hopeless.add(start)
-        if not wanted.any():
-            continue
-        most, source_most = size[wanted].max(), source_size[wanted].max()
-        ending = ahead & (size <= most) & (source_size <= source_most)
-        starting = ending & (at >= start) & (source_at >= source_start)
-        stops = np.append(size[ending], at[starting] - start).tolist()
-        source_stops = np.append(source_size[ending], source_at[starting] - source_start).tolist()
-        own, other = words[start : start + most], source[source_start : source_start + source_most]
-        distances = _distances(own, other, list(zip(stops, source_stops)))
-        to_start[:], to_end[:] = np.inf, 0
-        to_end[ending], to_start[starting] = np.split(distances, [ending.sum()])
-        if (fitting := wanted & (to_end <= allowed)).any():
-            last = (size * fitting).argmax()
-            found = start, end[last], source_start, source_end[last], to_end[last]
-            yield Alignment(*map(int, found))
-            # In periodic text, going on near the end spares aligning from every period between.
-            turn = max(bisect_right(waiting, end[last] - min_words, key=at.__getitem__) - 1, 0)
+
+    def __init__(
+        self,
+        anchors: np.ndarray,
+        words: list[int],
+        source: list[int],
+        in_common: list[bool],
+        edit_rate: float,
+        min_words: int,
+        explained: np.ndarray,
+    ) -> None:
+        self._anchors = anchors[np.lexsort((-anchors[:, 2], anchors[:, 0]))]
+        self._at, self._source_at, length = self._anchors.T
+        self._end, self._source_end = self._at + length, self._source_at + length
+        self._words, self._source, self._explained = words, source, explained
+        self._rate, self._min_words = edit_rate, min_words
+        self._source_left = np.cumsum(in_common[::-1])[::-1][self._source_at]
+        # The edits beyond the rate may not rise from the start of an alignment to its end.
+        edits = _least_edits(self._at, self._end, words, source)
+        self._excess_at_start = edits[self._at] + 1 - edit_rate * self._at + _SLACK
+        self._excess_at_end = edits[self._end - 1] - edit_rate * self._end
+
+    def _least_ends(self, starts: np.ndarray) -> np.ndarray:
+        """How far an alignment from each start has to reach to be long enough and add a word."""
+        left = np.append(np.flatnonzero(~self._explained), len(self._words))
+        return np.maximum(left[left.searchsorted(starts)] + 1, starts + self._min_words)
+
+    def hopeful_starts(self) -> list[int]:
+        """The words at which counting alone cannot rule out that an alignment starts."""
+        lowest = np.full(len(self._words) + self._min_words + 1, np.inf)
+        lowest[self._end] = self._excess_at_end
+        least_ends = self._least_ends(self._at)
+        affords = np.minimum.accumulate(lowest[::-1])[::-1][least_ends] <= self._excess_at_start
+        matched = (1 - self._rate) * (least_ends - self._at) - _SLACK
+        return np.unique(self._at[affords & (matched <= self._source_left)]).tolist()
+
+    def chained(self) -> Iterator[Alignment]:
+        """Those along the best chains of the anchors whose words no other anchor has as well.
+
+        Periodic text aligns from every period on, so chains that are mostly new go first.
+        """
+        leading = self._anchors[self._end > np.maximum.accumulate(np.append(0, self._end[:-1]))]
+        spans = [
+            (chain, self._explained[chain[0].at : chain[-1].at + chain[-1].length])
+            for chain in chains(list(map(Anchor._make, leading.tolist())))
+        ]
+        for known_share in (0.5, 1):
+            for chain, span in spans:
+                if len(span) >= self._min_words and span.sum() < known_share * len(span):
+                    yield from align(chain, self._words, self._source, self._rate)
+
+    def remaining(self) -> Iterator[Alignment]:
+        """Those that chains pass over, such as between anchors that overlap or lie far apart.
+
+        Starts that lie well inside what is explained wait until the others have had their turn.
+        """
+        lead = self._min_words // 2 + 1
+        fresh = (at for at in self.hopeful_starts() if not self._explained[at : at + lead].all())
+        yield from self._from_starts(fresh)
+        yield from self._from_starts(self.hopeful_starts())
+
+    def _from_starts(self, starts: Iterable[int]) -> Iterator[Alignment]:
+        """The longest alignment from each of the rising starts.
+
+        One pass that may begin anywhere in the source rules out most ends, and for the next starts
+        as well: dropping a word saves one edit at most.
+        """
+        rate, end, source_end = self._rate, self._end, self._source_end
+        ruled_out_before = np.zeros(len(end))
+        for start in starts:
+            own = slice(*self._at.searchsorted([start, start + 1]))
+            # Nothing longer will ever begin here, so this start is not hopeful again.
+            self._excess_at_start[own] = -np.inf
+            origins = self._source_at[own]
+            size, allowed = end - start, rate * (end - start) + _SLACK
+            adding = end >= self._least_ends(start)
+            wanted = (
+                adding
+                & (ruled_out_before <= start)
+                & (source_end - origins.min() >= size - allowed)
+                & (source_end - origins.max() <= size + allowed)
+            )
+            if not wanted.any():
+                continue
+            # The pass also measures the ends that would call for another one soon.
+            is_due = (ruled_out_before <= start + allowed / 2) & (size <= 2 * size[wanted].max())
+            due = np.flatnonzero(adding & is_due)
+            stops = list(zip(size[due].tolist(), source_end[due].tolist()))
+            least = _distances(self._words[start:], self._source, stops, free_start=True)
+            ruled_out_before[due] = start + (least - allowed[due]) / (1 - rate)
+            hopeful = wanted[due] & (least <= allowed[due])
+            yield from self._longest(start, origins, compress(stops, hopeful))
+
+    def _longest(
+        self, start: int, origins: np.ndarray, stops: Iterable[tuple[int, int]]
+    ) -> Iterator[Alignment]:
+        """Align backwards from each stop, a size and a source end, until one meets an origin."""
+        for size, stop in sorted(stops, reverse=True):
+            allowed = self._rate * size + _SLACK
+            if spans := [span for span in (stop - origins).tolist() if abs(span - size) <= allowed]:
+                own = self._words[start : start + size][::-1]
+                other = self._source[stop - max(spans) : stop][::-1]
+                distances = _distances(own, other, [(size, span) for span in spans])
+                edits, span = min(zip(distances, spans))
+                if edits <= allowed:
+                    yield Alignment(start, start + size, stop - span, stop, edits)
+                    return
 
 
 def explain(
-    anchors: Sequence[Anchor],
+    anchors: np.ndarray,
     words: list[int],
     source: list[int],
     edit_rate: float,
     min_words: int,
     explained: np.ndarray,
 ) -> Iterator[Alignment]:
-    """Alignments of ``min_words`` or more between sorted, maximal anchors.
+    """Alignments of ``min_words`` or more between maximal anchors, given as the rows of an array.
 
     Each marks further words as ``explained``, until no such alignment has a word that is not.
     """
-    # An edit parts at most two pairs of neighbouring words.
-    pairs = set(pairwise(source))
-    least_edits = np.cumsum([False, *(pair not in pairs for pair in pairwise(words))]) / 2
-    spare = edit_rate * np.arange(len(words)) - least_edits
-    starts, lasts = [each.at for each in anchors], [at + length - 1 for at, _, length in anchors]
-    lowest = list(accumulate(spare[starts].tolist(), min, initial=float("inf")))
-    if all(
-        spare[last] + edit_rate + _SLACK < lowest[bisect_right(starts, last + 1 - min_words)]
-        for last in lasts
-    ):
+    in_common = list(map(set(words).__contains__, source))
+    if sum(in_common) < (1 - edit_rate) * min_words - _SLACK:
         return
-
-    def candidates() -> Iterator[Alignment]:
-        for chain in chains(anchors):
-            span = explained[chain[0].at : chain[-1].at + chain[-1].length]
-            if len(span) >= min_words and not span.all():
-                yield from align(chain, words, source, edit_rate)
-        yield from _unchained(anchors, words, source, edit_rate, min_words, explained, least_edits)
-
-    for found in candidates():
-        if found.end - found.start >= min_words and not explained[found.start : found.end].all():
-            explained[found.start : found.end] = True
-            yield found
+    search = _Search(anchors, words, source, in_common, edit_rate, min_words, explained)
+    for alignments in (search.chained, search.remaining):
+        for found in alignments() if search.hopeful_starts() else ():
+            if len(span := explained[found.start : found.end]) >= min_words and not span.all():
+                span[:] = True
+                yield found

@@ -1,150 +1,182 @@
 """Passages that repeat an earlier document word for word or nearly: seed, chain, align.
 
 1. Seeds are all word k-mers, for a k so small that no passage can be without one.
-2. The corpus is cut, in order, into blocks of equal size. Each block is indexed and searched for
-   the seeds of every document that is not before it, so a seed meets all its earlier holders.
-   Tasks go by blocks and not by seeds, and so no frequent seed lands in one. The number of tasks
-   grows with the square of the corpus.
-3. A document's matches with each source are chained and aligned, the earliest source first. A
-   passage is reported unless those before it cover all its words.
+2. A join on shared seeds puts excerpts into groups, so that each passage shares one with its
+   source, as `rangeloom.llm.shared_seeds` describes. Unrelated texts never meet.
+3. Within a group, an excerpt's matches with each source are chained and aligned, the earliest
+   source first. A passage is reported unless those before it cover all its words.
+
+A large group, such as a mass of near copies, is shared among tasks that each get its *head*: its
+earliest excerpts. Only an excerpt that the head leaves partly unexplained goes on to meet the rest
+of its group, in tiles of bounded size.
 
 Words are those of `rangeloom.llm.words`. Odd rows are treated as `rangeloom.llm.corpus` describes.
+Texts of very few distinct words match everywhere; two of them cost the product of their lengths.
 """
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
-from itertools import batched, groupby
-from math import ceil
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rangeloom.functions.columns import total
-from rangeloom.llm.arrays import ROW_BYTES, runs, slices, starts_of
-from rangeloom.llm.chaining import Anchor, explain
+from rangeloom import settings
+from rangeloom.llm.arrays import ROW_BYTES, SLICE_BYTES, mix, runs, slices, whole_groups
+from rangeloom.llm.chaining import explain
 from rangeloom.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed_texts
 from rangeloom.llm.seed_index import PassageRule, SeedIndex
+from rangeloom.llm.shared_seeds import grouped_excerpts
 from rangeloom.llm.spans import bytes_outside, covered, union_of_spans
 from rangeloom.llm.words import Texts, Words
-from rangeloom.operators.skew import lookup_join
+from rangeloom.operators.skew import LookupTable, lookup_join
 from rangeloom.operators.windows import OrderedGroups, running_sum
 from rangeloom.workspace import Save, save_table, scratch_tables
 
-# An index takes some twenty bytes for each byte of its block while it is built.
-_BLOCK_BYTES = 16 << 20
-# Building an index pays off over so many blocks searched in it.
-_BLOCKS_PER_TILE = 6
-_RESULTS_PER_BATCH = 1024
+# A group is large if it has more than a few heads' worth of text.
+_HEAD_BYTES = 32 << 10
+_HEADS_PER_SMALL_GROUP = 8
+# A tile has so much text to search for, and as much to search in.
+_TILE_BYTES = 1 << 20
 
 _PASSAGE = "source_rank source_hash word n_words start end n_edits source_word".split()
 _PASSAGES = ", ".join([KEY_SCHEMA, *(f"{name} long" for name in _PASSAGE)])
+_KNOWN = ["source_rank", "word", "n_words"]
 
 _Batches = Iterable[pa.RecordBatch]
 
 
-def _map_to_passages(rows: DataFrame, function: Callable[[_Batches], Iterator[tuple]]) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+def _map_to_rows(
+    rows: DataFrame, function: Callable[[_Batches], Iterator[tuple]], columns: str
+) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def apply(batches: _Batches) -> Iterator[pa.RecordBatch]:
-        for results in batched(function(batches), _RESULTS_PER_BATCH):
+        for results in batched(function(batches), SLICE_BYTES // ROW_BYTES):
             yield pa.record_batch(list(zip(*results)), schema)
 
-    return rows.mapInArrow(apply, _PASSAGES)
+    return rows.mapInArrow(apply, columns)
 
 
 def _keys(docs: pa.RecordBatch) -> list[tuple[int, int]]:
     return list(zip(*(docs[name].to_pylist() for name in KEY)))
 
 
-class _Sources:
-    """A block of documents in order, indexed."""
-
-    def __init__(self, batches: _Batches, rule: PassageRule) -> None:
-        self._rule, self._keys = rule, []
-        hashes, counts = [], []
-        for docs in slices(batches):
-            words = Words.of(Texts.of(docs["text"]))
-            self._keys += _keys(docs)
-            hashes.append(words.hashes)
-            counts.append(words.counts)
-        self._index = SeedIndex(np.concatenate(hashes), np.concatenate(counts), rule)
-
-    def passages(self, docs: pa.RecordBatch) -> Iterator[tuple]:
-        """What a slice of documents has from those of the block that come before them."""
-        texts, keys, rule = Texts.of(docs["text"]), _keys(docs), self._rule
-        words = Words.of(texts)
-        earlier = np.array([bisect_left(self._keys, key) for key in keys])
-        explained = np.zeros(len(words.hashes), bool)
-        for number, source, matches in self._index.search(words, earlier, explained):
-            first, source_first = matches[:, :2].min(axis=0).tolist()
-            end, source_end = (matches[:, :2] + matches[:, 2:]).max(axis=0).tolist()
-            anchors = sorted(map(Anchor._make, (matches - (first, source_first, 0)).tolist()))
-            part = slice(words.firsts[number] + first, words.firsts[number] + end)
-            own = words.hashes[part].tolist()
-            other = self._index.words_of(source)[source_first:source_end].tolist()
-            found = explain(anchors, own, other, rule.edit_rate, rule.min_words, explained[part])
-            for each in found:
-                yield (
-                    *keys[number],
-                    *self._keys[source],
-                    first + each.start,
-                    each.end - each.start,
-                    words.starts[part][each.start] - texts.starts[number],
-                    words.ends[part][each.end - 1] - texts.starts[number],
-                    each.edits,
-                    source_first + each.source_start,
-                )
+def _known_words(rows: pa.RecordBatch, words: Words, answers: np.ndarray) -> np.ndarray:
+    """The words in ``known`` passages whose sources come before all sources of their tile."""
+    firsts, sizes = runs(rows["tile"].to_numpy())
+    ranks = np.where(answers, rows["doc_rank"].to_numpy(), np.iinfo(np.int64).max)
+    row, known = rows["known"].value_parent_indices().to_numpy(), rows["known"].flatten()
+    source, first, size = (known.field(name).to_numpy() for name in _KNOWN)
+    earlier = source < np.repeat(np.minimum.reduceat(ranks, firsts), sizes)[row]
+    bounds = np.array([first, first + size]) - rows["word"].to_numpy()[row]
+    starts, ends = (words.firsts[row] + bounds.clip(0, words.counts[row]))[:, earlier]
+    places = len(words.hashes) + 1
+    return np.cumsum(np.bincount(starts, None, places) - np.bincount(ends, None, places))[:-1] > 0
+
+
+def _search_together(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
+    """The passages within each of some whole tiles, and each ``member`` that is left open.
+
+    One index serves them all, as each tile gets a vocabulary of its own.
+    """
+    tile, word, start = (rows[name].to_numpy() for name in ("tile", "word", "start"))
+    asks, answers = (rows[name].to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
+    texts, keys = Texts.of(rows["text"]), _keys(rows)
+    words = Words.of(texts)
+    words = replace(words, hashes=mix(words.hashes + np.repeat(tile, words.counts).view(np.uint64)))
+    index, explained = SeedIndex(words, answers, rule), _known_words(rows, words, answers)
+    earlier = np.repeat(*runs(tile ^ rows["doc_hash"].to_numpy()))
+    for number, source, matches in index.search(earlier * asks, explained):
+        first, source_first = matches[:, :2].min(axis=0).tolist()
+        end, source_end = (matches[:, :2] + matches[:, 2:]).max(axis=0).tolist()
+        anchors = matches - (first, source_first, 0)
+        part = slice(words.firsts[number] + first, words.firsts[number] + end)
+        own, shift = words.hashes[part].tolist(), start[number] - texts.starts[number]
+        other = words.hashes[words.of_text(source)][source_first:source_end].tolist()
+        for each in explain(anchors, own, other, rule.edit_rate, rule.min_words, explained[part]):
+            yield (
+                *keys[number],
+                *keys[source],
+                word[number] + first + each.start,
+                each.end - each.start,
+                words.starts[part][each.start] + shift,
+                words.ends[part][each.end - 1] + shift,
+                each.edits,
+                word[source] + source_first + each.source_start,
+                None,
+            )
+    is_open = ~np.logical_and.reduceat(explained, words.firsts)
+    for member in rows["member"].filter(asks & is_open).drop_null().to_pylist():
+        yield *[None] * len(KEY + _PASSAGE), member
 
 
 def _search_tiles(batches: _Batches, rule: PassageRule) -> Iterator[tuple]:
-    """Rows are sorted by ``step``: an even one brings sources, the next the documents to search."""
-    parts = (
-        batch.slice(first, count)
-        for batch in batches
-        for first, count in zip(*runs(batch["step"].to_numpy()))
+    for rows in whole_groups(slices(batches), "tile"):
+        yield from _search_together(rows, rule)
+
+
+def _in_tile(excerpts: DataFrame, *place: Column | str, asks: bool, answers: bool) -> DataFrame:
+    """Excerpts that are searched for, or searched in, at one place in their group."""
+    roles = F.lit(asks).alias("asks"), F.lit(answers).alias("answers")
+    tile = F.xxhash64("group", *place).alias("tile")
+    return excerpts.select(tile, *roles, *KEY, "member", "known", "word", "start", "text")
+
+
+def _search(tiles: DataFrame, rule: PassageRule) -> DataFrame:
+    """Passages, and rows that only name a ``member`` with words that none of them covers."""
+    dealt = tiles.repartition(settings.task_count(tiles.sparkSession), "tile")
+    ordered = dealt.sortWithinPartitions("tile", *KEY, "word")
+    return _map_to_rows(ordered, partial(_search_tiles, rule=rule), f"{_PASSAGES}, member long")
+
+
+def _tiled(asking: DataFrame, answering: DataFrame) -> DataFrame:
+    """Give each ``chunk`` of asking excerpts a copy of the ``block`` of sources that it names."""
+    wanted = asking.select("group", "block", "chunk").distinct()
+    copied = lookup_join(answering.drop("chunk"), wanted, ["group", "block"])
+    return _in_tile(asking, "block", "chunk", asks=True, answers=False).union(
+        _in_tile(copied, "block", "chunk", asks=False, answers=True)
     )
-    for step, rows in groupby(parts, lambda part: part["step"][0].as_py()):
-        if step % 2 == 0:
-            sources = _Sources(rows, rule)
-        else:
-            for docs in slices(rows):
-                yield from sources.passages(docs)
-
-
-def _search(texts: DataFrame, tiles: Sequence[tuple[int, ...]], rule: PassageRule) -> DataFrame:
-    """One task for each tile: a block of sources, and the first and last block searched in it."""
-    block = F.col("block")
-    steps = []
-    for tile, (source, first, last) in enumerate(tiles):
-        steps.append(F.when(block == source, 2 * tile))
-        steps.append(F.when(block.between(first, last), 2 * tile + 1))
-    step = F.explode(F.array_compact(F.array(*steps))).alias("step")
-    dealt = texts.where(block >= min(tiles)[0]).select(step, *KEY, "text")
-    by_tile = dealt.repartitionById(len(tiles), F.shiftright("step", 1))
-    ordered = by_tile.sortWithinPartitions("step", *KEY)
-    return _map_to_passages(ordered, partial(_search_tiles, rule=rule))
-
-
-def _in_blocks(texts: DataFrame, cores: int, save: Save) -> DataFrame:
-    """Number the ``block`` of each document. A small corpus gets as many as there are cores."""
-    sizes = texts.select(*KEY, (F.octet_length("text").cast("long") + ROW_BYTES).alias("size"))
-    ordered = OrderedGroups.of(sizes.distinct(), [], KEY)
-    block_bytes = min(ceil(ordered.rows.agg(total("size")).first()[0] / cores), _BLOCK_BYTES)
+
+
+def _search_large_groups(
+    excerpts: DataFrame, found: DataFrame, rule: PassageRule, save: Save
+) -> DataFrame:
+    """Add to what is ``found``: first from the heads, and then for the words that are left."""
+    ordered = OrderedGroups.of(excerpts, ["group"], [*KEY, "word"])
     summed = ordered.with_values(upto=running_sum("size")).rows
-    blocks = summed.selectExpr(*KEY, f"(upto - size) div {max(block_bytes, 1)} as block")
-    return save(lookup_join(texts.dropDuplicates(KEY), blocks, KEY))
+    members = save(summed.withColumn("member", F.monotonically_increasing_id())).selectExpr(
+        "*", "upto - size as before", f"(upto - size) div {_TILE_BYTES} as chunk"
+    )
+    in_head, everyone = F.col("before") < _HEAD_BYTES, members.withColumn("block", F.lit(0))
+    found = found.union(save(_search(_tiled(everyone, everyone.where(in_head)), rule)))
+    rest = members.where(~in_head)
+    left_open = lookup_join(rest, found.select("member").dropna(), ["member"], "left_semi")
+    known = _by_document(found, _KNOWN, "known")
+    informed = lookup_join(left_open.drop("known"), known, KEY, "left")
+    asking = informed.withColumn("block", F.explode(F.expr("sequence(0L, chunk)")))
+    return found.union(_search(_tiled(asking, rest.withColumn("block", rest["chunk"])), rule))
+
+
+def _by_document(found: DataFrame, fields: list[str], name: str) -> DataFrame:
+    gathered = F.sort_array(F.collect_set(F.struct(*fields))).alias(name)
+    return found.where("member is null").groupBy(*KEY).agg(gathered)
+
+
+def _precedence(passage: dict[str, int]) -> tuple[int, ...]:
+    return passage["source_rank"], passage["source_hash"], -passage["n_words"]
 
 
 def _adding_words(batches: _Batches) -> Iterator[tuple]:
-    """Of each document's sorted ``passages``, those that the ones before do not cover."""
+    """Of each document's ``passages``, those not covered by earlier sources or longer ones."""
     for docs in batches:
         for key, found in zip(_keys(docs), docs["passages"]):
-            passages = found.as_py()
+            passages = sorted(found.as_py(), key=_precedence)
             places = [slice(each["word"], each["word"] + each["n_words"]) for each in passages]
             explained = np.zeros(max(place.stop for place in places), bool)
             for passage, place in zip(passages, places):
@@ -154,21 +186,23 @@ def _adding_words(batches: _Batches) -> Iterator[tuple]:
 
 
 def _saved_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    cores = texts.sparkSession.sparkContext.defaultParallelism
     with scratch_tables(texts.sparkSession) as save:
-        texts = _in_blocks(texts, cores, save)
-        blocks = sorted(texts.select("block").distinct().toArrow()["block"].to_pylist()) or [0]
-        tiles = [
-            (source, later[0], later[-1])
-            for place, source in enumerate(blocks)
-            for later in batched(blocks[place:], _BLOCKS_PER_TILE)
-        ]
-        # Tiles of like size run together, and only they have their copies of the texts on disk.
-        tiles.sort(key=lambda tile: tile[1] - tile[2])
-        waves = [save(_search(texts, wave, rule)) for wave in batched(tiles, cores)]
-        gathered = F.sort_array(F.collect_list(F.struct(*_PASSAGE))).alias("passages")
-        by_document = reduce(DataFrame.union, waves).groupBy(*KEY).agg(gathered)
-        return save_table(_map_to_passages(by_document, _adding_words))
+        excerpts = grouped_excerpts(texts, rule, save).selectExpr(
+            "*",
+            f"bigint(length(text)) + {ROW_BYTES} as size",
+            "bigint(null) as member",
+            f"cast(null as array<struct<{', '.join(f'{name} long' for name in _KNOWN)}>>) as known",
+        )
+        sizes = excerpts.groupBy("group").agg(F.sum("size").alias("size"))
+        is_large = F.col("size") > _HEADS_PER_SMALL_GROUP * _HEAD_BYTES
+        large = LookupTable(sizes.where(is_large).select("group"))
+        small = large.join(excerpts, ["group"], "left_anti")
+        found = save(_search(_in_tile(small, asks=True, answers=True), rule))
+        if large.row_count:
+            crowds = large.join(excerpts, ["group"], "left_semi")
+            found = _search_large_groups(crowds, found, rule, save)
+        by_document = _by_document(found, _PASSAGE, "passages")
+        return save_table(_map_to_rows(by_document, _adding_words, _PASSAGES))
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An index of all word k-mers of some sources, which gives every exact match a text has with them.
+"""An index of the word k-mers of some texts, which gives the exact matches between them.
 
 Matches are left out only where counting shows that no passage can hold them.
 """
@@ -14,6 +14,8 @@ from rangeloom.llm.words import Words
 
 # Keeps rounding from ruling out a passage that has exactly the edits allowed.
 _SLACK = 1e-3
+# Sources are tried a few at a time, and so many times more in each further turn.
+_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -38,119 +40,142 @@ class PassageRule:
         return ceil((self.min_words - edits) / (edits + 1))
 
 
-def _seeds(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def seeds_of(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and hashes of all k-mers that lie within one text."""
     at = ranges(starts_of(counts), np.maximum(counts - width + 1, 0))
     return at, rolling_hash(hashes, width)[at]
 
 
-def _numbers(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value among the sorted ``known`` ones, or their count if it has none."""
-    order = np.argsort(values)
-    places = np.empty(len(values), np.int64)
-    places[order] = np.searchsorted(known, values[order])
-    return np.where(known.take(places, mode="clip") == values, places, len(known))
-
-
-def _stretches(text: np.ndarray, at: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
-    """The starts and lengths of the runs of shared seeds that lie densely enough for a passage.
-
-    An edit spoils at most as many seeds as a seed has words, which bounds the edits of each gap.
-    """
-    edits = np.ceil((np.diff(at, prepend=at[0]) - 1) / rule.seed_words)
+def _dense_runs(
+    text: np.ndarray, at: np.ndarray, edits: np.ndarray, words: float, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of seeds that span ``words`` and can afford their gaps."""
     edits[runs(text)[0]] = at[-1] + rule.seed_words
     spare = rule.edit_rate * at - np.cumsum(edits)
     best_ahead = np.maximum.accumulate(spare[::-1])[::-1]
     needed = spare - rule.edit_rate * rule.seed_words - _SLACK
     last = np.searchsorted(-best_ahead, -needed, "right") - 1
-    first = np.flatnonzero(at[last] + rule.seed_words - at >= rule.min_words)
+    intact = rule.min_words * (1 - rule.edit_rate * rule.seed_words) - rule.seed_words + 1
+    has_enough = last - np.arange(len(at)) + 1 >= intact - _SLACK
+    first = np.flatnonzero(has_enough & (at[last] + rule.seed_words - at >= words - _SLACK))
     reach = np.maximum.accumulate(last[first])
     opening, counts = runs(np.cumsum(first > np.append(-1, reach)[:-1]))
     return first[opening], reach[opening + counts - 1] - first[opening] + 1
 
 
-class _MatchEnds:
-    """Seeds filed by the word next to them on one side. A match ends where that word differs."""
+def _stretches(text: np.ndarray, at: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """The starts and lengths of the runs of shared seeds that lie densely enough for a passage.
+
+    An edit spoils at most as many seeds as a seed has words, which bounds the edits of each gap.
+    """
+    edits = np.ceil((np.diff(at, prepend=at[0]) - 1) / rule.seed_words)
+    return _dense_runs(text, at, edits, rule.min_words, rule)
+
+
+def roomy_stretches(text: np.ndarray, at: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """The runs of shared seeds that lie densely enough for a passage or for the source of one.
+
+    A source is shorter by the words that the passage inserts. Each of those spoils one seed less
+    than other edits do, which makes up for it as long as edits are not rounded up.
+    """
+    edits = (np.diff(at, prepend=at[0]) - 1) / rule.seed_words
+    return _dense_runs(text, at, edits, rule.min_words * (1 - rule.edit_rate), rule)
 
-    def __init__(self, filed: np.ndarray, at: np.ndarray, kinds: int) -> None:
-        order = np.argsort(filed)
-        self._filed, self._at, self._kinds = filed[order], at[order].astype(np.int32), kinds
 
-    def others(self, seeds: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-        """For each seed, the bounds of the two ranges in which it has another neighbour."""
-        low = seeds * self._kinds
-        order = np.argsort(low + neighbours)
-        bounds = np.column_stack([low, low + neighbours, low + neighbours + 1, low + self._kinds])
-        bounds[order] = np.searchsorted(self._filed, bounds[order])
-        return bounds
+def _match_ends(
+    filed: np.ndarray, at: np.ndarray, source_filed: np.ndarray, source_at: np.ndarray
+) -> np.ndarray:
+    """Where matches end on one side, sorted: diagonal and position, 32 bits each.
 
-    def places(self, at: np.ndarray, bounds: np.ndarray, limit: int) -> np.ndarray:
-        """The sorted ends before source position ``limit``: diagonal and position, 32 bits each."""
-        counts = bounds[:, 1::2] - bounds[:, 0::2]
-        source_at = self._at[ranges(bounds[:, 0::2].ravel(), counts.ravel())]
-        at = np.repeat(at, counts.sum(axis=1))
-        return np.sort((((source_at - at) << 32) + at)[source_at < limit])
+    Seeds are ``filed`` by their own number and that of the next seed on that side, in 32 bits each.
+    A match ends wherever a source has the same seed with another neighbour.
+    """
+    order, low = np.argsort(source_filed), filed >> 32 << 32
+    bounds = source_filed[order].searchsorted([low, filed, filed + 1, low + (1 << 32)])
+    counts = (bounds[1::2] - bounds[0::2]).ravel()
+    at = np.repeat(np.tile(at, 2), counts)
+    return np.sort(((source_at[order[ranges(bounds[0::2].ravel(), counts)]] - at) << 32) + at)
 
 
 class SeedIndex:
-    """Every occurrence of every seed in sources of ``counts`` words, laid end to end."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, rule: PassageRule) -> None:
-        self._rule, self._hashes = rule, hashes
-        self._borders = np.append(0, np.cumsum(counts))
-        self._source = owners(counts).astype(np.int32)
-        at, keys = _seeds(hashes, counts, rule.seed_words)
-        self._keys, seeds = np.unique(keys, return_inverse=True)
-        self._earliest = np.full(len(self._keys) + 1, len(hashes))
-        np.minimum.at(self._earliest, seeds, at)
-        # One lookup by the leading bits turns away most seeds that no source has.
-        bits = len(self._keys).bit_length() + 3
-        self._shift, self._taken = 64 - bits, np.zeros(1 << bits, bool)
-        self._taken[self._keys >> self._shift] = True
-        self._vocabulary, words = np.unique(hashes, return_inverse=True)
-        # Two more kinds of neighbour: one that no source has, and the border of a source.
-        kinds = len(self._vocabulary) + 2
-        self._sides = {}
-        for step in (-1, rule.seed_words):
-            inside = np.append(self._source, np.int32(-1))[at + step] == self._source[at]
-            neighbours = np.where(inside, words.take(at + step, mode="clip"), kinds - 1)
-            self._sides[step] = _MatchEnds(seeds * kinds + neighbours, at, kinds)
-
-    def words_of(self, source: int) -> np.ndarray:
-        """The word hashes of one source."""
-        return self._hashes[self._borders[source] : self._borders[source + 1]]
+    """The seeds that several of some texts have, with the texts that may serve as their source."""
+
+    def __init__(self, words: Words, is_source: np.ndarray, rule: PassageRule) -> None:
+        self._words, self._rule = words, rule
+        self._source, self._borders = owners(words.counts), words.firsts
+        at, keys = seeds_of(words.hashes, words.counts, rule.seed_words)
+        order = np.argsort(keys)
+        firsts, counts = runs(keys[order])
+        text = self._source[at[order]]
+        is_shared = np.minimum.reduceat(text, firsts) < np.maximum.reduceat(text, firsts)
+        # The number of the shared seed at each word, from 1.
+        self._seed = np.zeros(len(words.hashes) + 1, np.int64)
+        self._seed[at[order]] = np.repeat(np.cumsum(is_shared) * is_shared, counts)
+        self._at = np.flatnonzero(self._seed)
+        self._text = self._source[self._at]
+        self._bounds = self._text.searchsorted(np.arange(len(is_source) + 1))
+        held = np.sort(((self._seed[self._at] << 32) | self._text)[is_source[self._text]])
+        self._holdings = held[runs(held)[0]]
 
     def search(
-        self, words: Words, earlier: np.ndarray, explained: np.ndarray
+        self, earlier: np.ndarray, explained: np.ndarray
     ) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Bands of maximal exact matches of each text with its first ``earlier[text]`` sources.
+        """Bands of maximal exact matches of each text with the sources before ``earlier[text]``.
 
-        A band has the numbers of its text and source, by which they are sorted, and for each match
-        its two positions and its length. No passage has matches in two bands. One is skipped if
-        the caller has marked all its words as ``explained`` by the time of its turn.
+        A band has the numbers of its text and source, and for each match its two positions and its
+        length. No passage has matches in two bands, and for the same words earlier sources come
+        first. One is skipped if it cannot add to what the caller has marked as ``explained``.
         """
-        at, keys = _seeds(words.hashes, words.counts, self._rule.seed_words)
-        likely = self._taken[(keys >> self._shift).view(np.int64)]
-        at, seeds = at[likely], _numbers(self._keys, keys[likely])
-        text, limits = owners(words.counts)[at], self._borders[earlier]
-        shared = np.flatnonzero(self._earliest[seeds] < limits[text])
-        if not len(shared):
+        seeds = self._seed[self._at] << 32
+        low, high = self._holdings.searchsorted([seeds, seeds | earlier[self._text]])
+        if not len(held := np.flatnonzero(high > low)):
             return
-        firsts, counts = _stretches(text[shared], at[shared], self._rule)
-        dense = shared[ranges(firsts, counts)]
-        text, at, seeds = text[dense], at[dense], seeds[dense]
-        own_at = at - words.firsts[text]
-        sides = []
-        for step, side in self._sides.items():
-            neighbours = _numbers(self._vocabulary, words.hashes.take(at + step, mode="clip"))
-            outside = (own_at + step < 0) | (own_at + step >= words.counts[text])
-            neighbours[outside] = len(self._vocabulary)
-            sides.append((side, side.others(seeds, neighbours)))
-        for end, count in zip(np.cumsum(counts).tolist(), counts.tolist()):
-            number, part = int(text[end - 1]), slice(end - count, end)
-            ends = [side.places(own_at[part], found[part], limits[number]) for side, found in sides]
-            for source, matches in self._bands(*ends, explained[words.of_text(number)]):
-                yield number, source, matches
+        for first, count in zip(*_stretches(self._text[held], self._at[held], self._rule)):
+            own = held[first : first + count]
+            number, at, tried, turn = int(self._text[own[0]]), self._at[own], 0, _GROWTH
+            while len(sources := self._candidates(at, high[own], tried, turn + 1, explained)):
+                ends = [self._ends(number, at, sources[:turn], step) for step in (-1, 1)]
+                for source, matches in self._bands(*ends, explained[self._words.of_text(number)]):
+                    yield number, source, matches
+                if len(sources) <= turn:
+                    break
+                tried, turn = sources[turn], turn * _GROWTH
+
+    def _candidates(
+        self, at: np.ndarray, high: np.ndarray, tried: int, count: int, explained: np.ndarray
+    ) -> np.ndarray:
+        """The next ``count`` sources, from ``tried`` on, that hold one of a stretch's rarer seeds.
+
+        The commoner seeds are passed over as long as they alone could explain no further word.
+        """
+        width = self._rule.seed_words
+        if not len(left := at[0] + np.flatnonzero(~explained[at[0] : at[-1] + width])):
+            return left
+        low = self._holdings.searchsorted((self._seed[at] << 32) | tried)
+        holders, rare = high - low, np.ones(len(at), bool)
+        while (most := holders[rare].max(initial=0)) > _GROWTH:
+            common = at[(is_common := holders > most // _GROWTH)]
+            firsts, counts = _stretches(np.zeros(len(common)), common, self._rule)
+            starts, ends = common[firsts], common[firsts + counts - 1] + width
+            if (left.searchsorted(starts) < left.searchsorted(ends)).any():
+                break
+            rare = ~is_common
+        lists, places = np.unique(low[rare], return_index=True)
+        holdings = self._holdings[ranges(lists, np.minimum(holders[rare][places], count))]
+        return np.unique(holdings & 0xFFFFFFFF)[:count]
+
+    def _ends(self, text: int, at: np.ndarray, sources: np.ndarray, step: int) -> np.ndarray:
+        """`_match_ends` toward one side, for some seeds of a text and all seeds of the sources."""
+        firsts = self._bounds[sources]
+        source_at = self._at[ranges(firsts, self._bounds[sources + 1] - firsts)]
+
+        def filed(places: np.ndarray, stranger: int) -> np.ndarray:
+            inside = self._source.take(places + step, mode="clip") == self._source[places]
+            neighbours = self._seed[places + step] * inside
+            return (self._seed[places] << 32) | np.where(neighbours, neighbours, stranger)
+
+        own_at, no_seed = at - self._borders[text], len(self._seed)
+        return _match_ends(filed(at, 0), own_at, filed(source_at, no_seed), source_at)
 
     def _bands(
         self, first_seeds: np.ndarray, last_seeds: np.ndarray, explained: np.ndarray

@@ -1,15 +1,23 @@
 """Chaining and alignment against brute force, and planted passages."""
 
 from random import Random
+from time import process_time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rangeloom import workspace
+from rangeloom.llm import passages
 from rangeloom.llm.chaining import GAP_COST, Anchor, align, chain_scores, chains, edit_distance
+from rangeloom.llm.corpus import keyed_texts
 from rangeloom.llm.passages import find_passages, remove_passages
 from rangeloom.llm.queries import fuzzy_passages
+from rangeloom.llm.seed_index import PassageRule
+from rangeloom.llm.shared_seeds import grouped_excerpts
+from rangeloom.workspace import save_table
 from tests.llm.support import corpus, edited, odd_rows, plain_words, prose
 
 ANCHORS = st.builds(Anchor, st.integers(0, 150), st.integers(0, 150), st.integers(1, 9))
@@ -178,6 +186,63 @@ def test_copies_among_earlier_fragments_are_found_as_by_brute_force(any_session)
     assert_as_brute_force(any_session, texts)
 
 
+def test_large_groups_in_many_tiles_lose_no_passage(spark, monkeypatch):
+    for name, size in {"_HEAD_BYTES": 1, "_TILE_BYTES": 3000}.items():
+        monkeypatch.setattr(passages, name, size)
+    random, words = Random(2), prose("crowd", 90).split()
+    copies = [with_random_edits(words, random.randrange(16), random) for _ in range(24)]
+    assert_as_brute_force(spark, [copy[random.randrange(25) :] for copy in copies])
+
+
+def test_a_source_may_be_shorter_than_a_passage(spark):
+    source = prose("short", 44).split()
+    # The inserted words are made up for the test.
+    padded = [word for at in range(0, 44, 4) for word in [*source[at : at + 4], f"new{at}"]]
+    assert_as_brute_force(spark, [source, padded])
+
+
+def test_texts_that_share_only_a_stock_phrase_never_meet(spark):
+    rows = [(n, f"{prose(n, 60)} {prose('stock', 20)} {prose(-n, 60)}") for n in range(1, 200)]
+    texts = keyed_texts(corpus(spark, [*rows, (500, prose(77, 60))]))
+    excerpts = grouped_excerpts(texts, PassageRule(), save_table)
+    assert sorted(excerpts.select("doc_rank", "group").collect()) == [(77, 77), (500, 77)]
+
+
+def test_a_block_may_be_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setitem(workspace._TABLE_OPTIONS, "maxRecordsPerFile", "1")
+    rows = [(n, prose(n % 2, 60)) for n in range(6)]
+    found = find_passages(corpus(spark, rows)).select("doc_id", "source_id").collect()
+    assert sorted(found) == [(n, n % 2) for n in range(2, 6)]
+
+
+def searched_in_one_task(source, words):
+    common = {"tile": 0, "asks": True, "answers": True, "member": None, "word": 0, "start": 0}
+    texts = enumerate(map(" ".join, (source, words)))
+    rows = [common | {"doc_rank": n, "doc_hash": n, "text": text} for n, text in texts]
+    known = pa.nulls(2, pa.list_(pa.struct(dict.fromkeys(passages._KNOWN, pa.int64()))))
+    tile = pa.RecordBatch.from_pylist(rows).append_column("known", known)
+    found = passages._search_together(tile, PassageRule())
+    return {word for *_, first, size, _, _, _, _, _ in found for word in range(first, first + size)}
+
+
+def test_periodic_and_edited_pairs_are_aligned_as_by_brute_force():
+    random, with_passages = Random(4), 0
+    for _ in range(60):
+        vocabulary, longest = random.choice([(2, 1), (3, 9), (6, 25), (200, 1), (30, 2)])
+        runs = [[str(random.randrange(vocabulary))] * random.randint(1, longest) for _ in range(72)]
+        words = sum(runs, [])[:72]
+        source = with_random_edits(words, random.randint(8, 24), random)[random.randrange(25) :]
+        assert (found := searched_in_one_task(source, words)) == words_in_passages(words, source)
+        with_passages += bool(found)
+    assert 15 < with_passages < 50
+
+
+def test_texts_of_two_distinct_words_do_not_stall_a_task():
+    random, began = Random(3), process_time()
+    assert searched_in_one_task(random.choices("01", k=1000), random.choices("01", k=1000))
+    assert process_time() - began < 20
+
+
 def test_odd_rows(spark):
     echo, line = "echo " * 300, f"{prose('line', 12)}\n" * 30
     rows = odd_rows() + [(8, prose("long", 30_000)), (10, echo), (11, echo), (12, line), (13, line)]
