@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from time import sleep
 
 import pytest
 from pyspark import TaskContext
@@ -81,10 +82,12 @@ def test_work_that_is_redone_after_a_lost_executor_counts_once(strained):
         count("map", "records")
         yield record.id % 5, record.id
 
-    mapped = map_records(strained.range(0, 2400, 1, 24), mapper, "k long, v long", counting=True)
-    firsts = reduce_groups(mapped, ["k"], lambda _, rows: [min(rows)], "k long, v long")
+    # Several waves of slow tasks leave time for the loss to strike after some have finished.
+    rows = strained.range(0, 2400, 1, 3 * strained.sparkContext.defaultParallelism)
+    mapped = map_records(rows, mapper, "k long, v long", close=lambda: sleep(0.6), counting=True)
+    firsts = reduce_groups(mapped, ["k"], lambda _, own: [min(own)], "k long, v long")
     counters = Counters(strained)
-    with losing_executors(strained, after_tasks=8):
+    with losing_executors(strained, after_tasks=1):
         records = counters.take(firsts)
     assert sorted(records.collect()) == [(n, n) for n in range(5)]
     assert counters.totals().collect() == [("map", "records", 2400)]
