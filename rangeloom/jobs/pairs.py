@@ -29,7 +29,7 @@ from rangeloom.sources.datasets import (
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.placed_files import write_numbered_files
 from rangeloom.sources.text_files import read_output, write_lines, write_split_files
-from rangeloom.workspace import materialize
+from rangeloom.workspace import materialize, materialize_measured
 
 CUT_KEYS_FILE = "_cut_keys.txt"
 LEFT_OUT_FOLDER = "_left_out"
@@ -56,7 +56,7 @@ def _reading_pairs(
 
 
 def _write_in_key_order(
-    rows: DataFrame, folder: str, files: int | None, columns: Sequence[str] = RECORD
+    rows: DataFrame, n_rows: int, folder: str, files: int | None, columns: Sequence[str] = RECORD
 ) -> int:
     """Write files of similar size that are in order end to end, by ``rec_key`` and ``rec_value``.
 
@@ -65,8 +65,10 @@ def _write_in_key_order(
     """
     if files is None:
         return write_records(sort_evenly(rows, RECORD), folder, columns)
-    if files < settings.task_count(rows.sparkSession):
-        file_no = ordering.file_by_boundaries("rec_key", rough_boundaries(rows, "rec_key", files))
+    spark = rows.sparkSession
+    if files < min(settings.task_count(spark), n_rows / settings.hot_group_rows(spark)):
+        boundaries = rough_boundaries(rows, n_rows, "rec_key", files)
+        file_no = ordering.file_by_boundaries("rec_key", boundaries)
         return write_numbered_files(rows, folder, file_no, files, order=RECORD, columns=columns)
     ordered = rows.repartitionByRange(files, "rec_key").sortWithinPartitions(*RECORD)
     return write_records(ordered, folder, columns)
@@ -131,7 +133,8 @@ def report_buckets(
                     "first_key as rec_key", "report_key", "report_value as rec_value"
                 )
             )
-        _write_in_key_order(buckets, folder, files, ("report_key", "rec_value"))
+        n_buckets = report.counters["output"]["buckets"]
+        _write_in_key_order(buckets, n_buckets, folder, files, ("report_key", "rec_value"))
         if files is not None:
             _store_cut_keys(spark, folder)
     return report
@@ -190,7 +193,8 @@ def sort_pairs(
         _reading_pairs(read_records(spark, inputs), skip_unloadable, folder, report) as pairs,
     ):
         if cut_at is None:
-            written = _write_in_key_order(materialize(pairs.select(*RECORD)), folder, files)
+            saved, size = materialize_measured(pairs.select(*RECORD), rows=F.count("*"))
+            written = _write_in_key_order(saved, size["rows"], folder, files)
         else:
             boundaries = _stored_boundaries(spark, cut_at, files)
             file_no = ordering.file_by_boundaries("rec_key", boundaries)

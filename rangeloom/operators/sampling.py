@@ -71,9 +71,9 @@ def split_points(
     return cuts.where("i < n_pieces").select("n_pieces", "i", F.col(key).alias("boundary"))
 
 
-def rough_boundaries(rows: DataFrame, key: str, pieces: int) -> list:
+def rough_boundaries(rows: DataFrame, n_rows: int, key: str, pieces: int) -> list:
     """Keys that cut rows into about equal ``pieces``, by a sample of fixed size per piece."""
-    rate = min(1.0, _SAMPLED_PER_PIECE * pieces / max(rows.count(), 1))
+    rate = min(1.0, _SAMPLED_PER_PIECE * pieces / max(n_rows, 1))
     keys = sorted(rows.select(key).sample(rate, seed=0).toArrow()[key].to_pylist())
     return [keys[(len(keys) - 1) * piece // pieces] for piece in range(1, pieces) if keys]
 
