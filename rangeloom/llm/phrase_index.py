@@ -43,6 +43,25 @@ def postings_of(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFra
     return postings.sortWithinPartitions("term")
 
 
+def _with_shifts(terms: DataFrame, slop: int) -> DataFrame:
+    """A row for each ``shift`` by which other words may push a term on. The first has none."""
+    furthest = F.when(F.col("offset") > 0, slop).otherwise(0)
+    return terms.withColumn("shift", F.explode(F.sequence(F.lit(0), furthest)))
+
+
+def _in_order(sightings: Column) -> Column:
+    """Take each term at its first place after the one before: ``n_terms`` and the last ``shift``."""
+
+    def state(n_terms: Column, shift: Column) -> Column:
+        return F.struct(n_terms.alias("n_terms"), shift.alias("shift"))
+
+    def step(taken: Column, seen: Column) -> Column:
+        is_next = (seen["offset"] == taken["n_terms"]) & (seen["shift"] >= taken["shift"])
+        return F.when(is_next, state(taken["n_terms"] + 1, seen["shift"])).otherwise(taken)
+
+    return F.aggregate(F.sort_array(sightings), state(F.lit(0), F.lit(0)), step)
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
     """Answers questions from stored `postings_of`, without the texts."""
@@ -61,10 +80,13 @@ class PhraseIndex:
         They are intersected with those of the next rarest, and the few that are left with the
         lists of all terms, which are then read only for the documents still in question.
 
-        With ``slop``, each other term may stand that many words off its place, and one word may
-        serve for two equal terms. Gives ``phrase``, the document's key, the words from ``start``
-        to the exclusive ``end``, and the largest ``distance`` of a term from its place.
+        An occurrence has the terms in order, with at most ``slop`` other words among them in all;
+        of those that begin at the same word, the shortest counts. Rarity only orders the work, so
+        a document's matches never depend on the others. Gives ``phrase``, the document's key, the
+        words from ``start`` to the exclusive ``end``, and as ``distance`` the other words there.
         """
+        if slop < 0:
+            raise ValueError("slop cannot be negative")
         plans = save(self._by_rarity(save(phrases.select("phrase").distinct())))
         rarest = plans.select(
             "phrase_id",
@@ -72,8 +94,8 @@ class PhraseIndex:
             F.col("terms")[0]["offset"].alias("offset"),
             F.slice("terms", F.least(F.size("terms"), F.lit(2)), 1).alias("terms"),
         )
-        starts = lookup_join(self._lists(rarest), rarest, ["term"]).select(
-            "phrase_id", *KEY, F.expr("position - offset as origin"), "terms"
+        starts = lookup_join(self._lists(rarest), _with_shifts(rarest, slop), ["term"]).select(
+            "phrase_id", *KEY, F.expr("position - offset - shift as origin"), "terms"
         )
         second_lists = self._lists(rarest.select(F.inline("terms")))
         hopeful = self._probe(starts, second_lists, slop).select("phrase_id", *KEY, "origin")
@@ -81,17 +103,18 @@ class PhraseIndex:
 
         in_question = lookup_join(self.postings, hopeful.select(*KEY).distinct(), KEY, "left_semi")
         asked = lookup_join(hopeful, plans.select("phrase_id", "terms"), ["phrase_id"])
-        nearest = (
+        walked = (
             self._probe(asked, in_question, slop)
-            .groupBy("phrase_id", *KEY, "origin", "offset")
-            .agg(F.min_by("shift", F.abs(4 * F.col("shift") - 1)).alias("shift"))
+            .groupBy("phrase_id", *KEY, "origin")
+            .agg(_in_order(F.collect_list(F.struct("offset", "shift"))).alias("taken"))
         )
-        position = F.expr("origin + offset + shift")
-        found = nearest.groupBy("phrase_id", *KEY, "origin").agg(
-            F.count("*").alias("n_terms"),
-            F.min(position).alias("start"),
-            F.max(position + 1).alias("end"),
-            F.max(F.abs("shift")).alias("distance"),
+        found = walked.selectExpr(
+            "phrase_id",
+            *KEY,
+            "taken.n_terms",
+            "origin as start",
+            "origin + taken.n_terms + taken.shift as end",
+            "taken.shift as distance",
         )
         named = lookup_join(save(found), plans.select("phrase_id", "phrase"), ["phrase_id"])
         whole = named.where(F.col("n_terms") == F.size("phrase"))
@@ -117,10 +140,6 @@ class PhraseIndex:
     @staticmethod
     def _probe(starts: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
         """A row for each of a start's ``terms`` that is found, at each ``shift`` from its place."""
-        shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
-        expected = (
-            starts.select("phrase_id", *KEY, "origin", F.inline("terms"))
-            .select("*", shifts)
-            .withColumn("position", F.expr("origin + offset + shift"))
-        )
+        terms = _with_shifts(starts.select("phrase_id", *KEY, "origin", F.inline("terms")), slop)
+        expected = terms.withColumn("position", F.expr("origin + offset + shift"))
         return expected.join(postings, [*KEY, "position", "term"], "left_semi")

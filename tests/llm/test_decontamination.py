@@ -1,9 +1,12 @@
 """The positional index and benchmark overlap, against brute force and SQL."""
 
 from collections import Counter
+from hashlib import sha256
+from itertools import combinations
 from random import Random
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from rangeloom.llm.decontamination import drop_contaminated, measure_contamination
@@ -79,6 +82,45 @@ def test_proximity_matches_from_a_stored_index(spark):
     ]
 
 
+def loose_matches(words, phrase, slop):
+    for start in range(len(words)):
+        window = range(start + 1, min(start + len(phrase) + slop, len(words)))
+        choices = ((start, *rest) for rest in combinations(window, len(phrase) - 1))
+        if ends := [at[-1] + 1 for at in choices if tuple(words[n] for n in at) == phrase]:
+            yield start, min(ends), min(ends) - start - len(phrase)
+
+
+@pytest.mark.parametrize(("slop", "frequent"), [(1, "a c"), (1, "b c"), (3, "a b")])
+def test_proximity_equals_brute_force_whichever_term_is_rarest(spark, slop, frequent):
+    random = Random(1)
+    texts = [" ".join(random.choices("abcx", k=random.randint(0, 25))) for _ in range(30)]
+    texts += ["a x b x c", f"{frequent} " * 200]
+    phrases = [tuple(phrase) for phrase in ("abc", "aab", "cbca", "b", "bb", "az")]
+    asked = spark.createDataFrame([(list(phrase),) for phrase in phrases], "phrase array<string>")
+    index = PhraseIndex(save_table(postings_of(corpus(spark, enumerate(texts)))))
+    found = index.search(asked, slop).drop("doc_hash").collect()
+    assert sorted((tuple(phrase), *rest) for phrase, *rest in found) == sorted(
+        (phrase, doc_id, *match)
+        for phrase in phrases
+        for doc_id, text in enumerate(texts)
+        for match in loose_matches(text.split(), phrase, slop)
+    )
+
+
+def test_an_empty_corpus_has_no_overlap(spark):
+    assert not overlap(spark, [], [(1, "some words")], 10)
+
+
+def test_the_query_sorts_item_ids_as_text(spark, tmp_path):
+    corpus(spark, [(1, "One, two three"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = frame(spark, [(9, "one two"), (10, "TWO"), (11, "four")], ITEMS)
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(benchmark_overlap(spark, str(tmp_path)).collect()) == [
+        (1, 3, 2, 2, sha256(b"10,9").hexdigest(), True),
+        (2, 0, 0, 0, sha256(b"").hexdigest(), False),
+    ]
+
+
 def test_the_query_matches_its_sql(spark, medium_dir):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
