@@ -23,6 +23,14 @@ ENCODINGS = {
 }
 _ALPHABETS = {name: "".join(kinds) for name, kinds in ENCODINGS.items()}
 _PATTERNS = {name: re.compile(f"[{re.escape(own)}]+") for name, own in _ALPHABETS.items()}
+# The letters that are common, middling and rare in words of Latin script.
+_LETTER_TIERS = ("aeinorst", "bcdfghlmpu", "jkqvwxyz")
+_LETTER_CELLS = {
+    name: [
+        cell for tier in _LETTER_TIERS if (cell := "".join(c for c in own if c.lower() in tier))
+    ]
+    for name, own in _ALPHABETS.items()
+}
 _SMALLEST_P = 1e-300
 
 
@@ -51,12 +59,12 @@ def _two_sided(deviation: float, variance: float) -> float:
 
 
 def uniformity_test(counts: Counter, cells: Sequence[str]) -> float:
-    """Chi-squared: does each cell of the alphabet get its share of the characters?"""
-    per_character = counts.total() / sum(map(len, cells))
-    statistic = 0.0
-    for cell in cells:
-        expected = per_character * len(cell)
-        statistic += (sum(counts[character] for character in cell) - expected) ** 2 / expected
+    """Chi-squared: does each cell get its share of the characters that lie in any of them?"""
+    observed = [sum(counts[character] for character in cell) for cell in cells]
+    if not (per_character := sum(observed) / sum(map(len, cells))):
+        return 1.0
+    expected = [per_character * len(cell) for cell in cells]
+    statistic = sum((seen - due) ** 2 / due for seen, due in zip(observed, expected))
     return chi_squared_tail(statistic, len(cells) - 1)
 
 
@@ -77,14 +85,16 @@ def serial_correlation_test(values: Sequence[int], size: int) -> float:
 def randomness(token: str, encoding: str) -> float:
     """The p-value of the whole battery by Fisher's method: about uniform for random strings.
 
-    Uniformity is tested by character and by kind of character. Only the second has much power on
-    short strings, where it tells words and identifiers by their lack of digits or capitals.
+    Uniformity is tested by character, by kind of character and by how common a letter is. Only the
+    last two have much power on short strings, where they tell words and identifiers by their lack
+    of digits, capitals or rare letters.
     """
     alphabet = _ALPHABETS[encoding]
     counts, values = Counter(token), list(map(alphabet.index, token))
     tests = (
         uniformity_test(counts, alphabet),
         uniformity_test(counts, ENCODINGS[encoding]),
+        uniformity_test(counts, _LETTER_CELLS[encoding]),
         runs_test(values, len(alphabet)),
         serial_correlation_test(values, len(alphabet)),
     )

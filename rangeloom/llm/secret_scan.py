@@ -2,8 +2,9 @@
 
 Every long token goes through the battery of `rangeloom.llm.randomness`. How well a token must do
 there depends on its encoding and length, and on what else the corpus holds of that sort: a first
-pass counts the results, and each stratum gets the loosest bar that keeps its false discoveries
-within a set rate. Rows are otherwise independent, and nothing but those counts is shuffled.
+pass counts the results of the distinct tokens, and each stratum gets the loosest bar that keeps its
+estimated false discoveries within a set rate. Rows are otherwise independent, and nothing but
+checksums of those tokens is shuffled.
 """
 
 import math
@@ -11,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -50,8 +52,10 @@ _IS_TOKEN_BYTE = bytes(chr(byte) in _TOKEN_CHARACTERS for byte in range(256))
 # A token's level is how often 1 must be halved to get below its p-value, less one. Half of all
 # random strings are at level 0, a quarter at level 1, and so on. Beyond the last, none is taken.
 _LEVELS = 10
-# Each stratum is credited with this many random strings, so that a lone key is not doubted.
-_PRESUMED_KEYS = 100
+# As many levels again are counted, because near misses show how close ordinary strings come.
+_COUNTED_LEVELS = 2 * _LEVELS
+# Ordinary strings hardly reach these first levels, which hold three quarters of all random ones.
+_CLEAN_LEVELS = 2
 
 
 class _Candidate(NamedTuple):
@@ -59,14 +63,15 @@ class _Candidate(NamedTuple):
     end: int
     stratum: str
     level: int
+    token: str
 
 
 def _graded(token: re.Match) -> Iterator[_Candidate]:
     if not _WORD.fullmatch(token[0]) and (encoding := infer_encoding(token[0])):
         p_value = randomness(token[0], encoding)
-        if p_value > 2**-_LEVELS:
+        if (level := int(-math.log2(p_value or 2**-_COUNTED_LEVELS))) < _COUNTED_LEVELS:
             length_class = int(2 * math.log2(len(token[0]) / MIN_TOKEN_LENGTH))
-            yield _Candidate(*token.span(), f"{encoding}/{length_class}", int(-math.log2(p_value)))
+            yield _Candidate(*token.span(), f"{encoding}/{length_class}", level, token[0])
 
 
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, _Candidate]]:
@@ -84,43 +89,77 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, _Candidate]]:
 def _grades(texts: pa.Array) -> pa.Array:
     grades: list[list[tuple]] = [[] for _ in range(len(texts))]
     for number, candidate in _candidates(texts):
-        grades[number].append((candidate.stratum, candidate.level))
-    return pa.array(grades, pa.list_(pa.struct({"stratum": pa.string(), "level": pa.int32()})))
+        checksum = blake2b(candidate.token.encode(), digest_size=8).digest()
+        grades[number].append((candidate.stratum, candidate.level, checksum))
+    grade = pa.struct({"stratum": pa.string(), "level": pa.int32(), "checksum": pa.binary()})
+    return pa.array(grades, pa.list_(grade))
 
 
-def deepest_level(counts: Sequence[int], false_discovery_rate: float) -> int:
+def deepest_level(
+    counts: Sequence[int], false_discovery_rate: float, occurrences: Sequence[int] | None = None
+) -> int:
     """The last level down to which a stratum's tokens can be called secrets.
 
-    Ordinary strings hardly reach level 0, so its count tells how many tokens are random, and with
-    that how many of them each level holds. What a level has beyond that and three standard
-    deviations is counted as false discoveries.
+    Each level has ``counts`` distinct tokens with so many ``occurrences``. The rate must hold among
+    both, because identifiers recur far more than keys do. If it holds nowhere, the bar is level 0.
     """
-    random_tokens = 2 * counts[0] + _PRESUMED_KEYS
-    deepest, called, false = 0, 0, 0.0
-    for level, count in enumerate(counts):
-        expected = random_tokens / 2 ** (level + 1)
-        called += count
-        false += max(count - expected - 3 * math.sqrt(expected), 0)
-        if false <= false_discovery_rate * called:
-            deepest = level
-    return deepest
+    allowed = [
+        set(_bars_within_rate(counts, weights, false_discovery_rate))
+        for weights in (counts, occurrences or counts)
+    ]
+    return max(set.intersection(*allowed), default=0)
+
+
+def _bars_within_rate(counts: Sequence[int], weights: Sequence[int], rate: float) -> Iterator[int]:
+    """The levels down to which at most that share of the levels' ``weights`` is likely false.
+
+    The false discoveries above a bar are estimated in two ways that both tend to overstate them,
+    and the smaller figure counts. The first levels tell how many tokens are random, and so how many
+    of those called are in excess; a shortfall at one level excuses no excess further down. And
+    ordinary strings grow more frequent from level to level, so a level above the bar holds no more
+    of them than the average one below it. That second estimate is what vouches for a lone key.
+    """
+    random_tokens = sum(counts[:_CLEAN_LEVELS]) / (1 - 2**-_CLEAN_LEVELS)
+    called, excess = 0, 0.0
+    for level, (count, weight) in enumerate(zip(counts[:_LEVELS], weights)):
+        called += weight
+        if level >= _CLEAN_LEVELS:
+            surplus = count - random_tokens / 2 ** (level + 1)
+            excess = max(excess + surplus * (weight / count if surplus > 0 else 1), 0)
+        below = weights[level + 1 :]
+        near_misses = (level + 1) * sum(below) / len(below) if below else math.inf
+        if called and min(excess, near_misses) <= rate * called:
+            yield level
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Finds secrets, given for each stratum the last level at which a token counts as random."""
+    """Finds secrets, given for each stratum the last level at which a token counts as random.
+
+    In a stratum that is not listed, only level 0 does.
+    """
 
     levels: Mapping[str, int]
 
     @classmethod
     def calibrate(cls, docs: DataFrame, false_discovery_rate: float = 0.05) -> "SecretScanner":
-        """Set the bars from all texts. There are at most some thousands of counts to fetch."""
-        grades = map_texts("text", _grades, "array<struct<stratum string, level int>>")
-        counted = docs.select(F.inline(grades)).groupBy("stratum", "level").count()
-        counts: dict[str, list[int]] = defaultdict(lambda: [0] * _LEVELS)
-        for stratum, level, count in counted.collect():
-            counts[stratum][level] = count
-        return cls({name: deepest_level(own, false_discovery_rate) for name, own in counts.items()})
+        """Set the bars from all texts. There are at most some thousands of counts to fetch.
+
+        A token is one trial however often it occurs, so copies of a key cast no doubt on it.
+        """
+        schema = "array<struct<stratum string, level int, checksum binary>>"
+        grades = docs.select(F.inline(map_texts("text", _grades, schema)))
+        tokens = grades.groupBy(*grades.columns).count()
+        counted = tokens.groupBy("stratum", "level").agg(F.count("*"), F.sum("count"))
+        counts, occurrences = (defaultdict(lambda: [0] * _COUNTED_LEVELS) for _ in range(2))
+        for stratum, level, *totals in counted.collect():
+            counts[stratum][level], occurrences[stratum][level] = totals
+        return cls(
+            {
+                stratum: deepest_level(own, false_discovery_rate, occurrences[stratum])
+                for stratum, own in counts.items()
+            }
+        )
 
     def spans(self, text: ColumnOrName) -> Column:
         """The secrets of a text as ``kind``, ``start`` and exclusive ``end``, in code points.
@@ -154,7 +193,7 @@ class SecretScanner:
                 spans = (match.span(compiled.groups) for match in matches)
                 found[number] += [(kind, *span) for span in spans if span[1] - span[0] >= least]
         for number, candidate in _candidates(texts):
-            if candidate.level <= self.levels.get(candidate.stratum, _LEVELS):
+            if candidate.level <= self.levels.get(candidate.stratum, 0):
                 found[number].append((RANDOM, candidate.start, candidate.end))
         return [list(_without_covered(spans)) for spans in found]
 

@@ -1,16 +1,28 @@
 """Secret scans. All keys and passwords here are made up for the tests."""
 
 import re
+from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 from random import Random
+from statistics import NormalDist
 
 import pyarrow.parquet as pq
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
 from rangeloom.llm.queries import secret_spans
-from rangeloom.llm.randomness import ENCODINGS, chi_squared_tail, infer_encoding, randomness
-from rangeloom.llm.secret_scan import deepest_level, find_secrets, redact_secrets
+from rangeloom.llm.randomness import (
+    ENCODINGS,
+    chi_squared_tail,
+    infer_encoding,
+    randomness,
+    runs_test,
+    serial_correlation_test,
+    uniformity_test,
+)
+from rangeloom.llm.secret_scan import SecretScanner, deepest_level, find_secrets, redact_secrets
 from tests.llm.support import corpus, odd_rows
 
 NAME_PARTS = "get set User Name Http Request Builder Factory Index Value List Map Json 2 64".split()
@@ -68,7 +80,38 @@ def test_keys_are_found_among_identifiers(spark):
     flagged = [row.doc_id for row in find_secrets(docs).collect() if row.spans]
     true = sum(doc_id < len(keys) for doc_id in flagged)
     assert true > 0.95 * len(keys)
-    assert true > 0.9 * len(flagged)
+    assert true >= 0.95 * len(flagged)
+
+
+def test_the_statistics_equal_hand_worked_ones():
+    def two_sided(score):
+        return pytest.approx(2 * NormalDist().cdf(-score))
+
+    assert uniformity_test(Counter("aaaaaabb?"), "ab") == two_sided(2**0.5)
+    assert uniformity_test(Counter("123"), "ab") == 1
+    assert runs_test([0, 3, 1, 2, 0], 4) == two_sided(2)
+    assert serial_correlation_test([0, 0, 0, 1, 1], 2) == two_sided(1)
+
+
+def random_tokens(spark, texts):
+    rows = find_secrets(corpus(spark, enumerate(texts))).collect()
+    spans = ((texts[row.doc_id], span) for row in rows for span in row.spans)
+    return [text[span.start : span.end] for text, span in spans if span.kind == "random"]
+
+
+@pytest.mark.parametrize("n_keys", [0, 12, 60])
+def test_identifiers_in_source_code_are_no_secrets(spark, n_keys):
+    code = [path.read_text() for path in sorted(Path(pyspark.__file__).parent.glob("ml*/*.py"))]
+    keys = {made_up_key(n, "base62", 20 + 7 * n % 30) for n in range(n_keys)}
+    found = random_tokens(spark, [*code, *(f'connect("{key}")' for key in sorted(keys))])
+    assert sum(token not in keys for token in found) <= 0.05 * len(found)
+    assert len(keys.intersection(found)) >= 0.8 * n_keys
+
+
+def test_copies_of_a_key_move_no_bar(spark):
+    keys = [made_up_key(n, "base62", 32) for n in range(50)]
+    once, copied = (corpus(spark, enumerate(texts)) for texts in (keys, keys + keys[:9] * 300))
+    assert SecretScanner.calibrate(once) == SecretScanner.calibrate(copied)
 
 
 def test_long_words_stay_beside_a_lone_key(spark):
