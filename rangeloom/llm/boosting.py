@@ -11,6 +11,14 @@ _LEARNING_RATE = 0.4
 _LEAF_PENALTY = 1.0
 
 
+def _bin_limits(values: np.ndarray) -> np.ndarray:
+    """The lowest value gets one bin however common it is, so that sparse features keep the rest."""
+    lowest = values.min()
+    others = values[values > lowest] if values.max() > lowest else values
+    inner = np.quantile(others, np.arange(_BINS - 2) / (_BINS - 2), method="lower")
+    return np.array([lowest, *inner, np.inf], values.dtype)
+
+
 def _best_splits(
     binned: np.ndarray, node: np.ndarray, nodes: int, slopes: np.ndarray, curvatures: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +57,7 @@ class BoostedTrees:
         cls, rows: np.ndarray, labels: np.ndarray, n_trees: int = 30, depth: int = 5
     ) -> "BoostedTrees":
         """Fit each tree to the logistic loss that the earlier ones leave, by a Newton step."""
-        inner = np.quantile(rows, np.arange(_BINS - 1) / (_BINS - 1), axis=0, method="lower").T
-        limits = np.pad(inner, ((0, 0), (0, 1)), constant_values=np.inf)
+        limits = np.array([_bin_limits(values) for values in rows.T])
         binned = np.array([np.searchsorted(own, values) for own, values in zip(limits, rows.T)])
         margins, every_row = np.zeros(len(rows)), np.arange(len(rows))
         trees = []

@@ -42,13 +42,13 @@ HINT_WORDS = {
     "notice": "alert banner consent cookie cookies dialog gdpr modal notice popup",
     "advert": "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
-    "comments": "comment comments discussion replies reply respond responses",
+    "comments": "comment comments discussion disqus replies reply respond responses",
     "sharing": "follow share sharing social",
 }
 # Words for a place or a shape, which names such as "topnav" and "adbox" run together with a hint.
 _FILLER_WORDS = (
     "area bar block bottom box col column container left links list page panel reader right "
-    "section site slot sub top unit user wrap wrapper"
+    "section site slot sub thread top unit user wrap wrapper"
 )
 # Words after which a name gives a state or a topic, as in "has-sidebar" and "category-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -61,6 +61,11 @@ _TAG_GROUPS = (
     "blockquote figcaption figure pre",
     "dd dl dt li ol ul",
     "caption table tbody td tfoot th thead tr",
+    "section",
+)
+# The elements that authors give an id so that readers can link to a topic.
+_LINK_TARGETS = frozenset(
+    "a blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li p pre section span table".split()
 )
 
 HINT_BITS = {hint: 1 << bit for bit, hint in enumerate(HINT_WORDS)}
@@ -84,21 +89,30 @@ class _Open(NamedTuple):
     is_unseen: bool
 
 
+class _Id(NamedTuple):
+    """An element's id: its words, their hints, and whether all of them are words of layout."""
+
+    words: frozenset[str]
+    hints: int
+    is_layout: bool
+
+
 class _Parser(HTMLParser):
     """Reads a page into nodes in page order: block elements, with runs of text as leaves.
 
-    A node is a list of its parent, the end of its subtree, its depth, tag group and hints, and its
-    own characters in all and in links. Unclosed and stray tags are treated as browsers do.
+    A node is a list of the fields of `Forest`, from ``parent`` on. Unclosed and stray tags are
+    treated as browsers do.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self.nodes = [[0, 0, 0, -1, 0, 0, 0]]
+        self.nodes = [[0, 0, 0, -1, 0, 0, 0, 0, 0]]
         self.texts = [""]
         self._stack = [_Open("", 0, 0, False, False)]
         self._places: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._linked = 0
+        self._unread_ids: list[tuple[int, str, _Id]] = []
         self.feed(html)
         self.close()
         self._close_from(1)
@@ -115,8 +129,9 @@ class _Parser(HTMLParser):
             self._linked += len(data) * self._stack[-1].is_link
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        hints, is_hidden = _read_attributes(attrs) if attrs else (0, False)
-        is_block = tag in _BLOCKS or bool(hints & HINT_BITS["advert"] and tag != "html")
+        hints, own_id, is_hidden = _read_attributes(attrs)
+        is_advert = (hints | own_id.hints * _names_a_part(tag, own_id)) & HINT_BITS["advert"]
+        is_block = tag in _BLOCKS or bool(is_advert and tag != "html")
         if is_block and not self._stack[-1].is_unseen:
             self._end_run()
         if tag in _BLOCKS:
@@ -131,6 +146,8 @@ class _Parser(HTMLParser):
         if is_block and not is_unseen:
             hints = 0 if tag == "body" else hints | _BIT_OF_WORD.get(tag, 0)
             node = self._add(node, _GROUP_OF_TAG.get(tag, -1), hints, "")
+            if own_id.hints and tag != "body":
+                self._unread_ids.append((node, tag, own_id))
         self._places[tag].append(len(self._stack))
         is_link = is_link or (tag == "a" and "href" in dict(attrs))
         self._stack.append(_Open(tag, node, block, is_link, is_unseen))
@@ -158,12 +175,25 @@ class _Parser(HTMLParser):
         if self._run and (text := " ".join("".join(self._run).split())):
             parent = self._stack[-1].node
             self._add(parent, self.nodes[parent][3], 0, text)
+            if self._unread_ids:
+                self._read_ids(text if self.nodes[parent][3] in _HEADINGS else "")
         self._run, self._linked = [], 0
 
+    def _read_ids(self, heading: str) -> None:
+        """File the hints of the ids that have just met their first text, maybe a ``heading``."""
+        said = frozenset(_words_of(heading))
+        for number, tag, own_id in self._unread_ids:
+            node, echoes = self.nodes[number], own_id.words <= said
+            is_topic = echoes or not _names_a_part(tag, own_id)
+            topic = own_id.hints & ~HINT_BITS["content"] if is_topic else 0
+            node[4] |= 0 if topic else own_id.hints
+            node[7:] = topic, echoes
+        self._unread_ids = []
+
     def _add(self, parent: int, group: int, hints: int, text: str) -> int:
         number, depth = len(self.nodes), self.nodes[parent][2] + 1
         linked = min(self._linked, len(text))
-        self.nodes.append([parent, number + 1, depth, group, hints, len(text), linked])
+        self.nodes.append([parent, number + 1, depth, group, hints, len(text), linked, 0, 0])
         self.texts.append(text)
         return number
 
@@ -178,27 +208,45 @@ def _hints_of_word(word: str) -> int:
     return 0
 
 
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _ATTRIBUTE_WORD.findall(name)]
+
+
 @lru_cache(maxsize=4096)
 def _hints_of_name(name: str) -> int:
     """The hints in one class name, id or role."""
     hints = 0
-    for word in map(str.lower, _ATTRIBUTE_WORD.findall(name)):
+    for word in _words_of(name):
         if word in _QUALIFIERS:
             break
         hints |= _hints_of_word(word)
     return hints
 
 
-def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The hints in an element's attributes, and whether they hide it."""
-    hints, is_hidden = 0, False
+@lru_cache(maxsize=4096)
+def _read_id(name: str) -> _Id:
+    words = _words_of(name)
+    is_layout = all(word in _BIT_OF_PART or _hints_of_word(word) for word in words)
+    return _Id(frozenset(words), _hints_of_name(name), is_layout)
+
+
+def _names_a_part(tag: str, own_id: _Id) -> bool:
+    """Whether an id speaks of the page's layout, unless it turns out to repeat a heading."""
+    return own_id.is_layout or tag not in _LINK_TARGETS
+
+
+def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, _Id, bool]:
+    """The hints in an element's classes and role, its id, and whether it is hidden."""
+    hints, own_id, is_hidden = 0, "", False
     for name, value in attributes:
-        if name in ("class", "id", "role"):
+        if name in ("class", "role"):
             for each in (value or "").split():
                 hints |= _hints_of_name(each)
+        elif name == "id":
+            own_id = value or ""
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             is_hidden = True
-    return hints, is_hidden
+    return hints, _read_id(own_id), is_hidden
 
 
 @dataclass(frozen=True)
@@ -206,6 +254,8 @@ class Forest:
     """The nodes of several pages in page order, so that a subtree is a range up to its ``end``.
 
     Each page begins with a ``root`` that is its own ``parent``. Only leaves have ``texts``.
+    An id such as "side-effects" may name a topic and not a part of the page. Its hints are then
+    kept apart as ``topic_hints``, and ``echoes`` tells whether it repeats the node's heading.
     """
 
     texts: list[str]
@@ -217,6 +267,8 @@ class Forest:
     hints: np.ndarray
     characters: np.ndarray
     linked: np.ndarray
+    topic_hints: np.ndarray
+    echoes: np.ndarray
 
     @classmethod
     def parse(cls, pages: Sequence[str]) -> "Forest":
@@ -273,6 +325,22 @@ class Forest:
         following = leaves[np.searchsorted(leaves, self.end)]
         return np.where(following < self.end[self.root], np.append(values, -1)[following], -1)
 
+    def _topic_features(self, size: np.ndarray, *traits: np.ndarray) -> list[np.ndarray]:
+        """The shape and ``traits`` of each node's nearest holder of topic hints; -1 without one."""
+        number = np.arange(len(size))
+        holder = self.above(number * (self.topic_hints > 0), np.maximum)
+        # The nearest wrapper without a meaning of its own, as cards and comments have.
+        box = self.above(number * ((self.group < 0) | self.landmarks()), np.maximum)
+        boxed = self.below(self.characters * (box > holder))
+        own = [
+            self.echoes,
+            self.group,
+            self.topic_hints & HINT_BITS["comments"] > 0,
+            boxed / np.maximum(size, 1),
+            *traits,
+        ]
+        return [holder > 0, *(np.where(holder > 0, values[holder], -1) for values in own)]
+
     def features(self) -> np.ndarray:
         """A row per node: densities, tags and hints, depth, and its standing among its siblings."""
         parent, root = self.parent, self.root
@@ -290,6 +358,8 @@ class Forest:
         inherited = self.above(clutter | self._content() * HINT_BITS["content"], np.bitwise_or)
         in_clutter = self.above(clutter > 0, np.maximum)
         clean = self.below(self.characters * ~in_clutter)
+        prose_follows = self._of_next_text(~in_clutter & ~is_heading & (link_density < 0.5))
+        sibling_prose = np.bincount(parent, size * (self.group == _GROUP_OF_TAG["p"]), len(parent))
         columns = [
             self.characters > 0,
             np.log1p(size),
@@ -312,7 +382,7 @@ class Forest:
             (number - parent) / (self.end[parent] - parent),
             (number - root) / (self.end[root] - root),
             self._of_next_text(in_clutter),
-            self._of_next_text(~in_clutter & ~is_heading & (link_density < 0.5)),
+            prose_follows,
             titles > 0,
             np.cumsum(is_title) > np.cumsum(is_title)[root],
             np.cumsum(is_title)[self.end - 1] == np.cumsum(is_title)[self.end[root] - 1],
@@ -326,5 +396,6 @@ class Forest:
             self._content(),
             *(inherited & bit > 0 for bit in HINT_BITS.values()),
             *(self.group == group for group in range(len(_TAG_GROUPS))),
+            *self._topic_features(size, link_density, prose_follows, sibling_prose[parent] > 0),
         ]
         return np.array(columns, np.float32).T

@@ -56,13 +56,18 @@ def _practice_examples(count: int) -> tuple[np.ndarray, ...]:
 
 
 def _marked_up_examples(pages: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """A page with a single landmark labels itself: the main text is there, less the clutter."""
+    """A page with a single landmark labels itself: the main text is there and nowhere else.
+
+    What has a hint of clutter inside the landmark gets no label, or the trees would only learn the
+    hints back.
+    """
     forest = Forest.parse(pages)
     is_landmark = forest.landmarks()
     inside = forest.above(is_landmark, np.maximum)
-    is_clutter = inside & ~is_landmark & (forest.clutter() & ~HINT_BITS["header"] > 0)
-    is_main = inside & ~forest.above(is_clutter, np.maximum)
-    return _examples(forest, is_main, forest.below(is_landmark)[forest.root] == 1)
+    hints = (forest.clutter() | forest.topic_hints) & ~HINT_BITS["header"]
+    is_main = inside & ~forest.above(inside & ~is_landmark & (hints > 0), np.maximum)
+    is_certain = ~inside | (forest.below(forest.characters * is_main) > 0)
+    return _examples(forest, is_main, is_certain & (forest.below(is_landmark)[forest.root] == 1))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 A crawl says which text is an article only where its pages use semantic markup. These pages add the
 layouts that do not: parts that are named by a class, or not at all. No feature looks at the words,
-so the main text is written in one letter and everything else in another.
+so the main text is written in one letter and everything else in another. Ids with a word of layout
+are given both to clutter and to sections of the article, so that no such word decides by itself.
 """
 
 from random import Random
@@ -19,6 +20,7 @@ _OWN_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_CLUTTER_HINTS = [hint for hint in HINT_WORDS if hint != "content"]
 
 
 def _table(rows: list[list[str]]) -> str:
@@ -32,6 +34,8 @@ class _Composer:
         self._is_semantic = self._chance(0.5)
         self._is_unnamed = not self._is_semantic and self._chance(0.3)
         self._title_tag = "h1" if self._chance(0.75) else "h2"
+        self._has_anchors = self._chance(0.35)
+        self._in_article = False
 
     def page(self) -> str:
         if self._chance(0.1):
@@ -86,10 +90,12 @@ class _Composer:
         return f"<{tag}>{words}</{tag}>"
 
     def _article(self) -> str:
+        self._in_article = True
         title = self._title() * self._chance(0.9)
         blocks = [self._paragraph()]
         for _ in self._times(14):
-            blocks.append(self._block())
+            is_topic = self._has_anchors and self._chance(0.4)
+            blocks.append(self._topic() if is_topic else self._block())
             if not self._is_unnamed:
                 blocks.append(self._some(0.03, "advert", "sidebar", "form", "notice", "sharing"))
         body = "".join(blocks)
@@ -97,6 +103,9 @@ class _Composer:
         tail = "" if self._is_unnamed else self._some(0.15, "sharing", "footer", "comments", "menu")
         tail += f"<div>{self._links(15)}</div>" * self._chance(0.1)
         tag = self._random.choice(["article", "article", "main"])
+        self._in_article = False
+        if title.startswith("<h1><span>") and self._chance(0.15):
+            return self._wrapped(title) + self._wrapped(self._holder(tag, body + tail))
         return self._holder(tag, title + body + tail)
 
     def _paragraph(self, tag: str = "p") -> str:
@@ -123,6 +132,27 @@ class _Composer:
                 return f"<ol>{items}</ol>"
         return f"<section>{self._element('h2', MAIN_LETTER, 5, 60)}{self._block()}</section>"
 
+    def _anchored(self, hint: str, letter: str, html: str) -> str:
+        """A section under an id with a word of the ``hint``, mostly one made from its heading."""
+        word = self._random.choice(HINT_WORDS[hint].split())
+        if self._chance(0.35):
+            heading = self._element("h2", letter, 5, 60) * self._chance(0.5)
+            return f'<section id="{word}-{letter}">{heading}{html}</section>'
+        tag, other = self._random.choice(["section", "div"]), self._text(letter, 1, 20)
+        name = word if self._chance(0.3) else f"{other}-{word}"
+        return f'<{tag} id="{name}"><h2>{other} {word}</h2>{html}</{tag}>'
+
+    def _topic(self) -> str:
+        """A part of the article whose id happens to hold a word of layout."""
+        hint = self._random.choice(_CLUTTER_HINTS)
+        body = self._paragraph() + "".join(self._block() for _ in self._times(4)[1:])
+        if self._chance(0.65):
+            return self._anchored(hint, MAIN_LETTER, body)
+        word, other = self._random.choice(HINT_WORDS[hint].split()), self._text(MAIN_LETTER, 1, 20)
+        if self._chance(0.25):
+            return f'<p id="{other}-{word}">{self._text(MAIN_LETTER, 20, 900)}</p>'
+        return f'<h2 id="{other}-{word}">{other} {word * self._chance(0.7)}</h2>{body}'
+
     def _some(self, probability: float, *hints: str) -> str:
         return "".join(self._clutter(hint) for hint in hints if self._chance(probability))
 
@@ -140,6 +170,9 @@ class _Composer:
             html += prose * self._chance(0.2)
         else:
             html = prose + self._links(20) * self._chance(0.4)
+        has_own_shape = hint in ("comments", "menu", "sharing", "sidebar")
+        if (has_own_shape or not self._in_article) and self._has_anchors and self._chance(0.3):
+            return self._anchored(hint, _OTHER_LETTER, self._wrapped(html))
         return self._part(hint, self._wrapped(html))
 
     def _part(self, hint: str, html: str) -> str:

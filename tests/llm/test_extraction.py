@@ -41,6 +41,32 @@ LAYOUTS = {
         <p hidden>{OTHER}</p><div style="display: none"><p>{OTHER}</div></article>""",
     "bare": ARTICLE,
 }
+THREAD = f"<div><div><a href=/u>A reader</a></div><p>{OTHER}</p></div>" * 2
+PARTS = [
+    *(
+        pytest.param(f'<section id="{name}"><p>{OTHER}</p></section>', [OTHER], id=name)
+        for name in ("history", "side-effects", "social-history", "legal-status")
+    ),
+    pytest.param("<h2 id=binary-search>Binary search</h2>", ["Binary search"], id="heading"),
+    pytest.param("<h2 id=binary-search>Halving</h2>", ["Halving"], id="renamed-heading"),
+    pytest.param(f"<div id=disqus_thread><p>{OTHER}</p></div>", [], id="thread"),
+    pytest.param(f"<section id=comments><h2>Comments</h2>{THREAD}</section>", [], id="comments"),
+    pytest.param(f"<div id=related-news><h3>Related news</h3>{LINKS}</div>", [], id="related"),
+    pytest.param(f"<section id=sidebar><p>{OTHER}</p></section>", [], id="sidebar"),
+    pytest.param(f"<div id=inline-ad-7><p>{OTHER}</p></div>", [], id="advert"),
+    pytest.param(f"<aside id=side-note><h2>Side note</h2><p>{OTHER}</aside>", [], id="aside"),
+]
+HEADINGS = [
+    *("Side effects", "Ad hoc networks", "Popular culture", "Immune responses", "Normal form"),
+    *("Celestial navigation", "Market share", "Header files", "Cookie dough", "Discussion"),
+]
+ANCHORED = [
+    '<section id="{}"><h2>{}</h2><p>{}</p></section>',
+    '<div class=section id="{}"><h3>{}</h3><p>{}</p></div>',
+    '<h2 id="{}">{}</h2><p>{}</p>',
+    '<h2><span id="{}">{}</span></h2><p>{}</p>',
+]
+WRAPPERS = ["<main><article>{}</article></main>", "<div class=content>{}</div>", "<div>{}</div>"]
 MARKUP = "<p> </p> <div> </div> <li> <b> </b> <a> <script> <svg/> </svg> <![x <!-- &# < a".split()
 
 
@@ -92,6 +118,24 @@ def test_hints_in_class_names(name, hints):
     assert Forest.parse([f'<div class="{name}">']).hints[1] == sum(map(HINT_BITS.get, hints))
 
 
+def among_prose(part, wrapper="<main><article>{}</article></main>"):
+    article = wrapper.format(f"<h1>Title</h1><p>{ONE}</p>{part}<p>{TWO}</p>")
+    return f"<nav>{LINKS}</nav>{article}<footer><p>&copy; Nobody</p></footer>"
+
+
+@pytest.mark.parametrize(("part", "blocks"), PARTS)
+def test_an_id_alone_does_not_decide(extractor, part, blocks):
+    assert extractor.extract([among_prose(part)]) == ["\n".join(["Title", ONE, *blocks, TWO])]
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+@pytest.mark.parametrize("markup", ANCHORED)
+def test_ids_made_from_headings_lose_no_text(extractor, markup, wrapper):
+    parts = [markup.format(title.lower().replace(" ", "-"), title, OTHER) for title in HEADINGS]
+    found = extractor.extract([among_prose(part, wrapper) for part in parts])
+    assert found == [f"Title\n{ONE}\n{title}\n{OTHER}\n{TWO}" for title in HEADINGS]
+
+
 def test_an_anchor_without_a_target_is_no_link():
     assert Forest.parse(["<a name=top>one <a href=/>four</a>"]).linked.sum() == 4
 
