@@ -1,31 +1,16 @@
 """Merkle trees, against a plain version."""
 
-import re
 from collections import Counter
-from hashlib import sha256
+from random import Random
 
 from rangeloom.llm.fingerprints import fingerprint_documents, likeness, locate_edits, merkle_tree
+from tests.llm import plain_trees
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import frame, physical_plan
 
 PARAGRAPHS = [f"{prose(n, 5)}. {prose(-n, 6)}? {prose(n + 0.5, 4)}" for n in range(1, 41)]
 
 
-def plain_root(text):
-    def node(level, parts):
-        return sha256((level + "".join(parts)).encode()).hexdigest()
-
-    sections, open_section = [], []
-    lines = (text or "").split("\n")
-    for number, line in enumerate(lines, 1):
-        sentences = [node("sentence", part) for part in re.split(r"(?<=[.!?]) ", line)]
-        open_section.append(node("paragraph", sentences))
-        if number == len(lines) or not line.strip(" ") or open_section[-1][0] in "0123":
-            sections.append(node("section", open_section))
-            open_section = []
-    return node("root", sections)
-
-
 def compare(spark, pairs):
     texts = frame(spark, pairs, "one string, other string")
     trees = texts.select(*(merkle_tree(name).alias(name) for name in texts.columns))
@@ -37,7 +22,7 @@ def test_roots_are_those_of_the_plain_version_and_need_no_python(spark):
     rows = odd_rows() + [(8, "\n".join(PARAGRAPHS * 500)), (9, "a. b"), (10, "a.\nb"), (11, "a. ")]
     prints = fingerprint_documents(corpus(spark, rows))
     found = Counter(map(tuple, prints.select("doc_id", "fingerprint").collect()))
-    assert found == Counter((doc_id, plain_root(text)) for doc_id, text in rows)
+    assert found == Counter((doc_id, plain_trees.root(text)) for doc_id, text in rows)
     assert len({root for _, root in found}) == len({text or "" for _, text in rows})
     assert not re.search("Python|Arrow|Exchange", physical_plan(prints))
     assert fingerprint_documents(corpus(spark, [])).count() == 0
@@ -62,3 +47,12 @@ def test_edits_all_over_a_very_long_text_are_located(spark):
     changed = [f"{line} anew" if number % 2 else line for number, line in enumerate(lines)]
     ((_, edits),) = compare(spark, [("\n".join(changed), "\n".join(lines))])
     assert edits == [(number, [1]) for number in range(1, len(lines), 2)]
+
+
+def test_likeness_and_edits_are_those_of_the_plain_version(spark):
+    random = Random(0)
+    parts = ["a. ", "b? ", "c", "é! ", " ", "\n", "\n"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(200)]
+    pairs = [(text, text[: len(text) // 2] + other) for text, other in zip(texts, texts[1:])]
+    expected = [(plain_trees.likeness(*pair), plain_trees.edits(*pair)) for pair in pairs]
+    assert compare(spark, pairs) == expected
