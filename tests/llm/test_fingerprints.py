@@ -22,7 +22,7 @@ def test_roots_are_those_of_the_plain_version_and_need_no_python(spark):
     rows = odd_rows() + [(8, "\n".join(PARAGRAPHS * 500)), (9, "a. b"), (10, "a.\nb"), (11, "a. ")]
     prints = fingerprint_documents(corpus(spark, rows))
     found = Counter(map(tuple, prints.select("doc_id", "fingerprint").collect()))
-    assert found == Counter((doc_id, plain_trees.root(text)) for doc_id, text in rows)
+    assert found == Counter((doc_id, plain_trees.root(text or "")) for doc_id, text in rows)
     assert len({root for _, root in found}) == len({text or "" for _, text in rows})
     assert not re.search("Python|Arrow|Exchange", physical_plan(prints))
     assert fingerprint_documents(corpus(spark, [])).count() == 0
