@@ -63,5 +63,5 @@ def drop_contaminated(
     with scratch_tables(docs.sparkSession) as save:
         windows = save(benchmark_windows(benchmark, window_words))
         found = _index_for(docs, windows, save).search(windows, slop, save)
-        contaminated = LookupTable(found.select(*KEY).distinct())
-    return filter_by(docs, contaminated, key_columns(), "left_anti")
+        contaminated = save_table(found.select(*KEY).distinct())
+    return filter_by(docs, LookupTable(contaminated), key_columns(), "left_anti")
