@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 from threading import Lock
 from typing import Any
@@ -27,6 +28,8 @@ _WHILE_SAVING = {
 }
 # Small row groups keep a writer's buffer small and let a well-compressed file be split again.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
+# What has been made within this thread's innermost `scratch_tables` block.
+_block_files: ContextVar[list[Location]] = ContextVar("block_files")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,11 +62,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they stay until the application ends."""
+    """Compute ``rows`` once into the shared folder.
+
+    They stay until the `scratch_tables` block around this call ends, or else the application.
+    """
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    files = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    Location(rows.sparkSession, files).remove_at_exit()
+    path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    files = Location(rows.sparkSession, path)
+    files.remove_at_exit()
+    _block_files.get([]).append(files)
     return saved
 
 
@@ -121,16 +129,23 @@ def _write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def save_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as compressed Parquet, of which later steps read single columns."""
+    """Save ``rows`` until the application ends, as Parquet that later steps read by column."""
     return _write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Save]:
-    """Provide a `save_table` whose tables are removed when the block ends."""
+    """Provide a `save_table` whose tables are removed when the block ends.
+
+    So are the checkpoints that this thread makes within the block, those of lookup joins included.
+    A result that is needed afterwards has to go through `save_table`.
+    """
     folder = Location(spark, scratch_folder(spark))
-    numbers = count()
+    made, numbers = [folder], count()
+    outer = _block_files.set(made)
     try:
         yield lambda rows: _write_table(rows, str(folder / f"table-{next(numbers)}"))
     finally:
-        folder.remove()
+        _block_files.reset(outer)
+        for files in made:
+            files.remove()

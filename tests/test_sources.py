@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangeloom import workspace
+from rangeloom.operators.skew import LookupTable
 from rangeloom.sources import datasets, text_files
 from rangeloom.sources.datasets import Dataset
 from rangeloom.sources.filesystem import Location
@@ -132,6 +134,22 @@ def test_scratch_tables_last_as_long_as_their_block(spark):
     assert not any(Location(spark, file).exists() for file in saved.inputFiles())
 
 
+def test_a_block_removes_its_own_checkpoints_and_no_others(spark):
+    def names():
+        return set(Location(spark, shared_folder(spark)).child_names())
+
+    earlier = LookupTable(spark.range(1))
+    before = names()
+    with scratch_tables(spark), ThreadPoolExecutor() as other_thread:
+        outer = LookupTable(spark.range(2))
+        with scratch_tables(spark):
+            LookupTable(spark.range(3))
+            foreign = other_thread.submit(LookupTable, spark.range(4)).result()
+        assert outer.rows.count() == 2
+    assert len(names() - before) == 1
+    assert (earlier.rows.count(), foreign.rows.count()) == (1, 4)
+
+
 def test_overlapping_saves_leave_the_settings_as_they_were(spark):
     name, first, second = "spark.sql.execution.arrow.maxBytesPerBatch", ExitStack(), ExitStack()
     usual = spark.conf.get(name)
