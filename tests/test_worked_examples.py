@@ -126,3 +126,26 @@ def data_dir(tmp_path_factory):
 @pytest.mark.parametrize("query", EXPECTED)
 def test_the_rows_are_those_worked_out_by_hand(spark, data_dir, query):
     assert bag(query(spark, data_dir)) == Counter(EXPECTED[query])
+
+
+def test_a_log_is_attributed_against_the_repaired_and_published_list(spark, tmp_path):
+    ranges = [
+        "0.0.0.20:0000000A\tswapped\tnet",
+        *["0000014:0.0.0.30\ttwice"] * 2,
+        "0000000C;\tpoint",
+        "00000000:000000ff:00000000:000000ff\tfragment",
+        None,
+    ]
+    log = ["0.0.0.010 a\tb c", "00000014", "0.0.0.31 past", "0000000b;\tkeyed", "0.0.0.11\tx", None]
+    data_dir = write_tables(
+        tmp_path,
+        range_lines=[(n, "list", line) for n, line in enumerate(ranges)],
+        access_log=[(n, "web", "log", None, line) for n, line in enumerate(log)],
+    )
+    swapped = "0000000a^00000014", "swapped\tnet"
+    assert bag(attribution.publish_and_attribute_job(spark, data_dir)) == {
+        ("0.0.0.10", *swapped, "a\tb c"): 1,
+        ("0.0.0.12", *swapped, "point"): 1,
+        ("0.0.0.20", *swapped, ""): 1,
+        ("0.0.0.20", "00000014^0000001e", "twice", ""): 2,
+    }
