@@ -1,5 +1,6 @@
 """Merkle trees, against a plain version."""
 
+import re
 from collections import Counter
 from random import Random
 
