@@ -28,8 +28,6 @@ _WHILE_SAVING = {
 }
 # Small row groups keep a writer's buffer small and let a well-compressed file be split again.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
-# What has been made within this thread's innermost `scratch_tables` block.
-_block_files: ContextVar[list[Location]] = ContextVar("block_files")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +59,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_folder(spark)}/{name}"
 
 
+def _block_files(spark: SparkSession) -> ContextVar[list[Location]]:
+    """What this thread's innermost `scratch_tables` block has made.
+
+    It is kept on the session, because module globals may be pickled and sent to the workers.
+    """
+    return vars(spark).setdefault("rangeloom_block_files", ContextVar("block_files"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 
@@ -71,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     files = Location(rows.sparkSession, path)
     files.remove_at_exit()
-    _block_files.get([]).append(files)
+    _block_files(rows.sparkSession).get([]).append(files)
     return saved
 
 
@@ -142,10 +148,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """
     folder = Location(spark, scratch_folder(spark))
     made, numbers = [folder], count()
-    outer = _block_files.set(made)
+    outer = _block_files(spark).set(made)
     try:
         yield lambda rows: _write_table(rows, str(folder / f"table-{next(numbers)}"))
     finally:
-        _block_files.reset(outer)
+        _block_files(spark).reset(outer)
         for files in made:
             files.remove()
