@@ -2,11 +2,10 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -208,11 +207,25 @@ def _hints_of_word(word: str) -> int:
     return 0
 
 
+def _remembered(read: Callable[[str], Any], most: int = 4096) -> Callable[[str], Any]:
+    """A bounded cache that, unlike ``lru_cache``, can be sent to workers that lack this package."""
+    results: dict[str, Any] = {}
+
+    def recall(name: str) -> Any:
+        if (result := results.get(name)) is None:
+            if len(results) >= most:
+                results.clear()
+            result = results[name] = read(name)
+        return result
+
+    return recall
+
+
 def _words_of(name: str) -> list[str]:
     return [word.lower() for word in _ATTRIBUTE_WORD.findall(name)]
 
 
-@lru_cache(maxsize=4096)
+@_remembered
 def _hints_of_name(name: str) -> int:
     """The hints in one class name, id or role."""
     hints = 0
@@ -223,7 +236,7 @@ def _hints_of_name(name: str) -> int:
     return hints
 
 
-@lru_cache(maxsize=4096)
+@_remembered
 def _read_id(name: str) -> _Id:
     words = _words_of(name)
     is_layout = all(word in _BIT_OF_PART or _hints_of_word(word) for word in words)
