@@ -94,6 +94,11 @@ def test_odd_rows(spark):
     assert kept.exceptAll(docs).isEmpty()
 
 
+def test_an_empty_corpus_has_no_classes(spark):
+    classes = near_duplicate_classes(corpus(spark, []))
+    assert len(classes.columns) == 4 and classes.isEmpty()
+
+
 def test_the_query_matches_brute_force(spark, small_dir):
     table = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
     found = {row.doc_id: row.class_id for row in near_duplicates(spark, small_dir).collect()}

@@ -4,11 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rangeloom.llm.corpus import read_corpus_table
 from rangeloom.llm.factorization import FactorizationMachine, SparseRows, training_steps
 from rangeloom.llm.quality import QualityModel, score_quality
 from rangeloom.llm.queries import quality_scores
+from tests.llm import plain_quality
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import frame, values
 
@@ -37,6 +39,39 @@ def test_interactions_are_learned_that_no_linear_model_can():
     assert ((FactorizationMachine.fit(rows, labels, 4, 4).margins(rows) > 0) == labels).all()
 
 
+def test_slopes_are_the_derivatives_of_the_logistic_loss():
+    random, nudge = np.random.default_rng(3), 1e-6
+    weights, labels = random.normal(size=(3, 5)), np.array([1, 0])
+    rows = SparseRows(np.arange(5), random.normal(size=5), np.array([2, 3]))
+
+    def loss(changed):
+        margins = FactorizationMachine(changed).margins(rows)
+        return (np.logaddexp(0, margins) - labels * margins).sum()
+
+    steps = nudge * np.eye(weights.size).reshape(-1, *weights.shape)
+    expected = [(loss(weights + step) - loss(weights - step)) / (2 * nudge) for step in steps]
+    slopes = FactorizationMachine(weights)._slopes(rows, labels)
+    assert slopes.ravel() == pytest.approx(expected, abs=1e-6)
+
+
+def test_features_and_scores_are_those_of_a_plain_version(spark):
+    texts = [prose(n, 5 * n) if n % 2 else f"BUY {prose(n, 1)}!! (9$), " * n for n in range(24)]
+    rows = [*enumerate(texts, 100), *odd_rows(long_words=400)]
+    docs, labels = corpus(spark, rows), frame(spark, [(n, n % 2) for n in range(100, 124)], LABELS)
+    model = QualityModel.fit(docs, labels)
+    learned = np.array([plain_quality.statistics(text) for text in texts])
+    assert model.centre == pytest.approx(learned.mean(axis=0))
+    assert model.spread == pytest.approx(learned.std(axis=0).clip(0.01))
+
+    size_bucket = F.pmod(F.hash(F.lit(0), "id"), F.lit(plain_quality.FACT_BUCKETS))
+    bucket_of_class = values(spark.range(32).select(size_bucket))
+    expected = [
+        plain_quality.score(model, text, [bucket_of_class[int(np.log2(len(text.encode()) + 1))]])
+        for text in (text or "" for _, text in rows)
+    ]
+    assert values(score_quality(docs, model).select("score")) == pytest.approx(expected, abs=1e-5)
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(n, prose(n, 60) if n % 2 else f"{prose(n, 1)} $$$ " * 60) for n in range(10, 90)]
     labels = [(n, n % 2) for n in range(10, 70)] + [(11, 1), (11, 0), (None, 1), (4, None), (-5, 0)]
