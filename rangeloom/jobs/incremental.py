@@ -18,6 +18,7 @@ from rangeloom.operators.range_lists import first_deliveries, parse_ranges
 from rangeloom.operators.skew import LookupTable
 from rangeloom.sources.datasets import Source, read_lines
 from rangeloom.sources.stored_table import LAYER, LayeredTable
+from rangeloom.workspace import scratch_block
 
 
 def _add_client_counts(counts: DataFrame) -> DataFrame:
@@ -48,13 +49,14 @@ class ClientTable(LayeredTable):
         stopped, or that comes a second time, can therefore simply be loaded again.
         """
         delivered = delivery.select("file_name").distinct()
-        new_files = LookupTable(delivered.join(self.loaded_files(), "file_name", "left_anti"))
-        if new_files.row_count:
-            ledger = f"loaded_files/{uuid.uuid4().hex}"
-            new_files.rows.write.parquet(f"{self._path}/{ledger}")
-            new_lines = new_files.join(delivery, ["file_name"], "left_semi")
-            counts = networks.join(clients(new_lines, last_received=(F.max, "received_at")))
-            self.merge(counts, {"ledgers": [*self.note.get("ledgers", []), ledger]})
+        with scratch_block(self._spark):
+            new_files = LookupTable(delivered.join(self.loaded_files(), "file_name", "left_anti"))
+            if new_files.row_count:
+                ledger = f"loaded_files/{uuid.uuid4().hex}"
+                new_files.rows.write.parquet(f"{self._path}/{ledger}")
+                new_lines = new_files.join(delivery, ["file_name"], "left_semi")
+                counts = networks.join(clients(new_lines, last_received=(F.max, "received_at")))
+                self.merge(counts, {"ledgers": [*self.note.get("ledgers", []), ledger]})
         return new_files.row_count
 
 

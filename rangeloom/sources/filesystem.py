@@ -102,7 +102,8 @@ class Location:
     def remove(self) -> None:
         """Delete a file or folder that this run has made."""
         system, path = self._open()
-        system.delete(path, True)
+        if system.delete(path, True):
+            system.cancelDeleteOnExit(path)
 
     def remove_at_exit(self) -> None:
         """Have a file or folder that this run has made deleted when the application ends."""

@@ -33,7 +33,7 @@ from rangeloom.operators.skew import LookupTable, lookup_join, scatter
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.joinable import read_bucketed, write_bucketed
 from rangeloom.sources.publishing import publishing
-from rangeloom.workspace import no_rows
+from rangeloom.workspace import no_rows, scratch_block
 
 SALT = "salt"
 SALTED_KEY = (*KEY, SALT)
@@ -160,7 +160,10 @@ class JoinStore:
             raise ValueError(f"a dataset's name is a lower-case identifier, unlike {name!r}")
         if name in self._current and not overwrite:
             raise FileExistsError(f"{name} is stored already, and overwriting was not asked for")
-        addition = self._next_addition(name, buckets)
+        with scratch_block(self._spark):
+            return self._write(self._next_addition(name, buckets), records)
+
+    def _write(self, addition: _Addition, records: DataFrame) -> dict[str, int]:
         records = records.select("rec_key", or_empty("rec_value").alias("rec_value"))
         n_records = records.count()
         salt_map = self._widened_map(_hot_keys(records, n_records, addition.buckets))
@@ -171,7 +174,7 @@ class JoinStore:
             if salt_map.row_count and not cut.isEmpty():
                 cut.select(*KEY, "salts").write.parquet(f"{folder}/hot")
                 addition = replace(addition, has_hot_keys=True, widens=not widened.isEmpty())
-            others = [each for each in self._current.values() if each.name != name]
+            others = [each for each in self._current.values() if each.name != addition.name]
             for other in others if addition.widens else ():
                 write(self._supplement(other, widened), f"{folder}/for-{other.number:06}")
                 addition = replace(addition, supplements=[*addition.supplements, other.number])

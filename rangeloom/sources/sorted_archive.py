@@ -35,7 +35,7 @@ from rangeloom.sources.filesystem import Location
 from rangeloom.sources.line_offsets import scan_splits
 from rangeloom.sources.publishing import publishing
 from rangeloom.sources.text_files import with_origin, with_path_origin
-from rangeloom.workspace import materialize_measured, no_rows
+from rangeloom.workspace import materialize_measured, no_rows, scratch_block
 
 LINES_PER_FILE = 2_000_000
 
@@ -143,7 +143,7 @@ class SortedArchive:
         lines = lines.select("source", "folder", "file_name", "line")
         lines = evaluate_once(lines, address=parse_dotted(before("line")))
         name = f"{_DELIVERY}{len(self._deliveries) + 1:06}"
-        with publishing(self._spark, str(self._root / name)) as path:
+        with scratch_block(self._spark), publishing(self._spark, str(self._root / name)) as path:
             folder, counts.runs_merged = Location(self._spark, path), len(runs)
             # Each split becomes a stored file at once, and stays one unless it has to be sorted.
             addressed, unfit = lines.where("address is not null"), lines.where("address is null")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rangeloom.sources.filesystem import Location
 from rangeloom.sources.publishing import publishing
-from rangeloom.workspace import materialize_measured
+from rangeloom.workspace import materialize_measured, scratch_block
 
 LAYER = "layer"
 
@@ -95,8 +95,9 @@ class StoredTable:
         note: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace the parts that ``changes`` fall into by ``combine(stored rows, changes)``."""
-        changes, touched = materialize_measured(changes, parts=F.collect_set(self._part))
-        self.replace(touched["parts"], combine(self.read(touched["parts"]), changes), note)
+        with scratch_block(self._spark):
+            changes, touched = materialize_measured(changes, parts=F.collect_set(self._part))
+            self.replace(touched["parts"], combine(self.read(touched["parts"]), changes), note)
 
 
 class LayeredTable:

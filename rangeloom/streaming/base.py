@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rangeloom.sources.stored_table import LayeredTable, StoredTable
-from rangeloom.workspace import scratch_path
+from rangeloom.workspace import scratch_block, scratch_path
 
 Table = StoredTable | LayeredTable
 
@@ -42,11 +42,17 @@ def replay(rows: DataFrame, batches: int) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A streaming job and its results under ``folder``."""
+    """A streaming job and its results under ``folder``.
+
+    A batch's checkpoints end with it, so the shared folder does not grow however long the job runs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, str(folder)
 
+    def set_up(self) -> None:
+        """Make what all batches of a run share, and what must therefore outlast each of them."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself, before it is cut into batches."""
         return stream
@@ -62,11 +68,12 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new input ``every`` so often, or else stop once all that is there is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        self.set_up()
         return (
             self.prepare(stream)
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self._run_batch)
             .start()
         )
 
@@ -75,6 +82,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(self.spark):
+            self.process(batch, batch_id)
+
 
 class TableStreamJob(StreamJob):
     """A streaming job that merges each batch into a stored table.

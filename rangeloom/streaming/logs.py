@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping
 from fractions import Fraction
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +43,8 @@ class LogAttribution(StreamJob):
         self._ranges = ranges.select("range_id", *BOUNDS, "network")
         self._matches = Location(spark, self.folder) / "matches"
 
-    @cached_property
-    def _index(self) -> RangeIndex:
-        return RangeIndex(self._ranges)
+    def set_up(self) -> None:
+        self._index = RangeIndex(self._ranges)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if "line_id" in stream.columns:
@@ -84,9 +82,8 @@ class HourlyHits(TableStreamJob):
         super().__init__(spark, folder)
         self._ranges = ranges.select(*BOUNDS, "network")
 
-    @cached_property
-    def _networks(self) -> NetworkIndex:
-        return NetworkIndex(self._ranges)
+    def set_up(self) -> None:
+        self._networks = NetworkIndex(self._ranges)
 
     def table(self, spark: SparkSession) -> StoredTable:
         return StoredTable(spark, self.table_path, self.schema, F.floor(F.col("hour") / 24))

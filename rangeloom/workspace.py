@@ -60,17 +60,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def _block_files(spark: SparkSession) -> ContextVar[list[Location]]:
-    """What this thread's innermost `scratch_tables` block has made.
+    """What this thread's innermost `scratch_block` has made, through any session.
 
-    It is kept on the session, because module globals may be pickled and sent to the workers.
+    It is kept on the context, because module globals may be pickled and sent to the workers.
     """
-    return vars(spark).setdefault("rangeloom_block_files", ContextVar("block_files"))
+    return vars(spark.sparkContext).setdefault("rangeloom_block_files", ContextVar("block_files"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 
-    They stay until the `scratch_tables` block around this call ends, or else the application.
+    They stay until the `scratch_block` around this call ends, or else the application.
     """
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
@@ -140,18 +140,26 @@ def save_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Save]:
-    """Provide a `save_table` whose tables are removed when the block ends.
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that this thread makes within the block, however it ends.
 
-    So are the checkpoints that this thread makes within the block, those of lookup joins included.
-    A result that is needed afterwards has to go through `save_table`.
+    That includes those of lookup joins and range indexes. A result that is needed afterwards has to
+    be written out or go through `save_table`.
     """
-    folder = Location(spark, scratch_folder(spark))
-    made, numbers = [folder], count()
+    made: list[Location] = []
     outer = _block_files(spark).set(made)
     try:
-        yield lambda rows: _write_table(rows, str(folder / f"table-{next(numbers)}"))
+        yield
     finally:
         _block_files(spark).reset(outer)
         for files in made:
             files.remove()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """A `scratch_block` that provides a `save_table` whose tables end with it too."""
+    with scratch_block(spark):
+        folder, numbers = Location(spark, scratch_folder(spark)), count()
+        _block_files(spark).get().append(folder)
+        yield lambda rows: _write_table(rows, str(folder / f"table-{next(numbers)}"))
