@@ -3,6 +3,7 @@
 from random import Random
 from time import process_time
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +16,9 @@ from rangeloom.llm.chaining import GAP_COST, Anchor, align, chain_scores, chains
 from rangeloom.llm.corpus import keyed_texts
 from rangeloom.llm.passages import find_passages, remove_passages
 from rangeloom.llm.queries import fuzzy_passages
-from rangeloom.llm.seed_index import PassageRule
+from rangeloom.llm.seed_index import PassageRule, SeedIndex
 from rangeloom.llm.shared_seeds import grouped_excerpts
+from rangeloom.llm.words import Texts, Words
 from rangeloom.workspace import save_table
 from tests.llm.support import corpus, edited, odd_rows, plain_words, prose
 
@@ -243,6 +245,30 @@ def test_texts_of_two_distinct_words_do_not_stall_a_task():
     assert process_time() - began < 20
 
 
+def test_texts_between_the_same_stock_phrases_are_not_aligned():
+    texts = [f"{prose('top', 14)} {prose(n, 30)} {prose('foot', 14)}" for n in [*range(150), 77]]
+    words = Words.of(Texts.of(pa.array(texts)))
+    index = SeedIndex(words, np.ones(len(texts), bool), PassageRule())
+    bands = index.search(np.arange(len(texts)), np.zeros(len(words.hashes), bool))
+    assert [(text, source) for text, source, _ in bands] == [(150, 77)]
+
+
+def test_an_explained_excerpt_meets_no_further_tiles(spark, monkeypatch):
+    asked, search = [], passages._search
+
+    def counted(tiles, rule):
+        asked.append(tiles.where("asks and doc_rank = 59").count())
+        return search(tiles, rule)
+
+    for name, value in {"_HEAD_BYTES": 1, "_TILE_BYTES": 3000, "_search": counted}.items():
+        monkeypatch.setattr(passages, name, value)
+    words = prose("crowd", 60).split()
+    rows = [(n, " ".join(words if n else words[:45])) for n in range(60)]
+    found = find_passages(corpus(spark, rows)).select("doc_id", "source_id", "n_words").collect()
+    assert sorted(found) == [(n, 1, 60) for n in range(2, 60)]
+    assert sum(asked) <= 4
+
+
 def test_odd_rows(spark):
     echo, line = "echo " * 300, f"{prose('line', 12)}\n" * 30
     rows = odd_rows() + [(8, prose("long", 30_000)), (10, echo), (11, echo), (12, line), (13, line)]
