@@ -3,7 +3,7 @@
 Each delivery adds one folder, which appears whole or not at all::
 
     delivery-000002/
-        lines/taken/        result files that were in order and overlapped nothing
+        lines/taken=5/      a result file that was in order and overlapped nothing
         lines/stretch=7/    overlapping or unsorted files, new and stored ones, sorted together
         quarantine/         the lines without an address
         files/              every current file of the archive, with its first and last address
@@ -16,6 +16,7 @@ running readers. There is one writer at a time; a second one fails and changes n
 import json
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -23,8 +24,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangeloom import settings
 from rangeloom.functions.addresses import parse_dotted
-from rangeloom.functions.columns import evaluate_once
+from rangeloom.functions.columns import evaluate_once, total
 from rangeloom.functions.text import before
 from rangeloom.operators.range_join import range_join
 from rangeloom.operators.skew import lookup_join
@@ -32,10 +34,9 @@ from rangeloom.operators.sorted_pieces import piece_bounds, with_stretches
 from rangeloom.operators.windows import OrderedGroups, max_before, sort_evenly
 from rangeloom.sources.datasets import RESULT_FILES, write_table
 from rangeloom.sources.filesystem import Location
-from rangeloom.sources.line_offsets import scan_splits
 from rangeloom.sources.publishing import publishing
-from rangeloom.sources.text_files import with_origin, with_path_origin
-from rangeloom.workspace import materialize_measured, no_rows, scratch_block
+from rangeloom.sources.text_files import scan_text, with_origin
+from rangeloom.workspace import holding, materialize_measured, no_rows, scratch_block
 
 LINES_PER_FILE = 2_000_000
 
@@ -49,6 +50,9 @@ _DELIVERY, _RUNS_FILE = "delivery-", "runs.json"
 # A result file, or the folder that stands for one if it is split.
 _NUMBERED = "{part-,file_name=part-}*"
 _PIECE = "substring_index(_metadata.file_path, '/', -2) as piece"
+# Spark sorts the rows of a task that may not keep a file open for each of its splits. The cost that
+# it charges for opening a file bounds their number, to 32 by default.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": str(2**31 - 1)}
 
 
 @dataclass
@@ -74,6 +78,23 @@ def _run_folders(spark: SparkSession, paths: Sequence[str], only: str) -> dict[s
     }
 
 
+def _listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """A block in which files are listed by as many tasks as a shuffle has, not by one each."""
+    tasks = str(settings.task_count(spark))
+    return holding(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def _in_pieces(scan: DataFrame) -> DataFrame:
+    """The lines with their ``address``, a ``piece`` for each split, and their ``place`` in it."""
+    split = F.xxhash64("source", "_file", "_part", "_split_start")
+    lines = scan.select(
+        *("source", "folder", "file_name", "line"),
+        F.concat_ws("-", F.spark_partition_id(), F.hex(split)).alias("piece"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    return evaluate_once(lines, address=parse_dotted(before("line")))
+
+
 class SortedArchive:
     """The archive at ``path``, as it was when this was made or last merged into."""
 
@@ -130,26 +151,26 @@ class SortedArchive:
         """
         known, counts, runs, scans = self.runs(), MergeCounts(), [], []
         for source, paths in delivery.items():
-            folders = _run_folders(self._spark, paths, only)
-            new = sorted(name for name in folders if (source, name) not in known)
+            with _listing_in_bulk(self._spark):
+                folders = _run_folders(self._spark, paths, only)
+                if new := sorted(name for name in folders if (source, name) not in known):
+                    scan = scan_text(self._spark, [folders[name] for name in new])
+                    scans.append(scan.withColumn("source", F.lit(source)))
             counts.runs_known += len(folders) - len(new)
             runs += [(source, name) for name in new]
-            if new:
-                scan = scan_splits(self._spark, [folders[name] for name in new])
-                scans.append(with_path_origin(scan, "_path").withColumn("source", F.lit(source)))
         if not runs:
             return counts
-        lines = reduce(DataFrame.union, scans).where(F.col("file_name").rlike(only))
-        lines = lines.select("source", "folder", "file_name", "line")
-        lines = evaluate_once(lines, address=parse_dotted(before("line")))
+        lines = _in_pieces(reduce(DataFrame.union, scans).where(F.col("file_name").rlike(only)))
         name = f"{_DELIVERY}{len(self._deliveries) + 1:06}"
         with scratch_block(self._spark), publishing(self._spark, str(self._root / name)) as path:
             folder, counts.runs_merged = Location(self._spark, path), len(runs)
-            # Each split becomes a stored file at once, and stays one unless it has to be sorted.
-            addressed, unfit = lines.where("address is not null"), lines.where("address is null")
-            counts.lines_archived = write_table(addressed, folder / "lines/taken", lines_per_file)
-            counts.lines_quarantined = write_table(unfit.drop("address"), folder / "quarantine")
-            files = self._put_in_order(folder, name, lines_per_file, counts)
+            lines, seen = materialize_measured(lines, addressed=F.count("address"))
+            unfit = lines.where("address is null").drop("address", "piece", "place")
+            counts.lines_archived = seen["addressed"]
+            counts.lines_quarantined = write_table(unfit, folder / "quarantine")
+            addressed, files = lines.where("address is not null"), self.files()
+            if counts.lines_archived:
+                files = self._put_in_order(addressed, folder, name, lines_per_file, counts)
             write_table(files.select(*self.files().columns).hint("rebalance"), folder / "files")
             (folder / _RUNS_FILE).write_text(json.dumps(runs))
         self._deliveries.append(name)
@@ -158,7 +179,9 @@ class SortedArchive:
     def _read(self, columns: str, places: Sequence[Location]) -> DataFrame:
         if not places:
             return no_rows(self._spark, columns)
-        return self._spark.read.schema(columns).parquet(*map(str, places))
+        with _listing_in_bulk(self._spark):
+            reader = self._spark.read.schema(columns)
+            return reader.parquet(*map(str, places), recursiveFileLookup=True)
 
     def _measured(self, files: Location, delivery: str) -> DataFrame:
         lines = self._read(_LINES, [files])
@@ -166,27 +189,42 @@ class SortedArchive:
         return piece_bounds(keys).withColumn("delivery", F.lit(delivery))
 
     def _put_in_order(
-        self, folder: Location, name: str, lines_per_file: int, counts: MergeCounts
+        self,
+        lines: DataFrame,
+        folder: Location,
+        name: str,
+        lines_per_file: int,
+        counts: MergeCounts,
     ) -> DataFrame:
-        """Sort each stretch that is not settled into new files, and give the list of all files."""
+        """Store settled pieces as they are, sort the other stretches, and list all files."""
+
+        def store(rows: DataFrame, by: str) -> None:
+            writer = rows.write.partitionBy(by).option("maxRecordsPerFile", lines_per_file)
+            writer.parquet(str(folder / "lines"), "append")
+
         stored = self.files().withColumn("in_order", F.lit(True))
+        arriving = piece_bounds(lines.withColumnRenamed("address", "key"))
+        is_new, settled = F.col("delivery") == name, F.col("settled")
+        n_files = F.ceil(F.col("n_rows") / lines_per_file) if lines_per_file > 0 else 1
         pieces, seen = materialize_measured(
-            with_stretches(stored.unionByName(self._measured(folder / "lines/taken", name))),
-            taken_over=F.count_if(F.col("settled") & (F.col("delivery") == name)),
+            with_stretches(stored.unionByName(arriving.withColumn("delivery", F.lit(name)))),
+            taken_over=total(F.when(is_new & settled, n_files)),
+            sorted=total(F.when(is_new & ~settled, n_files)),
         )
-        tangled = pieces.where("not settled")
-        listed = tangled.select("delivery", "piece").collect()
-        new = [folder / "lines" / piece for delivery, piece in listed if delivery == name]
-        old = [self._root / other / "lines" / piece for other, piece in listed if other != name]
-        counts.pieces_taken_over = seen["taken_over"]
-        counts.pieces_sorted, counts.stored_files_sorted = len(new), len(old)
-        if not new:
-            return pieces
-        lines = self._read(_LINES, new + old).selectExpr("*", _PIECE)
-        labelled = lookup_join(lines, tangled.select("piece", "stretch"), ["piece"]).drop("piece")
-        writer = sort_evenly(labelled, ["stretch", "address"]).write.partitionBy("stretch")
-        writer.option("maxRecordsPerFile", lines_per_file).parquet(str(folder / "lines"), "append")
-        for file in new:
-            file.remove()
-        settled = pieces.where("settled").drop("stretch", "settled")
-        return settled.unionByName(self._measured(folder / "lines/stretch=*", name))
+        tangled, lines = pieces.where(~settled), lines.drop("place")
+        listed = tangled.where(~is_new).select("delivery", "piece").collect()
+        old = [self._root / delivery / "lines" / piece for delivery, piece in listed]
+        counts.pieces_taken_over, counts.pieces_sorted = seen["taken_over"], seen["sorted"]
+        counts.stored_files_sorted = len(old)
+        if counts.pieces_taken_over:
+            # Only a broadcast keeps the lines in order. It has a name per split, like their scan.
+            taken = lines.join(F.broadcast(tangled.select("piece")), "piece", "left_anti")
+            with holding(self._spark, _WITHOUT_SORTING):
+                store(taken.withColumnRenamed("piece", "taken"), "taken")
+        if counts.pieces_sorted:
+            if old:
+                lines = lines.unionByName(self._read(_LINES, old).selectExpr("*", _PIECE))
+            labelled = lookup_join(lines, tangled.select("piece", "stretch"), ["piece"])
+            store(sort_evenly(labelled.drop("piece"), ["stretch", "address"]), "stretch")
+        kept = pieces.where(settled & ~is_new).drop("stretch", "settled")
+        return kept.unionByName(self._measured(folder / "lines", name))

@@ -99,18 +99,18 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
-class _Saves:
-    """Holds `_WHILE_SAVING` from the start of a session's first save to the end of its last."""
+class _HeldSettings:
+    """Holds settings from the start of a session's first block that needs them to its last end."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._conf, self._lock, self._running = spark.conf, Lock(), 0
+    def __init__(self, spark: SparkSession, values: dict[str, str]) -> None:
+        self._conf, self._values, self._lock, self._running = spark.conf, values, Lock(), 0
         self._usual: dict[str, str] = {}
 
     def __enter__(self) -> None:
         with self._lock:
             if not self._running:
-                self._usual = {name: self._conf.get(name) for name in _WHILE_SAVING}
-                self._apply(_WHILE_SAVING)
+                self._usual = {name: self._conf.get(name) for name in self._values}
+                self._apply(self._values)
             self._running += 1
 
     def __exit__(self, *_: object) -> None:
@@ -124,8 +124,14 @@ class _Saves:
             self._conf.set(name, value)
 
 
-def _saving(spark: SparkSession) -> _Saves:
-    return vars(spark).setdefault("rangeloom_saves", _Saves(spark))
+def holding(spark: SparkSession, values: dict[str, str]) -> _HeldSettings:
+    """A block within which the session has some settings. Several threads may be in it at once."""
+    held = vars(spark).setdefault("rangeloom_held_settings", {})
+    return held.setdefault(tuple(values.items()), _HeldSettings(spark, values))
+
+
+def _saving(spark: SparkSession) -> _HeldSettings:
+    return holding(spark, _WHILE_SAVING)
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:

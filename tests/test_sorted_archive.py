@@ -103,6 +103,29 @@ def test_large_files_and_a_hot_address_are_stored_in_pieces(tiny_splits, run, ou
     assert sum(files, []) == sorted(ordered + crowded)
 
 
+def test_a_delivery_of_many_small_files_takes_fewer_tasks_than_files(spark, run, out):
+    files = [[n, n] for n in range(60)] + [[100 + n, 900 + n] for n in range(340)]
+    context, archive = spark.sparkContext, SortedArchive(spark, out)
+    context.setLocalProperty("spark.jobGroup.id", str(out))
+    try:
+        assert archive.merge({"s": [run("a", *files)]}) == MergeCounts(1, 0, 800, 0, 60, 340, 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(out)))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < len(files)
+    assert sum(stored_files(archive, out).values(), []) == sorted(sum(files, []))
+
+
+def test_a_delivery_without_any_address_only_fills_the_quarantine(spark, run, out):
+    archive = SortedArchive(spark, out)
+    write_text(run("a") / "part-0", ["host.example\tx"])
+    assert archive.merge({"s": [run("a")]}) == MergeCounts(1, 0, 0, 1, 0, 0, 0)
+    assert archive.merge({"s": [run("b", [1, 2])]}) == MergeCounts(1, 0, 2, 0, 1, 0, 0)
+    assert list(stored_files(archive, out).values()) == [[1, 2]]
+
+
 def test_a_break_in_order_is_seen_between_two_batches_too(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
