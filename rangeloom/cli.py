@@ -115,6 +115,7 @@ _OPTIONS = {
     "separator": {"help": "what divides key and value in text input"},
     "only": {"metavar": "PATTERN", "help": "a regular expression for the file names to read"},
     "presorted": {**_FLAG, "help": "sort only the files that are out of order or overlap"},
+    "compress": {**_FLAG, "help": "write the result files with gzip"},
     "archive": {"metavar": "PATH", "help": "the folder of the archive"},
     "source": {"help": "where the runs come from; their names must be unique within it"},
     "lines_per_file": {"type": int, "help": "the most lines that a stored file holds"},

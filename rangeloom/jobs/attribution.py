@@ -50,6 +50,7 @@ def attribute_log(
     point_suffix: str = ";",
     swap_reversed: bool = False,
     files: int | None = None,
+    compress: bool = False,
     keep_rows: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
@@ -63,6 +64,9 @@ def attribute_log(
     without, a range list that fits a broadcast spares the log any shuffle. The input is read
     twice, for its ranges and counters and then for its lookups, and the join runs once. With
     ``keep_rows``, its result is saved on the way and given as the report's ``rows``.
+
+    Every match repeats its log line, so nested ranges make the result several times as large as
+    the log. With ``compress``, the same lines are written to gzip files.
     """
     keys = KeyFormat(range_separator, point_suffix)
     with job_run(spark, output, overwrite) as (folder, report):
@@ -84,7 +88,8 @@ def attribute_log(
         else:
             ordered = sort_evenly(matches, order, files)
         readable = render_addresses(ordered, "address", *BOUNDS)
-        report.count("join", "matches", write_lines(readable, folder, tab_separated(*MATCH_FIELDS)))
+        written = write_lines(readable, folder, tab_separated(*MATCH_FIELDS), compress=compress)
+        report.count("join", "matches", written)
     return report
 
 
@@ -98,6 +103,7 @@ def publish_and_attribute(
     range_separator: str = ":",
     point_suffix: str = ";",
     swap_reversed: bool = False,
+    compress: bool = False,
     keep_rows: bool = False,
     overwrite: bool = False,
 ) -> JobReport:
@@ -110,7 +116,8 @@ def publish_and_attribute(
         published, matches = f"{folder}/ranges", f"{folder}/matches"
         first = publish_ranges(spark, ranges, published, swap_reversed=swap_reversed, **keys)
         logs = {"split_logs": inputs, "separator": separator}
-        second = attribute_log(spark, [published], matches, keep_rows=keep_rows, **logs, **keys)
+        result = {"compress": compress, "keep_rows": keep_rows}
+        second = attribute_log(spark, [published], matches, **result, **logs, **keys)
         report.counters, report.rows = first.counters | second.counters, second.rows
     return report
 

@@ -38,7 +38,8 @@ def _request_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lookup with each range around it, from log and range text files to result files."""
     inputs = [as_text(spark, data_dir, name) for name in _MIXED_INPUT]
-    return jobs.attribute_log(spark, inputs, scratch_path(spark, "matches"), keep_rows=True).rows
+    output = scratch_path(spark, "matches")
+    return jobs.attribute_log(spark, inputs, output, compress=True, keep_rows=True).rows
 
 
 def publish_and_attribute_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,7 @@ def publish_and_attribute_job(spark: SparkSession, data_dir: str) -> DataFrame:
         range_separator=keys.separator,
         point_suffix=keys.suffix,
         swap_reversed=True,
+        compress=True,
         keep_rows=True,
     )
     range_key = keys.bounds_key(*map(parse_dotted, BOUNDS)).alias("range_key")

@@ -29,7 +29,9 @@ FORMATS = ("text", "sequence", "parquet")
 
 NUMBERED_FILES = r"^part-[0-9]+\z"
 """File names that are ``part-`` and a number."""
-RESULT_FILES = r"^part-[0-9]+(-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[-.]c[0-9]{3}\.txt)?\z"
+RESULT_FILES = (
+    r"^part-[0-9]+(-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[-.]c[0-9]{3}\.txt(\.gz)?)?\z"
+)
 """`NUMBERED_FILES`, and the names that Spark gives to the text files of these jobs."""
 
 _ORIGIN = ("folder", "file_name")

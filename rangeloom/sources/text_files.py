@@ -21,6 +21,7 @@ from rangeloom.workspace import materialize
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id() keeps a row's place in its partition in the low 33 bits.
 _PLACE_BITS = 33
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def place_in_partition() -> Column:
@@ -153,15 +154,22 @@ def _with_opening(is_first: Column, header: str | None = None) -> Column:
 
 
 def write_lines(
-    rows: DataFrame, path: str, line: ColumnOrName = "line", header: str | None = None
+    rows: DataFrame,
+    path: str,
+    line: ColumnOrName = "line",
+    header: str | None = None,
+    *,
+    compress: bool = False,
 ) -> int:
     """Write one file per partition, each under ``header`` if given, and count the rows.
 
-    The count is taken in the writing stage, where Spark counts a retried task only once.
+    The count is taken in the writing stage, where Spark counts a retried task only once. With
+    ``compress``, the files are gzipped.
     """
     lines = rows.select(or_empty(line).alias("line"), _starts_partition().alias("is_first"))
     text, written = lines.select(_with_opening(F.col("is_first"), header)), Observation()
-    text.observe(written, F.count("*").alias("rows")).write.text(str(path))
+    writer = text.observe(written, F.count("*").alias("rows")).write
+    writer.options(**_GZIP if compress else {}).text(str(path))
     if header is not None and not written.get["rows"]:
         (Location(rows.sparkSession, path) / "part-00000").write_text(f"{header}\n")
     return written.get["rows"]

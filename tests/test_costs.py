@@ -1,5 +1,6 @@
 """How often jobs read their input, and how much they write."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -48,6 +49,19 @@ def test_attribution_reads_the_log_at_most_twice(any_session, passes, text, tmp_
     assert passes(100, attribution.attribute_log_sliced, *sliced, ranges=[ranges]) == 1
 
 
+def test_compressed_matches_are_the_same_lines_in_less_room(any_session, text, tmp_path):
+    log = text(f"{n * 7 % 500:08x} GET /page/{n} HTTP/1.1" for n in range(500))
+    inputs = [log, text(range_line(0, end, "net") for end in (300, 400, 500))]
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    expected = attribution.attribute_log(any_session, inputs, plain, files=1)
+    report = attribution.attribute_log(any_session, inputs, packed, files=1, compress=True)
+    (lines,), (zipped,) = ([f.read_bytes() for f in at.glob("part-*")] for at in (plain, packed))
+    assert (gzip.decompress(zipped), report.counters) == (lines, expected.counters)
+    assert 4 * len(zipped) < len(lines)
+    read_back = datasets.read_lines(any_session, [packed], only=datasets.RESULT_FILES)
+    assert [row.line for row in read_back.collect()] == lines.decode().splitlines()
+
+
 def test_joins_count_keys_once_and_then_read_once(any_session, passes, text, tmp_path, out):
     feeds = [text(f"{n % 2 * n}\tv" for n in range(size)) for size in (40, 10)]
     for job in (joins.inner_join, joins.outer_join, joins.override_join):
