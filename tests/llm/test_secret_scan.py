@@ -157,3 +157,19 @@ def test_the_query_matches_the_patterns(spark, medium_dir):
         kinds = [kind for kind, _, _ in expected[row.doc_id]]
         assert list(row[1:4]) == [kinds.count(kind) for kind in ("assign", "access", "hex")]
         assert set(names) <= set(row.spans.split(","))
+
+
+def test_the_query_matches_the_patterns_in_jumbled_texts(spark, tmp_path):
+    # These fragments are made up for the test, and include letters that only fold to ASCII ones.
+    parts = ["password", "PASSWD", "Secret", "token", "api_key", "APIKEY", "to\u212aen", "\u017f"]
+    parts += ["AKIA", "AKIA" + "A1" * 8, "ab12" * 3, "AB12" * 6, "abcde", *"\"' ==:.-\n\0é😀"]
+    random = Random(5)
+    texts = [None, *("".join(random.choices(parts, k=n % 120)) for n in range(4000))]
+    texts.append("é word " * 200_000 + f"token={'0f' * 12}")
+    corpus(spark, enumerate(texts)).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(secret_spans(spark, str(tmp_path)).collect())
+    for row, spans in zip(found, map(known_forms, texts), strict=True):
+        names = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = [names.count(kind) for kind in ("assign", "access", "hex")]
+        assert list(row[1:5]) == [*counts, sha256(names.encode()).hexdigest()]
+    assert all(sum(row[column] for row in found) > 100 for column in (1, 2, 3))
