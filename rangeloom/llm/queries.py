@@ -55,7 +55,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those of known form, and a list of all."""
+    """Each document's secrets: counts and a digest of those of known form, and a list of all.
+
+    A span of known form is the whole match of its pattern, so an assignment includes its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -64,7 +67,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         names = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(names, ",")
 
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in KNOWN_FORMS),
         F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),

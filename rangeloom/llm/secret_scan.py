@@ -161,16 +161,17 @@ class SecretScanner:
             }
         )
 
-    def spans(self, text: ColumnOrName) -> Column:
+    def spans(self, text: ColumnOrName, whole_matches: bool = False) -> Column:
         """The secrets of a text as ``kind``, ``start`` and exclusive ``end``, in code points.
 
         They are ordered by start and then by kind, as in `KNOWN_FORMS` with `RANDOM` last. Kinds
         may overlap, but a random token inside another span is left out. Null has no secrets.
+        The span of an assignment is its value, or with ``whole_matches`` begins at its name.
         """
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         return map_texts(
             text,
-            lambda texts: pa.array(self._find(texts), pa.list_(span)),
+            lambda texts: pa.array(self._find(texts, whole_matches), pa.list_(span)),
             "array<struct<kind string, start long, end long>>",
         )
 
@@ -178,20 +179,21 @@ class SecretScanner:
         """The text with `REDACTED` for each run of secrets, or null if it has none."""
 
         def redact(texts: pa.Array) -> pa.Array:
-            pairs = zip(texts, self._find(texts))
+            pairs = zip(texts, self._find(texts, whole_matches=False))
             masked = [_mask(text.as_py(), spans) if spans else None for text, spans in pairs]
             return pa.array(masked, pa.string())
 
         return map_texts(text, redact, "string")
 
-    def _find(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    def _find(self, texts: pa.Array, whole_matches: bool) -> list[list[tuple[str, int, int]]]:
         found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in KNOWN_FORMS.items():
             compiled = re.compile(pattern, re.ASCII)
+            group = 0 if whole_matches else compiled.groups
             for number in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
                 matches = compiled.finditer(texts[number].as_py())
-                spans = (match.span(compiled.groups) for match in matches)
-                found[number] += [(kind, *span) for span in spans if span[1] - span[0] >= least]
+                kept = (match for match in matches if len(match[compiled.groups]) >= least)
+                found[number] += [(kind, *match.span(group)) for match in kept]
         for number, candidate in _candidates(texts):
             if candidate.level <= self.levels.get(candidate.stratum, 0):
                 found[number].append((RANDOM, candidate.start, candidate.end))
@@ -215,13 +217,15 @@ def _mask(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*parts, text[reach:]])
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False
+) -> DataFrame:
     """For each row its ``doc_id`` and the ``spans`` of `SecretScanner.spans`.
 
     Null and repeated ids pass through, and null and empty texts have no spans.
     """
     scanner = SecretScanner.calibrate(docs, false_discovery_rate)
-    return docs.select("doc_id", scanner.spans("text").alias("spans"))
+    return docs.select("doc_id", scanner.spans("text", whole_matches).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:

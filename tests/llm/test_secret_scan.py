@@ -32,11 +32,11 @@ def made_up_key(seed, encoding, length):
     return "".join(Random(seed).choices("".join(ENCODINGS[encoding]), k=length))
 
 
-def known_forms(text):
+def known_forms(text, group=1):
     assign = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", f"(?ia){assign}", 6), ("access", "(AKIA[A-Z0-9]+)", 20)]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in [*forms, ("hex", "([0-9a-f]+)", 24)]
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -44,6 +44,10 @@ def known_forms(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def whole_matches(text):
+    return known_forms(text, group=0)
+
+
 @pytest.mark.parametrize(
     "statistic, freedom", [(3.841, 1), (5.991, 2), (7.815, 3), (15.507, 8), (82.529, 63)]
 )
@@ -148,7 +152,7 @@ def test_redaction_changes_only_the_secrets(spark):
 
 def test_the_query_matches_the_patterns(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet").to_pydict()
-    expected = dict(zip(table["doc_id"], map(known_forms, table["text"])))
+    expected = dict(zip(table["doc_id"], map(whole_matches, table["text"])))
     found = secret_spans(spark, medium_dir).collect()
     assert len(found) == len(expected) and any(expected.values())
     for row in found:
@@ -168,8 +172,24 @@ def test_the_query_matches_the_patterns_in_jumbled_texts(spark, tmp_path):
     texts.append("é word " * 200_000 + f"token={'0f' * 12}")
     corpus(spark, enumerate(texts)).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
     found = sorted(secret_spans(spark, str(tmp_path)).collect())
-    for row, spans in zip(found, map(known_forms, texts), strict=True):
+    for row, spans in zip(found, map(whole_matches, texts), strict=True):
         names = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [names.count(kind) for kind in ("assign", "access", "hex")]
         assert list(row[1:5]) == [*counts, sha256(names.encode()).hexdigest()]
     assert all(sum(row[column] for row in found) > 100 for column in (1, 2, 3))
+
+
+def test_the_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "😀 PassWord' : 'hunter22'": "assign:2:23",
+        f'token = "{"ab12" * 6}"': "assign:0:33,hex:9:33",
+        f"my_api_key=AKIA{'A1' * 8}": "assign:3:31,access:11:31",
+        f"{'0' * 23}apikey=abcdef": "hex:0:24,assign:23:36",
+        "password = abcde": "",
+    }
+    corpus(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (names, sha256(names.encode()).hexdigest()) for names in expected.values()
+    ]
